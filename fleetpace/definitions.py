@@ -11,6 +11,10 @@ from importlib.resources import files
 def sql_definition(job: Callable) -> str:
     """The query that states ``job``'s result for its default arguments, over the input tables."""
     package = job.__module__.rpartition(".")[0]
-    query = files(package).joinpath(f"{job.__name__}.sql").read_text(encoding="utf-8")
-    terms = files(__package__).joinpath("shared_terms.sql").read_text(encoding="utf-8")
+    return with_shared_terms(files(package).joinpath(f"{job.__name__}.sql").read_text("utf-8"))
+
+
+def with_shared_terms(query: str) -> str:
+    """``query`` preceded by the common table expressions that the definitions build on."""
+    terms = files(__package__).joinpath("shared_terms.sql").read_text("utf-8")
     return f"{terms}SELECT * FROM (\n{query})"

@@ -93,6 +93,8 @@ def approx_frequent_addresses(
     return (
         places.groupBy("merge_group")
         .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+        # Without a key there would be a merge even of no sketches, which Spark rejects.
+        .groupBy(F.lit("all"))
         .agg(merged.alias("sketch"), F.sum("rows").alias("total"))
         .select(F.inline(top), "total")
         .where(F.col("count") >= 0.75 * min_share * F.col("total"))

@@ -7,13 +7,20 @@ the strongest evidence points to, provided that it points to one person only. Ev
 lookup by an exact key; mentions are never compared in pairs.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetpace.functions.clock import Period
 from fleetpace.functions.names import first_word, folded_name, later_words, short_name
-from fleetpace.functions.text import normed_or_null
-from fleetpace.operators.joins import stack
+from fleetpace.functions.text import is_filled, normed_or_null
+from fleetpace.operators.attribution import attach_sessions
+from fleetpace.operators.joins import join_null_safe, stack
+from fleetpace.operators.limits import lasts
 from fleetpace.operators.ranking import most_frequent
+from fleetpace.plans.base import violations
+from fleetpace.rules import DEFAULT_RULES, DEFAULT_RUN_DATE, Rules
 from fleetpace.sinks.tables import write_table
 from fleetpace.sources.tables import FleetTables
 from fleetpace.storage import checkpoint, output_folder
@@ -141,3 +148,52 @@ def driver_record_linkage(
     tables = FleetTables(spark, data_dir)
     links = link_mentions(mentions(tables.events, tables.sessions))
     return people(write_table(links, f"{output_folder(spark, output)}/person_links"))
+
+
+def weekly_person_ranking(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_date: date = DEFAULT_RUN_DATE,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Rank people, where the weekly report ranks spellings of a name at a site.
+
+    Each episode of the fleet report counts once: for the person it names or numbers, or else for
+    the one whose spanning session began last.
+    """
+    tables = FleetTables(spark, data_dir)
+    week = Period.before(run_date, rules.window_days)
+    episodes = violations(tables, rules).where(
+        week.holds("event_ts") & lasts(rules.fleet_min_duration_s)
+    )
+    blamed = _blamed_mentions(episodes, tables.sessions.where(week.meets("start_ts", "end_ts")))
+    links = checkpoint(link_mentions(mentions(tables.events, tables.sessions)))
+    counts = (
+        join_null_safe(blamed.groupBy(*MENTION_KEY).count(), links, MENTION_KEY)
+        .groupBy("person_id")
+        .agg(F.sum("count").alias("violation_count"))
+    )
+    return (
+        counts.join(people(links), "person_id")
+        .select("person_id", "employee_id", "name", "spellings", "violation_count")
+        .orderBy(F.desc("violation_count"), "person_id")
+        .limit(rules.ranking_size)
+    )
+
+
+def _blamed_mentions(episodes: DataFrame, sessions: DataFrame) -> DataFrame:
+    """One mention per episode: its own, or if that has no name or number, its latest session's."""
+    by_session = ~is_filled("driver_name") & ~is_filled("driver_id") & F.isnotnull("session_start")
+    from_session = {"driver_name": "session_driver", "key_id": "session_key"}
+    chosen = {
+        own: F.when(by_session, F.col(badge)).otherwise(F.col(own))
+        for own, badge in from_session.items()
+    }
+    return (
+        attach_sessions(episodes, sessions)
+        .withColumns(chosen)
+        .groupBy("event_id")
+        .agg(F.max(F.struct("session_start", *normed_or_null(*MENTION_KEY))).alias("latest"))
+        .select(*(f"latest.{name}" for name in MENTION_KEY))
+    )

@@ -1,10 +1,14 @@
 """Finding the trackers whose readings cannot be trusted."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetpace.functions.clock import Period, wall_clock
 from fleetpace.functions.text import is_filled, normed
-from fleetpace.rules import DEFAULT_RULES, Rules
+from fleetpace.plans.base import violations
+from fleetpace.rules import DEFAULT_RULES, DEFAULT_RUN_DATE, Rules
 from fleetpace.sources.tables import FleetTables
 
 # For each fault, the share of readings that may show it on a sound tracker. Speeds are mostly
@@ -73,6 +77,29 @@ def faulty_tracker_scores(
     return tracker_scores(FleetTables(spark, data_dir).events, rules)
 
 
+def held_back_violations(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_date: date = DEFAULT_RUN_DATE,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """List the week's violations that come from faulty trackers, to check before anyone is blamed.
+
+    Trackers are scored on the episodes before ``run_date``, so a rerun gives the same list.
+    """
+    tables = FleetTables(spark, data_dir)
+    scores = tracker_scores(tables.events.where(F.col("event_ts") < wall_clock(run_date)), rules)
+    faulty = scores.where("hold_back").select("tracker_id", "fault", "score")
+    return (
+        violations(tables, rules)
+        .where(Period.before(run_date, rules.window_days).holds("event_ts"))
+        .select("event_id", "event_ts", *normed("tracker_id", "plate", "site"), "speed")
+        .distinct()
+        .join(faulty, "tracker_id")
+    )
+
+
 def _lowest_share(hits: Column, trials: Column) -> Column:
     """The lower end of the Wilson score interval for a share, or 0 without any hit."""
     z_squared = _CERTAINTY_Z**2

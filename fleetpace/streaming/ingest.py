@@ -33,7 +33,8 @@ class FeedIngest(StreamJob):
         }
 
     def result(self) -> DataFrame:
-        return self._latest.read()
+        episode = ("plate", "event_ts", "speed", "duration_s", "category", "driver_name", "site")
+        return self._latest.read().select("event_id", "line_id", "sent_at", *episode, "versions")
 
     @property
     def _latest(self) -> RevisedTable:
@@ -44,6 +45,4 @@ def stream_feed_ingest(
     spark: SparkSession, data_dir: str, *, output: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """Stream the raw feed into a table of latest versions, and return its main columns."""
-    latest = replay(FeedIngest(spark, data_dir, output), batches)
-    episode = ("plate", "event_ts", "speed", "duration_s", "category", "driver_name", "site")
-    return latest.select("event_id", "line_id", "sent_at", *episode, "versions")
+    return replay(FeedIngest(spark, data_dir, output), batches)

@@ -1,12 +1,16 @@
 """Comparing Spark results with SQL over the same tables."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from fleetpace.definitions import with_shared_terms
 from fleetpace.sources.schemas import SCHEMAS
 
 
@@ -20,12 +24,24 @@ def run_sql(query: str, data_dir: str) -> pa.Table:
         return database.sql(query).to_arrow_table()
 
 
+def query_frame(query: str, data_dir: str) -> pd.DataFrame:
+    """The result of a query that may use the terms that the jobs' definitions share."""
+    return run_sql(with_shared_terms(query), data_dir).to_pandas()
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """A result's rows as tuples, in the order in which they came."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def physical_plan(result: DataFrame) -> str:
+    """The text that ``explain`` prints for a result."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def assert_same_rows(actual: DataFrame | pa.Table | list, expected: pa.Table | list) -> None:
     """Assert the same rows, as often, in any order. Floats may differ by rounding."""
     actual, expected = (
@@ -46,6 +62,11 @@ def assert_matches_sql(result: DataFrame, query: str, data_dir: str) -> None:
     assert_same_rows(actual, expected)
 
 
+def assert_matches_query(result: DataFrame, query: str, data_dir: str) -> None:
+    """As :func:`assert_matches_sql`, for a query that uses the definitions' shared terms."""
+    assert_matches_sql(result, with_shared_terms(query), data_dir)
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [
         (field.name, f"{field.type.value_type}[]" if pa.types.is_list(field.type) else field.type)
