@@ -51,6 +51,7 @@ def build_parser() -> argparse.ArgumentParser:
     live.add_argument("--inbox", required=True, help="folder with a subfolder per streamed table")
     live.add_argument("--output", required=True, help="folder for this job's tables and state")
     live.add_argument("--every", help="such as '1 minute'; without it, catch up and stop")
+    live.add_argument("--files-per-batch", type=int, help="default: all that are waiting")
     _add_options(live, Rules)
 
     extract = add_command("extract", _extract, _extract)
@@ -69,9 +70,9 @@ def _run_job(job: Callable, spark: SparkSession, options: argparse.Namespace) ->
 
 def _run_live(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a streaming job on the Parquet files that arrive in an inbox."""
-    job = LIVE_JOBS[options.job]
     rules = Rules(**_chosen(Rules, options))
-    job(spark, options.data, options.output, rules).run(options.inbox, options.every)
+    job = LIVE_JOBS[options.job](spark, options.data, options.output, rules)
+    job.run(options.inbox, options.every, options.files_per_batch)
 
 
 def _extract(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -8,6 +8,7 @@ are only ever reduced to their minimum, so no hub is gathered in one place.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetpace.operators.joins import broadcast_if_small
 from fleetpace.storage import checkpoint, measured_checkpoint
 
 
@@ -44,7 +45,7 @@ def _large_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link every node and its smaller neighbours to the smallest of them."""
-    smallest = edges.groupBy("high").agg(F.min("low").alias("smallest"))
+    smallest = broadcast_if_small(edges.groupBy("high").agg(F.min("low").alias("smallest")))
     moved = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
     relinked = edges.join(smallest, "high").select(moved, "smallest")
     return relinked.toDF("high", "low").distinct()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetpace.storage import measured_checkpoint
 
-MAX_BROADCAST_BYTES = 64 << 20
+MAX_BROADCAST_BYTES = 32 << 20
 _ROW_OVERHEAD_BYTES = 48
 
 
@@ -29,7 +29,9 @@ def stack(*frames: DataFrame) -> DataFrame:
 def broadcast_if_small(frame: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Compute a join's side and ask for a broadcast only if its measured size allows one.
 
-    Adaptive execution would find the same, but only after it has shuffled the other side.
+    Use it where the other side may have a hot key. A small side spares that side its shuffle,
+    which adaptive execution would have started already. A large one is now a stored table, so
+    adaptive execution can split the hot partitions; it cannot when joining to an aggregate.
     """
     row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
     stored, found = measured_checkpoint(frame, size=F.sum(row_bytes))

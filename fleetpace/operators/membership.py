@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetpace.operators.joins import broadcast_if_small
+
 MAX_INLINE_MEMBERS = 2000
 MAX_INLINE_BYTES = 512
 
@@ -16,10 +18,11 @@ class TextSet:
     """
 
     def __init__(self, values: DataFrame, max_inline: int = MAX_INLINE_MEMBERS) -> None:
-        self._members = values.toDF("_member").dropna().distinct()
+        members = values.toDF("_member").dropna().distinct()
         if_short = F.when(F.octet_length("_member") <= MAX_INLINE_BYTES, F.col("_member"))
-        found = [row[0] for row in self._members.select(if_short).take(max_inline + 1)]
+        found = [row[0] for row in members.select(if_short).take(max_inline + 1)]
         self._inline = sorted(found) if len(found) <= max_inline and None not in found else None
+        self._members = broadcast_if_small(members) if self._inline is None else None
 
     def flag(self, frame: DataFrame, value: Column, name: str) -> DataFrame:
         """Add the column ``name``: whether ``value`` is in the set. False for null."""

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetpace.operators.joins import broadcast_if_small
 from fleetpace.operators.running import running_sum
 from fleetpace.storage import checkpoint
 
@@ -33,7 +34,7 @@ def exact_percentiles(
         return below + (above - below) * (position - F.floor(position))
 
     return (
-        ranked.join(sizes, list(by))
+        ranked.join(broadcast_if_small(sizes), list(by))
         .groupBy(*by, "values")
         .agg(*(percentile(fraction).alias(name) for name, fraction in fractions.items()))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpace.functions.clock import epoch_micros
-from fleetpace.operators.joins import stack
+from fleetpace.operators.joins import broadcast_if_small, stack
 from fleetpace.operators.ranking import top_per_group
 from fleetpace.storage import checkpoint, measured_checkpoint
 
@@ -63,7 +63,7 @@ def _walk(events: DataFrame, by: str, width: int, lookahead: int) -> DataFrame:
     timed = events.select(
         by, epoch_micros(F.col("event_ts")).alias("at"), "event_id", F.struct("*").alias("event")
     )
-    origins = timed.groupBy(by).agg(F.min("at").alias("origin"))
+    origins = broadcast_if_small(timed.groupBy(by).agg(F.min("at").alias("origin")))
     periods = timed.join(origins, by).withColumn(
         "period", _floor_to(F.col("at") - F.col("origin"), width)
     )

@@ -10,23 +10,18 @@ from fleetpace.rules import Rules
 from fleetpace.sources.tables import FleetTables
 
 
-def violations(tables: FleetTables, rules: Rules) -> DataFrame:
+def violations(tables: FleetTables, rules: Rules, period: Period | None = None) -> DataFrame:
     """The event rows that break their category's limit, repeats included."""
-    return SpeedLimits(tables.register, rules).violations(tables.events)
+    events = tables.events_in(period) if period else tables.events
+    return SpeedLimits(tables.register, rules).violations(events)
 
 
 def counted_violations(
     tables: FleetTables, rules: Rules, period: Period | None = None
 ) -> DataFrame:
-    """The violations as reports count them: once per spanning session, with drivers filled in.
-
-    A period also narrows the scan of the sessions, which Spark cannot infer across the join.
-    """
-    events, sessions = violations(tables, rules), tables.sessions
-    if period:
-        events = events.where(period.holds("event_ts"))
-        sessions = sessions.where(period.meets("start_ts", "end_ts"))
-    return attribute(events, sessions)
+    """The violations as reports count them: once per spanning session, with drivers filled in."""
+    sessions = tables.sessions_in(period) if period else tables.sessions
+    return attribute(violations(tables, rules, period), sessions)
 
 
 def session_spans(sessions: DataFrame, *keys: Column) -> DataFrame:

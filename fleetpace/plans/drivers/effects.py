@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpace.functions.text import normed_or_null
-from fleetpace.operators.joins import stack
+from fleetpace.operators.joins import broadcast_if_small, stack
 from fleetpace.plans.base import violations
 from fleetpace.rules import DEFAULT_RULES, Rules
 from fleetpace.sources.tables import FleetTables
-from fleetpace.storage import checkpoint, measured_checkpoint
+from fleetpace.storage import measured_checkpoint
 
 
 def driver_vehicle_effects(
@@ -41,14 +41,14 @@ def driver_vehicle_effects(
 
     def refit(kind: str, others: DataFrame) -> DataFrame:
         expected = F.col("rows") * (F.col("effect") + F.lit(overall["mean"]))
-        return others.groupBy(kind).agg(
-            F.sum("rows").alias("violations"),
-            (F.sum(F.col("excess") - expected) / (F.sum("rows") + shrinkage)).alias("effect"),
+        effect = F.sum(F.col("excess") - expected) / (F.sum("rows") + shrinkage)
+        return broadcast_if_small(
+            others.groupBy(kind).agg(F.sum("rows").alias("violations"), effect.alias("effect"))
         )
 
     with_vehicles = pairs.withColumn("effect", F.lit(0.0))
     for _ in range(iterations):
-        drivers = checkpoint(refit("driver", with_vehicles))
+        drivers = refit("driver", with_vehicles)
         vehicles = refit("vehicle", pairs.join(drivers, "driver"))
         with_vehicles = pairs.join(vehicles, "vehicle")
     return stack(_labelled(drivers, "driver"), _labelled(vehicles, "vehicle"))

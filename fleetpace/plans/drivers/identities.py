@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fleetpace.functions.clock import day_of
 from fleetpace.functions.text import normed, normed_or_null
 from fleetpace.operators.components import connected_components
-from fleetpace.operators.joins import stack
+from fleetpace.operators.joins import broadcast_if_small, stack
 from fleetpace.operators.ranking import most_frequent
 from fleetpace.operators.running import running_max
 from fleetpace.operators.similarity import similar_pairs
@@ -39,7 +39,7 @@ def driver_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     # A key is stood in for by its smallest name, which leaves a graph of names only.
     keys = links.dropna().groupBy("key_id").agg(F.min("driver_name").alias("holder"))
-    held = checkpoint(links.join(keys, "key_id", "left"))
+    held = checkpoint(links.join(broadcast_if_small(keys), "key_id", "left"))
     roots = connected_components(held.select("driver_name", "holder"))
     members = checkpoint(
         held.groupBy("driver_name")
@@ -50,15 +50,17 @@ def driver_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = members.groupBy("group_name").agg(
         F.count("*").alias("group_names"), F.sum("keys").alias("group_keys")
     )
-    return members.join(groups, "group_name").select("driver_name", *groups.columns)
+    sized = members.join(broadcast_if_small(groups), "group_name")
+    return sized.select("driver_name", *groups.columns)
 
 
 def with_key_holder(episodes: DataFrame, events: DataFrame) -> DataFrame:
     """Set ``driver_id`` to that of the latest event with the episode's key, up to its time."""
+    wanted = broadcast_if_small(episodes.select("key_id").distinct())
     uses = (
         events.select("event_id", "event_ts", *normed_or_null("key_id", "driver_id"))
         .dropna()
-        .join(episodes, "key_id", "left_semi")
+        .join(wanted, "key_id")
         .distinct()
         .select("key_id", "event_ts", F.struct("event_ts", "event_id", "driver_id").alias("use"))
     )

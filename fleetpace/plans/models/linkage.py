@@ -16,7 +16,7 @@ from fleetpace.functions.clock import Period
 from fleetpace.functions.names import first_word, folded_name, later_words, short_name
 from fleetpace.functions.text import is_filled, normed_or_null
 from fleetpace.operators.attribution import attach_sessions
-from fleetpace.operators.joins import join_null_safe, stack
+from fleetpace.operators.joins import broadcast_if_small, join_null_safe, stack
 from fleetpace.operators.limits import lasts
 from fleetpace.operators.ranking import most_frequent
 from fleetpace.plans.base import violations
@@ -28,22 +28,27 @@ from fleetpace.storage import checkpoint, output_folder
 MENTION_KEY = ("driver_name", "driver_id", "key_id", "plate")
 
 
-def _evidence() -> dict[str, list[Column | str]]:
+def _evidence() -> dict[str, Column]:
     """What a mention can share with a numbered one, strongest first.
 
     A key alone is never enough for someone with a name: part of the name has to agree too.
     """
+
+    def both(identifier: str, name: Column | str) -> Column:
+        return F.concat(name, F.lit("/"), identifier)
+
+    numbered = F.isnotnull("driver_id")
     return {
-        "key_and_name": ["key_id", "folded"],
-        "key_and_short_name": ["key_id", "short"],
-        "vehicle_and_name": ["plate", "folded"],
-        "name": ["folded"],
-        "key_and_surnames": ["key_id", later_words("short")],
-        "key_and_first_name": ["key_id", first_word("folded")],
-        "vehicle_and_short_name": ["plate", "short"],
+        "key_and_name": both("key_id", "folded"),
+        "key_and_short_name": both("key_id", "short"),
+        "vehicle_and_name": both("plate", "folded"),
+        "name": F.col("folded"),
+        "key_and_surnames": both("key_id", later_words("short")),
+        "key_and_first_name": both("key_id", first_word("folded")),
+        "vehicle_and_short_name": both("plate", "short"),
         # Only a name that was itself shortened may stand for a longer one on its own.
-        "short_name": [F.when(F.isnotnull("driver_id"), F.col("short")).otherwise(F.col("folded"))],
-        "key": [F.when(F.isnotnull("driver_id") | F.isnull("driver_name"), F.col("key_id"))],
+        "short_name": F.when(numbered, F.col("short")).otherwise(F.col("folded")),
+        "key": F.when(numbered | F.isnull("driver_name"), F.col("key_id")),
     }
 
 
@@ -78,21 +83,21 @@ def link_mentions(found: DataFrame) -> DataFrame:
     folded = F.nullif(folded_name("driver_name"), F.lit(""))
     found = checkpoint(found.withColumn("folded", folded).withColumn("short", short_name("folded")))
     evidence = _evidence()
-    clues = F.posexplode(F.array(*(F.array(*parts) for parts in evidence.values())))
-    traced = found.select("*", clues.alias("strength", "clue"))
+    each_clue = F.posexplode(F.array(*evidence.values())).alias("strength", "clue")
+    clues = found.select(*MENTION_KEY, each_clue).dropna(subset="clue")
 
-    owners = (
-        traced.where(F.isnotnull("driver_id") & (F.array_compact("clue") == F.col("clue")))
+    sole_owners = (
+        clues.where(F.isnotnull("driver_id"))
         .groupBy("strength", "clue")
         .agg(F.min("driver_id").alias("owner"), F.max("driver_id").alias("last_owner"))
         .where(F.col("owner") == F.col("last_owner"))
+        .drop("last_owner")
     )
-    best = F.min(F.when(F.isnotnull("owner"), F.struct("strength", "owner")))
-    unnumbered = (
-        traced.where(F.isnull("driver_id"))
-        .join(owners, ["strength", "clue"], "left")
-        .groupBy(*found.columns)
-        .agg(best["owner"].alias("owner"), best["strength"].alias("strength"))
+    strongest = (
+        clues.where(F.isnull("driver_id"))
+        .join(broadcast_if_small(sole_owners), ["strength", "clue"])
+        .groupBy(*MENTION_KEY)
+        .agg(F.min("strength").alias("strength"), F.min_by("owner", "strength").alias("owner"))
     )
 
     employee = F.coalesce("driver_id", "owner")
@@ -103,7 +108,7 @@ def link_mentions(found: DataFrame) -> DataFrame:
         F.lit("unlinked"),
     )
     return (
-        stack(found.dropna(subset="driver_id"), unnumbered)
+        join_null_safe(found, strongest, MENTION_KEY, "left")
         .withColumn("person_id", F.coalesce(F.concat(F.lit("employee:"), employee), by_name))
         .withColumns({"employee_id": employee, "basis": basis})
         .drop("folded", "short", "owner", "strength")
@@ -164,10 +169,8 @@ def weekly_person_ranking(
     """
     tables = FleetTables(spark, data_dir)
     week = Period.before(run_date, rules.window_days)
-    episodes = violations(tables, rules).where(
-        week.holds("event_ts") & lasts(rules.fleet_min_duration_s)
-    )
-    blamed = _blamed_mentions(episodes, tables.sessions.where(week.meets("start_ts", "end_ts")))
+    episodes = violations(tables, rules, week).where(lasts(rules.fleet_min_duration_s))
+    blamed = _blamed_mentions(episodes, tables.sessions_in(week))
     links = checkpoint(link_mentions(mentions(tables.events, tables.sessions)))
     counts = (
         join_null_safe(blamed.groupBy(*MENTION_KEY).count(), links, MENTION_KEY)

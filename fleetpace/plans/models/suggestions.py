@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetpace.functions.clock import day_of
 from fleetpace.functions.text import norm_or_null, normed
+from fleetpace.operators.joins import broadcast_if_small
 from fleetpace.operators.ranking import most_frequent
 from fleetpace.rules import DEFAULT_RUN_DATE
 from fleetpace.sources.tables import FleetTables
@@ -49,8 +50,8 @@ def unnamed_driver_suggestions(
     scored = episodes.where(~is_example)
     for name, context in _CONTEXTS.items():
         scored = scored.join(_favourites(usage, context, name), context, "left")
-    guess = F.coalesce(*_CONTEXTS).alias("guess")
-    return scored.select("event_id", "known_name", guess).select("event_id", "known_name", "guess.*")
+    guessed = scored.withColumn("guess", F.coalesce(*_CONTEXTS))
+    return guessed.select("event_id", "known_name", "guess.*")
 
 
 def _favourites(usage: DataFrame, context: list[str], name: str) -> DataFrame:
@@ -59,4 +60,4 @@ def _favourites(usage: DataFrame, context: list[str], name: str) -> DataFrame:
         (F.max("votes") / (F.sum("votes") + 1)).alias("confidence"),
     )
     votes = usage.groupBy(*context, "known_name").agg(F.sum("count").alias("votes"))
-    return votes.groupBy(*context).agg(guess.alias(name))
+    return broadcast_if_small(votes.groupBy(*context).agg(guess.alias(name)))

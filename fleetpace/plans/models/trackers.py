@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetpace.functions.clock import Period, wall_clock
 from fleetpace.functions.text import is_filled, normed
+from fleetpace.operators.joins import broadcast_if_small
 from fleetpace.plans.base import violations
 from fleetpace.rules import DEFAULT_RULES, DEFAULT_RUN_DATE, Rules
 from fleetpace.sources.tables import FleetTables
@@ -92,11 +93,10 @@ def held_back_violations(
     scores = tracker_scores(tables.events.where(F.col("event_ts") < wall_clock(run_date)), rules)
     faulty = scores.where("hold_back").select("tracker_id", "fault", "score")
     return (
-        violations(tables, rules)
-        .where(Period.before(run_date, rules.window_days).holds("event_ts"))
+        violations(tables, rules, Period.before(run_date, rules.window_days))
         .select("event_id", "event_ts", *normed("tracker_id", "plate", "site"), "speed")
         .distinct()
-        .join(faulty, "tracker_id")
+        .join(broadcast_if_small(faulty), "tracker_id")
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpace.operators.joins import stack
+from fleetpace.operators.joins import broadcast_if_small, stack
 from fleetpace.operators.versions import latest_versions
 from fleetpace.sinks.revisions import RevisedTable
 from fleetpace.sinks.tables import side_by_side, write_table
@@ -70,5 +70,5 @@ def event_table_upsert(
     stored = table.read()
     changes = checkpoint(feed_changes(accepted_lines(parsed), stored))
     table.upsert(changes, table.latest_revision() + 1)
-    kept = stored.join(changes, "event_id", "left_anti").withColumn("change", F.lit("kept"))
-    return kept.unionByName(changes)
+    kept = stored.join(broadcast_if_small(changes.select("event_id")), "event_id", "left_anti")
+    return kept.withColumn("change", F.lit("kept")).unionByName(changes)

@@ -35,12 +35,12 @@ def weekly_episode_outcomes(
     week = Period.before(run_date, rules.window_days)
     rated = (
         SpeedLimits(tables.register, rules)
-        .with_limit(tables.events.where(week.holds("event_ts")))
+        .with_limit(tables.events_in(week))
         .withColumn("status", status(F.col("speed"), F.col("speed_limit")))
     )
     shown = ["event_id", "site", "speed", "speed_limit", "status", "duration_s"]
     episodes = (
-        attribute(rated, tables.sessions.where(week.meets("start_ts", "end_ts")))
+        attribute(rated, tables.sessions_in(week))
         .groupBy(*shown)
         .agg(F.count("*").alias("rows"), F.bool_or(is_filled("driver_name")).alias("named"))
     )

@@ -29,12 +29,8 @@ def site_routing_gaps(
     sheet spells the site in several ways, each of which gets a report) or ``routed``.
     """
     tables = FleetTables(spark, data_dir)
-    week = Period.before(run_date, rules.window_days)
-    reported = (
-        site_rows(violations(tables, rules), rules)
-        .where(week.holds("event_ts"))
-        .select(*normed("site"), F.lit(1).alias("violations"))
-    )
+    week = violations(tables, rules, Period.before(run_date, rules.window_days))
+    reported = site_rows(week, rules).select(*normed("site"), F.lit(1).alias("violations"))
     listed = (
         tables.contacts.dropna(subset="site")
         .groupBy("site")

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from fleetpace.operators.joins import join_null_safe
-from fleetpace.sinks.tables import replacing
-from fleetpace.storage import is_complete, mark_complete, partition_values
+from fleetpace.sinks.tables import write_table
+from fleetpace.storage import is_complete, partition_values
 
 
 class RevisedTable:
@@ -86,8 +86,7 @@ class RevisedTable:
         return _revision(self._snapshots, snapshot)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        replacing(rows.sortWithinPartitions(*self._key)).parquet(folder)
-        mark_complete(self._spark, folder)
+        write_table(rows.sortWithinPartitions(*self._key), folder)
 
     def _read_changes(self, revisions: Sequence[int]) -> DataFrame:
         extra = [StructField("_removed", BooleanType()), StructField("revision", LongType())]

@@ -7,6 +7,10 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from fleetpace.functions.clock import day_of
+from fleetpace.sources.tables import DAY_PARTITIONS
+from fleetpace.storage import mark_complete, partition_values
+
 T = TypeVar("T")
 
 
@@ -31,10 +35,28 @@ def write_table(
     rows = frame.hint("rebalance", partition_by) if partition_by else frame
     writer = replacing(rows, keep_other_partitions=keep_other_partitions)
     writer.parquet(folder, partitionBy=partition_by)
+    mark_complete(frame.sparkSession, folder)
     stored = frame.sparkSession.read.schema(frame.schema).parquet(folder)
     return stored.select(*frame.columns) if partition_by else stored
 
 
+def write_input(rows: DataFrame, data_dir: str, name: str) -> None:
+    """Add an input table to a new data folder, by day if it is one of the large ones.
+
+    A weekly job then opens only its week's files. There is no shuffle, so each task should hold
+    few days.
+    """
+    folder = f"{data_dir}/{name}.parquet"
+    if name in DAY_PARTITIONS:
+        day, moment = DAY_PARTITIONS[name]
+        rows.withColumn(day, day_of(moment)).write.parquet(folder, partitionBy=day)
+        if partition_values(rows.sparkSession, folder, day):
+            return
+        # Without any rows, a partitioned write leaves no file to tell the columns.
+        rows = rows.limit(0)
+    rows.write.mode("append").parquet(folder)
+
+
 def side_by_side(spark: SparkSession, *writes: Callable[[], T]) -> list[T]:
     """Run independent writes at once, so that the tail of one doesn't leave the cluster idle."""
     with ThreadPoolExecutor(max(len(writes), 1)) as pool:

@@ -1,12 +1,19 @@
 """The input tables, read from a folder and checked against their schemas."""
 
-from functools import cached_property
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetpace.functions.clock import Period
 from fleetpace.sources.schemas import SCHEMAS, SITE_CONTACTS, SchemaError, checked
 
+# The column by which a large table may be partitioned, and the timestamp whose day it must hold.
+DAY_PARTITIONS = {
+    "speed_events": ("event_day", "event_ts"),
+    "driver_sessions": ("end_day", "end_ts"),
+}
+
 
 def bind_contacts(sheet: DataFrame) -> DataFrame:
     """Name the contact sheet's seven columns by position, whatever its headings say.
@@ -28,45 +35,70 @@ def bind_contacts(sheet: DataFrame) -> DataFrame:
 
 
 class FleetTables:
-    """The tables of one data folder, each stored as ``<name>.parquet`` and opened on first use."""
+    """The tables of one data folder, each stored as ``<name>.parquet``.
+
+    A table's files are listed on first use, so all of a job's reads see the same ones.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._folder = folder
+        self._opened: dict[str, DataFrame] = {}
 
-    @cached_property
+    @property
     def events(self) -> DataFrame:
         """One row per speeding episode that a tracker sent. Rows with one id are copies."""
         return self.load("speed_events")
 
-    @cached_property
+    @property
     def sessions(self) -> DataFrame:
         """One row per spell of a driver badged into a vehicle."""
         return self.load("driver_sessions")
 
-    @cached_property
+    @property
     def register(self) -> DataFrame:
         """Weekly snapshots of each vehicle's category, tracker and site."""
         return self.load("category_history")
 
-    @cached_property
+    @property
     def contacts(self) -> DataFrame:
         """Who receives each site's report."""
         return self.load("site_contacts")
 
-    @cached_property
+    @property
     def feed(self) -> DataFrame:
         """New and corrected episodes as raw text."""
         return self.load("event_feed")
 
-    @cached_property
+    @property
     def deliveries(self) -> DataFrame:
         """One row per attempt to deliver a report."""
         return self.load("delivery_log")
 
     def load(self, name: str) -> DataFrame:
         """Open the named table. Raises ``SchemaError`` on a missing column or a wrong type."""
-        frame = self._spark.read.parquet(f"{self._folder}/{name}.parquet")
         if name == "site_contacts":
-            return bind_contacts(frame)
-        return checked(frame, SCHEMAS[name], name)
+            return bind_contacts(self._open(name))
+        return checked(self._open(name), SCHEMAS[name], name)
+
+    def events_in(self, period: Period) -> DataFrame:
+        """The episodes of a period, read from its day partitions only if the table has any."""
+        events = self._days("speed_events", period.start, period.end)
+        return events.where(period.holds("event_ts"))
+
+    def sessions_in(self, period: Period) -> DataFrame:
+        """The sessions that reach into a period. Spark cannot infer this from a join's range."""
+        sessions = self._days("driver_sessions", period.start, None)
+        return sessions.where(period.meets("start_ts", "end_ts"))
+
+    def _days(self, name: str, start: date, end: date | None) -> DataFrame:
+        stored, (column, _) = self._open(name), DAY_PARTITIONS[name]
+        if column in stored.columns:
+            day = F.col(column).cast("date")
+            stored = stored.where((day >= start) & (day < end) if end else day >= start)
+        return checked(stored, SCHEMAS[name], name)
+
+    def _open(self, name: str) -> DataFrame:
+        if name not in self._opened:
+            self._opened[name] = self._spark.read.parquet(f"{self._folder}/{name}.parquet")
+        return self._opened[name]

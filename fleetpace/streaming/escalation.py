@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from fleetpace.functions.clock import day_of, wall_clock
 from fleetpace.functions.text import is_filled, normed
-from fleetpace.operators.joins import stack
+from fleetpace.operators.joins import broadcast_if_small, stack
 from fleetpace.operators.sequences import count_recent, throttle
 from fleetpace.rules import DEFAULT_RULES, Rules
 from fleetpace.sinks.revisions import RevisedTable
@@ -70,7 +70,7 @@ class DriverEscalation(StreamJob):
     def _revise(self, arrived: DataFrame, first_day: date, batch_id: int) -> None:
         reopened = F.col("event_ts") >= wall_clock(first_day)
         in_reach = F.col("event_ts") >= wall_clock(first_day) - F.lit(LOOKBACK)
-        drivers = arrived.select("driver_id").distinct()
+        drivers = broadcast_if_small(arrived.select("driver_id").distinct())
         known, standing = (
             table.read(before=batch_id).where(in_reach).join(drivers, "driver_id", "left_semi")
             for table in (self._violations, self._escalations)

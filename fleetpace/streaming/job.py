@@ -23,6 +23,8 @@ _QUERY_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in the state costs a lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # No job waits for the watermark to emit a row, so old state can go with the next batch.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
@@ -78,15 +80,17 @@ class StreamJob(ABC):
             on_failure.pop_all()
         return queries
 
-    def run(self, inbox: str, every: str | None = None) -> None:
+    def run(self, inbox: str, every: str | None = None, files_per_batch: int | None = None) -> None:
         """Process the Parquet files that arrive under ``<inbox>/<table name>``.
 
-        Returns when all queries have ended. If one fails, the others are stopped.
+        ``files_per_batch`` works off a backlog in several batches, oldest files first. Returns
+        when all queries have ended. If one fails, the others are stopped.
         """
+        options = {"recursiveFileLookup": True}
+        if files_per_batch:
+            options["maxFilesPerTrigger"] = files_per_batch
         streams = [
-            self.spark.readStream.schema(columns).parquet(
-                f"{inbox}/{table}", recursiveFileLookup=True
-            )
+            self.spark.readStream.schema(columns).options(**options).parquet(f"{inbox}/{table}")
             for table, columns in self.inputs.items()
         ]
         running = self.start(*streams, every=every)

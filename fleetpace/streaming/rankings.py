@@ -61,9 +61,8 @@ class SiteTopDrivers(StreamJob):
         period = Period(days["first"], days["last"] + timedelta(days=1))
         affected = F.col("run_date") > period.start
 
-        sessions = self.tables.sessions.where(period.meets("start_ts", "end_ts"))
         totals = checkpoint(
-            named(attribute(arrived, sessions))
+            named(attribute(arrived, self.tables.sessions_in(period)))
             .groupBy(run_date_of("event_ts").alias("run_date"), *normed("site", "driver_name"))
             .count()
             .join(self._counts.read(before=batch_id).where(affected), _ENTRY, "left")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetpace.sinks.tables import side_by_side, write_table
 from fleetpace.sources.tables import FleetTables
-from fleetpace.storage import is_complete, mark_complete
+from fleetpace.storage import is_complete
 from fleetpace.streaming.job import StreamJob
 
 DEFAULT_BATCHES = 3
@@ -66,4 +66,3 @@ def arrival_batches(tables: FleetTables, name: str, batches: int) -> list[DataFr
 def _deliver(rows: DataFrame, folder: str) -> None:
     if not is_complete(rows.sparkSession, folder):
         write_table(rows, folder)
-        mark_complete(rows.sparkSession, folder)

@@ -23,15 +23,16 @@ settings.load_profile("spark")
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
+    derby_home = f"-Dderby.system.home={scratch}"
     session = build_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
+            "spark.driver.extraJavaOptions": f"-Duser.timezone=Asia/Tokyo {derby_home}",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
-            # A zone with daylight saving shows up any use of it on wall-clock times.
+            # Two zones, one with daylight saving, show up any use of them on wall-clock times.
             "spark.sql.session.timeZone": "America/New_York",
         },
     )

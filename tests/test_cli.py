@@ -50,7 +50,8 @@ def test_a_job_that_stores_something_needs_an_output(capsys):
 
 def test_live_catches_up_with_an_inbox(spark, tables, tmp_path, output):
     inbox = tmp_path / "inbox"
-    write_rows(inbox / "speed_events" / "1.parquet", "speed_events", [event(7)])
+    for number in (1, 2):
+        write_rows(inbox / "speed_events" / f"{number}.parquet", "speed_events", [event(7)])
     folders = ["--data", tables, "--inbox", str(inbox), "--output", output]
-    main(["live", "violation_alerts", *folders], spark)
+    main(["live", "violation_alerts", *folders, "--files-per-batch", "1"], spark)
     assert rows_of(spark.read.parquet(f"{output}/alerts").select("event_id")) == [(7,)]
