@@ -114,18 +114,18 @@ def _since_midnight(moment: time) -> int:
 
 @dataclass(frozen=True)
 class Period:
-    """The time from ``start`` up to, but without, ``end``.
+    """The whole days from ``first_day`` to ``last_day``.
 
     Its tests compare bare columns with literals, so that they reach the file scan.
     """
 
-    start: date
-    end: date
+    first_day: date
+    last_day: date
 
     @classmethod
     def before(cls, run_date: date, days: int) -> "Period":
         """The given number of whole days before ``run_date``."""
-        return cls(run_date - timedelta(days=days), run_date)
+        return cls(run_date - timedelta(days=days), run_date - timedelta(days=1))
 
     def holds(self, moment: str) -> Column:
         """Whether the named timestamp lies in the period."""
@@ -133,4 +133,5 @@ class Period:
 
     def meets(self, first: str, last: str) -> Column:
         """Whether the span between the named timestamps, ends included, reaches into the period."""
-        return (F.col(last) >= wall_clock(self.start)) & (F.col(first) < wall_clock(self.end))
+        end = wall_clock(self.last_day) + F.lit(timedelta(days=1))
+        return (F.col(last) >= wall_clock(self.first_day)) & (F.col(first) < end)

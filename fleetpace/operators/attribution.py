@@ -6,21 +6,27 @@ from pyspark.sql import functions as F
 from fleetpace.functions.text import fill_blank, norm
 from fleetpace.operators.intervals import interval_join
 
+# The columns that a session can fill in, and the names under which its own values are attached.
+BADGE_COLUMNS = {"driver_name": "session_driver", "key_id": "session_key"}
+
 
 def attach_sessions(events: DataFrame, sessions: DataFrame, how: str = "left") -> DataFrame:
     """One row per episode and session of its vehicle that spans it, ends included.
 
-    Adds ``session_start``, ``session_end``, ``session_driver`` and ``session_key``. An episode
-    within two sessions comes twice, and one within none comes once, with nulls.
+    Adds ``session_start``, ``session_end`` and the session's value for each of the
+    ``BADGE_COLUMNS`` that the events have. An episode within two sessions comes twice, and one
+    within none comes once, with nulls.
+
+    Spark can split a hot partition only on the left of an outer join, so repeated sessions are
+    counted before the join and repeated again after it.
     """
-    spells = sessions.select(
+    spells = sessions.groupBy(
         norm("plate").alias("_vehicle"),
         F.col("start_ts").alias("session_start"),
         F.col("end_ts").alias("session_end"),
-        F.col("driver_name").alias("session_driver"),
-        F.col("key_id").alias("session_key"),
-    )
-    return interval_join(
+        *(F.col(own).alias(badge) for own, badge in _badge_columns(events).items()),
+    ).agg(F.count("*").alias("_copies"))
+    matched = interval_join(
         events.withColumn("_vehicle", norm("plate")),
         spells,
         on=["_vehicle"],
@@ -28,19 +34,20 @@ def attach_sessions(events: DataFrame, sessions: DataFrame, how: str = "left") -
         start="session_start",
         end="session_end",
         how=how,
-    ).drop("_vehicle")
+    )
+    repeated = matched.withColumn("_copies", F.explode_outer(F.sequence(F.lit(1), "_copies")))
+    return repeated.drop("_vehicle", "_copies")
+
 
+def attribute(events: DataFrame, sessions: DataFrame, how: str = "left") -> DataFrame:
+    """The episodes as reports count them: once per spanning session, with drivers filled in.
 
-def fill_drivers(matched: DataFrame) -> DataFrame:
-    """Replace a blank name and a blank key with the attached session's, each on its own."""
-    return matched.withColumns(
-        {
-            "driver_name": fill_blank(F.col("driver_name"), F.col("session_driver")),
-            "key_id": fill_blank(F.col("key_id"), F.col("session_key")),
-        }
-    ).drop("session_driver", "session_key")
+    A blank name and a blank key are each replaced on their own, by null if there is no session.
+    """
+    columns = _badge_columns(events)
+    filled = {own: fill_blank(F.col(own), F.col(badge)) for own, badge in columns.items()}
+    return attach_sessions(events, sessions, how).withColumns(filled).drop(*columns.values())
 
 
-def attribute(events: DataFrame, sessions: DataFrame) -> DataFrame:
-    """The episodes as reports count them: once per spanning session, with drivers filled in."""
-    return fill_drivers(attach_sessions(events, sessions))
+def _badge_columns(events: DataFrame) -> dict[str, str]:
+    return {own: badge for own, badge in BADGE_COLUMNS.items() if own in events.columns}

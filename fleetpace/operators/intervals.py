@@ -46,7 +46,7 @@ def interval_join(
 
     Nulls and reversed spans match nothing. The time slot is part of the join key, which spreads
     a busy key over many tasks and compares a point only with the spans near it. Apart from
-    ``on``, the two frames must not share a column name. Streams can be joined with ``inner``.
+    ``on``, the two frames must not share a column name.
     """
     first = F.col("_first_tick")
     slotted_spans = (

@@ -17,11 +17,15 @@ def violations(tables: FleetTables, rules: Rules, period: Period | None = None)
 
 
 def counted_violations(
-    tables: FleetTables, rules: Rules, period: Period | None = None
+    tables: FleetTables, rules: Rules, period: Period | None = None, *, with_keys: bool = False
 ) -> DataFrame:
-    """The violations as reports count them: once per spanning session, with drivers filled in."""
+    """The violations as reports count them: once per spanning session, with drivers filled in.
+
+    ``key_id`` is only there on request, because filling it in widens the sessions' shuffle.
+    """
+    events = violations(tables, rules, period)
     sessions = tables.sessions_in(period) if period else tables.sessions
-    return attribute(violations(tables, rules, period), sessions)
+    return attribute(events if with_keys else events.drop("key_id"), sessions)
 
 
 def session_spans(sessions: DataFrame, *keys: Column) -> DataFrame:

@@ -94,10 +94,9 @@ def employee_violations_by_key(
     traced = with_key_holder(episodes.where(traceable), tables.events)
     owned = stack(episodes.where(~traceable), traced.withColumn("traced", F.col("driver_id")))
     by_name = F.grouping("site") == 1
+    names_and_sites = [["driver_id", "driver_name"], ["driver_id", "site"]]
     return (
-        owned.groupingSets(
-            [["driver_id", "driver_name"], ["driver_id", "site"]], "driver_id", "driver_name", "site"
-        )
+        owned.groupingSets(names_and_sites, "driver_id", "driver_name", "site")
         .agg(
             F.when(by_name, F.count("*")).alias("violations"),
             F.when(by_name, F.count("traced")).alias("by_key"),

@@ -19,7 +19,7 @@ from fleetpace.storage import checkpoint, measured_checkpoint
 _PAIR = ("driver_name", "site")
 
 
-def _fleet_ranked_rows(tables: FleetTables, rules: Rules, period: Period | None = None) -> DataFrame:
+def _ranked_rows(tables: FleetTables, rules: Rules, period: Period | None = None) -> DataFrame:
     """The rows that the fleet ranking counts: named and long enough."""
     counted = counted_violations(tables, rules, period)
     return named(counted.where(lasts(rules.fleet_min_duration_s)))
@@ -39,7 +39,7 @@ def driver_rank_movement(
     this_week = Period.before(run_date, rules.window_days)
     both_weeks = Period.before(run_date, 2 * rules.window_days)
     counts = checkpoint(
-        _fleet_ranked_rows(FleetTables(spark, data_dir), rules, both_weeks)
+        _ranked_rows(FleetTables(spark, data_dir), rules, both_weeks)
         .groupBy(this_week.holds("event_ts").alias("is_current"), *normed(*_PAIR))
         .count()
         .withColumn("standing", F.struct(F.negative("count"), *_PAIR))
@@ -79,7 +79,7 @@ def repeat_offender_streaks(
 ) -> DataFrame:
     """Find each driver's unbroken runs of weeks with a violation, across all sites."""
     weekly = (
-        _fleet_ranked_rows(FleetTables(spark, data_dir), rules)
+        _ranked_rows(FleetTables(spark, data_dir), rules)
         .dropna(subset="event_ts")
         .groupBy(*normed("driver_name"), week_start("event_ts").alias("week"))
         .count()
@@ -106,7 +106,7 @@ def offender_concentration(
 ) -> DataFrame:
     """Rank all drivers, and mark the fewest who account for ``core_percent`` of the violations."""
     counts = checkpoint(
-        _fleet_ranked_rows(FleetTables(spark, data_dir), rules)
+        _ranked_rows(FleetTables(spark, data_dir), rules)
         .groupBy(*normed("driver_name"))
         .agg(F.count("*").alias("violation_count"))
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fleetpace.functions.clock import Period
 from fleetpace.functions.names import first_word, folded_name, later_words, short_name
 from fleetpace.functions.text import is_filled, normed_or_null
-from fleetpace.operators.attribution import attach_sessions
+from fleetpace.operators.attribution import BADGE_COLUMNS, attach_sessions
 from fleetpace.operators.joins import broadcast_if_small, join_null_safe, stack
 from fleetpace.operators.limits import lasts
 from fleetpace.operators.ranking import most_frequent
@@ -188,10 +188,9 @@ def weekly_person_ranking(
 def _blamed_mentions(episodes: DataFrame, sessions: DataFrame) -> DataFrame:
     """One mention per episode: its own, or if that has no name or number, its latest session's."""
     by_session = ~is_filled("driver_name") & ~is_filled("driver_id") & F.isnotnull("session_start")
-    from_session = {"driver_name": "session_driver", "key_id": "session_key"}
     chosen = {
         own: F.when(by_session, F.col(badge)).otherwise(F.col(own))
-        for own, badge in from_session.items()
+        for own, badge in BADGE_COLUMNS.items()
     }
     return (
         attach_sessions(episodes, sessions)

@@ -107,7 +107,7 @@ def site_report_reconciliation(
     episodes = (
         violations(tables, rules)
         .dropna(subset="event_ts")
-        .groupBy("event_id", "event_ts", "plate", "site", "duration_s", "driver_name", "key_id")
+        .groupBy("event_id", "event_ts", "plate", "site", "duration_s", "driver_name")
         .agg(F.count("*").alias("copies"))
     )
     in_fleet = lasts(rules.fleet_min_duration_s)

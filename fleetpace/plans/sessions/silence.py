@@ -36,12 +36,12 @@ def silent_vehicles(
         tables.sessions.select("plate", F.explode(F.array("start_ts", "end_ts")).alias("seen")),
     )
     last_signs = (
-        signs.where(F.col("seen") < wall_clock(week.end))
+        signs.where(F.col("seen") < wall_clock(run_date))
         .groupBy(*normed("plate"))
         .agg(F.max("seen").alias("last_seen"))
     )
     return (
         registered.join(last_signs, "plate", "left")
-        .where(F.isnull("last_seen") | (F.col("last_seen") < wall_clock(week.start)))
+        .where(F.isnull("last_seen") | (F.col("last_seen") < wall_clock(week.first_day)))
         .withColumn("silent_days", F.date_diff(F.lit(run_date), day_of("last_seen")))
     )

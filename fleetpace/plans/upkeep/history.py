@@ -59,8 +59,9 @@ def violation_history_build(
     """
     if only_week and only_week.weekday() != 0:
         raise ValueError(f"{only_week} is not a Monday")
-    period = Period(only_week - _WEEK, only_week) if only_week else None
-    rows = violation_history(counted_violations(FleetTables(spark, data_dir), rules, period), rules)
+    period = Period.before(only_week, 7) if only_week else None
+    counted = counted_violations(FleetTables(spark, data_dir), rules, period, with_keys=True)
+    rows = violation_history(counted, rules)
     folder = f"{output_folder(spark, output)}/violation_history"
     if not only_week:
         return write_table(rows, folder, partition_by="run_date")
@@ -110,7 +111,8 @@ def weekly_ranking_backfill(
     missing = sorted({monday for (monday,) in mondays if monday <= (until or date.max)} - finished)
 
     for weeks in _steps(missing, weeks_per_step):
-        counted = counted_violations(tables, rules, Period(weeks[0] - _WEEK, weeks[-1]))
+        period = Period.before(weeks[-1], (weeks[-1] - weeks[0] + _WEEK).days)
+        counted = counted_violations(tables, rules, period)
         rankings = weekly_rankings(counted.where(run_date_of("event_ts").isin(weeks)), sites, rules)
         write_table(rankings, folder, partition_by="run_date", keep_other_partitions=True)
         for week in weeks:

@@ -35,7 +35,7 @@ def weekly_episode_outcomes(
     week = Period.before(run_date, rules.window_days)
     rated = (
         SpeedLimits(tables.register, rules)
-        .with_limit(tables.events_in(week))
+        .with_limit(tables.events_in(week).drop("key_id"))
         .withColumn("status", status(F.col("speed"), F.col("speed_limit")))
     )
     shown = ["event_id", "site", "speed", "speed_limit", "status", "duration_s"]

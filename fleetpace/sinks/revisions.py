@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from fleetpace.operators.joins import join_null_safe
-from fleetpace.sinks.tables import write_table
+from fleetpace.sinks.tables import no_rows, write_table
 from fleetpace.storage import is_complete, partition_values
 
 
@@ -19,8 +19,9 @@ class RevisedTable:
     the complete changes after it. An update therefore costs as much as its changes, not as much
     as the table. Folders before the newest snapshot are never read and can be archived.
 
-    There must be one writer at a time. Filters on key columns reach the files, which are sorted
-    by the key, so the column that readers filter on should come first in it.
+    There must be one writer at a time. Files are sorted by the key, so a filter on its first
+    column skips most of them. Let a date come first rather than a timestamp: Spark makes no use
+    of Parquet statistics for timestamps without a zone.
     """
 
     def __init__(
@@ -47,7 +48,7 @@ class RevisedTable:
         """The table as it is now, or as it was before the given revision."""
         snapshot, changes = self._live_revisions(before)
         if snapshot is None:
-            base = self._spark.createDataFrame([], self._schema).limit(0)
+            base = no_rows(self._spark, self._schema)
         else:
             folder = _revision(self._snapshots, snapshot)
             base = self._spark.read.schema(self._schema).parquet(folder)

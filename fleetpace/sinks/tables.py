@@ -6,6 +6,7 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.types import StructType
 
 from fleetpace.functions.clock import day_of
 from fleetpace.sources.tables import DAY_PARTITIONS
@@ -14,6 +15,11 @@ from fleetpace.storage import mark_complete, partition_values
 T = TypeVar("T")
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table. The limit lets the optimizer know that it is, and drop it from a plan."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def replacing(frame: DataFrame, *, keep_other_partitions: bool = False) -> DataFrameWriter:
     """A writer that replaces a whole table, or only the partitions that ``frame`` has rows for."""
     scope = "dynamic" if keep_other_partitions else "static"

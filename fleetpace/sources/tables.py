@@ -83,19 +83,18 @@ class FleetTables:
 
     def events_in(self, period: Period) -> DataFrame:
         """The episodes of a period, read from its day partitions only if the table has any."""
-        events = self._days("speed_events", period.start, period.end)
+        events = self._days("speed_events", period.first_day, period.last_day)
         return events.where(period.holds("event_ts"))
 
     def sessions_in(self, period: Period) -> DataFrame:
         """The sessions that reach into a period. Spark cannot infer this from a join's range."""
-        sessions = self._days("driver_sessions", period.start, None)
+        sessions = self._days("driver_sessions", period.first_day, date.max)
         return sessions.where(period.meets("start_ts", "end_ts"))
 
-    def _days(self, name: str, start: date, end: date | None) -> DataFrame:
+    def _days(self, name: str, first: date, last: date) -> DataFrame:
         stored, (column, _) = self._open(name), DAY_PARTITIONS[name]
         if column in stored.columns:
-            day = F.col(column).cast("date")
-            stored = stored.where((day >= start) & (day < end) if end else day >= start)
+            stored = stored.where(F.col(column).cast("date").between(str(first), str(last)))
         return checked(stored, SCHEMAS[name], name)
 
     def _open(self, name: str) -> DataFrame:

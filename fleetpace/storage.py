@@ -69,6 +69,15 @@ def complete_partitions(spark: SparkSession, folder: str, column: str) -> list[s
     return [value for value in values if is_complete(spark, f"{folder}/{column}={value}")]
 
 
+def move_if_present(spark: SparkSession, folder: str, new_parent: str) -> None:
+    """Make sure that ``new_parent`` exists, and move ``folder`` into it if there is one."""
+    file_system, source = _locate(spark, folder)
+    _, target = _locate(spark, f"{new_parent}/{source.getName()}")
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(source) and not file_system.rename(source, target):
+        raise OSError(f"could not move {folder} into {new_parent}")
+
+
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

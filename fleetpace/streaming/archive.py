@@ -1,0 +1,42 @@
+"""Rows of earlier batches that later batches need to look back on."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+from fleetpace.sinks.tables import no_rows, write_table
+from fleetpace.storage import partition_values
+
+
+class BatchArchive:
+    """Each batch's rows as Parquet, filed under the last day they concern.
+
+    It holds what would be too much for a state store. A reader opens only the folders from the day
+    it asks for on, so the cost of looking back doesn't grow with the age of the stream.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType) -> None:
+        self._spark = spark
+        self._folder = folder
+        self._schema = schema
+
+    def add(self, rows: DataFrame, batch_id: int, last_day: date) -> None:
+        """Store a batch's rows. Repeating a batch replaces them."""
+        folder = f"{self._folder}/last_day={last_day}/batch={batch_id}"
+        write_table(rows.select(*self._schema.names), folder)
+
+    def read(self, since: date, before: int) -> DataFrame:
+        """The rows of all batches before the given one that concern ``since`` or a later day."""
+        days = partition_values(self._spark, self._folder, "last_day")
+        folders = [f"{self._folder}/last_day={day}" for day in days if day >= since.isoformat()]
+        if not folders:
+            return no_rows(self._spark, self._schema)
+        return (
+            self._spark.read.schema(StructType([*self._schema, StructField("batch", LongType())]))
+            .option("basePath", self._folder)
+            .parquet(*folders)
+            .where(F.col("batch") < before)
+            .select(*self._schema.names)
+        )

@@ -1,45 +1,83 @@
 """Matching live episodes to live badge sessions."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import BooleanType, StructType
 
-from fleetpace.operators.attribution import attach_sessions, fill_drivers
-from fleetpace.operators.joins import stack
+from fleetpace.functions.clock import Period, day_of
+from fleetpace.operators.attribution import attribute
+from fleetpace.operators.joins import broadcast_if_small, stack
 from fleetpace.operators.limits import fast_enough
 from fleetpace.rules import DEFAULT_RULES, Rules
-from fleetpace.sources.schemas import DRIVER_SESSIONS, MOMENT, SPEED_EVENTS, narrowed
+from fleetpace.sinks.tables import no_rows, side_by_side, write_table
+from fleetpace.sources.schemas import DRIVER_SESSIONS, MOMENT, SPEED_EVENTS, narrowed, schema
+from fleetpace.storage import complete_partitions, measured_checkpoint
 from fleetpace.streaming.job import StreamJob
 from fleetpace.streaming.replay import DEFAULT_BATCHES, replay
 
-_SHOWN = ("event_id", "plate", "event_ts", "driver_name", "key_id")
-_MATCHES = narrowed(SPEED_EVENTS, _SHOWN).add("session_start", MOMENT).add("session_end", MOMENT)
+_EPISODES = narrowed(SPEED_EVENTS, ("event_id", "plate", "event_ts", "driver_name", "key_id"))
+_MATCHES = StructType(
+    [*_EPISODES, *schema(session_start=MOMENT, session_end=MOMENT, belated=BooleanType())]
+)
 
 
 class DriverAttribution(StreamJob):
-    """Appends to ``matches`` each fast episode as it arrives, and again for each of its sessions.
+    """Appends to ``matches`` each fast episode with its sessions, whichever arrives first.
 
-    An outer join would hold an unmatched episode back until a watermark rules out its session,
-    but a session may be of any length and come at any time. So the join is inner, without a
-    watermark, and an episode's row without a session stands until a match supersedes it.
+    A session may be of any length and come at any time, so no watermark applies, and a join of
+    the two streams would keep both in its state for ever. Instead both are archived, and each
+    batch is joined with the archived days it spans. An episode without a session is stored at
+    once, and stands until a ``belated`` match supersedes it.
     """
 
     inputs = {
-        "speed_events": narrowed(SPEED_EVENTS, (*_SHOWN, "speed")),
+        "speed_events": narrowed(SPEED_EVENTS, (*_EPISODES.names, "speed")),
         "driver_sessions": DRIVER_SESSIONS,
     }
 
     def writers(self, events: DataFrame, sessions: DataFrame) -> dict[str, DataStreamWriter]:
-        episodes = fast_enough(events, self.rules).select(*_SHOWN)
-        rows = fill_drivers(stack(attach_sessions(episodes, sessions, "inner"), episodes))
-        return {"matches": self.appending(rows, "matches")}
+        usable = sessions.where(F.isnotnull("plate") & (F.col("start_ts") <= F.col("end_ts")))
+        arrivals = stack(fast_enough(events, self.rules).drop("speed"), usable)
+        return {"matches": arrivals.writeStream.foreachBatch(self._add_batch)}
 
     def result(self) -> DataFrame:
-        rows = self.spark.read.schema(_MATCHES).parquet(f"{self.folder}/matches")
-        matched = rows.where(F.isnotnull("session_start"))
-        alone = rows.where(F.isnull("session_start"))
-        matched_ids = matched.select("event_id").distinct()
-        return matched.unionByName(alone.join(matched_ids, "event_id", "left_anti"))
+        folder = f"{self.folder}/matches"
+        batches = [f"{folder}/batch={n}" for n in complete_partitions(self.spark, folder, "batch")]
+        rows = self.spark.read.schema(_MATCHES).parquet(*batches)
+        superseded = broadcast_if_small(rows.where("belated").select("event_id").distinct())
+        alone = rows.where(F.isnull("session_start")).join(superseded, "event_id", "left_anti")
+        return rows.where(F.isnotnull("session_start")).unionByName(alone).drop("belated")
+
+    def _add_batch(self, batch: DataFrame, batch_id: int) -> None:
+        arrived, days = measured_checkpoint(
+            batch,
+            first_episode=F.min(day_of("event_ts")),
+            last_episode=F.max(day_of("event_ts")),
+            first_session=F.min(day_of("start_ts")),
+            last_session=F.max(day_of("end_ts")),
+        )
+        episodes = arrived.where(F.isnull("start_ts")).select(*_EPISODES.names)
+        sessions = arrived.where(F.isnotnull("start_ts")).select(*DRIVER_SESSIONS.names)
+        past_episodes = self.archive("episodes", _EPISODES)
+        past_sessions = self.archive("sessions", DRIVER_SESSIONS)
+        matches, writes = [no_rows(self.spark, _MATCHES)], []
+
+        if days["last_episode"]:
+            period = Period(days["first_episode"], days["last_episode"])
+            known = stack(past_sessions.read(period.first_day, batch_id), sessions)
+            matches.append(attribute(episodes, known.where(period.meets("start_ts", "end_ts"))))
+            writes.append(partial(past_episodes.add, episodes, batch_id, days["last_episode"]))
+        if days["last_session"]:
+            period = Period(days["first_session"], days["last_session"])
+            waiting = past_episodes.read(period.first_day, batch_id).where(period.holds("event_ts"))
+            matches.append(attribute(waiting, sessions, "inner").withColumn("belated", F.lit(True)))
+            writes.append(partial(past_sessions.add, sessions, batch_id, days["last_session"]))
+
+        store = partial(write_table, stack(*matches), f"{self.folder}/matches/batch={batch_id}")
+        side_by_side(self.spark, store, *writes)
 
 
 def stream_driver_attribution(

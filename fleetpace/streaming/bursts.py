@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from fleetpace.functions.clock import day_of, wall_clock
+from fleetpace.functions.clock import day_of
 from fleetpace.functions.text import normed
 from fleetpace.operators.joins import stack
 from fleetpace.operators.spans import cut_by_day, merge_pieces, rejoin_days
 from fleetpace.rules import DEFAULT_RULES, Rules
 from fleetpace.sinks.revisions import RevisedTable
-from fleetpace.sources.schemas import MOMENT, REAL, SPEED_EVENTS, TEXT, WHOLE, narrowed, schema
+from fleetpace.sources.schemas import DAY, MOMENT, REAL, SPEED_EVENTS, TEXT, WHOLE, narrowed, schema
 from fleetpace.storage import checkpoint, measured_checkpoint
 from fleetpace.streaming.job import StreamJob
 from fleetpace.streaming.lateness import once_each, set_aside, timely
@@ -22,9 +22,15 @@ MAX_GAP = timedelta(seconds=600)
 
 _READ = ("event_id", "plate", "tracker_id", "event_ts", "speed", "category", "loaded_at")
 _UNIT = ["plate", "tracker_id"]
-_KEY = ["last_ts", *_UNIT]
+_KEY = ["last_day", *_UNIT, "last_ts"]
 _BURSTS = schema(
-    plate=TEXT, tracker_id=TEXT, first_ts=MOMENT, last_ts=MOMENT, violations=WHOLE, top_speed=REAL
+    plate=TEXT,
+    tracker_id=TEXT,
+    first_ts=MOMENT,
+    last_ts=MOMENT,
+    violations=WHOLE,
+    top_speed=REAL,
+    last_day=DAY,
 )
 
 
@@ -42,9 +48,9 @@ def merge_bursts(bursts: DataFrame) -> DataFrame:
         F.max("changed").alias("changed"),
     ]
     merged = rejoin_days(merge_pieces(pieces, [*_UNIT, "day_start"], *figures), _UNIT, *figures)
-    return merged.withColumns(
-        {"first_ts": F.col("from_ts"), "last_ts": F.col("to_ts") - F.lit(MAX_GAP)}
-    ).select(*bursts.columns)
+    last = F.col("to_ts") - F.lit(MAX_GAP)
+    ends = {"first_ts": F.col("from_ts"), "last_ts": last, "last_day": day_of(last)}
+    return merged.withColumns(ends).drop("from_ts", "to_ts")
 
 
 class SpeedingBursts(StreamJob):
@@ -72,18 +78,18 @@ class SpeedingBursts(StreamJob):
         }
 
     def result(self) -> DataFrame:
-        return self._bursts.read()
+        return self._bursts.read().drop("last_day")
 
     @property
     def _bursts(self) -> RevisedTable:
         return self.table("bursts", _BURSTS, _KEY)
 
     def _add_batch(self, batch: DataFrame, batch_id: int) -> None:
-        arrived, found = measured_checkpoint(batch, first_day=F.min(day_of("first_ts")))
-        if found["first_day"] is None:
+        reach = day_of(F.min("first_ts") - F.lit(MAX_GAP))
+        arrived, found = measured_checkpoint(batch, reach=reach)
+        if found["reach"] is None:
             return
-        in_reach = F.col("last_ts") >= wall_clock(found["first_day"]) - F.lit(MAX_GAP)
-        nearby = self._bursts.read(before=batch_id).where(in_reach)
+        nearby = self._bursts.read(before=batch_id).where(F.col("last_day") >= found["reach"])
         merged = checkpoint(merge_bursts(stack(nearby, arrived)))
         absorbed = nearby.join(merged, _KEY, "left_anti")
         self._bursts.upsert(merged.where("changed"), batch_id, removed=absorbed)

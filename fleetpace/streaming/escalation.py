@@ -12,21 +12,32 @@ from fleetpace.operators.joins import broadcast_if_small, stack
 from fleetpace.operators.sequences import count_recent, throttle
 from fleetpace.rules import DEFAULT_RULES, Rules
 from fleetpace.sinks.revisions import RevisedTable
-from fleetpace.sinks.tables import side_by_side
-from fleetpace.sources.schemas import SPEED_EVENTS, WHOLE, narrowed
+from fleetpace.sources.schemas import DAY, SPEED_EVENTS, WHOLE, narrowed
 from fleetpace.storage import measured_checkpoint
 from fleetpace.streaming.job import StreamJob
-from fleetpace.streaming.lateness import once_each, set_aside, timely
+from fleetpace.streaming.lateness import set_aside, timely
 from fleetpace.streaming.replay import DEFAULT_BATCHES, replay
 
 # This many violations within the lookback escalate, at most once per lookback.
 MIN_VIOLATIONS = 3
-LOOKBACK = timedelta(hours=24)
+LOOKBACK = timedelta(days=1)
 
 _KEPT = ("event_id", "driver_id", "event_ts", "supervisor_id")
-_KEY = ["event_ts", "event_id"]
+_KEY = ["event_day", "event_id"]
 _VIOLATIONS = narrowed(SPEED_EVENTS, _KEPT)
-_ESCALATIONS = narrowed(SPEED_EVENTS, _KEPT).add("recent_violations", WHOLE)
+_ESCALATIONS = narrowed(SPEED_EVENTS, _KEPT).add("recent_violations", WHOLE).add("event_day", DAY)
+
+
+def escalations_from(first_day: date, violations: DataFrame, standing: DataFrame) -> DataFrame:
+    """The ``standing`` escalations before ``first_day``, and those that follow from it on.
+
+    Both inputs must begin at least ``LOOKBACK`` before that day, the violations without copies.
+    """
+    reopened = F.col("event_ts") >= wall_clock(first_day)
+    counted = count_recent(violations, "driver_id", LOOKBACK, "recent_violations")
+    eligible = counted.where(reopened & (F.col("recent_violations") >= MIN_VIOLATIONS))
+    escalations = throttle(stack(standing.where(~reopened), eligible), "driver_id", LOOKBACK)
+    return escalations.withColumn("event_day", day_of("event_ts"))
 
 
 class DriverEscalation(StreamJob):
@@ -34,52 +45,42 @@ class DriverEscalation(StreamJob):
 
     Nothing waits for a watermark. A delayed violation can bring an escalation forward and so
     shift later ones, so each batch works its drivers out again from its earliest day on, from the
-    violations kept in ``driver_violations``.
+    violations archived in ``driver_violations``.
     """
 
     inputs = {"speed_events": narrowed(SPEED_EVENTS, (*_KEPT, "speed", "category", "loaded_at"))}
 
     def writers(self, events: DataFrame) -> dict[str, DataStreamWriter]:
         numbered = self.limits.violations(timely(events)).where(is_filled("driver_id"))
-        arrivals = once_each(numbered).select(*_KEY, *normed("driver_id", "supervisor_id"))
+        arrivals = numbered.select("event_id", "event_ts", *normed("driver_id", "supervisor_id"))
         return {
             "escalations": arrivals.writeStream.foreachBatch(self._add_batch),
             "set_aside": self.appending(set_aside(events), "set_aside"),
         }
 
     def result(self) -> DataFrame:
-        return self._escalations.read()
-
-    @property
-    def _violations(self) -> RevisedTable:
-        return self.table("driver_violations", _VIOLATIONS, _KEY)
+        return self._escalations.read().drop("event_day")
 
     @property
     def _escalations(self) -> RevisedTable:
         return self.table("escalations", _ESCALATIONS, _KEY)
 
     def _add_batch(self, batch: DataFrame, batch_id: int) -> None:
-        arrived, found = measured_checkpoint(batch, first_day=F.min(day_of("event_ts")))
-        if found["first_day"] is not None:
-            side_by_side(
-                self.spark,
-                lambda: self._violations.upsert(arrived, batch_id),
-                lambda: self._revise(arrived, found["first_day"], batch_id),
-            )
-
-    def _revise(self, arrived: DataFrame, first_day: date, batch_id: int) -> None:
-        reopened = F.col("event_ts") >= wall_clock(first_day)
-        in_reach = F.col("event_ts") >= wall_clock(first_day) - F.lit(LOOKBACK)
+        day = day_of("event_ts")
+        arrived, days = measured_checkpoint(batch, first=F.min(day), last=F.max(day))
+        if days["first"] is None:
+            return
+        archive = self.archive("driver_violations", _VIOLATIONS)
+        archive.add(arrived, batch_id, days["last"])
+
+        since = days["first"] - LOOKBACK
         drivers = broadcast_if_small(arrived.select("driver_id").distinct())
-        known, standing = (
-            table.read(before=batch_id).where(in_reach).join(drivers, "driver_id", "left_semi")
-            for table in (self._violations, self._escalations)
+        known = archive.read(since, before=batch_id + 1).where(day >= since)
+        stored = self._escalations.read(before=batch_id).where(F.col("event_day") >= since)
+        standing = stored.join(drivers, "driver_id")
+        escalations = escalations_from(
+            days["first"], known.join(drivers, "driver_id").distinct(), standing
         )
-
-        counted = count_recent(stack(known, arrived), "driver_id", LOOKBACK, "recent_violations")
-        eligible = counted.where(reopened & (F.col("recent_violations") >= MIN_VIOLATIONS))
-        # An escalation from just before the reopened days leads the walk and starts the cooldown.
-        escalations = throttle(stack(standing.where(~reopened), eligible), "driver_id", LOOKBACK)
         withdrawn = standing.join(escalations, _KEY, "left_anti")
         self._escalations.upsert(escalations, batch_id, removed=withdrawn)
 

@@ -15,6 +15,7 @@ from fleetpace.rules import DEFAULT_RULES, Rules
 from fleetpace.sinks.revisions import RevisedTable
 from fleetpace.sources.tables import FleetTables
 from fleetpace.storage import output_folder
+from fleetpace.streaming.archive import BatchArchive
 
 # Used for a query unless the session has its own value.
 _QUERY_DEFAULTS = {
@@ -105,6 +106,10 @@ class StreamJob(ABC):
         """A keyed table in the job's folder. Use the batch id as the revision of an upsert."""
         return RevisedTable(self.spark, f"{self.folder}/{name}", columns, key)
 
+    def archive(self, name: str, columns: StructType) -> BatchArchive:
+        """An archive of batches in the job's folder."""
+        return BatchArchive(self.spark, f"{self.folder}/{name}", columns)
+
     def appending(self, rows: DataFrame, table: str) -> DataStreamWriter:
         """A query that appends each row exactly once to the named table of the job's folder."""
         return rows.writeStream.format("parquet").option("path", f"{self.folder}/{table}")

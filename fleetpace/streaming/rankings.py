@@ -1,7 +1,5 @@
 """Site rankings that stay current as episodes arrive."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -20,7 +18,7 @@ from fleetpace.storage import checkpoint, measured_checkpoint
 from fleetpace.streaming.job import StreamJob
 from fleetpace.streaming.replay import DEFAULT_BATCHES, replay
 
-_READ = ("plate", "event_ts", "speed", "category", "driver_name", "key_id", "site")
+_READ = ("plate", "event_ts", "speed", "category", "driver_name", "site")
 _REPORT = ["run_date", "site"]
 _ENTRY = [*_REPORT, "driver_name"]
 _COUNTS = schema(run_date=DAY, site=TEXT, driver_name=TEXT, violation_count=WHOLE)
@@ -58,8 +56,8 @@ class SiteTopDrivers(StreamJob):
         arrived, days = measured_checkpoint(batch, first=F.min(day), last=F.max(day))
         if days["first"] is None:
             return
-        period = Period(days["first"], days["last"] + timedelta(days=1))
-        affected = F.col("run_date") > period.start
+        period = Period(days["first"], days["last"])
+        affected = F.col("run_date") > period.first_day
 
         totals = checkpoint(
             named(attribute(arrived, self.tables.sessions_in(period)))

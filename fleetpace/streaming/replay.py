@@ -1,14 +1,12 @@
 """Feeding stored tables to a streaming job in the order in which their rows arrived."""
 
 from functools import partial
-from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpace.sinks.tables import side_by_side, write_table
-from fleetpace.sources.tables import FleetTables
-from fleetpace.storage import is_complete
+from fleetpace.sinks.tables import replacing, side_by_side
+from fleetpace.storage import is_complete, mark_complete, move_if_present
 from fleetpace.streaming.job import StreamJob
 
 DEFAULT_BATCHES = 3
@@ -24,45 +22,35 @@ ARRIVAL_COLUMNS = {
 def replay(job: StreamJob, batches: int = DEFAULT_BATCHES) -> DataFrame:
     """Deliver the job's input tables in batches of about equal size, and return its result.
 
-    The job catches up and stops after each delivery. A replay that was interrupted can be run
-    again on the same folder and tables: it delivers no batch twice.
+    The tables are cut up in one pass. Then each batch is moved into the job's inbox, and the job
+    catches up and stops. Running an interrupted replay again delivers no batch twice.
     """
     if batches < 1:
         raise ValueError("batches must be at least 1")
-    inbox = f"{job.folder}/replayed"
-    parts = {
-        name: [part.select(*columns.names) for part in arrival_batches(job.tables, name, batches)]
-        for name, columns in job.inputs.items()
-    }
+    waiting, inbox = f"{job.folder}/replay/waiting", f"{job.folder}/replay/inbox"
+    side_by_side(job.spark, *(partial(_cut_up, job, name, batches, waiting) for name in job.inputs))
     for number in range(batches):
-        deliveries = (
-            partial(_deliver, parts[name][number], f"{inbox}/{name}/batch-{number:05}")
-            for name in parts
-        )
-        side_by_side(job.spark, *deliveries)
+        for name in job.inputs:
+            move_if_present(job.spark, f"{waiting}/{name}/batch={number}", f"{inbox}/{name}")
         job.run(inbox)
     return job.result()
 
 
-def arrival_batches(tables: FleetTables, name: str, batches: int) -> list[DataFrame]:
-    """The named table cut into consecutive ranges of arrival. Rows without one come first."""
-    table, column = tables.load(name), ARRIVAL_COLUMNS[name]
-    if batches == 1:
-        return [table]
-    shares = [number / batches for number in range(1, batches)]
-    cuts = table.agg(F.percentile_approx(column, shares, 100).cast("array<string>")).first()[0]
-    if not cuts:
-        return [table, *[table.limit(0)] * len(shares)]
-    arrival = F.col(column)
-    bounds = [F.lit(cut).cast(table.schema[column].dataType) for cut in cuts]
-    ranges = [
-        arrival.isNull() | (arrival <= bounds[0]),
-        *((arrival > after) & (arrival <= until) for after, until in pairwise(bounds)),
-        arrival > bounds[-1],
-    ]
-    return [table.where(in_range) for in_range in ranges]
-
-
-def _deliver(rows: DataFrame, folder: str) -> None:
-    if not is_complete(rows.sparkSession, folder):
-        write_table(rows, folder)
+def _cut_up(job: StreamJob, name: str, batches: int, waiting: str) -> None:
+    folder = f"{waiting}/{name}"
+    if is_complete(job.spark, folder):
+        return
+    table = job.tables.load(name)
+    number = _batch_number(table, ARRIVAL_COLUMNS[name], batches)
+    numbered = table.select(*job.inputs[name].names, number.alias("batch"))
+    replacing(numbered).parquet(folder, partitionBy="batch")
+    mark_complete(job.spark, folder)
+
+
+def _batch_number(table: DataFrame, arrival: str, batches: int) -> Column:
+    """Numbers consecutive ranges of arrival. Rows without one are in the first."""
+    shares = [number / batches for number in range(1, batches + 1)]
+    ends = table.agg(F.percentile_approx(arrival, shares, 30 * batches).cast("array<string>"))
+    kind = table.schema[arrival].dataType
+    passed = (F.col(arrival) > F.lit(end).cast(kind) for end in (ends.first()[0] or [])[:-1])
+    return sum((F.when(is_past, 1).otherwise(0) for is_past in passed), F.lit(0))

@@ -95,9 +95,11 @@ def awkward_tables(seed: int, episodes: int = 1500) -> dict[str, list[dict]]:
     def feed_line(line_id: int) -> dict:
         text = payload(**{name: pick(texts) for name, texts in FEED_TEXT.items()})
         text = pick([*[text] * 12, text + ";", text[1:], "", None])
-        return line(line_id, or_null(random.randrange(episodes - 30, episodes + 10)), text, moment())
+        event_id = or_null(random.randrange(episodes - 30, episodes + 10))
+        return line(line_id, event_id, text, moment())
 
-    outcomes, mondays = ["sent", "SENT", "failed", "deferred"], [date(2024, 1, 8), date(2024, 1, 15)]
+    outcomes = ["sent", "SENT", "failed", "deferred"]
+    mondays = [date(2024, 1, 8), date(2024, 1, 15)]
     retired = session("P8", "2024-01-07 23:59:59", "2024-01-15 00:00")
     return {
         "speed_events": with_repeats([episode(event_id) for event_id in range(episodes)]),

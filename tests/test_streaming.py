@@ -48,6 +48,7 @@ def rehearse(spark, make_tables, tmp_path, output):
         (alerts.ViolationAlerts, alerts.stream_violation_alerts),
         (attribution.DriverAttribution, attribution.stream_driver_attribution),
         (rankings.SiteTopDrivers, rankings.stream_site_top_drivers),
+        (escalation.DriverEscalation, escalation.stream_driver_escalation),
     ],
 )
 def test_order_of_arrival_makes_no_difference(rehearse, make_tables, job, replayed):
@@ -91,6 +92,19 @@ def test_a_batch_that_was_stored_but_not_committed_counts_once(
     assert_matches_sql(result, sql_definition(replayed), awkward_dir)
 
 
+@pytest.mark.parametrize(
+    "replayed", [alerts.stream_violation_alerts, attribution.stream_driver_attribution]
+)
+def test_appended_rows_are_not_doubled_by_a_lost_commit(spark, awkward_dir, output, replayed):
+    replayed(spark, awkward_dir, output=output, batches=2)
+    last_commit = list(Path(output).glob("checkpoints/*/commits/*1*"))
+    assert last_commit
+    for record in last_commit:
+        record.unlink()
+    result = replayed(spark, awkward_dir, output=output, batches=2)
+    assert_matches_sql(result, sql_definition(replayed), awkward_dir)
+
+
 def test_an_older_version_never_replaces_a_newer(spark, rehearse, output):
     stream = rehearse(ingest.FeedIngest)
     # The second line is damaged on purpose.

@@ -22,6 +22,7 @@ from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.rows import TRUCKS, attempt, contact, event, files_under, session, write_tables
 
 LIGHT, HEAVY = "VEICULO LEVE", "CAMINHAO"
+REGISTERED = (LIGHT, HEAVY, HEAVY, "PICKUP MÉDIA", None)
 FIELDS = ("plate", "event_ts", "speed", "duration_s", "category", "driver_name", "key_id", "site")
 EPISODES = {
     # On the lower bounds of date, speed and duration; then a light vehicle under its limit.
@@ -61,7 +62,7 @@ WEEK = {
         session("P4", "2024-01-10 10:00", "2024-01-10 12:00", "Davi", "K4"),
         session("P7", "2024-01-13 08:00", None, "Ivo", "K7"),
     ],
-    "category_history": [{"category": name} for name in (LIGHT, HEAVY, HEAVY, "PICKUP MÉDIA", None)],
+    "category_history": [{"category": name} for name in REGISTERED],
     "site_contacts": [
         contact(2, "NORTE", "a@x.test", None, "c@x.test, d@x.test"),
         contact(1, "NORTE", "b@x.test", "a@x.test", "b@x.test"),
@@ -196,7 +197,8 @@ def test_whole_run_agrees_with_the_definitions_of_its_parts(spark, data_dir, out
 
     outbox = run.weekly_report_run(spark, data_dir, output=output).collect()
 
-    fleet_rows, site_rows = defined(reports.weekly_fleet_detail), defined(reports.weekly_site_detail)
+    fleet_rows = defined(reports.weekly_fleet_detail)
+    site_rows = defined(reports.weekly_site_detail)
     assert_same_rows(read_fleet_detail(spark, folders.fleet_detail), fleet_rows)
     assert_same_rows(read_site_details(spark, folders.site_details), site_rows)
     sizes = {None: len(fleet_rows), **Counter(row[0] for row in site_rows)}
