@@ -75,7 +75,8 @@ def number_all(frame: DataFrame, order: Sequence[Column | str], weight: str) ->
 
 
 def _long_array(values: list[int]) -> Column:
-    return F.lit(values).cast("array<long>")
+    """One literal for the whole list, which has an entry for each of maybe many partitions."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<long>")
 
 
 def _local_and_carried(

@@ -1,5 +1,5 @@
 """The batch jobs. Each takes a session and a data folder and returns a DataFrame.
 
-A job that stores something also takes ``output``, and writes only to subfolders of it that it
-names itself. Without ``output`` it takes a new folder inside ``spark.checkpoint.dir``.
+A job that stores something also takes ``output``, and adds a new version of each of its tables
+there. Without ``output`` it takes a new folder inside ``spark.checkpoint.dir``.
 """

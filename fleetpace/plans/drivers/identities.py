@@ -85,13 +85,13 @@ def employee_violations_by_key(
     """
     tables = FleetTables(spark, data_dir)
     identity = normed_or_null("driver_id", "key_id", "driver_name")
-    episodes = checkpoint(
+    episodes = (
         violations(tables, rules)
         .select("event_id", "event_ts", *normed("site"), *identity)
         .distinct()
     )
     traceable = F.isnull("driver_id") & F.isnotnull("key_id") & F.isnotnull("event_ts")
-    traced = with_key_holder(episodes.where(traceable), tables.events)
+    traced = with_key_holder(checkpoint(episodes.where(traceable)), tables.events)
     owned = stack(episodes.where(~traceable), traced.withColumn("traced", F.col("driver_id")))
     by_name = F.grouping("site") == 1
     names_and_sites = [["driver_id", "driver_name"], ["driver_id", "site"]]

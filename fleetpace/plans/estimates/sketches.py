@@ -7,7 +7,7 @@ from fleetpace.functions.clock import seconds, week_start
 from fleetpace.functions.text import is_filled, norm, normed
 from fleetpace.plans.base import violations
 from fleetpace.rules import DEFAULT_RULES, Rules
-from fleetpace.sinks.tables import write_table
+from fleetpace.sinks.tables import stored
 from fleetpace.sources.tables import FleetTables
 from fleetpace.storage import output_folder
 
@@ -38,7 +38,7 @@ def approx_distinct_vehicles(
             F.hll_sketch_agg(F.xxhash64(norm("plate")), _REGISTER_BITS).alias("plates"),
         )
     )
-    return vehicle_totals(write_table(sketches, f"{output_folder(spark, output)}/vehicle_sketches"))
+    return vehicle_totals(stored(sketches, f"{output_folder(spark, output)}/vehicle_sketches"))
 
 
 def vehicle_totals(sketches: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from fleetpace.operators.limits import lasts
 from fleetpace.operators.ranking import most_frequent
 from fleetpace.plans.base import violations
 from fleetpace.rules import DEFAULT_RULES, DEFAULT_RUN_DATE, Rules
-from fleetpace.sinks.tables import write_table
+from fleetpace.sinks.tables import stored
 from fleetpace.sources.tables import FleetTables
 from fleetpace.storage import checkpoint, output_folder
 
@@ -152,7 +152,7 @@ def driver_record_linkage(
     """
     tables = FleetTables(spark, data_dir)
     links = link_mentions(mentions(tables.events, tables.sessions))
-    return people(write_table(links, f"{output_folder(spark, output)}/person_links"))
+    return people(stored(links, f"{output_folder(spark, output)}/person_links"))
 
 
 def weekly_person_ranking(

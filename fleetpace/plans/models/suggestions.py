@@ -31,7 +31,7 @@ def unnamed_driver_suggestions(
     winner's share, with one vote set aside for someone unseen. Later named episodes are returned
     too, with their ``known_name``, to test the suggestions.
     """
-    episodes = checkpoint(
+    episodes = (
         FleetTables(spark, data_dir)
         .events.select(
             "event_id",

@@ -37,7 +37,7 @@ def vehicle_class_model(
     tables = FleetTables(spark, data_dir)
     plausible = (F.col("speed") > 0) & (F.col("speed") <= rules.top_plausible_speed)
     is_example = F.isnotnull("known_class") & (F.col("event_ts") < wall_clock(run_date))
-    episodes = checkpoint(
+    episodes = (
         SpeedLimits(tables.register, rules)
         .with_class(tables.events, "known_class")
         .select(
@@ -52,15 +52,17 @@ def vehicle_class_model(
     )
 
     is_light = F.col("known_class") == "light"
-    odds = (F.count_if(is_light) + _PLACE_PRIOR) / (F.count_if(~is_light) + _PLACE_PRIOR)
-    examples = episodes.where("is_example")
+    readings = ["known_class", "speed", "log_duration"]
+    examples = checkpoint(episodes.where("is_example").groupBy(*readings, "place").count())
+    light, heavy = (F.sum(F.col("count") * side.cast("int")) for side in (is_light, ~is_light))
+    odds = (light + _PLACE_PRIOR) / (heavy + _PLACE_PRIOR)
     places = broadcast_if_small(
         examples.groupBy("place").agg(F.round(F.log(odds), 1).alias("place_odds"))
     )
     cells = (
         examples.join(places, "place")
-        .groupBy("known_class", "speed", "log_duration", "place_odds")
-        .count()
+        .groupBy(*readings, "place_odds")
+        .agg(F.sum("count").alias("count"))
     )
     probability = fit_probability(cells, _features(), is_light, F.col("count"))
 

@@ -9,7 +9,7 @@ from fleetpace.operators.calendar import with_quiet_days
 from fleetpace.operators.joins import join_null_safe
 from fleetpace.plans.base import counted_violations, violations
 from fleetpace.rules import DEFAULT_RULES, Rules
-from fleetpace.sinks.tables import write_table
+from fleetpace.sinks.tables import stored
 from fleetpace.sources.tables import FleetTables
 from fleetpace.storage import checkpoint, output_folder
 
@@ -53,7 +53,7 @@ def daily_site_dashboard(
     )
     board = join_null_safe(with_quiet_days(daily, "site"), trailing, site_day, "left")
     counts = [name for name in board.columns if name not in (*site_day, "top_speed")]
-    return write_table(board.fillna(0, counts), f"{output_folder(spark, output)}/site_dashboard")
+    return stored(board.fillna(0, counts), f"{output_folder(spark, output)}/site_dashboard")
 
 
 def site_day_spikes(

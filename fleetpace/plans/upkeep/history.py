@@ -5,6 +5,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from fleetpace.functions.clock import Period, run_date_of
 from fleetpace.functions.text import normed
@@ -14,14 +15,20 @@ from fleetpace.operators.ranking import RANKING_COLUMNS, named, rank_order, top_
 from fleetpace.operators.recipients import report_sites, route_to_sites
 from fleetpace.plans.base import counted_violations
 from fleetpace.rules import DEFAULT_RULES, Rules
-from fleetpace.sinks.tables import write_table
+from fleetpace.sinks.tables import read_table, write_table
+from fleetpace.sinks.versions import Versions
+from fleetpace.sources.schemas import DAY, TEXT, WHOLE, schema
 from fleetpace.sources.tables import FleetTables
-from fleetpace.storage import checkpoint, complete_partitions, mark_complete, output_folder
+from fleetpace.storage import checkpoint, output_folder
 
 _WEEK = timedelta(weeks=1)
-_RANKINGS = (
-    "run_date date, report_site string, position int, "
-    "driver_name string, site string, violation_count bigint"
+_RANKINGS = schema(
+    run_date=DAY,
+    report_site=TEXT,
+    position=IntegerType(),
+    driver_name=TEXT,
+    site=TEXT,
+    violation_count=WHOLE,
 )
 
 
@@ -63,10 +70,12 @@ def violation_history_build(
     counted = counted_violations(FleetTables(spark, data_dir), rules, period, with_keys=True)
     rows = violation_history(counted, rules)
     folder = f"{output_folder(spark, output)}/violation_history"
-    if not only_week:
-        return write_table(rows, folder, partition_by="run_date")
-    write_table(rows.drop("run_date"), f"{folder}/run_date={only_week}")
-    return spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+    if only_week:
+        with Versions(spark, folder).adding(patch=True) as patch:
+            rows.drop("run_date").write.parquet(f"{patch}/run_date={only_week}")
+    else:
+        write_table(rows, folder, partition_by="run_date")
+    return read_table(spark, folder, rows.schema)
 
 
 def weekly_rankings(counted: DataFrame, sites: DataFrame, rules: Rules) -> DataFrame:
@@ -99,27 +108,24 @@ def weekly_ranking_backfill(
 ) -> DataFrame:
     """Store the fleet and site rankings of every run date that doesn't have them yet.
 
-    Each step reads only its own weeks and marks them finished once written, so a stop loses one
+    Each step reads only its own weeks and stores all of them or none, so a stop loses one
     step at most. Finished weeks are never revisited: set ``until`` to the last run date wanted
     to leave out a week that is still running.
     """
     tables = FleetTables(spark, data_dir)
     sites = report_sites(tables.contacts)
     folder = f"{output_folder(spark, output)}/weekly_rankings"
-    finished = set(map(date.fromisoformat, complete_partitions(spark, folder, "run_date")))
+    finished = Versions(spark, folder).partitions()
     mondays = tables.events.select(run_date_of("event_ts")).dropna().distinct().collect()
-    missing = sorted({monday for (monday,) in mondays if monday <= (until or date.max)} - finished)
+    wanted = sorted(monday for (monday,) in mondays if monday <= (until or date.max))
+    missing = [monday for monday in wanted if f"run_date={monday}" not in finished]
 
     for weeks in _steps(missing, weeks_per_step):
         period = Period.before(weeks[-1], (weeks[-1] - weeks[0] + _WEEK).days)
         counted = counted_violations(tables, rules, period)
         rankings = weekly_rankings(counted.where(run_date_of("event_ts").isin(weeks)), sites, rules)
-        write_table(rankings, folder, partition_by="run_date", keep_other_partitions=True)
-        for week in weeks:
-            mark_complete(spark, f"{folder}/run_date={week}")
-    mark_complete(spark, folder)
-    stored = spark.read.schema(_RANKINGS).parquet(folder)
-    return stored.select("run_date", "report_site", "position", *RANKING_COLUMNS)
+        write_table(rankings, folder, partition_by="run_date", patch=True)
+    return read_table(spark, folder, _RANKINGS)
 
 
 def _steps(mondays: Sequence[date], weeks_per_step: int) -> Iterator[list[date]]:

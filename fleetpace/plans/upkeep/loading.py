@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetpace.functions.clock import day_of
 from fleetpace.operators.joins import broadcast_if_small, stack
 from fleetpace.operators.versions import latest_versions
-from fleetpace.sinks.revisions import RevisedTable
-from fleetpace.sinks.tables import side_by_side, write_table
+from fleetpace.sinks.tables import side_by_side, stored, write_table
 from fleetpace.sources.feed import FEED_FIELDS, OK, accepted_lines, damaged_lines, parse_feed
 from fleetpace.sources.schemas import SPEED_EVENTS
-from fleetpace.sources.tables import FleetTables
+from fleetpace.sources.tables import FleetTables, event_table
 from fleetpace.storage import checkpoint, output_folder
 
 
@@ -18,8 +18,8 @@ def load_feed(lines: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     parsed = checkpoint(parse_feed(lines))
     accepted, damaged = side_by_side(
         lines.sparkSession,
-        lambda: write_table(accepted_lines(parsed), f"{folder}/feed_episodes"),
-        lambda: write_table(damaged_lines(parsed), f"{folder}/feed_quarantine"),
+        lambda: stored(accepted_lines(parsed), f"{folder}/feed_episodes"),
+        lambda: stored(damaged_lines(parsed), f"{folder}/feed_quarantine"),
     )
     return accepted, damaged
 
@@ -31,14 +31,9 @@ def event_feed_load(spark: SparkSession, data_dir: str, *, output: str | None =
     return lines.select("line_id", "event_id", "verdict", *FEED_FIELDS)
 
 
-def event_table(spark: SparkSession, output: str) -> RevisedTable:
-    """The stored table of episodes that :func:`event_table_upsert` maintains."""
-    return RevisedTable(spark, f"{output}/event_table", SPEED_EVENTS, ["event_id"])
-
-
-def feed_changes(accepted: DataFrame, stored: DataFrame) -> DataFrame:
+def feed_changes(accepted: DataFrame, events: DataFrame) -> DataFrame:
     """The newest version of each episode in the feed, if it is newer than the stored one."""
-    known = stored.select("event_id", F.col("loaded_at").alias("stored_at"))
+    known = events.select("event_id", F.col("loaded_at").alias("stored_at"))
     is_new = F.col("stored_at").isNull()
     change = F.when(is_new, "inserted").otherwise("updated")
     return (
@@ -56,19 +51,24 @@ def event_table_upsert(
     """Merge new and corrected episodes from the feed into the stored event table.
 
     The first run fills the table from the input events. A merge reads two of its columns and
-    writes only the changed rows, as one revision that is either complete or ignored. Returns the
-    merged table, with each row's ``change``: ``inserted``, ``updated`` or ``kept``.
+    writes only the changed rows, as one revision that is either complete or ignored. With the
+    data folder as ``output``, every later job reads the merged table. Returns that table, with
+    each row's ``change``: ``inserted``, ``updated`` or ``kept``.
     """
     tables = FleetTables(spark, data_dir)
     events, parsed = tables.events, checkpoint(parse_feed(tables.feed))
     folder = output_folder(spark, output)
     table = event_table(spark, folder)
     if table.latest_revision() is None:
-        table.write_snapshot(events.distinct(), 0)
+        table.write_snapshot(_with_day(events.distinct()), 0)
     write_table(damaged_lines(parsed), f"{folder}/feed_quarantine")
 
-    stored = table.read()
-    changes = checkpoint(feed_changes(accepted_lines(parsed), stored))
-    table.upsert(changes, table.latest_revision() + 1)
-    kept = stored.join(broadcast_if_small(changes.select("event_id")), "event_id", "left_anti")
+    before = table.read().select(*SPEED_EVENTS.names)
+    changes = checkpoint(feed_changes(accepted_lines(parsed), before))
+    table.upsert(_with_day(changes), table.latest_revision() + 1)
+    kept = before.join(broadcast_if_small(changes.select("event_id")), "event_id", "left_anti")
     return kept.withColumn("change", F.lit("kept")).unionByName(changes)
+
+
+def _with_day(events: DataFrame) -> DataFrame:
+    return events.withColumn("event_day", day_of("event_ts"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetpace.functions.text import is_filled
 from fleetpace.operators.joins import stack
 from fleetpace.operators.recipients import ADDRESS_COLUMNS
-from fleetpace.sinks.tables import side_by_side, write_table
+from fleetpace.sinks.tables import side_by_side, stored
 from fleetpace.sources.tables import FleetTables
 from fleetpace.storage import output_folder
 
@@ -67,7 +67,7 @@ def input_quality_checks(
 
 
 def _audit(name: str, table: DataFrame, checks: dict[str, Column], folder: str) -> DataFrame:
-    stored = write_table(failing_rows(table, checks), f"{folder}/{name}")
+    failing = stored(failing_rows(table, checks), f"{folder}/{name}")
 
     def failures(check: str) -> Column:
         rows = F.col("copies") - 1 if check == REPEATED else F.col("copies")
@@ -75,7 +75,7 @@ def _audit(name: str, table: DataFrame, checks: dict[str, Column], folder: str)
         return F.coalesce(total, F.lit(0)).alias(check)
 
     return (
-        stored.agg(*map(failures, checks))
+        failing.agg(*map(failures, checks))
         .unpivot([], list(checks), "check_name", "failed_rows")
         .select(F.lit(name).alias("table_name"), "*")
         .withColumn("total_rows", F.lit(table.count()).cast("long"))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpace.functions.text import norm
-from fleetpace.sinks.tables import write_table
+from fleetpace.sinks.tables import stored
 from fleetpace.sources.tables import FleetTables
 from fleetpace.storage import output_folder
 
@@ -53,8 +53,8 @@ def resent_event_removal(
     """
     events = FleetTables(spark, data_dir).events
     folder = output_folder(spark, output)
-    kept = write_table(first_deliveries(events), f"{folder}/cleaned_events")
-    dropped = write_table(dropped_ids(events, kept), f"{folder}/dropped_event_ids")
+    kept = stored(first_deliveries(events), f"{folder}/cleaned_events")
+    dropped = stored(dropped_ids(events, kept), f"{folder}/dropped_event_ids")
     other_ids = dropped.groupBy(F.col("kept_id").alias("event_id")).count()
     return kept.join(other_ids, "event_id", "left").select(
         "event_id",

@@ -1,23 +1,27 @@
 """Restart-safe upserts on plain Parquet."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from fleetpace.operators.joins import join_null_safe
-from fleetpace.sinks.tables import no_rows, write_table
-from fleetpace.storage import is_complete, partition_values
+from fleetpace.sinks.tables import read_folders, write_table
+from fleetpace.sinks.versions import Versions
+from fleetpace.storage import partition_values
+
+_CHANGE_FIELDS = (StructField("_removed", BooleanType()), StructField("revision", LongType()))
 
 
 class RevisedTable:
-    """A keyed table that is updated by adding folders, so a stop can never damage it.
+    """A keyed table whose updates cost as much as their changes, not as much as the table.
 
     ``snapshots/revision=N`` holds the whole table as of revision N, and ``changes/revision=N``
     only the rows that revision N wrote or removed. Readers take the newest complete snapshot and
-    the complete changes after it. An update therefore costs as much as its changes, not as much
-    as the table. Folders before the newest snapshot are never read and can be archived.
+    the complete changes after it, so a stop can never damage the table.
 
     There must be one writer at a time. Files are sorted by the key, so a filter on its first
     column skips most of them. Let a date come first rather than a timestamp: Spark makes no use
@@ -41,26 +45,22 @@ class RevisedTable:
 
     def latest_revision(self) -> int | None:
         """The number of the newest complete revision, or None if nothing was stored yet."""
-        snapshot, changes = self._live_revisions(None)
-        return max(changes, default=snapshot)
+        snapshot, changes = self._live()
+        return max([*snapshot, *changes], default=None)
 
-    def read(self, before: int | None = None) -> DataFrame:
+    def read(self, before: float = math.inf) -> DataFrame:
         """The table as it is now, or as it was before the given revision."""
-        snapshot, changes = self._live_revisions(before)
-        if snapshot is None:
-            base = no_rows(self._spark, self._schema)
-        else:
-            folder = _revision(self._snapshots, snapshot)
-            base = self._spark.read.schema(self._schema).parquet(folder)
+        snapshot, changes = self._live(before)
+        base = read_folders(self._spark, self._snapshots, list(snapshot.values()), self._schema)
         if not changes:
             return base
-        changed = self._read_changes(changes)
+        changed = self._newest_changes(list(changes.values()))
         untouched = join_null_safe(base, changed.select(*self._key), self._key, "left_anti")
         return untouched.unionByName(changed.where(~F.col("_removed")).select(*self._schema.names))
 
     def write_snapshot(self, rows: DataFrame, revision: int) -> None:
         """Store ``rows`` as the whole table."""
-        self._write(rows.select(*self._schema.names), _revision(self._snapshots, revision))
+        self._write(rows.select(*self._schema.names), self._snapshots, revision)
 
     def upsert(self, rows: DataFrame, revision: int, removed: DataFrame | None = None) -> None:
         """Insert or replace ``rows`` and remove the keys of ``removed``, all or nothing.
@@ -72,46 +72,34 @@ class RevisedTable:
         if removed is not None:
             gone = removed.select(*self._key, F.lit(True).alias("_removed"))
             changes = changes.unionByName(gone, allowMissingColumns=True)
-        self._write(changes, _revision(self._changes, revision))
-        if len(self._live_revisions(None)[1]) >= self._compact_after:
+        self._write(changes, self._changes, revision)
+        if len(self._live()[1]) >= self._compact_after:
             self.compact()
 
-    def compact(self) -> str:
-        """Fold the changes into a snapshot and return its folder, an ordinary Parquet table."""
-        snapshot, changes = self._live_revisions(None)
+    def compact(self) -> None:
+        """Fold the changes into a new snapshot, so that readers need not merge them."""
+        _, changes = self._live()
         if changes:
-            snapshot = max(changes)
-            self.write_snapshot(self.read(), snapshot)
-        if snapshot is None:
-            raise FileNotFoundError(f"no complete revision in {self._snapshots}")
-        return _revision(self._snapshots, snapshot)
-
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        write_table(rows.sortWithinPartitions(*self._key), folder)
-
-    def _read_changes(self, revisions: Sequence[int]) -> DataFrame:
-        extra = [StructField("_removed", BooleanType()), StructField("revision", LongType())]
-        changes = (
-            self._spark.read.schema(StructType([*self._schema, *extra]))
-            .option("basePath", self._changes)
-            .parquet(*(_revision(self._changes, revision) for revision in revisions))
-        )
-        if len(revisions) == 1:
+            self.write_snapshot(self.read(), max(changes))
+
+    def _write(self, rows: DataFrame, root: str, revision: int) -> None:
+        write_table(rows.sortWithinPartitions(*self._key), f"{root}/revision={revision}")
+
+    def _newest_changes(self, folders: list[str]) -> DataFrame:
+        columns = StructType([*self._schema, *_CHANGE_FIELDS])
+        changes = read_folders(self._spark, self._changes, folders, columns)
+        if len(folders) == 1:
             return changes
         age = F.row_number().over(Window.partitionBy(*self._key).orderBy(F.desc("revision")))
         return changes.withColumn("_age", age).where(F.col("_age") == 1)
 
-    def _live_revisions(self, before: int | None) -> tuple[int | None, list[int]]:
-        snapshot = next(self._newest_first(self._snapshots, None, before), None)
-        return snapshot, list(self._newest_first(self._changes, snapshot, before))
-
-    def _newest_first(self, folder: str, after: int | None, before: int | None):
-        numbers = map(int, partition_values(self._spark, folder, "revision"))
-        for number in sorted(numbers, reverse=True):
-            in_range = (after is None or number > after) and (before is None or number < before)
-            if in_range and is_complete(self._spark, _revision(folder, number)):
-                yield number
-
+    def _live(self, before: float = math.inf) -> tuple[dict[int, str], dict[int, str]]:
+        """The folder of the newest snapshot and those of the changes after it, by revision."""
+        snapshot = dict(islice(self._newest_first(self._snapshots, -1, before), 1))
+        return snapshot, dict(self._newest_first(self._changes, max(snapshot, default=-1), before))
 
-def _revision(folder: str, number: int) -> str:
-    return f"{folder}/revision={number}"
+    def _newest_first(self, root: str, after: int, before: float) -> Iterator[tuple[int, str]]:
+        revisions = map(int, partition_values(self._spark, root, "revision"))
+        for revision in sorted((n for n in revisions if after < n < before), reverse=True):
+            for folder in Versions(self._spark, f"{root}/revision={revision}").current():
+                yield revision, folder

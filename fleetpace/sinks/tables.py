@@ -1,49 +1,60 @@
-"""Writing Parquet tables."""
+"""Writing Parquet tables and reading them back."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fleetpace.functions.clock import day_of
-from fleetpace.sources.tables import DAY_PARTITIONS
-from fleetpace.storage import mark_complete, partition_values
+from fleetpace.sinks.versions import Versions
+from fleetpace.sources.schemas import DAY_PARTITIONS
+from fleetpace.storage import partition_values
 
 T = TypeVar("T")
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty table. The limit lets the optimizer know that it is, and drop it from a plan."""
-    return spark.createDataFrame([], schema).limit(0)
-
-
-def replacing(frame: DataFrame, *, keep_other_partitions: bool = False) -> DataFrameWriter:
-    """A writer that replaces a whole table, or only the partitions that ``frame`` has rows for."""
-    scope = "dynamic" if keep_other_partitions else "static"
-    return frame.write.mode("overwrite").option("partitionOverwriteMode", scope)
-
-
 def write_table(
-    frame: DataFrame,
-    folder: str,
-    *,
-    partition_by: str | None = None,
-    keep_other_partitions: bool = False,
-) -> DataFrame:
-    """Store ``frame`` in ``folder``, in place of an earlier run's, and return it as stored.
+    frame: DataFrame, folder: str, *, partition_by: str | None = None, patch: bool = False
+) -> None:
+    """Store ``frame`` as a table's new version, or as a ``patch`` of the partitions it has rows in.
 
     A partitioned table is rebalanced first: a small partition becomes one file and a large one is
     shared between tasks.
     """
     rows = frame.hint("rebalance", partition_by) if partition_by else frame
-    writer = replacing(rows, keep_other_partitions=keep_other_partitions)
-    writer.parquet(folder, partitionBy=partition_by)
-    mark_complete(frame.sparkSession, folder)
-    stored = frame.sparkSession.read.schema(frame.schema).parquet(folder)
-    return stored.select(*frame.columns) if partition_by else stored
+    with Versions(frame.sparkSession, folder).adding(patch=patch) as version:
+        rows.write.parquet(version, partitionBy=partition_by)
+
+
+def read_table(spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame:
+    """The current rows of a table. With a ``schema``, one that was never written is empty."""
+    current = Versions(spark, folder).current()
+    if schema:
+        return read_folders(spark, folder, current, schema)
+    return spark.read.option("basePath", folder).parquet(*current).drop("version")
+
+
+def stored(frame: DataFrame, folder: str) -> DataFrame:
+    """Write a table and read it back, so that later steps don't compute it again."""
+    write_table(frame, folder)
+    return read_table(frame.sparkSession, folder, frame.schema)
+
+
+def read_folders(
+    spark: SparkSession, root: str, folders: list[str], schema: StructType
+) -> DataFrame:
+    """The rows in some folders below ``root``, whose names may supply columns of the schema."""
+    if not folders:
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).option("basePath", root).parquet(*folders).select(schema.names)
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table. The limit lets the optimizer know that it is, and drop it from a plan."""
+    return spark.createDataFrame([], schema).limit(0)
 
 
 def write_input(rows: DataFrame, data_dir: str, name: str) -> None:
@@ -53,14 +64,14 @@ def write_input(rows: DataFrame, data_dir: str, name: str) -> None:
     few days.
     """
     folder = f"{data_dir}/{name}.parquet"
-    if name in DAY_PARTITIONS:
-        day, moment = DAY_PARTITIONS[name]
-        rows.withColumn(day, day_of(moment)).write.parquet(folder, partitionBy=day)
-        if partition_values(rows.sparkSession, folder, day):
-            return
+    if name not in DAY_PARTITIONS:
+        rows.write.parquet(folder)
+        return
+    day, moment = DAY_PARTITIONS[name]
+    rows.withColumn(day, day_of(moment)).write.parquet(folder, partitionBy=day)
+    if not partition_values(rows.sparkSession, folder, day):
         # Without any rows, a partitioned write leaves no file to tell the columns.
-        rows = rows.limit(0)
-    rows.write.mode("append").parquet(folder)
+        rows.limit(0).write.parquet(folder, mode="append")
 
 
 def side_by_side(spark: SparkSession, *writes: Callable[[], T]) -> list[T]:

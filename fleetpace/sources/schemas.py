@@ -79,6 +79,13 @@ SCHEMAS = {
     "delivery_log": DELIVERY_LOG,
 }
 
+# The column by which a large table may be partitioned, and the timestamp whose day it must hold.
+DAY_PARTITIONS = {
+    "speed_events": ("event_day", "event_ts"),
+    "driver_sessions": ("end_day", "end_ts"),
+}
+MERGED_EVENTS = StructType([*SPEED_EVENTS, StructField("event_day", DAY)])
+
 
 def narrowed(whole: StructType, names: Iterable[str]) -> StructType:
     """The named columns of a schema."""

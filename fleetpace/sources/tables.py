@@ -6,13 +6,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetpace.functions.clock import Period
-from fleetpace.sources.schemas import SCHEMAS, SITE_CONTACTS, SchemaError, checked
+from fleetpace.sinks.revisions import RevisedTable
+from fleetpace.sources.schemas import (
+    DAY_PARTITIONS,
+    MERGED_EVENTS,
+    SCHEMAS,
+    SITE_CONTACTS,
+    SchemaError,
+    checked,
+)
 
-# The column by which a large table may be partitioned, and the timestamp whose day it must hold.
-DAY_PARTITIONS = {
-    "speed_events": ("event_day", "event_ts"),
-    "driver_sessions": ("end_day", "end_ts"),
-}
+
+def event_table(spark: SparkSession, folder: str) -> RevisedTable:
+    """The table of episodes in ``folder`` into which the feed's corrections are merged."""
+    return RevisedTable(spark, f"{folder}/event_table", MERGED_EVENTS, ["event_id"])
 
 
 def bind_contacts(sheet: DataFrame) -> DataFrame:
@@ -37,7 +44,8 @@ def bind_contacts(sheet: DataFrame) -> DataFrame:
 class FleetTables:
     """The tables of one data folder, each stored as ``<name>.parquet``.
 
-    A table's files are listed on first use, so all of a job's reads see the same ones.
+    If the folder has an :func:`event_table`, that takes the place of ``speed_events``. A table's
+    files are listed on first use, so all of a job's reads see the same ones.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -82,7 +90,7 @@ class FleetTables:
         return checked(self._open(name), SCHEMAS[name], name)
 
     def events_in(self, period: Period) -> DataFrame:
-        """The episodes of a period, read from its day partitions only if the table has any."""
+        """The episodes of a period, skipping other days' files if the table is stored by day."""
         events = self._days("speed_events", period.first_day, period.last_day)
         return events.where(period.holds("event_ts"))
 
@@ -99,5 +107,9 @@ class FleetTables:
 
     def _open(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = self._spark.read.parquet(f"{self._folder}/{name}.parquet")
+            merged = event_table(self._spark, self._folder)
+            if name == "speed_events" and merged.latest_revision() is not None:
+                self._opened[name] = merged.read()
+            else:
+                self._opened[name] = self._spark.read.parquet(f"{self._folder}/{name}.parquet")
         return self._opened[name]

@@ -54,19 +54,18 @@ def mark_complete(spark: SparkSession, folder: str) -> None:
     file_system.createNewFile(marker)
 
 
-def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
-    """The values of the ``column=value`` subfolders of ``folder``, complete or not."""
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of what ``folder`` holds; none if there is no such folder."""
     file_system, path = _locate(spark, folder)
     if not file_system.exists(path):
         return []
-    names = (status.getPath().getName() for status in file_system.listStatus(path))
-    return [name.partition("=")[2] for name in names if name.startswith(f"{column}=")]
+    return [status.getPath().getName() for status in file_system.listStatus(path)]
 
 
-def complete_partitions(spark: SparkSession, folder: str, column: str) -> list[str]:
-    """The values of the complete ``column=value`` subfolders of ``folder``."""
-    values = partition_values(spark, folder, column)
-    return [value for value in values if is_complete(spark, f"{folder}/{column}={value}")]
+def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
+    """The values of the ``column=value`` subfolders of ``folder``."""
+    parts = (name.partition("=") for name in names_in(spark, folder))
+    return [value for name, _, value in parts if name == column]
 
 
 def move_if_present(spark: SparkSession, folder: str, new_parent: str) -> None:

@@ -1,12 +1,13 @@
-"""Rows of earlier batches that later batches need to look back on."""
+"""The rows of a stream's earlier batches, for later batches to look back on."""
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from fleetpace.sinks.tables import no_rows, write_table
+from fleetpace.sinks.tables import read_folders, write_table
+from fleetpace.sinks.versions import Versions
 from fleetpace.storage import partition_values
 
 
@@ -27,16 +28,14 @@ class BatchArchive:
         folder = f"{self._folder}/last_day={last_day}/batch={batch_id}"
         write_table(rows.select(*self._schema.names), folder)
 
-    def read(self, since: date, before: int) -> DataFrame:
-        """The rows of all batches before the given one that concern ``since`` or a later day."""
+    def read(self, since: date = date.min, before: float = math.inf) -> DataFrame:
+        """The rows of the batches before the given one that concern ``since`` or a later day."""
         days = partition_values(self._spark, self._folder, "last_day")
-        folders = [f"{self._folder}/last_day={day}" for day in days if day >= since.isoformat()]
-        if not folders:
-            return no_rows(self._spark, self._schema)
-        return (
-            self._spark.read.schema(StructType([*self._schema, StructField("batch", LongType())]))
-            .option("basePath", self._folder)
-            .parquet(*folders)
-            .where(F.col("batch") < before)
-            .select(*self._schema.names)
-        )
+        folders = [
+            version
+            for day in (f"{self._folder}/last_day={day}" for day in days if day >= str(since))
+            for batch in partition_values(self._spark, day, "batch")
+            if int(batch) < before
+            for version in Versions(self._spark, f"{day}/batch={batch}").current()
+        ]
+        return read_folders(self._spark, self._folder, folders, self._schema)

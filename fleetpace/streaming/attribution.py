@@ -1,5 +1,6 @@
 """Matching live episodes to live badge sessions."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +13,9 @@ from fleetpace.operators.attribution import attribute
 from fleetpace.operators.joins import broadcast_if_small, stack
 from fleetpace.operators.limits import fast_enough
 from fleetpace.rules import DEFAULT_RULES, Rules
-from fleetpace.sinks.tables import no_rows, side_by_side, write_table
+from fleetpace.sinks.tables import no_rows, side_by_side
 from fleetpace.sources.schemas import DRIVER_SESSIONS, MOMENT, SPEED_EVENTS, narrowed, schema
-from fleetpace.storage import complete_partitions, measured_checkpoint
+from fleetpace.storage import measured_checkpoint
 from fleetpace.streaming.job import StreamJob
 from fleetpace.streaming.replay import DEFAULT_BATCHES, replay
 
@@ -44,9 +45,7 @@ class DriverAttribution(StreamJob):
         return {"matches": arrivals.writeStream.foreachBatch(self._add_batch)}
 
     def result(self) -> DataFrame:
-        folder = f"{self.folder}/matches"
-        batches = [f"{folder}/batch={n}" for n in complete_partitions(self.spark, folder, "batch")]
-        rows = self.spark.read.schema(_MATCHES).parquet(*batches)
+        rows = self.archive("matches", _MATCHES).read()
         superseded = broadcast_if_small(rows.where("belated").select("event_id").distinct())
         alone = rows.where(F.isnull("session_start")).join(superseded, "event_id", "left_anti")
         return rows.where(F.isnotnull("session_start")).unionByName(alone).drop("belated")
@@ -76,7 +75,8 @@ class DriverAttribution(StreamJob):
             matches.append(attribute(waiting, sessions, "inner").withColumn("belated", F.lit(True)))
             writes.append(partial(past_sessions.add, sessions, batch_id, days["last_session"]))
 
-        store = partial(write_table, stack(*matches), f"{self.folder}/matches/batch={batch_id}")
+        last_day = max(filter(None, days.values()), default=date.min)
+        store = partial(self.archive("matches", _MATCHES).add, stack(*matches), batch_id, last_day)
         side_by_side(self.spark, store, *writes)
 
 

@@ -118,9 +118,12 @@ class StreamJob(ABC):
 @contextmanager
 def _query_defaults(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings as it starts, so they need to hold only until then."""
-    unset = [key for key in _QUERY_DEFAULTS if spark.conf.get(key, None) is None]
+    # Partitions with state are never merged and each has a store, so one per core is enough.
+    per_core = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
+    defaults = _QUERY_DEFAULTS | per_core
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, _QUERY_DEFAULTS[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:

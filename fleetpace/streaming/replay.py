@@ -5,8 +5,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpace.sinks.tables import replacing, side_by_side
-from fleetpace.storage import is_complete, mark_complete, move_if_present
+from fleetpace.sinks.tables import side_by_side
+from fleetpace.sinks.versions import Versions
+from fleetpace.storage import move_if_present
 from fleetpace.streaming.job import StreamJob
 
 DEFAULT_BATCHES = 3
@@ -27,24 +28,25 @@ def replay(job: StreamJob, batches: int = DEFAULT_BATCHES) -> DataFrame:
     """
     if batches < 1:
         raise ValueError("batches must be at least 1")
-    waiting, inbox = f"{job.folder}/replay/waiting", f"{job.folder}/replay/inbox"
-    side_by_side(job.spark, *(partial(_cut_up, job, name, batches, waiting) for name in job.inputs))
+    inbox = f"{job.folder}/replay/inbox"
+    cuts = (partial(_cut_up, job, name, batches) for name in job.inputs)
+    folders = side_by_side(job.spark, *cuts)
     for number in range(batches):
-        for name in job.inputs:
-            move_if_present(job.spark, f"{waiting}/{name}/batch={number}", f"{inbox}/{name}")
+        for name, waiting in zip(job.inputs, folders):
+            move_if_present(job.spark, f"{waiting}/batch={number}", f"{inbox}/{name}")
         job.run(inbox)
     return job.result()
 
 
-def _cut_up(job: StreamJob, name: str, batches: int, waiting: str) -> None:
-    folder = f"{waiting}/{name}"
-    if is_complete(job.spark, folder):
-        return
-    table = job.tables.load(name)
-    number = _batch_number(table, ARRIVAL_COLUMNS[name], batches)
-    numbered = table.select(*job.inputs[name].names, number.alias("batch"))
-    replacing(numbered).parquet(folder, partitionBy="batch")
-    mark_complete(job.spark, folder)
+def _cut_up(job: StreamJob, name: str, batches: int) -> str:
+    """The folder with a table's undelivered batches, which only the first attempt writes."""
+    waiting = Versions(job.spark, f"{job.folder}/replay/waiting/{name}")
+    if not waiting.current():
+        table = job.tables.load(name)
+        number = _batch_number(table, ARRIVAL_COLUMNS[name], batches).alias("batch")
+        with waiting.adding() as folder:
+            table.select(*job.inputs[name].names, number).write.parquet(folder, partitionBy="batch")
+    return waiting.current()[0]
 
 
 def _batch_number(table: DataFrame, arrival: str, batches: int) -> Column:

@@ -8,6 +8,7 @@ import pytest
 from fleetpace.definitions import with_shared_terms
 from fleetpace.plans.estimates import sketches
 from fleetpace.plans.estimates.sampling import violation_audit_sample
+from fleetpace.sinks.tables import read_table
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.rows import TRUCKS, event
 
@@ -30,7 +31,7 @@ def test_distinct_vehicles_are_within_five_percent(spark, data_dir, output):
     assert_same_rows([row[:3] for row in estimates], list(true))
     for *group, vehicles in estimates:
         assert vehicles == pytest.approx(true[tuple(group)], rel=0.05, abs=2)
-    stored = spark.read.parquet(f"{output}/vehicle_sketches")
+    stored = read_table(spark, f"{output}/vehicle_sketches")
     assert_same_rows(sketches.vehicle_totals(stored), estimates)
 
 

@@ -11,6 +11,7 @@ from fleetpace.plans.models import linkage, offenders, trackers
 from fleetpace.plans.models.forecast import site_violation_forecast
 from fleetpace.plans.models.suggestions import unnamed_driver_suggestions
 from fleetpace.plans.models.vehicle_class import vehicle_class_model
+from fleetpace.sinks.tables import read_table
 from tests.awkward import awkward_tables
 from tests.brute_force import area_under_curve
 from tests.compare import assert_matches_query, assert_same_rows, query_frame, rows_of
@@ -255,7 +256,7 @@ def test_mentions_are_linked_by_the_strongest_evidence(spark, make_tables, outpu
 
     people = linkage.driver_record_linkage(spark, tables, output=output)
 
-    links = spark.read.parquet(f"{output}/person_links").where("sessions > 0").collect()
+    links = read_table(spark, f"{output}/person_links").where("sessions > 0").collect()
     found = {(row.plate, row.driver_name, row.key_id): (row.person_id, row.basis) for row in links}
     assert found == expected
     assert people.count() == 7
@@ -271,7 +272,7 @@ def test_linkage_recovers_hidden_employee_numbers(spark, sample_dir, make_tables
 
     linkage.driver_record_linkage(spark, tables, output=output)
 
-    links = spark.read.parquet(f"{output}/person_links").where("driver_id IS NULL").toPandas()
+    links = read_table(spark, f"{output}/person_links").where("driver_id IS NULL").toPandas()
     mention = ["driver_name", "key_id", "plate"]
     truth[mention] = truth[mention].apply(lambda text: text.str.upper().str.rstrip(" ").fillna(""))
     scored = truth.merge(links.fillna(dict.fromkeys(mention, "")), on=mention)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from fleetpace import storage
 from fleetpace.sinks import details
 from fleetpace.sinks.revisions import RevisedTable
+from fleetpace.sinks.tables import read_table, write_table
 from fleetpace.sources.schemas import TEXT, WHOLE, schema
 from fleetpace.sources.tables import FleetTables
 from tests.compare import assert_same_rows, rows_of
@@ -29,18 +30,19 @@ def test_any_value_survives_the_export(spark, make_tables, output):
     assert_same_rows(details.read_fleet_detail(spark, output), expected)
 
 
-@pytest.mark.parametrize("sites", [SITES, ["007"], [""]])
-def test_any_site_name_survives_as_a_folder(spark, make_tables, output, sites):
+@pytest.mark.parametrize("patch", [False, True])
+@pytest.mark.parametrize("sites", [SITES, ["007"], [""], []])
+def test_any_site_name_survives_as_a_folder(spark, make_tables, output, sites, patch):
     tables = make_tables(speed_events=[event(1, site=site) for site in sites])
     routed = FleetTables(spark, tables).events.withColumn("report_site", F.col("site"))
-    details.write_site_details(routed, output)
+    details.write_site_details(routed, output, keep_other_sites=patch)
     exported = details.read_site_details(spark, output).select("report_site", "site")
     assert_same_rows(exported, [(site, site) for site in sites])
 
 
 def test_an_empty_export_still_has_its_header(spark, empty_dir, output):
     details.write_fleet_detail(FleetTables(spark, empty_dir).events, output)
-    (part,) = Path(output).glob("*.csv")
+    (part,) = Path(output).rglob("*.csv")
     assert part.read_text() == ",".join(details.FLEET_DETAIL.names) + "\n"
 
 
@@ -48,12 +50,27 @@ def test_a_large_site_is_split_over_ordered_files(spark, make_tables, output, as
     episodes = [event(minute, f"2024-01-10 10:{minute:02}") for minute in range(60)]
     events = FleetTables(spark, make_tables(speed_events=episodes)).events
     details.write_site_details(events.withColumn("report_site", F.col("site")), output)
-    parts = sorted(Path(output).glob("*/*.csv"))
+    parts = sorted(Path(output).rglob("*.csv"))
     lines = [line for part in parts for line in part.read_text().splitlines()[1:]]
     assert len(parts) > 1
     assert len(lines) == 60 and lines == sorted(lines, reverse=True)
 
 
+def test_a_patch_replaces_its_partitions_and_a_version_replaces_all(spark, output):
+    def write(*rows, patch):
+        table = frame(spark, rows, "total long, name string")
+        write_table(table, output, partition_by="name", patch=patch)
+        return read_table(spark, output)
+
+    write((1, "a"), (1, "b"), (1, None), patch=False)
+    first_files = files_under(output)
+    write((2, "b"), (2, "c"), patch=True)
+    assert_same_rows(write((3, "c"), patch=True), [(1, "a"), (2, "b"), (3, "c"), (1, None)])
+    assert_same_rows(write((4, "d"), patch=False), [(4, "d")])
+    assert_same_rows(write((5, "a"), patch=True), [(4, "d"), (5, "a")])
+    assert first_files.items() <= files_under(output).items()
+
+
 class TestRevisedTable:
     @pytest.fixture
     def rows(self, spark):
@@ -76,8 +93,8 @@ class TestRevisedTable:
 
     def test_an_unfinished_revision_is_ignored_and_can_be_repeated(self, table, rows, output):
         table.upsert(rows(("a", 0)), 0)
-        unfinished = Path(output, "changes", "revision=1")
-        unfinished.mkdir()
+        unfinished = Path(output, "changes", "revision=1", "version=1")
+        unfinished.mkdir(parents=True)
         (unfinished / "part-0.parquet").write_text("cut off by the test")
         assert (table.latest_revision(), rows_of(table.read())) == (0, [("a", 0)])
         table.upsert(rows(("a", 1)), 1)
@@ -88,8 +105,8 @@ class TestRevisedTable:
         before = files_under(output)
         table.upsert(rows(("a", 1)), 1, removed=rows(("b", 0)))
         table.upsert(rows(("c", 2)), 2)
-        assert Path(output, "snapshots", "revision=2").exists()
-        assert_same_rows(spark.read.parquet(table.compact()), [("a", 1), ("c", 2)])
+        assert_same_rows(read_table(spark, f"{output}/snapshots/revision=2"), [("a", 1), ("c", 2)])
+        assert_same_rows(table.read(), [("a", 1), ("c", 2)])
         assert rows_of(table.read(before=2)) == [("a", 1)]
         assert before.items() <= files_under(output).items()
 

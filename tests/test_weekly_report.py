@@ -17,6 +17,8 @@ from fleetpace.plans.weekly.layout import RunFolders
 from fleetpace.plans.weekly.outbox import Mailing
 from fleetpace.rules import DEFAULT_RUN_DATE, Rules
 from fleetpace.sinks.details import read_fleet_detail, read_site_details
+from fleetpace.sinks.tables import read_table
+from fleetpace.sinks.versions import Versions
 from fleetpace.sources.schemas import SchemaError
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.rows import TRUCKS, attempt, contact, event, files_under, session, write_tables
@@ -92,7 +94,17 @@ def folders(spark, output):
     return RunFolders(spark, output, DEFAULT_RUN_DATE)
 
 
-def exported_ids(folder) -> list[int]:
+def site_exports(spark, folders: RunFolders) -> dict[str, list[int]]:
+    """The episodes in each site's current folder, by the site as the folder spells it."""
+    sites = Versions(spark, folders.site_details).partitions()
+    return {name.removeprefix("report_site="): exported_ids(path) for name, path in sites.items()}
+
+
+def fleet_export(spark, folders: RunFolders) -> list[int]:
+    return exported_ids(*Versions(spark, folders.fleet_detail).current())
+
+
+def exported_ids(folder: str) -> list[int]:
     """The episodes in a CSV folder, as another program would read them."""
     ids = []
     for part in sorted(Path(folder).glob("*.csv")):
@@ -112,7 +124,7 @@ def fail(*_, **__):
 
 def test_fleet_detail_is_exported_newest_first(spark, week, output, folders, as_if_large):
     reports.weekly_fleet_detail(spark, week, output=output)
-    assert exported_ids(folders.fleet_detail) == [3, 19, 18, 17, 16, 14, 15, 12, 12, 13, 13, 11, 1]
+    assert fleet_export(spark, folders) == [3, 19, 18, 17, 16, 14, 15, 12, 12, 13, 13, 11, 1]
 
 
 def test_name_and_key_are_filled_independently_from_every_session(spark, week):
@@ -151,11 +163,10 @@ def test_rules_and_run_date_are_parameters(spark, week):
 
 def test_only_sites_with_rows_and_recipients_get_a_folder(spark, week, output, folders):
     reports.weekly_site_detail(spark, week, output=output)
-    exported = {site.name: exported_ids(site) for site in Path(folders.site_details).glob("*=*")}
-    assert exported == {
-        "report_site=D%27AGUA": [18],
-        "report_site=NORTE": [3, 16, 8, 7, 1],
-        "report_site=SUL": [14, 15, 12, 12, 13, 13, 11],
+    assert site_exports(spark, folders) == {
+        "D%27AGUA": [18],
+        "NORTE": [3, 16, 8, 7, 1],
+        "SUL": [14, 15, 12, 12, 13, 13, 11],
     }
 
 
@@ -223,23 +234,29 @@ def test_whole_run_agrees_with_the_definitions_of_its_parts(spark, data_dir, out
 
 def test_a_rerun_replaces_its_own_date_only(spark, week, make_tables, output, folders):
     run.weekly_report_run(spark, week, output=output, run_date=date(2024, 1, 8))
-    other_date = files_under(output)
     run.weekly_report_run(spark, week, output=output)
+    earlier_files = files_under(output)
 
     corrected = make_tables(**WEEK | {"speed_events": WEEK["speed_events"][:3]})
     outbox = run.weekly_report_run(spark, corrected, output=output)
 
     assert_same_rows(outbox.select("report_site", "detail_rows"), [(None, 2), ("NORTE", 2)])
-    assert [site.name for site in Path(folders.site_details).glob("*=*")] == ["report_site=NORTE"]
-    assert other_date.items() <= files_under(output).items()
+    assert fleet_export(spark, folders) == [3, 1]
+    assert site_exports(spark, folders) == {"NORTE": [3, 1]}
+    assert fleet_export(spark, RunFolders(spark, output, date(2024, 1, 8))) == [6]
+    assert earlier_files.items() <= files_under(output).items()
 
 
-def test_a_stopped_rerun_offers_no_report(spark, week, output, folders, monkeypatch):
+def test_a_stopped_rerun_leaves_the_last_outbox_whole(
+    spark, week, empty_dir, output, folders, monkeypatch
+):
     run.weekly_report_run(spark, week, output=output)
     monkeypatch.setattr(run, "write_site_details", fail)
     with pytest.raises(OSError, match="stopped"):
-        run.weekly_report_run(spark, week, output=output)
-    assert spark.read.parquet(folders.outbox).isEmpty()
+        run.weekly_report_run(spark, empty_dir, output=output)
+    outbox = {row.report_site: row for row in read_table(spark, folders.outbox).collect()}
+    assert len(exported_ids(outbox[None].detail_folder)) == outbox[None].detail_rows == 13
+    assert len(exported_ids(outbox["SUL"].detail_folder + "/report_site=SUL")) == 7
 
 
 @pytest.mark.parametrize(
@@ -256,8 +273,7 @@ def test_a_defective_input_stops_the_run_before_any_write(spark, make_tables, ou
 
 def test_resume_queues_only_what_was_never_sent(spark, week, output, folders):
     run.weekly_report_run(spark, week, output=output)
-    delivered = (folders.fleet_detail, f"{folders.site_details}/report_site=NORTE", folders.outbox)
-    before = [files_under(folder) for folder in delivered]
+    before = files_under(output)
 
     for _ in range(2):
         progress = run.report_run_resume(spark, week, output=output)
@@ -271,24 +287,25 @@ def test_resume_queues_only_what_was_never_sent(spark, week, output, folders):
             ("D'AGUA", 1, 0, None, True),
         ],
     )
-    queue = spark.read.parquet(folders.resume_outbox).select("report_site", "ranking_rows")
+    queue = read_table(spark, folders.outbox).select("report_site", "ranking_rows")
     assert_same_rows(queue, [("SUL", 3), ("D'AGUA", 0)])
     assert read_site_details(spark, folders.site_details).count() == 13
-    assert [files_under(folder) for folder in delivered] == before
+    after = files_under(output)
+    assert before.items() <= after.items()
+    assert not any(re.search("fleet_detail|NORTE", str(new)) for new in after.keys() - before)
 
 
 def test_resume_writes_the_fleet_detail_if_that_is_still_owed(spark, make_tables, output, folders):
     tables = make_tables(**WEEK | {"delivery_log": [attempt(1, "SUL", "sent")]})
     run.report_run_resume(spark, tables, output=output)
     sites = read_site_details(spark, folders.site_details).select("report_site").distinct()
-    assert len(exported_ids(folders.fleet_detail)) == 13
+    assert len(fleet_export(spark, folders)) == 13
     assert_same_rows(sites, [("NORTE",), ("D'AGUA",)])
 
 
 def test_reissue_replaces_one_site(spark, week, make_tables, output, folders):
     reports.weekly_site_detail(spark, week, output=output)
-    north, south = (f"{folders.site_details}/report_site={site}" for site in ("NORTE", "SUL"))
-    before = files_under(north)
+    before, exports = files_under(output), site_exports(spark, folders)
     episodes = [event(1, site="sul", distance=1), event(2, site="SUL", driver_name="", distance=2)]
     corrected = make_tables(speed_events=episodes, category_history=TRUCKS)
 
@@ -297,8 +314,8 @@ def test_reissue_replaces_one_site(spark, week, make_tables, output, folders):
     )
 
     assert rows_of(ranking) == [(1, "Ana", 1)]
-    assert exported_ids(south) == [1, 2]
-    assert files_under(north) == before
+    assert site_exports(spark, folders) == exports | {"SUL": [1, 2]}
+    assert before.items() <= files_under(output).items()
 
 
 @pytest.mark.parametrize("site", ["OESTE", "x' OR '1'='1", "%", "../NORTE"])
