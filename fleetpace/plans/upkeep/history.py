@@ -108,9 +108,9 @@ def weekly_ranking_backfill(
 ) -> DataFrame:
     """Store the fleet and site rankings of every run date that doesn't have them yet.
 
-    Each step reads only its own weeks and stores all of them or none, so a stop loses one
-    step at most. Finished weeks are never revisited: set ``until`` to the last run date wanted
-    to leave out a week that is still running.
+    Each step joins only its own weeks and stores all of them or none, so a stop loses one step at
+    most. Finished weeks are never revisited: set ``until`` to the last run date wanted to leave
+    out a week that is still running.
     """
     tables = FleetTables(spark, data_dir)
     sites = report_sites(tables.contacts)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpace.functions.text import norm
+from fleetpace.operators.joins import broadcast_if_small
 from fleetpace.sinks.tables import stored
 from fleetpace.sources.tables import FleetTables
 from fleetpace.storage import output_folder
@@ -33,10 +34,11 @@ def first_deliveries(events: DataFrame) -> DataFrame:
 
 def dropped_ids(events: DataFrame, kept: DataFrame) -> DataFrame:
     """Each ``event_id`` that :func:`first_deliveries` dropped, with the ``kept_id`` for it."""
-    resent = kept.where(F.col("copies") > 1).select(episode_key(), "event_id")
+    kept_id = F.col("event_id").alias("kept_id")
+    resent = kept.where(F.col("copies") > 1).select(episode_key(), kept_id)
     return (
         events.select(episode_key(), "event_id")
-        .join(resent.withColumnRenamed("event_id", "kept_id"), "episode")
+        .join(broadcast_if_small(resent), "episode")
         .where(F.col("event_id") != F.col("kept_id"))
         .select("event_id", "kept_id")
         .distinct()

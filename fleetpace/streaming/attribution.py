@@ -62,21 +62,22 @@ class DriverAttribution(StreamJob):
         sessions = arrived.where(F.isnotnull("start_ts")).select(*DRIVER_SESSIONS.names)
         past_episodes = self.archive("episodes", _EPISODES)
         past_sessions = self.archive("sessions", DRIVER_SESSIONS)
-        matches, writes = [no_rows(self.spark, _MATCHES)], []
+        known, waiting, writes = sessions, no_rows(self.spark, _EPISODES), []
 
         if days["last_episode"]:
             period = Period(days["first_episode"], days["last_episode"])
-            known = stack(past_sessions.read(period.first_day, batch_id), sessions)
-            matches.append(attribute(episodes, known.where(period.meets("start_ts", "end_ts"))))
-            writes.append(partial(past_episodes.add, episodes, batch_id, days["last_episode"]))
+            earlier = past_sessions.read(period.first_day, batch_id)
+            known = stack(earlier.where(period.meets("start_ts", "end_ts")), sessions)
+            writes.append(partial(past_episodes.add, episodes, batch_id, period.last_day))
         if days["last_session"]:
             period = Period(days["first_session"], days["last_session"])
             waiting = past_episodes.read(period.first_day, batch_id).where(period.holds("event_ts"))
-            matches.append(attribute(waiting, sessions, "inner").withColumn("belated", F.lit(True)))
-            writes.append(partial(past_sessions.add, sessions, batch_id, days["last_session"]))
+            writes.append(partial(past_sessions.add, sessions, batch_id, period.last_day))
 
+        belated = attribute(waiting, sessions, "inner").withColumn("belated", F.lit(True))
+        matches = stack(attribute(episodes, known), belated)
         last_day = max(filter(None, days.values()), default=date.min)
-        store = partial(self.archive("matches", _MATCHES).add, stack(*matches), batch_id, last_day)
+        store = partial(self.archive("matches", _MATCHES).add, matches, batch_id, last_day)
         side_by_side(self.spark, store, *writes)
 
 

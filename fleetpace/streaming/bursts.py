@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from fleetpace.functions.clock import day_of
 from fleetpace.functions.text import normed
-from fleetpace.operators.joins import stack
+from fleetpace.operators.joins import broadcast_if_small, stack
 from fleetpace.operators.spans import cut_by_day, merge_pieces, rejoin_days
 from fleetpace.rules import DEFAULT_RULES, Rules
 from fleetpace.sinks.revisions import RevisedTable
@@ -89,7 +89,11 @@ class SpeedingBursts(StreamJob):
         arrived, found = measured_checkpoint(batch, reach=reach)
         if found["reach"] is None:
             return
-        nearby = self._bursts.read(before=batch_id).where(F.col("last_day") >= found["reach"])
+        nearby = (
+            self._bursts.read(before=batch_id)
+            .where(F.col("last_day") >= found["reach"])
+            .join(broadcast_if_small(arrived.select(*_UNIT).distinct()), _UNIT)
+        )
         merged = checkpoint(merge_bursts(stack(nearby, arrived)))
         absorbed = nearby.join(merged, _KEY, "left_anti")
         self._bursts.upsert(merged.where("changed"), batch_id, removed=absorbed)

@@ -123,6 +123,12 @@ def test_an_episode_stands_alone_until_its_session_arrives(rehearse):
     assert rows_of(matched.select("event_id", "driver_name")) == [(1, "Bia")]
 
 
+def test_a_batch_of_only_undated_episodes_is_kept(rehearse):
+    stream = rehearse(attribution.DriverAttribution)
+    result = stream.deliver(speed_events=[event(1, None), event(2, None, driver_name="")])
+    assert_same_rows(result.select("event_id", "driver_name"), [(1, "Ana"), (2, None)])
+
+
 def test_a_displaced_name_can_return(rehearse):
     stream = rehearse(rankings.SiteTopDrivers, rules=Rules(ranking_size=1))
     for name, copies, total in [("ANA", 2, 2), ("BIA", 3, 3), ("ANA", 2, 4)]:
