@@ -11,10 +11,9 @@ from fleetpace.rules import DEFAULT_RULES, Rules
 from fleetpace.sinks.revisions import RevisedTable
 from fleetpace.sources.schemas import DAY, REAL, SPEED_EVENTS, TEXT, WHOLE, narrowed, schema
 from fleetpace.streaming.job import StreamJob
-from fleetpace.streaming.lateness import WATERMARK_DELAY, set_aside, timely
+from fleetpace.streaming.lateness import day_on_clock, set_aside, timely, with_clock
 from fleetpace.streaming.replay import DEFAULT_BATCHES, replay
 
-_DAY_S = 86400
 _READ = ("event_id", "plate", "event_ts", "speed", "duration_s", "category", "loaded_at")
 _FIGURES = schema(
     run_date=DAY,
@@ -38,16 +37,11 @@ class TrailingWeekCounts(StreamJob):
 
     def writers(self, events: DataFrame) -> dict[str, DataStreamWriter]:
         entry_day = day_of(F.least("event_ts", "loaded_at"))
-        # Windows are aligned to UTC, so wall-clock days are laid on UTC days.
-        entered = F.timestamp_seconds(F.unix_date(entry_day).cast("long") * _DAY_S)
-        window_end = F.date_from_unix_date((F.unix_seconds("window.end") / _DAY_S).cast("int"))
+        violations = self.limits.violations(timely(events)).dropna(subset="plate")
         figures = (
-            self.limits.violations(timely(events))
-            .dropna(subset="plate")
-            .withColumn("entered", entered)
-            .withWatermark("entered", WATERMARK_DELAY)
+            with_clock(violations, entry_day)
             .groupBy(
-                F.window("entered", f"{self.rules.window_days} days", "1 day"),
+                F.window("clock", f"{self.rules.window_days} days", "1 day"),
                 *normed("plate"),
                 F.date_diff(day_of("event_ts"), entry_day).alias("days_ahead"),
             )
@@ -56,7 +50,7 @@ class TrailingWeekCounts(StreamJob):
                 F.sum(F.coalesce("duration_s", F.lit(0))).alias("total_duration_s"),
                 F.max("speed").alias("top_speed"),
             )
-            .withColumn("run_date", F.date_add(window_end, "days_ahead"))
+            .withColumn("run_date", F.date_add(day_on_clock("window.end"), "days_ahead"))
         )
         updates = figures.writeStream.outputMode("update")
         return {

@@ -151,6 +151,14 @@ def test_a_clock_that_runs_ahead_costs_no_other_episode(spark, rehearse, output)
     assert_same_rows(aside, [(3, "undated"), (4, "late")])
 
 
+@pytest.mark.parametrize(
+    ("job", "rows"), [(trailing.TrailingWeekCounts, 14), (bursts.SpeedingBursts, 2)]
+)
+def test_times_from_an_unset_clock_are_not_taken_for_late(rehearse, job, rows):
+    episodes = [event(1, "1970-01-01"), event(2, "1900-01-01")]
+    assert rehearse(job).deliver(speed_events=episodes).count() == rows
+
+
 def test_a_delayed_violation_joins_two_bursts(rehearse):
     stream = rehearse(bursts.SpeedingBursts)
     first, last = event(1, "2024-01-09 23:50"), event(2, "2024-01-10 00:10")
