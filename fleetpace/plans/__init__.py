@@ -2,4 +2,7 @@
 
 A job that stores something also takes ``output``, and adds a new version of each of its tables
 there. Without ``output`` it takes a new folder inside ``spark.checkpoint.dir``.
+
+A job over all weeks also takes ``history``, the output of ``violation_history_build``, to read
+the violations from there instead of joining episodes and sessions again.
 """

@@ -3,12 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpace.functions.clock import Period
+from fleetpace.functions.clock import Period, run_date_of
 from fleetpace.operators.attribution import attribute
 from fleetpace.operators.limits import SpeedLimits
 from fleetpace.rules import Rules
+from fleetpace.sinks.tables import read_table
+from fleetpace.sources.schemas import VIOLATION_HISTORY
 from fleetpace.sources.tables import FleetTables
 
+HISTORY_TABLE = "violation_history"
+
 
 def violations(tables: FleetTables, rules: Rules, period: Period | None = None) -> DataFrame:
     """The event rows that break their category's limit, repeats included."""
@@ -28,6 +32,23 @@ def counted_violations(
     return attribute(events if with_keys else events.drop("key_id"), sessions)
 
 
+def counted_history(
+    tables: FleetTables, rules: Rules, history: str | None, period: Period | None = None
+) -> DataFrame:
+    """The counted violations for a job that looks at many weeks.
+
+    ``history`` may name the output of ``violation_history_build``. Its table is then read as it
+    is, with the limits and the data it was built from, and the join is not repeated.
+    """
+    if not history:
+        return counted_violations(tables, rules, period)
+    rows = read_table(tables.spark, f"{history}/{HISTORY_TABLE}", VIOLATION_HISTORY)
+    if not period:
+        return rows
+    mondays = (run_date_of(F.lit(day)) for day in (period.first_day, period.last_day))
+    return rows.where(F.col("run_date").between(*mondays) & period.holds("event_ts"))
+
+
 def session_spans(sessions: DataFrame, *keys: Column) -> DataFrame:
     """The distinct sessions that last a while and have all ``keys``, as half-open spans."""
     bounds = F.col("start_ts").alias("from_ts"), F.col("end_ts").alias("to_ts")

@@ -11,7 +11,7 @@ from fleetpace.operators.joins import join_null_safe
 from fleetpace.operators.limits import lasts
 from fleetpace.operators.ranking import most_frequent, named, top_per_group
 from fleetpace.operators.running import number_all
-from fleetpace.plans.base import counted_violations
+from fleetpace.plans.base import counted_history, counted_violations
 from fleetpace.rules import DEFAULT_RULES, DEFAULT_RUN_DATE, Rules
 from fleetpace.sources.tables import FleetTables
 from fleetpace.storage import checkpoint, measured_checkpoint
@@ -19,9 +19,8 @@ from fleetpace.storage import checkpoint, measured_checkpoint
 _PAIR = ("driver_name", "site")
 
 
-def _ranked_rows(tables: FleetTables, rules: Rules, period: Period | None = None) -> DataFrame:
+def _ranked_rows(counted: DataFrame, rules: Rules) -> DataFrame:
     """The rows that the fleet ranking counts: named and long enough."""
-    counted = counted_violations(tables, rules, period)
     return named(counted.where(lasts(rules.fleet_min_duration_s)))
 
 
@@ -39,7 +38,7 @@ def driver_rank_movement(
     this_week = Period.before(run_date, rules.window_days)
     both_weeks = Period.before(run_date, 2 * rules.window_days)
     counts = checkpoint(
-        _ranked_rows(FleetTables(spark, data_dir), rules, both_weeks)
+        _ranked_rows(counted_violations(FleetTables(spark, data_dir), rules, both_weeks), rules)
         .groupBy(this_week.holds("event_ts").alias("is_current"), *normed(*_PAIR))
         .count()
         .withColumn("standing", F.struct(F.negative("count"), *_PAIR))
@@ -75,11 +74,16 @@ def driver_rank_movement(
 
 
 def repeat_offender_streaks(
-    spark: SparkSession, data_dir: str, *, min_weeks: int = 3, rules: Rules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    min_weeks: int = 3,
+    history: str | None = None,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Find each driver's unbroken runs of weeks with a violation, across all sites."""
     weekly = (
-        _ranked_rows(FleetTables(spark, data_dir), rules)
+        _ranked_rows(counted_history(FleetTables(spark, data_dir), rules, history), rules)
         .dropna(subset="event_ts")
         .groupBy(*normed("driver_name"), week_start("event_ts").alias("week"))
         .count()
@@ -102,11 +106,16 @@ def repeat_offender_streaks(
 
 
 def offender_concentration(
-    spark: SparkSession, data_dir: str, *, core_percent: int = 80, rules: Rules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    core_percent: int = 80,
+    history: str | None = None,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Rank all drivers, and mark the fewest who account for ``core_percent`` of the violations."""
     counts = checkpoint(
-        _ranked_rows(FleetTables(spark, data_dir), rules)
+        _ranked_rows(counted_history(FleetTables(spark, data_dir), rules, history), rules)
         .groupBy(*normed("driver_name"))
         .agg(F.count("*").alias("violation_count"))
     )
@@ -123,7 +132,7 @@ def offender_concentration(
 
 
 def ranking_follow_up(
-    spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, data_dir: str, *, history: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Compare the next week of the drivers whom a site's ranking listed with that of the others.
 
@@ -131,7 +140,7 @@ def ranking_follow_up(
     """
     site_week = ["week_start", "site"]
     counts, found = measured_checkpoint(
-        named(counted_violations(FleetTables(spark, data_dir), rules))
+        named(counted_history(FleetTables(spark, data_dir), rules, history))
         .dropna(subset=["event_ts", "site"])
         .groupBy(week_start("event_ts").alias("week_start"), *normed(*_PAIR))
         .count(),

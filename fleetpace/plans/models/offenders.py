@@ -11,7 +11,7 @@ from fleetpace.functions.clock import weeks_before
 from fleetpace.functions.text import normed
 from fleetpace.operators.logistic import fit_probability
 from fleetpace.operators.ranking import named
-from fleetpace.plans.base import counted_violations, violations
+from fleetpace.plans.base import counted_history, violations
 from fleetpace.rules import DEFAULT_RULES, DEFAULT_RUN_DATE, Rules
 from fleetpace.sources.tables import FleetTables
 from fleetpace.storage import checkpoint, measured_checkpoint
@@ -26,6 +26,7 @@ def next_week_offender_model(
     run_date: date = DEFAULT_RUN_DATE,
     min_violations: int = 3,
     training_weeks: int = 4,
+    history: str | None = None,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Predict which past offenders will reach ``min_violations`` in the week from ``run_date``.
@@ -34,7 +35,7 @@ def next_week_offender_model(
     ``offended`` is what then happened, for scoring; it has no part in ``probability``.
     """
     weekly = checkpoint(
-        named(counted_violations(FleetTables(spark, data_dir), rules))
+        named(counted_history(FleetTables(spark, data_dir), rules, history))
         .dropna(subset="event_ts")
         .groupBy(*normed("driver_name"), weeks_before(run_date, "event_ts").alias("week"))
         .count()

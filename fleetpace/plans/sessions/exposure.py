@@ -7,7 +7,7 @@ from fleetpace.functions.clock import hour_start
 from fleetpace.functions.text import normed, normed_or_null
 from fleetpace.operators.ranking import named
 from fleetpace.operators.spans import covered_seconds, cut_by_day, cut_by_hour
-from fleetpace.plans.base import counted_violations, session_spans, violations
+from fleetpace.plans.base import counted_history, session_spans, violations
 from fleetpace.rules import DEFAULT_RULES, Rules
 from fleetpace.sources.tables import FleetTables
 
@@ -36,7 +36,7 @@ def fleet_hourly_activity(
 
 
 def violations_per_driving_hour(
-    spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, data_dir: str, *, history: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Rate drivers by violations per 100 hours at the wheel, so that driving more isn't a fault.
 
@@ -50,7 +50,7 @@ def violations_per_driving_hour(
         .agg((F.sum("covered_s").cast("double") / _HOUR_S).alias("driving_hours"))
     )
     speeding = (
-        named(counted_violations(tables, rules))
+        named(counted_history(tables, rules, history))
         .groupBy(*normed("driver_name"))
         .agg(F.count("*").alias("violation_count"))
     )

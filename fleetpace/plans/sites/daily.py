@@ -7,7 +7,7 @@ from fleetpace.functions.clock import day_of
 from fleetpace.functions.text import normed, normed_or_null
 from fleetpace.operators.calendar import with_quiet_days
 from fleetpace.operators.joins import join_null_safe
-from fleetpace.plans.base import counted_violations, violations
+from fleetpace.plans.base import counted_history, violations
 from fleetpace.rules import DEFAULT_RULES, Rules
 from fleetpace.sinks.tables import stored
 from fleetpace.sources.tables import FleetTables
@@ -25,12 +25,17 @@ def daily_site_counts(tables: FleetTables, rules: Rules) -> DataFrame:
 
 
 def daily_site_dashboard(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, rules: Rules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    history: str | None = None,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Store the dashboard table: each site's figures for every day and the seven days up to it."""
     site_day = ["site", "event_date"]
     seen = checkpoint(
-        counted_violations(FleetTables(spark, data_dir), rules)
+        counted_history(FleetTables(spark, data_dir), rules, history)
         .dropna(subset="event_ts")
         .withColumn("event_date", day_of("event_ts"))
         .groupBy("event_date", *normed("site", "plate"), *normed_or_null("driver_name"))

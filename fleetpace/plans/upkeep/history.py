@@ -13,11 +13,11 @@ from fleetpace.operators.joins import stack
 from fleetpace.operators.limits import lasts
 from fleetpace.operators.ranking import RANKING_COLUMNS, named, rank_order, top_per_group
 from fleetpace.operators.recipients import report_sites, route_to_sites
-from fleetpace.plans.base import counted_violations
+from fleetpace.plans.base import HISTORY_TABLE, counted_history, counted_violations
 from fleetpace.rules import DEFAULT_RULES, Rules
-from fleetpace.sinks.tables import read_table, write_table
+from fleetpace.sinks.tables import read_folders, read_table, write_table
 from fleetpace.sinks.versions import Versions
-from fleetpace.sources.schemas import DAY, TEXT, WHOLE, schema
+from fleetpace.sources.schemas import DAY, TEXT, VIOLATION_HISTORY, WHOLE, schema
 from fleetpace.sources.tables import FleetTables
 from fleetpace.storage import checkpoint, output_folder
 
@@ -35,21 +35,8 @@ _RANKINGS = schema(
 def violation_history(counted: DataFrame, rules: Rules) -> DataFrame:
     """The stored form of counted violations."""
     in_fleet_report = lasts(rules.fleet_min_duration_s) & F.isnotnull("event_ts")
-    return counted.select(
-        "event_id",
-        "event_ts",
-        run_date_of("event_ts").alias("run_date"),
-        "plate",
-        "site",
-        "category",
-        "speed",
-        "speed_limit",
-        "duration_s",
-        "driver_name",
-        "key_id",
-        "session_start",
-        in_fleet_report.alias("in_fleet_report"),
-    )
+    added = {"run_date": run_date_of("event_ts"), "in_fleet_report": in_fleet_report}
+    return counted.withColumns(added).select(*VIOLATION_HISTORY.names)
 
 
 def violation_history_build(
@@ -69,13 +56,13 @@ def violation_history_build(
     period = Period.before(only_week, 7) if only_week else None
     counted = counted_violations(FleetTables(spark, data_dir), rules, period, with_keys=True)
     rows = violation_history(counted, rules)
-    folder = f"{output_folder(spark, output)}/violation_history"
+    folder = f"{output_folder(spark, output)}/{HISTORY_TABLE}"
     if only_week:
         with Versions(spark, folder).adding(patch=True) as patch:
             rows.drop("run_date").write.parquet(f"{patch}/run_date={only_week}")
     else:
         write_table(rows, folder, partition_by="run_date")
-    return read_table(spark, folder, rows.schema)
+    return read_table(spark, folder, VIOLATION_HISTORY)
 
 
 def weekly_rankings(counted: DataFrame, sites: DataFrame, rules: Rules) -> DataFrame:
@@ -104,6 +91,7 @@ def weekly_ranking_backfill(
     output: str | None = None,
     until: date | None = None,
     weeks_per_step: int = 13,
+    history: str | None = None,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Store the fleet and site rankings of every run date that doesn't have them yet.
@@ -115,17 +103,18 @@ def weekly_ranking_backfill(
     tables = FleetTables(spark, data_dir)
     sites = report_sites(tables.contacts)
     folder = f"{output_folder(spark, output)}/weekly_rankings"
-    finished = Versions(spark, folder).partitions()
+    versions = Versions(spark, folder)
+    finished = versions.partitions()
     mondays = tables.events.select(run_date_of("event_ts")).dropna().distinct().collect()
     wanted = sorted(monday for (monday,) in mondays if monday <= (until or date.max))
     missing = [monday for monday in wanted if f"run_date={monday}" not in finished]
 
     for weeks in _steps(missing, weeks_per_step):
         period = Period.before(weeks[-1], (weeks[-1] - weeks[0] + _WEEK).days)
-        counted = counted_violations(tables, rules, period)
+        counted = counted_history(tables, rules, history, period)
         rankings = weekly_rankings(counted.where(run_date_of("event_ts").isin(weeks)), sites, rules)
         write_table(rankings, folder, partition_by="run_date", patch=True)
-    return read_table(spark, folder, _RANKINGS)
+    return read_folders(spark, folder, versions.current(), _RANKINGS)
 
 
 def _steps(mondays: Sequence[date], weeks_per_step: int) -> Iterator[list[date]]:

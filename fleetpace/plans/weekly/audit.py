@@ -12,7 +12,7 @@ from fleetpace.operators.deliveries import delivery_status
 from fleetpace.operators.joins import join_null_safe, stack
 from fleetpace.operators.limits import VIOLATION, SpeedLimits, lasts, status
 from fleetpace.operators.recipients import report_sites, route_to_sites
-from fleetpace.plans.base import counted_violations
+from fleetpace.plans.base import counted_history
 from fleetpace.rules import DEFAULT_RULES, DEFAULT_RUN_DATE, Rules
 from fleetpace.sources.tables import FleetTables
 from fleetpace.storage import checkpoint
@@ -71,6 +71,7 @@ def undelivered_reports(
     data_dir: str,
     *,
     run_date: date = DEFAULT_RUN_DATE,
+    history: str | None = None,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """List the Monday reports up to ``run_date`` that have violations but were never sent.
@@ -80,7 +81,7 @@ def undelivered_reports(
     tables = FleetTables(spark, data_dir)
     report = ["run_date", "report_site"]
     weeks = checkpoint(
-        counted_violations(tables, rules)
+        counted_history(tables, rules, history)
         .groupBy(run_date_of("event_ts").alias("run_date"), *normed("site"))
         .agg(
             F.count_if(lasts(rules.fleet_min_duration_s)).alias("for_fleet"),

@@ -30,8 +30,11 @@ def write_table(
 
 
 def read_table(spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame:
-    """The current rows of a table. With a ``schema``, one that was never written is empty."""
-    current = Versions(spark, folder).current()
+    """The current rows of a table. A partitioned one may be empty only if given its ``schema``."""
+    versions = Versions(spark, folder)
+    if not versions.exist():
+        raise FileNotFoundError(f"no complete version in {folder}")
+    current = versions.current()
     if schema:
         return read_folders(spark, folder, current, schema)
     return spark.read.option("basePath", folder).parquet(*current).drop("version")

@@ -31,6 +31,10 @@ class Versions:
         yield folder
         mark_complete(self._spark, folder)
 
+    def exist(self) -> bool:
+        """Whether any write of the output ever ran to its end."""
+        return any(self._complete())
+
     def current(self) -> list[str]:
         """The folders that make up the output now: a version, or partitions of several."""
         newest = next(self._complete(), None)

@@ -1,12 +1,14 @@
-"""The columns of every input table, and the check that a table has them."""
+"""The columns of every table that jobs read, and the check that a table has them."""
 
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DateType,
     DoubleType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -84,7 +86,23 @@ DAY_PARTITIONS = {
     "speed_events": ("event_day", "event_ts"),
     "driver_sessions": ("end_day", "end_ts"),
 }
+
 MERGED_EVENTS = StructType([*SPEED_EVENTS, StructField("event_day", DAY)])
+VIOLATION_HISTORY = schema(
+    event_id=WHOLE,
+    event_ts=MOMENT,
+    run_date=DAY,
+    plate=TEXT,
+    site=TEXT,
+    category=TEXT,
+    speed=REAL,
+    speed_limit=IntegerType(),
+    duration_s=WHOLE,
+    driver_name=TEXT,
+    key_id=TEXT,
+    session_start=MOMENT,
+    in_fleet_report=BooleanType(),
+)
 
 
 def narrowed(whole: StructType, names: Iterable[str]) -> StructType:

@@ -49,7 +49,7 @@ class FleetTables:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._spark = spark
+        self.spark = spark
         self._folder = folder
         self._opened: dict[str, DataFrame] = {}
 
@@ -107,9 +107,9 @@ class FleetTables:
 
     def _open(self, name: str) -> DataFrame:
         if name not in self._opened:
-            merged = event_table(self._spark, self._folder)
+            merged = event_table(self.spark, self._folder)
             if name == "speed_events" and merged.latest_revision() is not None:
                 self._opened[name] = merged.read()
             else:
-                self._opened[name] = self._spark.read.parquet(f"{self._folder}/{name}.parquet")
+                self._opened[name] = self.spark.read.parquet(f"{self._folder}/{name}.parquet")
         return self._opened[name]
