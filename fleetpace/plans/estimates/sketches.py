@@ -1,6 +1,6 @@
 """Distinct counts, quantiles and frequent items from mergeable sketches."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpace.functions.clock import seconds, week_start
@@ -13,10 +13,10 @@ from fleetpace.storage import output_folder
 
 # 2^14 HyperLogLog registers: at most 16 KB per sketch, for a standard error of 0.8%.
 _REGISTER_BITS = 14
-# A quantile's rank is off by at most one part in this many.
-_QUANTILE_ACCURACY = 2000
+# A KLL sketch of this size takes about 200 KB and has a rank error of about 0.04%.
+_QUANTILE_SKETCH_SIZE = 8192
 _QUANTILES = {"delay_p50": 0.5, "delay_p95": 0.95, "delay_p99": 0.99}
-# The tasks' frequent-item sketches are merged in this many groups before they meet in one.
+# Every task leaves a sketch. They are merged in this many groups before they meet in one task.
 _MERGE_GROUPS = 256
 
 
@@ -52,20 +52,28 @@ def vehicle_totals(sketches: DataFrame) -> DataFrame:
 def approx_arrival_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how late episodes arrive, per site and overall, to time the weekly run."""
     delay = seconds(F.col("loaded_at") - F.col("event_ts")).cast("double")
-    quantiles = F.percentile_approx("delay", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
-    return (
+    sketches = (
         FleetTables(spark, data_dir)
         .events.dropna(subset="event_ts")
-        .select(*normed("site"), delay.alias("delay"))
-        .rollup("site")
+        .select(*normed("site"), delay.alias("delay"), _merge_group())
+        .groupBy("site", "merge_group")
         .agg(
-            F.when(F.grouping("site") == 1, "fleet").otherwise("site").alias("scope"),
+            F.kll_sketch_agg_double("delay", _QUANTILE_SKETCH_SIZE).alias("sketch"),
             F.count("*").alias("events"),
-            *(quantiles[index].alias(name) for index, name in enumerate(_QUANTILES)),
             F.max("delay").alias("max_delay_s"),
         )
-        .select("scope", "site", "events", *_QUANTILES, "max_delay_s")
     )
+    merged = sketches.rollup("site").agg(
+        F.when(F.grouping("site") == 1, "fleet").otherwise("site").alias("scope"),
+        F.kll_merge_agg_double("sketch", _QUANTILE_SKETCH_SIZE).alias("sketch"),
+        F.sum("events").alias("events"),
+        F.max("max_delay_s").alias("max_delay_s"),
+    )
+    quantiles = (
+        F.kll_sketch_get_quantile_double("sketch", F.lit(share)).alias(name)
+        for name, share in _QUANTILES.items()
+    )
+    return merged.select("scope", "site", "events", *quantiles, "max_delay_s")
 
 
 def approx_frequent_addresses(
@@ -79,13 +87,11 @@ def approx_frequent_addresses(
     """
     tracked = round(12 / min_share)
     listed = round(2 / min_share)
+    place = F.struct(*normed("state", "city", "address"))
     places = (
         violations(FleetTables(spark, data_dir), rules)
         .where(is_filled("address"))
-        .select(
-            F.to_json(F.struct(*normed("state", "city", "address"))).alias("place"),
-            F.pmod(F.spark_partition_id(), _MERGE_GROUPS).alias("merge_group"),
-        )
+        .select(F.to_json(place).alias("place"), _merge_group())
     )
     sketch = F.call_function("approx_top_k_accumulate", "place", F.lit(tracked))
     merged = F.call_function("approx_top_k_combine", "sketch", F.lit(tracked))
@@ -101,3 +107,7 @@ def approx_frequent_addresses(
         .withColumn("place", F.from_json("item", "state string, city string, address string"))
         .select("place.*", F.col("count").alias("violations"), "total")
     )
+
+
+def _merge_group() -> Column:
+    return F.pmod(F.spark_partition_id(), _MERGE_GROUPS).alias("merge_group")

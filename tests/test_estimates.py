@@ -2,6 +2,8 @@
 
 import math
 from collections import Counter, defaultdict
+from datetime import timedelta
+from random import Random
 
 import pytest
 
@@ -10,7 +12,7 @@ from fleetpace.plans.estimates import sketches
 from fleetpace.plans.estimates.sampling import violation_audit_sample
 from fleetpace.sinks.tables import read_table
 from tests.compare import assert_same_rows, rows_of, run_sql
-from tests.rows import TRUCKS, event
+from tests.rows import TRUCKS, at, event
 
 
 def exactly(query: str, data_dir: str) -> list[tuple]:
@@ -35,7 +37,7 @@ def test_distinct_vehicles_are_within_five_percent(spark, data_dir, output):
     assert_same_rows(sketches.vehicle_totals(stored), estimates)
 
 
-def test_delay_quantiles_are_within_their_rank_error(spark, data_dir):
+def assert_delay_quantiles(spark, data_dir: str) -> None:
     query = """
         SELECT site, date_diff('microsecond', event_ts, loaded_at) / 1e6
         FROM episodes
@@ -57,6 +59,19 @@ def test_delay_quantiles_are_within_their_rank_error(spark, data_dir):
             assert values[low - 1] <= estimate <= values[high - 1]
 
 
+def test_delay_quantiles_are_within_their_rank_error(spark, data_dir):
+    assert_delay_quantiles(spark, data_dir)
+
+
+def test_delay_quantiles_when_the_sketches_overflow(spark, make_tables):
+    random, start = Random(4), at("2024-01-10")
+    episodes = [
+        event(n, start, start + timedelta(seconds=random.lognormvariate(6, 2)), site=str(n % 3))
+        for n in range(120_000)
+    ]
+    assert_delay_quantiles(spark, make_tables(speed_events=episodes))
+
+
 def assert_frequent_addresses(spark, data_dir: str) -> None:
     query = "SELECT state, city, address FROM violating WHERE address <> ''"
     true = Counter(exactly(query, data_dir))
