@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from contextlib import closing
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -54,6 +55,14 @@ def mark_complete(spark: SparkSession, folder: str) -> None:
     file_system.createNewFile(marker)
 
 
+def write_file(spark: SparkSession, location: str, content: bytes) -> str:
+    """Write a small file that must not exist yet, and return its full address."""
+    file_system, path = _locate(spark, location)
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(content)
+    return file_system.makeQualified(path).toString()
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names of what ``folder`` holds; none if there is no such folder."""
     file_system, path = _locate(spark, folder)
