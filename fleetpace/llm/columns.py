@@ -47,3 +47,13 @@ def shard_count(total: int, per_shard: int) -> int:
 def lottery(*keys: Column | str) -> Column:
     """A number in [0, 1) that looks random and depends only on ``keys``."""
     return F.shiftrightunsigned(F.xxhash64(*keys), 11) / float(1 << 53)
+
+
+def bounded_sample(rows: DataFrame, limit: int, population: int, *keys: Column | str) -> DataFrame:
+    """A repeatable random choice of at most ``limit`` of the ``population`` rows.
+
+    Most rows are turned away where they are read, so only a little over ``limit`` are sorted.
+    """
+    ticket = lottery(*keys)
+    likely = rows.where(ticket < (1.1 * limit + 20) / max(population, 1))
+    return likely.orderBy(ticket).limit(limit)

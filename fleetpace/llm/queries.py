@@ -8,12 +8,16 @@ A data folder holds ``documents.parquet`` (``doc_id``, ``text``, ``lang``, ``sou
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetpace.llm.embeddings import ProjectionForest
 from fleetpace.llm.jaccard import JaccardJoin
 from fleetpace.llm.language import LanguageIdentifier
+from fleetpace.llm.licenses import LicenseScanner
 from fleetpace.llm.mixing import Mix, mix_sources, repeating_weights
 from fleetpace.llm.packing import cut_pieces, pack_pieces
 from fleetpace.llm.repeats import remove_repeats
-from fleetpace.llm.tokenizing import WordEncoder, tokenizer_file
+from fleetpace.llm.token_counts import count_tokens, split_sections
+from fleetpace.llm.tokenizing import SpanEncoder, WordEncoder, tokenizer_file
+from fleetpace.llm.toxicity import ToxicityScorer
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
@@ -80,3 +84,33 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
+    """Score every document for toxicity, using no label of the held-out quarter."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    scorer = ToxicityScorer.fit(documents, read_table(spark, data_dir, "labels").where(~held_out()))
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scorer.score(documents).select(
+        "doc_id", held_out().alias("held_out"), "score", predicted.alias("predicted")
+    )
+
+
+def paragraph_token_counts(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Count the tokens of every document, and how many of them each of its paragraphs takes."""
+    encoder = SpanEncoder(tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir))
+    paragraphs = split_sections(F.col("text"), after="\n", name="paragraph")
+    return count_tokens(read_table(spark, data_dir, "documents"), paragraphs, encoder)
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the license notices in every document, and the families that they confirm."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return LicenseScanner.fit(documents).scan(documents).drop("text")
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the vectors of each label that are linked by a cosine of 0.98, and keep one of each."""
+    return ProjectionForest(min_cosine=0.98).groups(read_table(spark, data_dir, "embeddings"))

@@ -12,8 +12,11 @@ from tokenizers import Tokenizer
 
 from fleetpace.llm.batches import Words, offsets_of
 
-# How byte-level BPE vocabularies in the GPT-2 style split a text before merging.
-BYTE_BPE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How byte-level BPE vocabularies in the GPT-2 style split a text before merging. White space is
+# matched in atomic steps, because the regex engine cannot backtrack over a million characters.
+BYTE_BPE_PATTERN = (
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|(?>\s{1,9999}(?!\S))+|\s+"
+)
 
 _WORDS_PER_CALL = 256
 _SEPARATOR = "\x00"
