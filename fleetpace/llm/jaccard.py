@@ -9,8 +9,8 @@ Three things keep large groups from becoming all their pairs:
 
 * Equal sets are collapsed into one representative first.
 * Every order puts common shingles last, so boilerplate is seldom in a prefix.
-* The members of a crowded posting list are first compared with one pivot. Afterwards only those
-  that are not yet known to be connected are paired, in salted slices of the list.
+* The members of a posting list are first compared with one pivot. Afterwards only those that are
+  not yet known to be connected are paired, in salted slices of the list.
 
 Shingles are compared by 64-bit hashes.
 """
@@ -32,7 +32,7 @@ from fleetpace.llm.columns import text_or_empty
 from fleetpace.llm.shipping import ship_code
 from fleetpace.operators.components import connected_components
 from fleetpace.operators.joins import broadcast_if_small
-from fleetpace.storage import checkpoint, measured_checkpoint
+from fleetpace.storage import checkpoint
 
 _PORTION_BYTES = 4 << 20
 _COUNTING_BYTES = 32 << 20
@@ -52,7 +52,7 @@ class JaccardJoin:
 
     The other settings change the work and never the result. ``orders`` is the number of global
     orders, ``common_shingles`` bounds the table of those that are ordered by frequency, and a
-    posting list of over ``crowd`` members gets a pivot and is cut into slices of that size.
+    posting list of over ``crowd`` members is cut into slices of that size.
     """
 
     width: int = 5
@@ -102,17 +102,16 @@ class JaccardJoin:
         profiles = _with_representatives(checkpoint(self._profiles(texts)))
         members = profiles.select("doc_id", F.col("size").alias("n_shingles"), "representative_id")
         distinct = profiles.where(F.col("doc_id") == F.col("representative_id"))
-        postings, found = measured_checkpoint(_shared_postings(distinct), most=F.max("members"))
-
-        if every_link or (found["most"] or 0) <= self.crowd:
+        postings = checkpoint(_shared_postings(distinct))
+        if every_link:
             pairs = self._pairs_across(postings.withColumn("group", F.col("doc_id")))
             return members, self._verified(self._filtered(pairs, distinct), texts)
 
-        around_pivots = self._pivot_pairs(postings.where(F.col("members") > self.crowd))
-        known = checkpoint(self._verified(self._filtered(around_pivots, distinct), texts))
-        roots = connected_components(known.select("first_id", "second_id"))
-        labelled = postings.join(broadcast_if_small(roots.toDF("doc_id", "root")), "doc_id", "left")
-        pairs = self._pairs_across(labelled.withColumn("group", F.coalesce("root", "doc_id")))
+        around_pivots = self._filtered(self._pivot_pairs(postings), distinct)
+        known = checkpoint(self._verified(around_pivots, texts))
+        roots = connected_components(known.select("first_id", "second_id")).toDF("doc_id", "root")
+        longer = postings.where(F.col("members") > 2).join(roots, "doc_id", "left")
+        pairs = self._pairs_across(longer.withColumn("group", F.coalesce("root", "doc_id")))
         return members, known.union(self._verified(self._filtered(pairs, distinct), texts))
 
     def _sets(self, texts: pa.Array) -> Iterator[np.ndarray]:
@@ -288,7 +287,7 @@ def _shared_postings(profiles: DataFrame) -> DataFrame:
     """The inverted index of the first order's prefixes, without lists of a single member."""
     postings = profiles.select("doc_id", "size", F.posexplode("tokens").alias("place", "token"))
     counted = postings.groupBy("token").agg(F.count("*").alias("members"))
-    return postings.join(broadcast_if_small(counted.where(F.col("members") > 1)), "token")
+    return postings.join(checkpoint(counted.where(F.col("members") > 1)), "token")
 
 
 def _involved(rows: DataFrame, pairs: DataFrame) -> DataFrame:
