@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetpace.functions.clock import day_of
 from fleetpace.operators.joins import broadcast_if_small, stack
+from fleetpace.operators.repeats import without_copies
 from fleetpace.operators.versions import latest_versions
 from fleetpace.sinks.tables import side_by_side, stored, write_table
 from fleetpace.sources.feed import FEED_FIELDS, OK, accepted_lines, damaged_lines, parse_feed
@@ -32,16 +33,22 @@ def event_feed_load(spark: SparkSession, data_dir: str, *, output: str | None =
 
 
 def feed_changes(accepted: DataFrame, events: DataFrame) -> DataFrame:
-    """The newest version of each episode in the feed, if it is newer than the stored one."""
-    known = events.select("event_id", F.col("loaded_at").alias("stored_at"))
+    """The newest version of each episode in the feed, if it is newer than the stored one.
+
+    Adds its ``change`` and the ``stored_day`` of the version that it replaces.
+    """
+    latest = checkpoint(latest_versions(accepted).withColumnRenamed("sent_at", "loaded_at"))
+    known = (
+        events.join(broadcast_if_small(latest.select("event_id")), "event_id", "left_semi")
+        .groupBy("event_id")
+        .agg(F.max("loaded_at").alias("stored_at"), F.max(day_of("event_ts")).alias("stored_day"))
+    )
     is_new = F.col("stored_at").isNull()
     change = F.when(is_new, "inserted").otherwise("updated")
     return (
-        latest_versions(accepted)
-        .withColumnRenamed("sent_at", "loaded_at")
-        .join(known, "event_id", "left")
+        latest.join(known, "event_id", "left")
         .where(is_new | (F.col("loaded_at") > F.col("stored_at")))
-        .select(*SPEED_EVENTS.names, change.alias("change"))
+        .select(*SPEED_EVENTS.names, change.alias("change"), "stored_day")
     )
 
 
@@ -50,24 +57,27 @@ def event_table_upsert(
 ) -> DataFrame:
     """Merge new and corrected episodes from the feed into the stored event table.
 
-    The first run fills the table from the input events. A merge reads two of its columns and
-    writes only the changed rows, as one revision that is either complete or ignored. With the
-    data folder as ``output``, every later job reads the merged table. Returns that table, with
-    each row's ``change``: ``inserted``, ``updated`` or ``kept``.
+    The first run fills the table from the input events, by day. A merge reads three of its columns
+    and writes only the changed rows, as one revision that is either complete or ignored; without
+    changes it writes none. With the data folder as ``output``, every later job reads the merged
+    table. Returns that table, with each row's ``change``: ``inserted``, ``updated`` or ``kept``.
     """
     tables = FleetTables(spark, data_dir)
     events, parsed = tables.events, checkpoint(parse_feed(tables.feed))
     folder = output_folder(spark, output)
     table = event_table(spark, folder)
     if table.latest_revision() is None:
-        table.write_snapshot(_with_day(events.distinct()), 0)
+        table.write_snapshot(_with_day(without_copies(events)), 0)
     write_table(damaged_lines(parsed), f"{folder}/feed_quarantine")
 
     before = table.read().select(*SPEED_EVENTS.names)
     changes = checkpoint(feed_changes(accepted_lines(parsed), before))
-    table.upsert(_with_day(changes), table.latest_revision() + 1)
+    if not changes.isEmpty():
+        stays = (F.col("change") == "inserted") | day_of("event_ts").eqNullSafe(F.col("stored_day"))
+        moved = changes.where(~stays).select("event_id", F.col("stored_day").alias("event_day"))
+        table.upsert(_with_day(changes), table.latest_revision() + 1, removed=moved)
     kept = before.join(broadcast_if_small(changes.select("event_id")), "event_id", "left_anti")
-    return kept.withColumn("change", F.lit("kept")).unionByName(changes)
+    return kept.withColumn("change", F.lit("kept")).unionByName(changes.drop("stored_day"))
 
 
 def _with_day(events: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Restart-safe upserts on plain Parquet."""
 
+import json
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Container, Iterable, Iterator, Sequence
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -9,23 +10,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from fleetpace.operators.joins import join_null_safe
-from fleetpace.sinks.tables import read_folders, write_table
+from fleetpace.sinks.tables import read_folders
 from fleetpace.sinks.versions import Versions
-from fleetpace.storage import partition_values
+from fleetpace.storage import partition_values, read_file, write_file
 
 _CHANGE_FIELDS = (StructField("_removed", BooleanType()), StructField("revision", LongType()))
+_INHERITED = "_inherited.json"
 
 
 class RevisedTable:
     """A keyed table whose updates cost as much as their changes, not as much as the table.
 
-    ``snapshots/revision=N`` holds the whole table as of revision N, and ``changes/revision=N``
-    only the rows that revision N wrote or removed. Readers take the newest complete snapshot and
-    the complete changes after it, so a stop can never damage the table.
+    ``snapshots/revision=N`` holds the table as of revision N, and ``changes/revision=N`` only the
+    rows that revision N wrote or removed. Readers take the newest complete snapshot and the
+    complete changes after it, so a stop can never damage the table. Without a key, rows are only
+    ever added.
 
-    There must be one writer at a time. Files are sorted by the key, so a filter on its first
-    column skips most of them. Let a date come first rather than a timestamp: Spark makes no use
-    of Parquet statistics for timestamps without a zone.
+    With ``partition_by``, a column of the key, a reader can ask for some partitions only. A new
+    snapshot then rewrites just those that changed, and names the older folders of the others. To
+    move a row to another partition, remove its old key in the same revision.
+
+    There must be one writer at a time.
     """
 
     def __init__(
@@ -35,28 +40,42 @@ class RevisedTable:
         schema: StructType,
         key: Sequence[str],
         compact_after: int = 32,
+        partition_by: str | None = None,
     ) -> None:
+        if key and partition_by and partition_by not in key:
+            raise ValueError(f"{partition_by} must be part of the key")
         self._spark = spark
         self._snapshots = f"{folder}/snapshots"
         self._changes = f"{folder}/changes"
         self._schema = schema
         self._key = list(key)
         self._compact_after = compact_after
+        self._partition_by = partition_by
 
     def latest_revision(self) -> int | None:
         """The number of the newest complete revision, or None if nothing was stored yet."""
         snapshot, changes = self._live()
         return max([*snapshot, *changes], default=None)
 
-    def read(self, before: float = math.inf) -> DataFrame:
-        """The table as it is now, or as it was before the given revision."""
+    def read(self, before: float = math.inf, only: Container[str] | None = None) -> DataFrame:
+        """The table now or before a revision, or ``only`` the partitions with these values."""
+
+        def wanted(parts: Iterable[tuple[str, str]]) -> list[str]:
+            return [folder for value, folder in parts if only is None or value in only]
+
         snapshot, changes = self._live(before)
-        base = read_folders(self._spark, self._snapshots, list(snapshot.values()), self._schema)
-        if not changes:
+        base_folders = wanted(self._snapshot_parts(snapshot).items())
+        base = read_folders(self._spark, self._snapshots, base_folders, self._schema)
+        if not (folders := wanted(self._parts(changes))):
             return base
-        changed = self._newest_changes(list(changes.values()))
-        untouched = join_null_safe(base, changed.select(*self._key), self._key, "left_anti")
-        return untouched.unionByName(changed.where(~F.col("_removed")).select(*self._schema.names))
+        columns = StructType([*self._schema, *_CHANGE_FIELDS])
+        changed = read_folders(self._spark, self._changes, folders, columns)
+        if self._key:
+            base = join_null_safe(base, changed.select(*self._key), self._key, "left_anti")
+        if self._key and len(changes) > 1:
+            age = F.row_number().over(Window.partitionBy(*self._key).orderBy(F.desc("revision")))
+            changed = changed.withColumn("_age", age).where(F.col("_age") == 1)
+        return base.unionByName(changed.where(~F.col("_removed")).select(*self._schema.names))
 
     def write_snapshot(self, rows: DataFrame, revision: int) -> None:
         """Store ``rows`` as the whole table."""
@@ -78,20 +97,44 @@ class RevisedTable:
 
     def compact(self) -> None:
         """Fold the changes into a new snapshot, so that readers need not merge them."""
-        _, changes = self._live()
+        snapshot, changes = self._live()
         if changes:
-            self.write_snapshot(self.read(), max(changes))
-
-    def _write(self, rows: DataFrame, root: str, revision: int) -> None:
-        write_table(rows.sortWithinPartitions(*self._key), f"{root}/revision={revision}")
-
-    def _newest_changes(self, folders: list[str]) -> DataFrame:
-        columns = StructType([*self._schema, *_CHANGE_FIELDS])
-        changes = read_folders(self._spark, self._changes, folders, columns)
-        if len(folders) == 1:
-            return changes
-        age = F.row_number().over(Window.partitionBy(*self._key).orderBy(F.desc("revision")))
-        return changes.withColumn("_age", age).where(F.col("_age") == 1)
+            touched = dict(self._parts(changes))
+            inherited = {
+                value: folder.removeprefix(self._snapshots)
+                for value, folder in self._snapshot_parts(snapshot).items()
+                if value not in touched
+            }
+            self._write(self.read(only=touched), self._snapshots, max(changes), inherited)
+
+    def _write(
+        self, rows: DataFrame, root: str, revision: int, inherited: dict[str, str] | None = None
+    ) -> None:
+        partition = [self._partition_by] if self._partition_by else []
+        if partition:
+            rows = rows.hint("rebalance", *partition)
+        if self._key:
+            rows = rows.sortWithinPartitions(*dict.fromkeys([*partition, *self._key]))
+        with Versions(self._spark, f"{root}/revision={revision}").adding() as version:
+            if inherited:
+                write_file(self._spark, f"{version}/{_INHERITED}", json.dumps(inherited).encode())
+            rows.write.parquet(version, mode="append", partitionBy=self._partition_by)
+
+    def _parts(self, revisions: dict[int, str]) -> Iterator[tuple[str, str]]:
+        """The value and folder of each partition that the revisions wrote."""
+        for folder in revisions.values():
+            if not self._partition_by:
+                yield "", folder
+                continue
+            for value in partition_values(self._spark, folder, self._partition_by):
+                yield value, f"{folder}/{self._partition_by}={value}"
+
+    def _snapshot_parts(self, snapshot: dict[int, str]) -> dict[str, str]:
+        parts = dict(self._parts(snapshot))
+        for folder in snapshot.values():
+            inherited = json.loads(read_file(self._spark, f"{folder}/{_INHERITED}") or "{}")
+            parts |= {value: self._snapshots + path for value, path in inherited.items()}
+        return parts
 
     def _live(self, before: float = math.inf) -> tuple[dict[int, str], dict[int, str]]:
         """The folder of the newest snapshot and those of the changes after it, by revision."""

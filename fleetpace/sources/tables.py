@@ -1,11 +1,13 @@
 """The input tables, read from a folder and checked against their schemas."""
 
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetpace.functions.clock import Period
+from fleetpace.operators.days import Days
 from fleetpace.sinks.revisions import RevisedTable
 from fleetpace.sources.schemas import (
     DAY_PARTITIONS,
@@ -19,7 +21,8 @@ from fleetpace.sources.schemas import (
 
 def event_table(spark: SparkSession, folder: str) -> RevisedTable:
     """The table of episodes in ``folder`` into which the feed's corrections are merged."""
-    return RevisedTable(spark, f"{folder}/event_table", MERGED_EVENTS, ["event_id"])
+    key = ["event_day", "event_id"]
+    return RevisedTable(spark, f"{folder}/event_table", MERGED_EVENTS, key, partition_by=key[0])
 
 
 def bind_contacts(sheet: DataFrame) -> DataFrame:
@@ -44,12 +47,14 @@ def bind_contacts(sheet: DataFrame) -> DataFrame:
 class FleetTables:
     """The tables of one data folder, each stored as ``<name>.parquet``.
 
-    If the folder has an :func:`event_table`, that takes the place of ``speed_events``. A table's
-    files are listed on first use, so all of a job's reads see the same ones.
+    If the folder has an :func:`event_table`, that takes the place of ``speed_events``, unless
+    ``corrected`` is off. A table's files are chosen on first use, so all of a job's reads see the
+    same ones.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, *, corrected: bool = True) -> None:
         self.spark = spark
+        self._corrected = corrected
         self._folder = folder
         self._opened: dict[str, DataFrame] = {}
 
@@ -100,16 +105,18 @@ class FleetTables:
         return sessions.where(period.meets("start_ts", "end_ts"))
 
     def _days(self, name: str, first: date, last: date) -> DataFrame:
-        stored, (column, _) = self._open(name), DAY_PARTITIONS[name]
+        stored, (column, _) = self._open(name, Days.between(first, last)), DAY_PARTITIONS[name]
         if column in stored.columns:
             stored = stored.where(F.col(column).cast("date").between(str(first), str(last)))
         return checked(stored, SCHEMAS[name], name)
 
-    def _open(self, name: str) -> DataFrame:
+    def _open(self, name: str, days: Days | None = None) -> DataFrame:
+        if name == "speed_events" and self._revision is not None:
+            return event_table(self.spark, self._folder).read(self._revision + 1, only=days)
         if name not in self._opened:
-            merged = event_table(self.spark, self._folder)
-            if name == "speed_events" and merged.latest_revision() is not None:
-                self._opened[name] = merged.read()
-            else:
-                self._opened[name] = self.spark.read.parquet(f"{self._folder}/{name}.parquet")
+            self._opened[name] = self.spark.read.parquet(f"{self._folder}/{name}.parquet")
         return self._opened[name]
+
+    @cached_property
+    def _revision(self) -> int | None:
+        return event_table(self.spark, self._folder).latest_revision() if self._corrected else None

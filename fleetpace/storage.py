@@ -9,6 +9,11 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 _COMPLETE_MARKER = "_SUCCESS"
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs its tasks in its own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -17,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_single_machine(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="fleetpace-")
     if not context.getCheckpointDir():
@@ -63,6 +68,15 @@ def write_file(spark: SparkSession, location: str, content: bytes) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def read_file(spark: SparkSession, location: str) -> bytes | None:
+    """The content of a small file, or None if there is none."""
+    file_system, path = _locate(spark, location)
+    if not file_system.exists(path):
+        return None
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names of what ``folder`` holds; none if there is no such folder."""
     file_system, path = _locate(spark, folder)

@@ -110,6 +110,24 @@ class TestRevisedTable:
         assert rows_of(table.read(before=2)) == [("a", 1)]
         assert before.items() <= files_under(output).items()
 
+    def test_compaction_rewrites_only_the_partitions_that_changed(self, spark, rows, output):
+        columns = schema(name=TEXT, total=WHOLE)
+        table = RevisedTable(spark, output, columns, columns.names, 1, partition_by="name")
+        table.write_snapshot(rows(("a", 0), ("b", 0), ("c", 0), (None, 0)), 0)
+        table.upsert(rows(("a", 1)), 1, removed=rows(("b", 0)))
+        table.upsert(rows((None, 2)), 2)
+
+        rewritten = Path(output).glob("snapshots/revision=1/*/name=*")
+        assert [folder.name for folder in rewritten] == ["name=a"]
+        assert_same_rows(table.read(), [("a", 0), ("a", 1), ("c", 0), (None, 0), (None, 2)])
+        assert rows_of(table.read(only={"b", "c"})) == [("c", 0)]
+
+    def test_without_a_key_rows_are_only_added(self, spark, rows, output):
+        table = RevisedTable(spark, output, schema(name=TEXT, total=WHOLE), [], 2, "name")
+        for revision in (0, 1, 2, 2):
+            table.upsert(rows(("a", 7)), revision)
+        assert rows_of(table.read()) == [("a", 7)] * 3
+
 
 class TestSharedFolder:
     @staticmethod
