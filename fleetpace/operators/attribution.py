@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 from fleetpace.functions.text import fill_blank, norm
 from fleetpace.operators.intervals import interval_join
+from fleetpace.operators.joins import broadcast_if_small
 
 # The columns that a session can fill in, and the names under which its own values are attached.
 BADGE_COLUMNS = {"driver_name": "session_driver", "key_id": "session_key"}
 
+_LOT = 1 << 16
+
 
 def attach_sessions(events: DataFrame, sessions: DataFrame, how: str = "left") -> DataFrame:
     """One row per episode and session of its vehicle that spans it, ends included.
@@ -35,8 +38,11 @@ def attach_sessions(events: DataFrame, sessions: DataFrame, how: str = "left") -
         end="session_end",
         how=how,
     )
-    repeated = matched.withColumn("_copies", F.explode_outer(F.sequence(F.lit(1), "_copies")))
-    return repeated.drop("_vehicle", "_copies")
+    # Repeating in two steps keeps the arrays short, however many copies a session has.
+    lots = F.sequence(F.lit(1), "_copies", F.lit(_LOT))
+    in_lot = F.sequence("_lot", F.least(F.col("_lot") + (_LOT - 1), "_copies"))
+    repeated = matched.withColumn("_lot", F.explode_outer(lots))
+    return repeated.withColumn("_lot", F.explode_outer(in_lot)).drop("_vehicle", "_copies", "_lot")
 
 
 def attribute(events: DataFrame, sessions: DataFrame, how: str = "left") -> DataFrame:
@@ -49,5 +55,11 @@ def attribute(events: DataFrame, sessions: DataFrame, how: str = "left") -> Data
     return attach_sessions(events, sessions, how).withColumns(filled).drop(*columns.values())
 
 
+def of_vehicles_in(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The ``rows`` whose plate occurs in ``others``, which keeps the rest out of a later shuffle."""
+    plates = broadcast_if_small(others.select(norm("plate").alias("_wanted")).distinct())
+    return rows.join(plates, norm("plate") == F.col("_wanted"), "left_semi")
+
+
 def _badge_columns(events: DataFrame) -> dict[str, str]:
     return {own: badge for own, badge in BADGE_COLUMNS.items() if own in events.columns}

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 def latest_versions(lines: DataFrame) -> DataFrame:
     """Each episode's last feed line by ``sent_at``, then ``line_id``, and its ``versions``.
 
-    It is an aggregate, so it also runs on a stream, where order of arrival makes no difference.
+    Rows that already have ``versions`` count that often, so results can be merged in any order.
     """
     deciding = ["sent_at", "line_id"]
-    values = [name for name in lines.columns if name not in ("event_id", *deciding)]
+    values = [name for name in lines.columns if name not in ("event_id", "versions", *deciding)]
+    versions = F.sum("versions") if "versions" in lines.columns else F.count("*")
     return (
         lines.groupBy("event_id")
-        .agg(F.max(F.struct(*deciding, *values)).alias("latest"), F.count("*").alias("versions"))
+        .agg(F.max(F.struct(*deciding, *values)).alias("latest"), versions.alias("versions"))
         .select("event_id", "latest.*", "versions")
     )

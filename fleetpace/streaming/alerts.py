@@ -16,12 +16,14 @@ _ALERTS = (
     "event_id bigint, plate string, event_ts timestamp_ntz, speed double, speed_limit int, "
     "site string, report_sites array<string>"
 )
+_LANES = 256
 
 
 class ViolationAlerts(StreamJob):
     """Appends each violation to ``alerts`` once, with the report sites that should hear of it.
 
     A copy may arrive however late, so the state keeps every alerted id and has no watermark.
+    Copies are first dropped within lanes, so that a flood of one row is shared among many tasks.
     """
 
     inputs = {"speed_events": narrowed(SPEED_EVENTS, _READ)}
@@ -35,10 +37,12 @@ class ViolationAlerts(StreamJob):
         alerts = (
             self.limits.violations(events)
             .select("event_id", "plate", "event_ts", "speed", "speed_limit", "site")
+            .withColumn("lane", F.pmod(F.spark_partition_id(), _LANES))
+            .dropDuplicates(["event_id", "lane"])
             .dropDuplicates(["event_id"])
             .join(routes, norm("site") == F.col("route"), "left")
             .withColumn("report_sites", F.coalesce("report_sites", F.array()))
-            .drop("route")
+            .drop("route", "lane")
         )
         return {"alerts": self.appending(alerts, "alerts")}
 

@@ -1,6 +1,5 @@
 """Matching live episodes to live badge sessions."""
 
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,30 +7,41 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import BooleanType, StructType
 
-from fleetpace.functions.clock import Period, day_of
-from fleetpace.operators.attribution import attribute
+from fleetpace.functions.clock import day_of, run_date_of
+from fleetpace.operators.attribution import attribute, of_vehicles_in
+from fleetpace.operators.days import Days, span_label
 from fleetpace.operators.joins import broadcast_if_small, stack
 from fleetpace.operators.limits import fast_enough
 from fleetpace.rules import DEFAULT_RULES, Rules
-from fleetpace.sinks.tables import no_rows, side_by_side
-from fleetpace.sources.schemas import DRIVER_SESSIONS, MOMENT, SPEED_EVENTS, narrowed, schema
-from fleetpace.storage import measured_checkpoint
+from fleetpace.sinks.revisions import RevisedTable
+from fleetpace.sinks.tables import side_by_side
+from fleetpace.sources.schemas import (
+    DAY,
+    DRIVER_SESSIONS,
+    MOMENT,
+    SPEED_EVENTS,
+    TEXT,
+    narrowed,
+    schema,
+)
+from fleetpace.storage import checkpoint
 from fleetpace.streaming.job import StreamJob
 from fleetpace.streaming.replay import DEFAULT_BATCHES, replay
 
 _EPISODES = narrowed(SPEED_EVENTS, ("event_id", "plate", "event_ts", "driver_name", "key_id"))
-_MATCHES = StructType(
-    [*_EPISODES, *schema(session_start=MOMENT, session_end=MOMENT, belated=BooleanType())]
-)
+_PAST_EPISODES = StructType([*_EPISODES, *schema(event_day=DAY)])
+_PAST_SESSIONS = StructType([*DRIVER_SESSIONS, *schema(days=TEXT)])
+_MATCH = schema(session_start=MOMENT, session_end=MOMENT, belated=BooleanType(), run_date=DAY)
+_MATCHES = StructType([*_EPISODES, *_MATCH])
 
 
 class DriverAttribution(StreamJob):
     """Appends to ``matches`` each fast episode with its sessions, whichever arrives first.
 
     A session may be of any length and come at any time, so no watermark applies, and a join of
-    the two streams would keep both in its state for ever. Instead both are archived, and each
-    batch is joined with the archived days it spans. An episode without a session is stored at
-    once, and stands until a ``belated`` match supersedes it.
+    the two streams would keep both in its state for ever. Instead both are filed by their own
+    days, and a batch is joined with what its vehicles have on the days that it touches. An episode
+    without a session is stored at once, and stands until a ``belated`` match supersedes it.
     """
 
     inputs = {
@@ -45,40 +55,33 @@ class DriverAttribution(StreamJob):
         return {"matches": arrivals.writeStream.foreachBatch(self._add_batch)}
 
     def result(self) -> DataFrame:
-        rows = self.archive("matches", _MATCHES).read()
+        rows = self._matches.read().drop("run_date")
         superseded = broadcast_if_small(rows.where("belated").select("event_id").distinct())
         alone = rows.where(F.isnull("session_start")).join(superseded, "event_id", "left_anti")
         return rows.where(F.isnotnull("session_start")).unionByName(alone).drop("belated")
 
+    @property
+    def _matches(self) -> RevisedTable:
+        return self.table("matches", _MATCHES, "run_date")
+
     def _add_batch(self, batch: DataFrame, batch_id: int) -> None:
-        arrived, days = measured_checkpoint(
-            batch,
-            first_episode=F.min(day_of("event_ts")),
-            last_episode=F.max(day_of("event_ts")),
-            first_session=F.min(day_of("start_ts")),
-            last_session=F.max(day_of("end_ts")),
-        )
+        arrived = checkpoint(batch)
         episodes = arrived.where(F.isnull("start_ts")).select(*_EPISODES.names)
         sessions = arrived.where(F.isnotnull("start_ts")).select(*DRIVER_SESSIONS.names)
-        past_episodes = self.archive("episodes", _EPISODES)
-        past_sessions = self.archive("sessions", DRIVER_SESSIONS)
-        known, waiting, writes = sessions, no_rows(self.spark, _EPISODES), []
-
-        if days["last_episode"]:
-            period = Period(days["first_episode"], days["last_episode"])
-            earlier = past_sessions.read(period.first_day, batch_id)
-            known = stack(earlier.where(period.meets("start_ts", "end_ts")), sessions)
-            writes.append(partial(past_episodes.add, episodes, batch_id, period.last_day))
-        if days["last_session"]:
-            period = Period(days["first_session"], days["last_session"])
-            waiting = past_episodes.read(period.first_day, batch_id).where(period.holds("event_ts"))
-            writes.append(partial(past_sessions.add, sessions, batch_id, period.last_day))
+        past_episodes = self.table("episodes", _PAST_EPISODES, "event_day")
+        past_sessions = self.table("sessions", _PAST_SESSIONS, "days")
 
-        belated = attribute(waiting, sessions, "inner").withColumn("belated", F.lit(True))
-        matches = stack(attribute(episodes, known), belated)
-        last_day = max(filter(None, days.values()), default=date.min)
-        store = partial(self.archive("matches", _MATCHES).add, matches, batch_id, last_day)
-        side_by_side(self.spark, store, *writes)
+        earlier = past_sessions.read(batch_id, Days.of(episodes, "event_ts"))
+        waiting = past_episodes.read(batch_id, Days.of(sessions, "start_ts", "end_ts"))
+        prompt = attribute(episodes, stack(of_vehicles_in(earlier, episodes), sessions))
+        belated = attribute(of_vehicles_in(waiting, sessions), sessions, "inner")
+        matches = stack(prompt, belated.withColumn("belated", F.lit(True)))
+        filed = (
+            (self._matches, matches.withColumn("run_date", run_date_of("event_ts"))),
+            (past_episodes, episodes.withColumn("event_day", day_of("event_ts"))),
+            (past_sessions, sessions.withColumn("days", span_label("start_ts", "end_ts"))),
+        )
+        side_by_side(self.spark, *(partial(table.upsert, rows, batch_id) for table, rows in filed))
 
 
 def stream_driver_attribution(

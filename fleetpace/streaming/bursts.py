@@ -8,21 +8,24 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from fleetpace.functions.clock import day_of
 from fleetpace.functions.text import normed
+from fleetpace.operators.days import Days, span_label
 from fleetpace.operators.joins import broadcast_if_small, stack
 from fleetpace.operators.spans import cut_by_day, merge_pieces, rejoin_days
 from fleetpace.rules import DEFAULT_RULES, Rules
 from fleetpace.sinks.revisions import RevisedTable
+from fleetpace.sinks.tables import side_by_side
 from fleetpace.sources.schemas import DAY, MOMENT, REAL, SPEED_EVENTS, TEXT, WHOLE, narrowed, schema
-from fleetpace.storage import checkpoint, measured_checkpoint
+from fleetpace.storage import checkpoint
 from fleetpace.streaming.job import StreamJob
-from fleetpace.streaming.lateness import once_each, set_aside, timely
+from fleetpace.streaming.lateness import set_aside, timely
 from fleetpace.streaming.replay import DEFAULT_BATCHES, replay
 
 MAX_GAP = timedelta(seconds=600)
 
 _READ = ("event_id", "plate", "tracker_id", "event_ts", "speed", "category", "loaded_at")
 _UNIT = ["plate", "tracker_id"]
-_KEY = ["last_day", *_UNIT, "last_ts"]
+_KEY = [*_UNIT, "first_ts"]
+_COUNTED = schema(event_day=DAY, event_id=WHOLE)
 _BURSTS = schema(
     plate=TEXT,
     tracker_id=TEXT,
@@ -30,7 +33,7 @@ _BURSTS = schema(
     last_ts=MOMENT,
     violations=WHOLE,
     top_speed=REAL,
-    last_day=DAY,
+    days=TEXT,
 )
 
 
@@ -49,7 +52,7 @@ def merge_bursts(bursts: DataFrame) -> DataFrame:
     ]
     merged = rejoin_days(merge_pieces(pieces, [*_UNIT, "day_start"], *figures), _UNIT, *figures)
     last = F.col("to_ts") - F.lit(MAX_GAP)
-    ends = {"first_ts": F.col("from_ts"), "last_ts": last, "last_day": day_of(last)}
+    ends = {"first_ts": F.col("from_ts"), "last_ts": last, "days": span_label("from_ts", last)}
     return merged.withColumns(ends).drop("from_ts", "to_ts")
 
 
@@ -58,13 +61,17 @@ class SpeedingBursts(StreamJob):
 
     A session window would show a burst only after the watermark has passed it, a week later, and
     would gather a vehicle's violations in one task. Instead each batch is merged with the stored
-    bursts it can touch, and a delayed violation can join two of them.
+    bursts it can touch, and a delayed violation can join two of them. Copies are known by the ids
+    in ``counted_events`` for their day, so there is no watermark that a backlog could fall behind.
     """
 
     inputs = {"speed_events": narrowed(SPEED_EVENTS, _READ)}
 
     def writers(self, events: DataFrame) -> dict[str, DataStreamWriter]:
-        singles = once_each(self.limits.violations(timely(events)).dropna(subset=_UNIT)).select(
+        singles = self.limits.violations(timely(events)).dropna(subset=_UNIT)
+        singles = singles.select(
+            "event_id",
+            day_of("event_ts").alias("event_day"),
             *normed(*_UNIT),
             F.col("event_ts").alias("first_ts"),
             F.col("event_ts").alias("last_ts"),
@@ -78,25 +85,28 @@ class SpeedingBursts(StreamJob):
         }
 
     def result(self) -> DataFrame:
-        return self._bursts.read().drop("last_day")
+        return self._bursts.read().drop("days")
 
     @property
     def _bursts(self) -> RevisedTable:
-        return self.table("bursts", _BURSTS, _KEY)
+        return self.table("bursts", _BURSTS, "days", _KEY)
 
     def _add_batch(self, batch: DataFrame, batch_id: int) -> None:
-        reach = day_of(F.min("first_ts") - F.lit(MAX_GAP))
-        arrived, found = measured_checkpoint(batch, reach=reach)
-        if found["reach"] is None:
+        arrived, gap = checkpoint(batch.distinct()), F.lit(MAX_GAP)
+        days = Days.of(arrived, F.col("first_ts") - gap, F.col("first_ts") + gap)
+        if not days:
             return
-        nearby = (
-            self._bursts.read(before=batch_id)
-            .where(F.col("last_day") >= found["reach"])
-            .join(broadcast_if_small(arrived.select(*_UNIT).distinct()), _UNIT)
+        counted = self.table("counted_events", _COUNTED, "event_day")
+        new = checkpoint(arrived.join(counted.read(batch_id, days), "event_id", "left_anti"))
+        units = broadcast_if_small(new.select(*_UNIT).distinct())
+        nearby = self._bursts.read(batch_id, days).join(units, _UNIT)
+        merged = checkpoint(merge_bursts(stack(nearby, new)))
+        absorbed = nearby.join(merged, ["days", *_KEY], "left_anti")
+        side_by_side(
+            self.spark,
+            lambda: counted.upsert(new, batch_id),
+            lambda: self._bursts.upsert(merged.where("changed"), batch_id, removed=absorbed),
         )
-        merged = checkpoint(merge_bursts(stack(nearby, arrived)))
-        absorbed = nearby.join(merged, _KEY, "left_anti")
-        self._bursts.upsert(merged.where("changed"), batch_id, removed=absorbed)
 
 
 def stream_speeding_bursts(

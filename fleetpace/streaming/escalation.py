@@ -1,13 +1,14 @@
 """Telling the supervisor when a driver keeps speeding."""
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from fleetpace.functions.clock import day_of, wall_clock
+from fleetpace.functions.clock import day_of
 from fleetpace.functions.text import is_filled, normed
+from fleetpace.operators.days import Days
 from fleetpace.operators.joins import broadcast_if_small, stack
 from fleetpace.operators.sequences import count_recent, throttle
 from fleetpace.rules import DEFAULT_RULES, Rules
@@ -23,29 +24,28 @@ MIN_VIOLATIONS = 3
 LOOKBACK = timedelta(days=1)
 
 _KEPT = ("event_id", "driver_id", "event_ts", "supervisor_id")
-_KEY = ["event_day", "event_id"]
-_VIOLATIONS = narrowed(SPEED_EVENTS, _KEPT)
+_VIOLATIONS = narrowed(SPEED_EVENTS, _KEPT).add("event_day", DAY)
 _ESCALATIONS = narrowed(SPEED_EVENTS, _KEPT).add("recent_violations", WHOLE).add("event_day", DAY)
 
 
-def escalations_from(first_day: date, violations: DataFrame, standing: DataFrame) -> DataFrame:
-    """The ``standing`` escalations before ``first_day``, and those that follow from it on.
+def reopened_escalations(violations: DataFrame, standing: DataFrame) -> DataFrame:
+    """Each driver's ``standing`` escalations before ``reopened_at``, and those that follow.
 
-    Both inputs must begin at least ``LOOKBACK`` before that day, the violations without copies.
+    Both inputs must begin at least ``LOOKBACK`` before that time, the violations without copies.
     """
-    reopened = F.col("event_ts") >= wall_clock(first_day)
+    reopened = F.col("event_ts") >= F.col("reopened_at")
     counted = count_recent(violations, "driver_id", LOOKBACK, "recent_violations")
     eligible = counted.where(reopened & (F.col("recent_violations") >= MIN_VIOLATIONS))
-    escalations = throttle(stack(standing.where(~reopened), eligible), "driver_id", LOOKBACK)
-    return escalations.withColumn("event_day", day_of("event_ts"))
+    contenders = stack(standing.where(~reopened), eligible).select(*_ESCALATIONS.names)
+    return throttle(contenders, "driver_id", LOOKBACK)
 
 
 class DriverEscalation(StreamJob):
     """Keeps ``escalations`` right for everything that has arrived, by event time.
 
     Nothing waits for a watermark. A delayed violation can bring an escalation forward and so
-    shift later ones, so each batch works its drivers out again from its earliest day on, from the
-    violations archived in ``driver_violations``.
+    shift later ones, so a batch works each of its drivers out again from their own earliest new
+    violation on, from those filed in ``driver_violations``. Only what differs is written.
     """
 
     inputs = {"speed_events": narrowed(SPEED_EVENTS, (*_KEPT, "speed", "category", "loaded_at"))}
@@ -63,26 +63,30 @@ class DriverEscalation(StreamJob):
 
     @property
     def _escalations(self) -> RevisedTable:
-        return self.table("escalations", _ESCALATIONS, _KEY)
+        return self.table("escalations", _ESCALATIONS, "event_day", ["event_id"])
 
     def _add_batch(self, batch: DataFrame, batch_id: int) -> None:
-        day = day_of("event_ts")
-        arrived, days = measured_checkpoint(batch, first=F.min(day), last=F.max(day))
-        if days["first"] is None:
-            return
-        archive = self.archive("driver_violations", _VIOLATIONS)
-        archive.add(arrived, batch_id, days["last"])
-
-        since = days["first"] - LOOKBACK
-        drivers = broadcast_if_small(arrived.select("driver_id").distinct())
-        known = archive.read(since, before=batch_id + 1).where(day >= since)
-        stored = self._escalations.read(before=batch_id).where(F.col("event_day") >= since)
-        standing = stored.join(drivers, "driver_id")
-        escalations = escalations_from(
-            days["first"], known.join(drivers, "driver_id").distinct(), standing
+        arrived, found = measured_checkpoint(
+            batch.distinct().withColumn("event_day", day_of("event_ts")),
+            since=F.min(day_of(F.col("event_ts") - F.lit(LOOKBACK))),
         )
-        withdrawn = standing.join(escalations, _KEY, "left_anti")
-        self._escalations.upsert(escalations, batch_id, removed=withdrawn)
+        if found["since"] is None:
+            return
+        violations = self.table("driver_violations", _VIOLATIONS, "event_day")
+        violations.upsert(arrived, batch_id)
+        earliest = arrived.groupBy("driver_id").agg(F.min("event_ts").alias("reopened_at"))
+        drivers, days = broadcast_if_small(earliest), Days.between(found["since"])
+
+        def in_reach(rows: DataFrame) -> DataFrame:
+            recent = F.col("event_ts") >= F.col("reopened_at") - F.lit(LOOKBACK)
+            return rows.join(drivers, "driver_id").where(recent)
+
+        known = in_reach(violations.read(batch_id, days).unionByName(arrived)).distinct()
+        standing = in_reach(self._escalations.read(batch_id, days))
+        escalations = reopened_escalations(known, standing)
+        changed = escalations.join(standing, ["event_id", "recent_violations"], "left_anti")
+        withdrawn = standing.join(escalations, "event_id", "left_anti")
+        self._escalations.upsert(changed, batch_id, removed=withdrawn)
 
 
 def stream_driver_escalation(

@@ -1,34 +1,39 @@
 """Keeping a table of the latest version of every episode in the raw feed."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from fleetpace.operators.joins import broadcast_if_small
 from fleetpace.operators.versions import latest_versions
 from fleetpace.sinks.revisions import RevisedTable
 from fleetpace.sources.feed import FEED_FIELDS, accepted_lines, damaged_lines, parse_feed
 from fleetpace.sources.schemas import EVENT_FEED, MOMENT, SPEED_EVENTS, WHOLE, narrowed, schema
+from fleetpace.storage import measured_checkpoint
 from fleetpace.streaming.job import StreamJob
 from fleetpace.streaming.replay import DEFAULT_BATCHES, replay
 
-_VERSION = schema(event_id=WHOLE, line_id=WHOLE, sent_at=MOMENT, versions=WHOLE)
+_VERSION = schema(id_range=WHOLE, event_id=WHOLE, line_id=WHOLE, sent_at=MOMENT, versions=WHOLE)
 _STORED = StructType([*_VERSION, *narrowed(SPEED_EVENTS, FEED_FIELDS)])
+# Ids are filed in ranges of a million, which wrap around so that scattered ids make few folders.
+_RANGE_BITS = 20
+_RANGES = 4096
 
 
 class FeedIngest(StreamJob):
     """Upserts ok lines into ``latest_versions`` and appends damaged ones to ``quarantine``.
 
-    A correction can come at any time, so there is no watermark: the state holds one row per
-    episode, and a batch touches only those of its own episodes.
+    A correction can come at any time, so the stored table is the only state. It is divided by
+    ranges of ids, and a batch looks its episodes up in their own ranges only.
     """
 
     inputs = {"event_feed": EVENT_FEED}
 
     def writers(self, lines: DataFrame) -> dict[str, DataStreamWriter]:
         parsed = parse_feed(lines)
-        updates = latest_versions(accepted_lines(parsed)).writeStream.outputMode("update")
         return {
-            "latest_versions": updates.foreachBatch(self._latest.upsert),
+            "latest_versions": accepted_lines(parsed).writeStream.foreachBatch(self._add_batch),
             "quarantine": self.appending(damaged_lines(parsed), "quarantine"),
         }
 
@@ -38,7 +43,15 @@ class FeedIngest(StreamJob):
 
     @property
     def _latest(self) -> RevisedTable:
-        return self.table("latest_versions", _STORED, ["event_id"])
+        return self.table("latest_versions", _STORED, "id_range", ["event_id"])
+
+    def _add_batch(self, batch: DataFrame, batch_id: int) -> None:
+        id_range = F.pmod(F.shiftright("event_id", _RANGE_BITS), _RANGES)
+        arrived, found = measured_checkpoint(latest_versions(batch), ranges=F.collect_set(id_range))
+        stored = self._latest.read(batch_id, only=set(map(str, found["ranges"]))).drop("id_range")
+        earlier = stored.join(broadcast_if_small(arrived.select("event_id")), "event_id")
+        latest = latest_versions(earlier.unionByName(arrived))
+        self._latest.upsert(latest.withColumn("id_range", id_range), batch_id)
 
 
 def stream_feed_ingest(

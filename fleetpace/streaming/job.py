@@ -14,8 +14,9 @@ from fleetpace.operators.limits import SpeedLimits
 from fleetpace.rules import DEFAULT_RULES, Rules
 from fleetpace.sinks.revisions import RevisedTable
 from fleetpace.sources.tables import FleetTables
-from fleetpace.storage import output_folder
-from fleetpace.streaming.archive import BatchArchive
+from fleetpace.storage import is_single_machine, output_folder
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # Used for a query unless the session has its own value.
 _QUERY_DEFAULTS = {
@@ -26,7 +27,7 @@ _QUERY_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the rows in the state costs a lookup for every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # No job waits for the watermark to emit a row, so old state can go with the next batch.
+    # No job has a watermark, so a batch without rows would have nothing to do.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
@@ -36,6 +37,8 @@ class StreamJob(ABC):
 
     Starting a job again on the same ``output`` resumes it, without losing or repeating a row, so
     every job needs a folder of its own. The tables that aren't streamed come from ``data_dir``.
+    ``state_partitions`` divides a job's state store, if it has one, for the life of its
+    checkpoint. It defaults to the session's number of shuffle partitions.
 
     Attributes:
         inputs: The streamed tables, in the order in which the job takes them, each with the
@@ -50,11 +53,13 @@ class StreamJob(ABC):
         data_dir: str,
         output: str | None = None,
         rules: Rules = DEFAULT_RULES,
+        state_partitions: int | None = None,
     ) -> None:
         self.spark = spark
         self.tables = FleetTables(spark, data_dir)
         self.folder = output_folder(spark, output)
         self.rules = rules
+        self._state_partitions = state_partitions
 
     @cached_property
     def limits(self) -> SpeedLimits:
@@ -73,7 +78,7 @@ class StreamJob(ABC):
         """Run a batch ``every`` so often, such as ``"1 minute"``, or else only catch up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         queries = []
-        with _query_defaults(self.spark), ExitStack() as on_failure:
+        with _query_settings(self.spark, self._state_partitions), ExitStack() as on_failure:
             for name, writer in self.writers(*streams).items():
                 writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
                 queries.append(writer.trigger(**trigger).start())
@@ -102,13 +107,16 @@ class StreamJob(ABC):
             for query in running:
                 query.stop()
 
-    def table(self, name: str, columns: StructType, key: Sequence[str]) -> RevisedTable:
-        """A keyed table in the job's folder. Use the batch id as the revision of an upsert."""
-        return RevisedTable(self.spark, f"{self.folder}/{name}", columns, key)
+    def table(
+        self, name: str, columns: StructType, partition_by: str, key: Sequence[str] = ()
+    ) -> RevisedTable:
+        """A table in the job's folder, keyed within its partitions or else only added to.
 
-    def archive(self, name: str, columns: StructType) -> BatchArchive:
-        """An archive of batches in the job's folder."""
-        return BatchArchive(self.spark, f"{self.folder}/{name}", columns)
+        Use the batch id as the revision of an upsert, and read only the partitions a batch needs.
+        """
+        key = [partition_by, *key] if key else []
+        folder = f"{self.folder}/{name}"
+        return RevisedTable(self.spark, folder, columns, key, partition_by=partition_by)
 
     def appending(self, rows: DataFrame, table: str) -> DataStreamWriter:
         """A query that appends each row exactly once to the named table of the job's folder."""
@@ -116,16 +124,22 @@ class StreamJob(ABC):
 
 
 @contextmanager
-def _query_defaults(spark: SparkSession) -> Iterator[None]:
+def _query_settings(spark: SparkSession, state_partitions: int | None) -> Iterator[None]:
     """A query copies the session's settings as it starts, so they need to hold only until then."""
-    # Partitions with state are never merged and each has a store, so one per core is enough.
-    per_core = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
-    defaults = _QUERY_DEFAULTS | per_core
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
+    settings = {key: spark.conf.get(key, None) or value for key, value in _QUERY_DEFAULTS.items()}
+    if state_partitions:
+        settings[_PARTITIONS] = state_partitions
+    elif is_single_machine(spark) and spark.conf.get(_PARTITIONS, None) is None:
+        # Each partition has a store, and one machine never gains cores as a cluster may.
+        settings[_PARTITIONS] = spark.sparkContext.defaultParallelism
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -1,17 +1,12 @@
-"""Which episodes arrive in time for the jobs that forget old state."""
+"""Which episodes arrive in time for the jobs that must not revise the distant past."""
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpace.functions.clock import day_of
-
 MAX_DELAY = timedelta(days=7)
 
-_DAY_S = 86400
-_DAYS_BEFORE_1970 = date(1970, 1, 1).toordinal()
-
 
 def _in_time() -> Column:
     delay = F.col("loaded_at") - F.col("event_ts")
@@ -30,30 +25,3 @@ def set_aside(events: DataFrame) -> DataFrame:
     """All other episodes, with the ``reason``: ``undated`` or ``late``."""
     reason = F.when(F.isnull("event_ts"), "undated").otherwise("late")
     return events.where(~_in_time()).withColumn("reason", reason)
-
-
-def with_clock(events: DataFrame, day: Column) -> DataFrame:
-    """Add a wall-clock day as the instant ``clock``, with a watermark ``MAX_DELAY`` behind it.
-
-    Spark aligns windows to UTC and takes anything up to 1970 for late. So the clock lays the days
-    since year 1 on the UTC days since 1970, and :func:`day_on_clock` turns it back.
-    """
-    days = F.unix_date(day).cast("long") + _DAYS_BEFORE_1970
-    timed = events.withColumn("clock", F.timestamp_seconds(days * _DAY_S))
-    return timed.withWatermark("clock", f"{MAX_DELAY.days} days")
-
-
-def day_on_clock(instant: Column | str) -> Column:
-    """The wall-clock day that an instant of :func:`with_clock` stands for."""
-    days = (F.unix_seconds(instant) / _DAY_S).cast("int")
-    return F.date_from_unix_date(days - _DAYS_BEFORE_1970)
-
-
-def once_each(events: DataFrame) -> DataFrame:
-    """A stream without copies of an episode.
-
-    Copies share their ``loaded_at``, so an id can be forgotten once the stream has moved
-    ``MAX_DELAY`` past it. The stream must be out of ``loaded_at`` order by less than that.
-    """
-    timed = with_clock(events, day_of("loaded_at"))
-    return timed.dropDuplicates(["event_id", "clock"]).drop("clock")

@@ -7,7 +7,8 @@ from pyspark.sql.types import IntegerType
 
 from fleetpace.functions.clock import Period, day_of, run_date_of
 from fleetpace.functions.text import normed
-from fleetpace.operators.attribution import attribute
+from fleetpace.operators.attribution import attribute, of_vehicles_in
+from fleetpace.operators.days import Days
 from fleetpace.operators.joins import stack
 from fleetpace.operators.ranking import named, rank_order, top_per_group
 from fleetpace.rules import DEFAULT_RULES, Rules
@@ -31,7 +32,7 @@ class SiteTopDrivers(StreamJob):
     """Keeps every driver's weekly count in ``driver_counts`` and the top ones in ``rankings``.
 
     The stored tables are the only state, so an episode of any age revises its week. A batch reads
-    only the sessions and counts of the days it spans.
+    only the counts of its own weeks, and joins only the sessions of its own vehicles.
     """
 
     inputs = {"speed_events": narrowed(SPEED_EVENTS, _READ)}
@@ -45,30 +46,30 @@ class SiteTopDrivers(StreamJob):
 
     @property
     def _counts(self) -> RevisedTable:
-        return self.table("driver_counts", _COUNTS, _ENTRY)
+        return self.table("driver_counts", _COUNTS, "run_date", ["site", "driver_name"])
 
     @property
     def _rankings(self) -> RevisedTable:
-        return self.table("rankings", _RANKINGS, [*_REPORT, "position"])
+        return self.table("rankings", _RANKINGS, "run_date", ["site", "position"])
 
     def _add_batch(self, batch: DataFrame, batch_id: int) -> None:
         day = day_of("event_ts")
         arrived, days = measured_checkpoint(batch, first=F.min(day), last=F.max(day))
         if days["first"] is None:
             return
-        period = Period(days["first"], days["last"])
-        affected = F.col("run_date") > period.first_day
+        weeks = Days.of(arrived, run_date_of("event_ts"))
+        sessions = self.tables.sessions_in(Period(days["first"], days["last"]))
 
         totals = checkpoint(
-            named(attribute(arrived, self.tables.sessions_in(period)))
+            named(attribute(arrived, of_vehicles_in(sessions, arrived)))
             .groupBy(run_date_of("event_ts").alias("run_date"), *normed("site", "driver_name"))
             .count()
-            .join(self._counts.read(before=batch_id).where(affected), _ENTRY, "left")
+            .join(self._counts.read(batch_id, weeks), _ENTRY, "left")
             .withColumn("violation_count", F.coalesce("violation_count", F.lit(0)) + F.col("count"))
         )
 
         # Counts only grow, so a new ranking needs only the old one and the counts that changed.
-        leaders = self._rankings.read(before=batch_id).where(affected)
+        leaders = self._rankings.read(batch_id, weeks)
         contenders = (
             stack(leaders.join(totals.select(*_REPORT).distinct(), _REPORT), totals)
             .groupBy(*_ENTRY)

@@ -1,77 +1,75 @@
 """Each vehicle's figures for the seven days before every possible run date."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import IntegerType
 
 from fleetpace.functions.clock import day_of
 from fleetpace.functions.text import normed
+from fleetpace.operators.days import Days
+from fleetpace.operators.joins import broadcast_if_small, stack
 from fleetpace.rules import DEFAULT_RULES, Rules
 from fleetpace.sinks.revisions import RevisedTable
 from fleetpace.sources.schemas import DAY, REAL, SPEED_EVENTS, TEXT, WHOLE, narrowed, schema
+from fleetpace.storage import checkpoint
 from fleetpace.streaming.job import StreamJob
-from fleetpace.streaming.lateness import day_on_clock, set_aside, timely, with_clock
+from fleetpace.streaming.lateness import set_aside, timely
 from fleetpace.streaming.replay import DEFAULT_BATCHES, replay
 
 _READ = ("event_id", "plate", "event_ts", "speed", "duration_s", "category", "loaded_at")
 _FIGURES = schema(
-    run_date=DAY,
-    plate=TEXT,
-    days_ahead=IntegerType(),
-    violations=WHOLE,
-    total_duration_s=WHOLE,
-    top_speed=REAL,
+    run_date=DAY, plate=TEXT, violations=WHOLE, total_duration_s=WHOLE, top_speed=REAL
 )
 
 
 class TrailingWeekCounts(StreamJob):
-    """Keeps a sliding window per vehicle, and upserts every change into ``trailing_counts``.
+    """Adds every batch to the figures in ``trailing_counts`` of the run dates that it concerns.
 
-    A tracker whose clock runs ahead would push the watermark forward and cost other vehicles
-    their late episodes. So an episode dated after its arrival enters the windows on the day of
-    arrival, and its figures are kept apart by ``days_ahead`` and moved to their true run dates.
+    The stored table is the only state. A windowed aggregation would need a watermark to forget
+    anything, and that drops timely rows which a backlog delivers out of order.
     """
 
     inputs = {"speed_events": narrowed(SPEED_EVENTS, _READ)}
 
     def writers(self, events: DataFrame) -> dict[str, DataStreamWriter]:
-        entry_day = day_of(F.least("event_ts", "loaded_at"))
-        violations = self.limits.violations(timely(events)).dropna(subset="plate")
-        figures = (
-            with_clock(violations, entry_day)
-            .groupBy(
-                F.window("clock", f"{self.rules.window_days} days", "1 day"),
-                *normed("plate"),
-                F.date_diff(day_of("event_ts"), entry_day).alias("days_ahead"),
-            )
-            .agg(
-                F.count("*").alias("violations"),
-                F.sum(F.coalesce("duration_s", F.lit(0))).alias("total_duration_s"),
-                F.max("speed").alias("top_speed"),
-            )
-            .withColumn("run_date", F.date_add(day_on_clock("window.end"), "days_ahead"))
+        singles = self.limits.violations(timely(events)).dropna(subset="plate")
+        singles = singles.select(
+            day_of("event_ts").alias("event_day"),
+            *normed("plate"),
+            F.lit(1).alias("violations"),
+            F.coalesce("duration_s", F.lit(0)).alias("total_duration_s"),
+            F.col("speed").alias("top_speed"),
         )
-        updates = figures.writeStream.outputMode("update")
         return {
-            "trailing_counts": updates.foreachBatch(self._figures.upsert),
+            "trailing_counts": singles.writeStream.foreachBatch(self._add_batch),
             "set_aside": self.appending(set_aside(events), "set_aside"),
         }
 
     def result(self) -> DataFrame:
-        return (
-            self._figures.read()
-            .groupBy("run_date", "plate")
-            .agg(
-                F.sum("violations").alias("violations"),
-                F.sum("total_duration_s").alias("total_duration_s"),
-                F.max("top_speed").alias("top_speed"),
-            )
-        )
+        return self._figures.read()
 
     @property
     def _figures(self) -> RevisedTable:
-        return self.table("trailing_counts", _FIGURES, ["run_date", "plate", "days_ahead"])
+        return self.table("trailing_counts", _FIGURES, "run_date", ["plate"])
+
+    def _add_batch(self, batch: DataFrame, batch_id: int) -> None:
+        daily = checkpoint(_totals(batch, "event_day"))
+        first, last = (F.date_add("event_day", days) for days in (1, self.rules.window_days))
+        added = daily.withColumn("run_date", F.explode(F.sequence(first, last)))
+        stored = self._figures.read(batch_id, only=Days.of(daily, first, last))
+        earlier = stored.join(broadcast_if_small(daily.select("plate").distinct()), "plate")
+        is_changed = (F.count("event_day") > 0).alias("changed")
+        totals = _totals(stack(earlier, added), "run_date", is_changed)
+        self._figures.upsert(totals.where("changed"), batch_id)
+
+
+def _totals(figures: DataFrame, day: str, *more: Column) -> DataFrame:
+    return figures.groupBy(day, "plate").agg(
+        F.sum("violations").alias("violations"),
+        F.sum("total_duration_s").alias("total_duration_s"),
+        F.max("top_speed").alias("top_speed"),
+        *more,
+    )
 
 
 def stream_trailing_week_counts(

@@ -41,6 +41,20 @@ def rehearse(spark, make_tables, tmp_path, output):
     return start
 
 
+@pytest.fixture
+def partitions_read(monkeypatch):
+    """The names of the partition folders that batches have looked back on."""
+    names, read = set(), RevisedTable.read
+
+    def recording(table, *revision, **options):
+        rows = read(table, *revision, **options)
+        names.update(Path(file).parent.name for file in rows.inputFiles() if revision)
+        return rows
+
+    monkeypatch.setattr(RevisedTable, "read", recording)
+    return names
+
+
 @pytest.mark.parametrize(
     ("job", "replayed"),
     [
@@ -49,6 +63,8 @@ def rehearse(spark, make_tables, tmp_path, output):
         (attribution.DriverAttribution, attribution.stream_driver_attribution),
         (rankings.SiteTopDrivers, rankings.stream_site_top_drivers),
         (escalation.DriverEscalation, escalation.stream_driver_escalation),
+        (trailing.TrailingWeekCounts, trailing.stream_trailing_week_counts),
+        (bursts.SpeedingBursts, bursts.stream_speeding_bursts),
     ],
 )
 def test_order_of_arrival_makes_no_difference(rehearse, make_tables, job, replayed):
@@ -159,6 +175,46 @@ def test_times_from_an_unset_clock_are_not_taken_for_late(rehearse, job, rows):
     assert rehearse(job).deliver(speed_events=episodes).count() == rows
 
 
+@pytest.mark.parametrize(
+    ("job", "rows"), [(trailing.TrailingWeekCounts, 14), (bursts.SpeedingBursts, 2)]
+)
+def test_a_backlog_far_out_of_order_loses_nothing_and_reads_only_its_days(
+    rehearse, partitions_read, job, rows
+):
+    stream = rehearse(job)
+    for number in (1, 2):
+        stream.deliver(speed_events=[event(number, "2024-01-30")])
+    partitions_read.clear()
+    assert stream.deliver(speed_events=[event(3, "2024-01-05")]).count() == rows
+    assert not partitions_read
+
+
+def test_a_late_episode_and_an_endless_session_read_no_unrelated_day(rehearse, partitions_read):
+    stream = rehearse(attribution.DriverAttribution)
+    days = [f"2024-01-{day:02}" for day in (1, 5, 9, 13, 17)]
+    stream.deliver(
+        speed_events=[event(number, day) for number, day in enumerate(days)],
+        driver_sessions=[session("P1", day, f"{day} 08:00") for day in days],
+    )
+    matches = stream.deliver(
+        speed_events=[event(8, "2024-01-05 07:00"), event(9, "2024-01-20")],
+        driver_sessions=[session("P1", "2024-01-16", "9999-12-31")],
+    )
+    assert partitions_read == {"days=2024-01-05_1", "event_day=2024-01-17"}
+    assert matches.dropna(subset="session_start").count() == matches.count() == 8
+
+
+def test_unchanged_escalations_are_not_written_again(spark, rehearse, output):
+    def thrice(day: int) -> list[dict]:
+        return [event(10 * day + at, f"2024-01-{day} 1{at}:00", driver_id="7") for at in range(3)]
+
+    stream = rehearse(escalation.DriverEscalation)
+    stream.deliver(speed_events=thrice(14))
+    assert stream.deliver(speed_events=thrice(10) + thrice(14)).count() == 2
+    written = spark.read.parquet(f"{output}/escalations/changes/revision=1")
+    assert rows_of(written.select("event_id")) == [(102,)]
+
+
 def test_a_delayed_violation_joins_two_bursts(rehearse):
     stream = rehearse(bursts.SpeedingBursts)
     first, last = event(1, "2024-01-09 23:50"), event(2, "2024-01-10 00:10")
