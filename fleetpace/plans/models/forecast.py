@@ -9,7 +9,12 @@ from fleetpace.functions.clock import weeks_before
 from fleetpace.plans.sites.daily import daily_site_counts
 from fleetpace.rules import DEFAULT_RULES, DEFAULT_RUN_DATE, Rules
 from fleetpace.sources.tables import FleetTables
-from fleetpace.storage import measured_checkpoint
+from fleetpace.storage import checkpoint
+
+# A week with under this share of the usual violations is taken as not, or only partly, reported.
+_REPORTING_SHARE = 0.2
+# This many violations show that even a small site was reporting.
+_SURE_SIGN = 5
 
 
 def site_violation_forecast(
@@ -17,39 +22,38 @@ def site_violation_forecast(
     data_dir: str,
     *,
     run_date: date = DEFAULT_RUN_DATE,
-    history_weeks: int = 12,
+    half_weight_weeks: int = 13,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Forecast each site's daily violations for the seven days from ``run_date``.
 
-    The forecast is the mean of two estimates from the last ``history_weeks``: the site's own
-    median for that weekday, which shrugs off holidays and spikes, and its weekly level spread by
-    the whole fleet's rhythm, which steadies small sites. ``actual`` and the naive ``last_week``
-    are there for scoring.
+    The forecast is the mean of two estimates: the site's own median for that weekday, which shrugs
+    off holidays and spikes, and its weekly level spread by the whole fleet's rhythm, which steadies
+    small sites. Both use all earlier weeks, and one that is ``half_weight_weeks`` old weighs half.
+    ``actual`` and the naive ``last_week`` are there for scoring.
     """
-    daily, found = measured_checkpoint(
-        daily_site_counts(FleetTables(spark, data_dir), rules),
-        weeks=F.max(weeks_before(run_date, "event_date")),
+    week = weeks_before(run_date, "event_date")
+    daily = checkpoint(
+        daily_site_counts(FleetTables(spark, data_dir), rules)
+        .select("site", week.alias("week"), F.date_add("event_date", 7 * week), "violations")
+        .toDF("site", "week", "event_date", "violations")
     )
-    weeks = max(1, min(history_weeks, found["weeks"] or 0))
-    days = F.sequence(F.date_sub(F.lit(run_date), 7 * weeks), F.date_add(F.lit(run_date), 6))
-    sites = daily.where(F.col("event_date") < run_date).select("site").distinct()
+    weeks = _reporting_weeks(daily.where(F.col("week") >= 1))
+    days = F.sequence(F.lit(run_date), F.date_add(F.lit(run_date), 6))
     series = (
-        sites.withColumn("event_date", F.explode(days))
-        .join(daily, ["site", "event_date"], "left")
+        weeks.withColumn("event_date", F.explode(days))
+        .join(daily, ["site", "week", "event_date"], "left")
         .fillna(0)
-        .withColumn("week", weeks_before(run_date, "event_date"))
     )
 
-    def counts(in_weeks: Column) -> Column:
-        return F.when(in_weeks, F.col("violations"))
-
-    week = F.col("week")
-    weekdays = series.groupBy("site", F.date_add("event_date", 7 * week).alias("event_date")).agg(
-        F.sum(counts(week == 0)).alias("actual"),
-        F.sum(counts(week == 1)).alias("last_week"),
-        F.median(counts(week >= 1)).alias("median"),
-        F.avg(counts(week >= 1)).alias("mean"),
+    week, count = F.col("week"), F.col("violations")
+    weight = F.when(week >= 1, 1 / (1 + F.pow(week / half_weight_weeks, 2))).otherwise(0)
+    seen = weight * F.col("reported")
+    weekdays = series.groupBy("site", "event_date").agg(
+        F.sum(F.when(week == 0, count)).alias("actual"),
+        F.sum(F.when(week == 1, count)).alias("last_week"),
+        F.percentile(count, 0.5, F.ceil(seen * 1e9)).alias("median"),
+        (F.sum(weight * count) / F.sum(seen)).alias("mean"),
     )
     whole_week = Window.partitionBy("site")
     rhythm = F.try_divide("fleet_mean", F.sum("fleet_mean").over(whole_week))
@@ -59,3 +63,36 @@ def site_violation_forecast(
         .withColumn("forecast", (F.col("median") + pooled) / 2)
         .select("site", "event_date", "actual", "last_week", "forecast")
     )
+
+
+def _reporting_weeks(past: DataFrame) -> DataFrame:
+    """Each site's weeks, the coming and the last included, and how fully each was ``reported``.
+
+    A quiet week counts from the site's first ordinary week on, and as far as the fleet was
+    reporting then. So neither a stray date nor the time before a site opened adds zeros.
+    """
+    totals = past.groupBy("site", "week").agg(F.sum("violations").alias("total"))
+    fleet = totals.groupBy("week").agg(F.sum("total").alias("total"))
+    usual_for_fleet = fleet.agg(_usual_total()).first()[0] or 1
+    activity = F.least(F.lit(1), F.col("total") / (_REPORTING_SHARE * usual_for_fleet))
+
+    enough = _REPORTING_SHARE * F.col("usual")
+    rated = totals.withColumn("usual", _usual_total().over(Window.partitionBy("site")))
+    own_sign = F.least(F.lit(1), F.col("total") / F.greatest(enough, F.lit(_SURE_SIGN)))
+    since_opening = (
+        rated.where(F.col("total") >= enough)
+        .groupBy("site")
+        .agg(F.explode(F.sequence(F.lit(0), F.max("week"))).alias("week"))
+        .join(fleet.select("week", activity.alias("activity")), "week", "left")
+    )
+    return (
+        since_opening.join(rated, ["site", "week"], "full")
+        .fillna(0)
+        .select("site", "week", F.greatest("activity", own_sign).alias("reported"))
+        .where((F.col("reported") > 0) | (F.col("week") <= 1))
+    )
+
+
+def _usual_total() -> Column:
+    """The total of the week that the middle violation is in, which stray weeks cannot move."""
+    return F.percentile("total", 0.5, F.col("total"))

@@ -21,7 +21,7 @@ from fleetpace.operators.limits import lasts
 from fleetpace.operators.ranking import most_frequent
 from fleetpace.plans.base import violations
 from fleetpace.rules import DEFAULT_RULES, DEFAULT_RUN_DATE, Rules
-from fleetpace.sinks.tables import stored
+from fleetpace.sinks.tables import read_table, stored
 from fleetpace.sources.tables import FleetTables
 from fleetpace.storage import checkpoint, output_folder
 
@@ -160,18 +160,23 @@ def weekly_person_ranking(
     data_dir: str,
     *,
     run_date: date = DEFAULT_RUN_DATE,
+    linkage: str | None = None,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Rank people, where the weekly report ranks spellings of a name at a site.
 
     Each episode of the fleet report counts once: for the person it names or numbers, or else for
-    the one whose spanning session began last.
+    the one whose spanning session began last. ``linkage`` may name the output of a
+    ``driver_record_linkage`` run after the week's end; then only the week's episodes are read.
     """
     tables = FleetTables(spark, data_dir)
     week = Period.before(run_date, rules.window_days)
     episodes = violations(tables, rules, week).where(lasts(rules.fleet_min_duration_s))
     blamed = _blamed_mentions(episodes, tables.sessions_in(week))
-    links = checkpoint(link_mentions(mentions(tables.events, tables.sessions)))
+    if linkage:
+        links = read_table(spark, f"{linkage}/person_links")
+    else:
+        links = checkpoint(link_mentions(mentions(tables.events, tables.sessions)))
     counts = (
         join_null_safe(blamed.groupBy(*MENTION_KEY).count(), links, MENTION_KEY)
         .groupBy("person_id")

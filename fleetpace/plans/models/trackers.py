@@ -5,12 +5,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpace.functions.clock import Period, wall_clock
+from fleetpace.functions.clock import Period, wall_clock, week_start
 from fleetpace.functions.text import is_filled, normed
 from fleetpace.operators.joins import broadcast_if_small
 from fleetpace.plans.base import violations
 from fleetpace.rules import DEFAULT_RULES, DEFAULT_RUN_DATE, Rules
 from fleetpace.sources.tables import FleetTables
+from fleetpace.storage import checkpoint
 
 # For each fault, the share of readings that may show it on a sound tracker. Speeds are mostly
 # whole numbers in a narrow range, so a fair share of them are equal by chance.
@@ -19,23 +20,85 @@ TOLERATED_SHARES = {"impossible_speed": 0.05, "stuck_speed": 0.3, "wrong_distanc
 _PACE_RANGE = (0.25, 1.5)
 # Standard deviations by which a share must exceed the tolerated one: 99.5% one-sided.
 _CERTAINTY_Z = 2.576
+# A week with this many readings, and no fault beyond its tolerated share, clears a bad record.
+_CLEARING_READINGS = 5
 
 
-def tracker_scores(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One row per tracker, with the share of its readings that show each fault.
+def tracker_scores(events: DataFrame, week: Column, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """One row per tracker, judged over its whole life and in each ``week`` on its own.
 
-    ``score`` is the worst fault's share, at the low end of its confidence interval, as a multiple
-    of the tolerated share, so a few odd readings condemn no tracker. From 1 on, ``fault`` names it
-    and ``hold_back`` is true.
+    Long service would otherwise hide a new fault, and an old one would outlast its repair. The
+    shares are those of its life, while ``score`` and ``fault`` are the worst of its life and its
+    weeks. ``current_fault`` is its latest week's, or its life's unless that week clears it, and
+    ``hold_back`` tells whether there is one.
+    """
+    readings = _readings(events, week, rules)
+    excessive = (F.col(f"{fault}_share") > share for fault, share in TOLERATED_SHARES.items())
+    clears = (F.col("readings") >= _CLEARING_READINGS) & ~F.greatest(*excessive, F.lit(False))
+    weeks = _scores(readings, ["tracker_id", "week"], rules).groupBy("tracker_id")
+    weeks = weeks.agg(
+        F.max(F.struct("score", "fault")).alias("worst"),
+        F.max(F.struct("week", "fault", clears.alias("clears"))).alias("latest"),
+        F.count("fault").alias("faulty_weeks"),
+    )
+    worst = F.greatest(F.struct("score", "fault"), "worst")
+    current = F.coalesce("latest.fault", F.when(~F.col("latest.clears"), F.col("fault")))
+    verdicts = {
+        "score": worst.score,
+        "fault": worst.fault,
+        "current_fault": current,
+        "hold_back": current.isNotNull(),
+    }
+    lives = _scores(readings, ["tracker_id"], rules)
+    return lives.join(weeks, "tracker_id").withColumns(verdicts).drop("worst", "latest")
+
+
+def faulty_tracker_scores(
+    spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Score trackers by impossible speeds, stuck speeds and distances at odds with the duration."""
+    return tracker_scores(FleetTables(spark, data_dir).events, week_start("event_ts"), rules)
+
+
+def held_back_violations(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_date: date = DEFAULT_RUN_DATE,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """List the week's violations that come from faulty trackers, to check before anyone is blamed.
+
+    An impossible speed is held back on its own evidence, whatever its tracker. Trackers are scored
+    on the episodes before ``run_date``, so a rerun gives the same list.
     """
-    speed = F.col("speed")
-    plausible = (speed > 0) & (speed <= rules.top_plausible_speed)
-    pace = F.when(plausible, F.try_divide(F.col("distance") * 3600, F.col("duration_s") * speed))
-    per_speed = (
+    tables, week = FleetTables(spark, data_dir), Period.before(run_date, rules.window_days)
+    earlier = tables.events.where(F.col("event_ts") < wall_clock(run_date))
+    scores = tracker_scores(earlier, week.holds("event_ts"), rules)
+    faulty = scores.where("hold_back").selectExpr("tracker_id", "current_fault AS fault", "score")
+    return (
+        violations(tables, rules, week)
+        .select("event_id", "event_ts", *normed("tracker_id", "plate", "site"), "speed")
+        .distinct()
+        .join(broadcast_if_small(faulty), "tracker_id", "left")
+        .withColumn("fault", F.coalesce("fault", F.when(~_plausible(rules), "impossible_speed")))
+        .dropna(subset="fault")
+    )
+
+
+def _plausible(rules: Rules) -> Column:
+    return (F.col("speed") > 0) & (F.col("speed") <= rules.top_plausible_speed)
+
+
+def _readings(events: DataFrame, week: Column, rules: Rules) -> DataFrame:
+    """The episodes counted by tracker, week and speed."""
+    covered = F.try_divide(F.col("distance") * 3600, F.col("duration_s") * F.col("speed"))
+    pace = F.when(_plausible(rules), covered)
+    return checkpoint(
         events.where(is_filled("tracker_id"))
-        .select("event_id", *normed("tracker_id"), "speed", pace.alias("pace"))
+        .select("event_id", *normed("tracker_id"), week.alias("week"), "speed", pace.alias("pace"))
         .distinct()
-        .groupBy("tracker_id", "speed")
+        .groupBy("tracker_id", "week", "speed")
         .agg(
             F.count("*").alias("rows"),
             F.count("pace").alias("measured"),
@@ -43,6 +106,15 @@ def tracker_scores(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
         )
     )
 
+
+def _scores(readings: DataFrame, by: list[str], rules: Rules) -> DataFrame:
+    """For each group of readings, the share that shows each fault.
+
+    ``score`` is the worst fault's share, at the low end of its confidence interval, as a multiple
+    of the tolerated share, so a few odd readings condemn nothing. From 1 on, ``fault`` names it.
+    """
+    speed, plausible = F.col("speed"), _plausible(rules)
+
     def rows(condition: Column) -> Column:
         return F.when(condition, F.col("rows")).otherwise(0)
 
@@ -61,43 +133,14 @@ def tracker_scores(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
             for fault, tolerated in TOLERATED_SHARES.items()
         )
     )
-    trackers = per_speed.groupBy("tracker_id").agg(
+    trackers = readings.groupBy(*by).agg(
         F.sum("rows").alias("readings"),
         *(F.try_divide(*counts).alias(f"{fault}_share") for fault, counts in evidence.items()),
         worst.alias("worst"),
     )
     faulty = F.col("worst.score") >= 1
     fault = F.when(faulty, F.col("worst.fault")).alias("fault")
-    return trackers.select("*", "worst.score", fault, faulty.alias("hold_back")).drop("worst")
-
-
-def faulty_tracker_scores(
-    spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """Score trackers by impossible speeds, stuck speeds and distances at odds with the duration."""
-    return tracker_scores(FleetTables(spark, data_dir).events, rules)
-
-
-def held_back_violations(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    run_date: date = DEFAULT_RUN_DATE,
-    rules: Rules = DEFAULT_RULES,
-) -> DataFrame:
-    """List the week's violations that come from faulty trackers, to check before anyone is blamed.
-
-    Trackers are scored on the episodes before ``run_date``, so a rerun gives the same list.
-    """
-    tables = FleetTables(spark, data_dir)
-    scores = tracker_scores(tables.events.where(F.col("event_ts") < wall_clock(run_date)), rules)
-    faulty = scores.where("hold_back").select("tracker_id", "fault", "score")
-    return (
-        violations(tables, rules, Period.before(run_date, rules.window_days))
-        .select("event_id", "event_ts", *normed("tracker_id", "plate", "site"), "speed")
-        .distinct()
-        .join(broadcast_if_small(faulty), "tracker_id")
-    )
+    return trackers.select("*", "worst.score", fault).drop("worst")
 
 
 def _lowest_share(hits: Column, trials: Column) -> Column:

@@ -1,6 +1,6 @@
 """The models beat simple yardsticks on held-out data, and never peek at it."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from random import Random
 
 import numpy as np
@@ -82,6 +82,23 @@ def test_forecast_beats_last_week(spark, sample_dir):
     assert errors.forecast < 0.85 * errors.last_week
 
 
+def test_forecast_uses_all_history_and_no_false_zeros(spark, make_tables):
+    def daily(site: str, weeks: range) -> list[dict]:
+        days = range(7 * weeks.start - 6, 7 * weeks.stop - 6)
+        return [event(day, CUTOFF - timedelta(days=day), site=site) for day in days] * 4
+
+    def totals(episodes: list[dict]) -> dict:
+        tables = make_tables(speed_events=episodes, category_history=TRUCKS)
+        return dict(rows_of(site_violation_forecast(spark, tables).groupBy("site").sum("forecast")))
+
+    episodes = daily("OLD", range(1, 31)) + daily("NEW", range(1, 3)) + daily("IDLE", range(20, 31))
+    forecast = totals(episodes)
+    assert [forecast["OLD"], forecast["NEW"]] == pytest.approx([28, 28])
+    assert 0 < forecast["IDLE"] < 7
+    strays = [event(1, "2023-01-04", site="OLD"), event(2, "1970-01-01", site="NEW")]
+    assert totals(episodes + strays) == pytest.approx(forecast, rel=0.01)
+
+
 @pytest.mark.parametrize(
     ("model", "columns"),
     [
@@ -215,7 +232,35 @@ def test_faulty_trackers_are_told_from_unlucky_ones(spark, make_tables):
         "METRES": "wrong_distance",
     }
     held_back = trackers.held_back_violations(spark, tables).groupBy("tracker_id").count()
-    assert dict(rows_of(held_back)) == {"WILD": 34, "STUCK": 40, "METRES": 40}
+    assert dict(rows_of(held_back)) == {"WILD": 34, "STUCK": 40, "METRES": 40, "ONE GLITCH": 1}
+
+
+def test_a_late_fault_is_caught_and_a_repair_is_believed(spark, make_tables):
+    def earlier(tracker_id: str, count: int, **fault) -> list[dict]:
+        past = {"tracker_id": tracker_id, "event_ts": datetime(2023, 12, 6), **fault}
+        return readings(f"earlier {tracker_id}", count, lambda _: past)
+
+    episodes = [
+        *earlier("FAILING", 1000) + readings("FAILING", 60, lambda _: {"speed": 999}),
+        *earlier("STICKING", 1000) + readings("STICKING", 30, lambda _: {"speed": 99}),
+        *earlier("REPAIRED", 500, distance=1500) + readings("REPAIRED", 30),
+        *earlier("QUIET", 500, distance=1500) + readings("QUIET", 2),
+        event(1, tracker_id=None, speed=255),
+    ]
+    tables = make_tables(speed_events=episodes, category_history=TRUCKS)
+
+    scores = trackers.faulty_tracker_scores(spark, tables)
+    assert_same_rows(
+        scores.select("tracker_id", "fault", "faulty_weeks", "hold_back"),
+        [
+            ("FAILING", "impossible_speed", 1, True),
+            ("STICKING", "stuck_speed", 1, True),
+            ("REPAIRED", "wrong_distance", 1, False),
+            ("QUIET", "wrong_distance", 1, True),
+        ],
+    )
+    held_back = trackers.held_back_violations(spark, tables).groupBy("tracker_id").count()
+    assert dict(rows_of(held_back)) == {"FAILING": 60, "STICKING": 30, "QUIET": 2, None: 1}
 
 
 def test_every_tracker_gets_a_score(spark, data_dir):
@@ -288,7 +333,9 @@ def test_linkage_accounts_for_every_named_episode(spark, data_dir):
     assert people.episodes.sum() >= len(query_frame(query, data_dir))
 
 
-def test_people_are_ranked_across_spellings_sites_and_sessions(spark, make_tables):
+def test_people_are_ranked_across_spellings_sites_and_sessions(
+    spark, make_tables, output, monkeypatch
+):
     episodes = [
         *[event(1, driver_name="Rita Souza Melo", driver_id="2")] * 2,
         event(2, driver_name="Rita S. Melo", site="SUL"),
@@ -301,7 +348,12 @@ def test_people_are_ranked_across_spellings_sites_and_sessions(spark, make_table
         session("P2", "2024-01-10 09:00", "2024-01-10 12:00", "rita souza melo"),
     ]
     tables = make_tables(speed_events=episodes, driver_sessions=spells, category_history=TRUCKS)
-    assert rows_of(linkage.weekly_person_ranking(spark, tables)) == [
+    expected = [
         ("employee:2", "2", "RITA SOUZA MELO", 2, 3),
         ("name:IVO REIS", None, "IVO REIS", 1, 1),
     ]
+    assert rows_of(linkage.weekly_person_ranking(spark, tables)) == expected
+
+    linkage.driver_record_linkage(spark, tables, output=output)
+    monkeypatch.delattr(linkage, "link_mentions")
+    assert rows_of(linkage.weekly_person_ranking(spark, tables, linkage=output)) == expected
