@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fleetpace.functions.clock import hour_start
 from fleetpace.functions.text import normed, normed_or_null
 from fleetpace.operators.ranking import named
-from fleetpace.operators.spans import covered_seconds, cut_by_day, cut_by_hour
+from fleetpace.operators.spans import covered_seconds, cut_by_hour, cut_on_active_days
 from fleetpace.plans.base import counted_history, session_spans, violations
 from fleetpace.rules import DEFAULT_RULES, Rules
 from fleetpace.sources.tables import FleetTables
@@ -43,7 +43,8 @@ def violations_per_driving_hour(
     Overlapping sessions count once. Drivers with under an hour get no rate.
     """
     tables = FleetTables(spark, data_dir)
-    pieces = cut_by_day(session_spans(tables.sessions, *normed_or_null("driver_name")))
+    spans = session_spans(tables.sessions, *normed_or_null("driver_name"))
+    pieces = cut_on_active_days(spans, "driver_name")
     driving = (
         covered_seconds(pieces, ["driver_name", "day_start"])
         .groupBy("driver_name")

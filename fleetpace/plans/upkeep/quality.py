@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleetpace.functions.text import is_filled
 from fleetpace.operators.joins import stack
 from fleetpace.operators.recipients import ADDRESS_COLUMNS
+from fleetpace.operators.repeats import split_by_repeats
 from fleetpace.sinks.tables import side_by_side, stored
 from fleetpace.sources.tables import FleetTables
 from fleetpace.storage import output_folder
@@ -43,14 +44,20 @@ def failure_conditions() -> dict[str, dict[str, Column]]:
 
 
 def failing_rows(table: DataFrame, checks: dict[str, Column]) -> DataFrame:
-    """Each distinct row that fails a check, with its number of ``copies`` and ``failed_checks``."""
+    """Each distinct row that fails a check, with its number of ``copies`` and ``failed_checks``.
+
+    Whole rows are shuffled only if they fail, or if their id or hash may be repeated.
+    """
+    fails_any = F.greatest(*checks.values(), F.lit(False))
+    if REPEATED in checks:
+        key = ["event_id"] if "event_id" in table.columns else table.columns
+        single, others = split_by_repeats(table, *key)
+        suspects = single.withColumn("copies", F.lit(1)).where(fails_any).drop("copies").union(others)
+    else:
+        suspects = table.where(fails_any)
     failed = F.array_compact(F.array(*(F.when(fails, name) for name, fails in checks.items())))
-    return (
-        table.groupBy(*table.columns)
-        .agg(F.count("*").alias("copies"))
-        .where(F.greatest(*checks.values(), F.lit(False)))
-        .withColumn("failed_checks", failed)
-    )
+    counted = suspects.groupBy(*table.columns).agg(F.count("*").alias("copies"))
+    return counted.where(fails_any).withColumn("failed_checks", failed)
 
 
 def input_quality_checks(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetpace.functions.text import norm
 from fleetpace.operators.joins import broadcast_if_small
+from fleetpace.operators.repeats import split_by_repeats
 from fleetpace.sinks.tables import stored
 from fleetpace.sources.tables import FleetTables
 from fleetpace.storage import output_folder
@@ -22,14 +23,19 @@ def episode_key() -> Column:
 
 
 def first_deliveries(events: DataFrame) -> DataFrame:
-    """The row of each episode that was loaded first, with the episode's number of ``copies``."""
+    """The row of each episode that was loaded first, with the episode's number of ``copies``.
+
+    Whole rows are shuffled only for the few episodes that may have come more than once.
+    """
+    single, others = split_by_repeats(events, episode_key())
     deciding = ["loaded_at", "event_id"]
     row = F.struct(*deciding, *(name for name in events.columns if name not in deciding))
-    return (
-        events.groupBy(episode_key())
+    firsts = (
+        others.groupBy(episode_key())
         .agg(F.min(row).alias("first"), F.count("*").alias("copies"))
         .select(*(f"first.{name}" for name in events.columns), "copies")
     )
+    return firsts.union(single.withColumn("copies", F.lit(1)))
 
 
 def dropped_ids(events: DataFrame, kept: DataFrame) -> DataFrame:

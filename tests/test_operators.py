@@ -22,6 +22,8 @@ from fleetpace.operators.similarity import similar_pairs
 from fleetpace.operators.spans import (
     covered_seconds,
     cut_by_day,
+    cut_by_hour,
+    cut_on_active_days,
     latest_on_top,
     merge_pieces,
     rejoin_days,
@@ -122,6 +124,24 @@ def test_the_latest_span_shows_on_top(spark, configure, spans):
     assert_same_rows(flattened.select("key", "from_ts", "to_ts", "label"), expected)
 
 
+def test_a_span_left_open_for_millennia_is_a_handful_of_pieces(spark):
+    never = datetime(9999, 12, 31)
+    rows = [("a", moment(0), never, "x"), ("a", moment(40), moment(41), "y")]
+    spans = frame(spark, rows, f"{SPANS}, label string")
+    assert cut_on_active_days(spans, "key").count() <= 6
+    assert_same_rows(
+        latest_on_top(spans, "key", "label").select("from_ts", "to_ts", "label"),
+        [(moment(0), moment(40), "x"), (moment(40), moment(41), "y"), (moment(41), never, "x")],
+    )
+
+
+def test_the_hours_of_a_long_span_are_cut_by_many_tasks(spark):
+    spans = frame(spark, [("a", datetime(2020, 1, 1, 0, 30), datetime(2024, 1, 1))], SPANS)
+    hours = cut_by_hour(spans).groupBy(F.spark_partition_id()).agg(F.count_distinct("hour_start"))
+    counts = [count for _, count in rows_of(hours)]
+    assert sum(counts) == 1461 * 24 > 3 * max(counts)
+
+
 @given(times=st.lists(st.tuples(keys, moments), min_size=30))
 def test_recent_events_are_counted_in_order(spark, times):
     events = [(number, *time) for number, time in enumerate(times)]
