@@ -5,6 +5,7 @@ them through the session's zone and move those that fall in a daylight-saving ga
 here uses date and interval arithmetic instead.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, time, timedelta
 
@@ -127,6 +128,11 @@ class Period:
         """The given number of whole days before ``run_date``."""
         return cls(run_date - timedelta(days=days), run_date - timedelta(days=1))
 
+    @classmethod
+    def reported_on(cls, mondays: Sequence[date]) -> "Period":
+        """The days from the week of the first of some sorted run dates to that of the last."""
+        return cls.before(mondays[-1], (mondays[-1] - mondays[0]).days + 7)
+
     def holds(self, moment: str) -> Column:
         """Whether the named timestamp lies in the period."""
         return self.meets(moment, moment)
