@@ -1,7 +1,6 @@
 """Violations and rankings over the whole history, stored by the Monday that reports them."""
 
-from collections.abc import Iterator, Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,13 +14,13 @@ from fleetpace.operators.ranking import RANKING_COLUMNS, named, rank_order, top_
 from fleetpace.operators.recipients import report_sites, route_to_sites
 from fleetpace.plans.base import HISTORY_TABLE, counted_history, counted_violations
 from fleetpace.rules import DEFAULT_RULES, Rules
-from fleetpace.sinks.tables import read_folders, read_table, write_table
+from fleetpace.sinks.tables import read_table, write_table
 from fleetpace.sinks.versions import Versions
+from fleetpace.sinks.weeks import StoredWeeks
 from fleetpace.sources.schemas import DAY, TEXT, VIOLATION_HISTORY, WHOLE, schema
 from fleetpace.sources.tables import FleetTables
 from fleetpace.storage import checkpoint, output_folder
 
-_WEEK = timedelta(weeks=1)
 _RANKINGS = schema(
     run_date=DAY,
     report_site=TEXT,
@@ -65,8 +64,8 @@ def violation_history_build(
     return read_table(spark, folder, VIOLATION_HISTORY)
 
 
-def weekly_rankings(counted: DataFrame, sites: DataFrame, rules: Rules) -> DataFrame:
-    """The fleet ranking and all site rankings of every run date, from one count of the rows."""
+def ranking_entries(counted: DataFrame, sites: DataFrame, rules: Rules) -> DataFrame:
+    """Every driver's count in the fleet's and each site's report, from one count of the rows."""
     counts = checkpoint(
         named(counted)
         .groupBy(run_date_of("event_ts").alias("run_date"), *normed("driver_name", "site"))
@@ -78,12 +77,36 @@ def weekly_rankings(counted: DataFrame, sites: DataFrame, rules: Rules) -> DataF
     entries = stack(
         route_to_sites(counts.withColumn("violation_count", F.col("for_site")), sites),
         counts.withColumn("violation_count", F.col("for_fleet")),
-    ).where(F.col("violation_count") > 0)
-    reports = ["run_date", "report_site"]
+    )
+    return entries.where(F.col("violation_count") > 0).drop("for_fleet", "for_site")
+
+
+def weekly_rankings(counted: DataFrame, sites: DataFrame, rules: Rules) -> DataFrame:
+    """The fleet ranking and all site rankings of every run date."""
+    reports, entries = ["run_date", "report_site"], ranking_entries(counted, sites, rules)
     ranked = top_per_group(entries, reports, rank_order(), rules.ranking_size)
     return ranked.select(*reports, "position", *RANKING_COLUMNS)
 
 
+def week_stamps(rows: DataFrame, *telling: str) -> dict[date, str]:
+    """For each run date, the number of its rows and a checksum of their ``telling`` columns."""
+    weeks = rows.dropna(subset="event_ts").groupBy(run_date_of("event_ts"))
+    sums = weeks.agg(F.count("*"), F.sum(F.hash(*telling))).collect()
+    return {monday: f"{count}:{checksum}" for monday, count, checksum in sums}
+
+
+def input_stamps(tables: FleetTables) -> dict[date, str]:
+    """For each run date with episodes, a text that changes when they or its sessions do."""
+    spans = tables.sessions.where(F.col("start_ts") <= F.col("end_ts"))
+    weeks = (F.unix_date(run_date_of(bound)) for bound in ("start_ts", "end_ts"))
+    sums = spans.groupBy(*weeks).agg(F.sum(F.hash(*spans.columns))).collect()
+    stamps = week_stamps(tables.events, "event_id", "loaded_at")
+    for monday in stamps:
+        day = (monday - date(1970, 1, 1)).days
+        stamps[monday] += f":{sum(part for first, last, part in sums if first <= day <= last)}"
+    return stamps
+
+
 def weekly_ranking_backfill(
     spark: SparkSession,
     data_dir: str,
@@ -94,36 +117,22 @@ def weekly_ranking_backfill(
     history: str | None = None,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Store the fleet and site rankings of every run date that doesn't have them yet.
+    """Store the fleet and site rankings of every run date whose inputs are new or have changed.
 
-    Each step joins only its own weeks and stores all of them or none, so a stop loses one step at
-    most. Finished weeks are never revisited: set ``until`` to the last run date wanted to leave
-    out a week that is still running.
+    A week is ranked again when it has gained, lost or corrected an episode or a session, so one
+    that was still running is never frozen. Each step joins only its own weeks, and a stop loses
+    one step at most. ``until`` is the last run date wanted.
     """
     tables = FleetTables(spark, data_dir)
     sites = report_sites(tables.contacts)
-    folder = f"{output_folder(spark, output)}/weekly_rankings"
-    versions = Versions(spark, folder)
-    finished = versions.partitions()
-    mondays = tables.events.select(run_date_of("event_ts")).dropna().distinct().collect()
-    wanted = sorted(monday for (monday,) in mondays if monday <= (until or date.max))
-    missing = [monday for monday in wanted if f"run_date={monday}" not in finished]
-
-    for weeks in _steps(missing, weeks_per_step):
-        period = Period.before(weeks[-1], (weeks[-1] - weeks[0] + _WEEK).days)
-        counted = counted_history(tables, rules, history, period)
-        rankings = weekly_rankings(counted.where(run_date_of("event_ts").isin(weeks)), sites, rules)
-        write_table(rankings, folder, partition_by="run_date", patch=True)
-    return read_folders(spark, folder, versions.current(), _RANKINGS)
-
-
-def _steps(mondays: Sequence[date], weeks_per_step: int) -> Iterator[list[date]]:
-    """Sorted run dates in groups that each span at most the given number of weeks."""
-    step = []
-    for monday in mondays:
-        if step and monday - step[0] >= weeks_per_step * _WEEK:
-            yield step
-            step = []
-        step.append(monday)
-    if step:
-        yield step
+    if history:
+        stamps = week_stamps(counted_history(tables, rules, history), *VIOLATION_HISTORY.names)
+    else:
+        stamps = input_stamps(tables)
+
+    def ranked(weeks: list[date]) -> DataFrame:
+        counted = counted_history(tables, rules, history, Period.reported_on(weeks))
+        return weekly_rankings(counted.where(run_date_of("event_ts").isin(weeks)), sites, rules)
+
+    stored = StoredWeeks(spark, f"{output_folder(spark, output)}/weekly_rankings", _RANKINGS)
+    return stored.refresh(stamps, ranked, weeks_per_step, until or date.max)
