@@ -12,9 +12,9 @@ from fleetpace.plans.models import (
     vehicle_class,
 )
 from fleetpace.plans.sessions import conflicts, exposure, identification, silence
-from fleetpace.plans.sites import accounting, contexts, daily, roads, timing
-from fleetpace.plans.upkeep import history, loading, quality, resends, restatement
-from fleetpace.plans.weekly import audit, reports, routing, run
+from fleetpace.plans.sites import accounting, contexts, daily, risk, roads, timing
+from fleetpace.plans.upkeep import corrections, history, loading, quality, resends, restatement
+from fleetpace.plans.weekly import audit, reissue, reports, routing, run
 from fleetpace.streaming import alerts, attribution, bursts, escalation, ingest, rankings, trailing
 
 JOBS = (
@@ -25,7 +25,7 @@ JOBS = (
     reports.weekly_site_detail,
     reports.weekly_site_top_drivers,
     reports.site_recipient_lists,
-    reports.single_site_reissue,
+    reissue.single_site_reissue,
     routing.site_routing_gaps,
     routing.recipient_weekly_digest,
     audit.weekly_episode_outcomes,
@@ -37,6 +37,7 @@ JOBS = (
     history.violation_history_build,
     history.weekly_ranking_backfill,
     restatement.late_event_restatement,
+    corrections.ranking_correction_notices,
     categories.category_limit_review,
     categories.category_at_event_time,
     categories.vehicle_assignment_periods,
@@ -56,6 +57,7 @@ JOBS = (
     daily.daily_site_dashboard,
     daily.site_day_spikes,
     accounting.monthly_cost_center_rollup,
+    risk.site_risk_comparison,
     roads.road_hotspots,
     contexts.violation_context_rules,
     trends.driver_rank_movement,

@@ -13,6 +13,8 @@ from typing import get_args, get_origin
 from pyspark.sql import SparkSession
 
 from fleetpace.catalog import JOBS, LIVE_JOBS
+from fleetpace.functions.clock import Period
+from fleetpace.plans.weekly.run import current_queue
 from fleetpace.rules import Rules
 from fleetpace.session import build_session
 from fleetpace.sources.database import Database, SourceTable, extract_snapshot
@@ -52,11 +54,18 @@ def build_parser() -> argparse.ArgumentParser:
     live.add_argument("--output", required=True, help="folder for this job's tables and state")
     live.add_argument("--every", help="such as '1 minute'; without it, catch up and stop")
     live.add_argument("--files-per-batch", type=int, help="default: all that are waiting")
+    live.add_argument("--state-partitions", type=int, help="fixed when the job first starts")
     _add_options(live, Rules)
 
     extract = add_command("extract", _extract, _extract)
     extract.add_argument("--database", required=True, type=Path, help="JSON connection settings")
     extract.add_argument("--output", required=True, help="folder of the snapshots")
+    extract.add_argument("--run-date", type=date.fromisoformat, help="default: all history")
+    extract.add_argument("--window-days", type=int, default=Rules.window_days)
+
+    queue = add_command("queue", _print_queue, _print_queue)
+    queue.add_argument("--output", required=True, help="folder of the weekly runs")
+    queue.add_argument("--run-date", type=date.fromisoformat, default=date.today())
     return parser
 
 
@@ -71,7 +80,8 @@ def _run_job(job: Callable, spark: SparkSession, options: argparse.Namespace) ->
 def _run_live(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a streaming job on the Parquet files that arrive in an inbox."""
     rules = Rules(**_chosen(Rules, options))
-    job = LIVE_JOBS[options.job](spark, options.data, options.output, rules)
+    folders = options.data, options.output
+    job = LIVE_JOBS[options.job](spark, *folders, rules, options.state_partitions)
     job.run(options.inbox, options.every, options.files_per_batch)
 
 
@@ -79,7 +89,14 @@ def _extract(spark: SparkSession, options: argparse.Namespace) -> None:
     """Extract the report's inputs from a database, and print the new snapshot's folder."""
     settings = json.loads(options.database.read_text(encoding="utf-8"))
     tables = {name: SourceTable(**table) for name, table in settings.pop("tables", {}).items()}
-    print(extract_snapshot(spark, Database(**settings, tables=tables), options.output))
+    period = Period.before(options.run_date, options.window_days) if options.run_date else None
+    print(extract_snapshot(spark, Database(**settings, tables=tables), options.output, period))
+
+
+def _print_queue(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Print the messages of a run date that are to be sent, one JSON object a line."""
+    for message in current_queue(spark, options.output, options.run_date).toLocalIterator():
+        print(json.dumps(message.asDict()))
 
 
 def _settings(target: Callable) -> list[inspect.Parameter]:

@@ -1,6 +1,8 @@
 """The command line."""
 
+import json
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -9,13 +11,15 @@ from fleetpace.cli import build_parser, main
 from tests.compare import rows_of
 from tests.rows import TRUCKS, event, write_rows
 
+OTHER_COMMANDS = ("live", "extract", "queue")
+
 
 @pytest.fixture
 def tables(make_tables):
     return make_tables(speed_events=[event(1, speed=85)], category_history=TRUCKS)
 
 
-@pytest.mark.parametrize("command", [*(job.__name__ for job in JOBS), "live", "extract"])
+@pytest.mark.parametrize("command", [*(job.__name__ for job in JOBS), *OTHER_COMMANDS])
 def test_every_command_explains_itself(command, capsys):
     with pytest.raises(SystemExit, match="0"):
         main([command, "--help"])
@@ -53,5 +57,16 @@ def test_live_catches_up_with_an_inbox(spark, tables, tmp_path, output):
     for number in (1, 2):
         write_rows(inbox / "speed_events" / f"{number}.parquet", "speed_events", [event(7)])
     folders = ["--data", tables, "--inbox", str(inbox), "--output", output]
-    main(["live", "violation_alerts", *folders, "--files-per-batch", "1"], spark)
+    main(["live", "violation_alerts", *folders, "--files-per-batch=1", "--state-partitions=3"], spark)
     assert rows_of(spark.read.parquet(f"{output}/alerts").select("event_id")) == [(7,)]
+    stores = Path(output).glob("checkpoints/alerts/state/*/[0-9]*")
+    assert {store.name for store in stores} == {"0", "1", "2"}
+
+
+def test_the_queue_has_each_report_once_after_a_rerun(spark, tables, output, capsys):
+    run = ["--output", output, "--run-date", "2024-01-15"]
+    for prefix in ("First", "Second"):
+        main(["weekly_report_run", "--data", tables, *run, "--subject-prefix", prefix], spark)
+    capsys.readouterr()
+    main(["queue", *run], spark)
+    assert json.loads(capsys.readouterr().out)["subject"] == "Second"

@@ -15,6 +15,7 @@ from fleetpace.plans.weekly import reports, run
 from fleetpace.plans.weekly.audit import weekly_episode_outcomes
 from fleetpace.plans.weekly.layout import RunFolders
 from fleetpace.plans.weekly.outbox import Mailing
+from fleetpace.plans.weekly.reissue import single_site_reissue
 from fleetpace.rules import DEFAULT_RUN_DATE, Rules
 from fleetpace.sinks.details import read_fleet_detail, read_site_details
 from fleetpace.sinks.tables import read_table
@@ -256,7 +257,7 @@ def test_a_stopped_rerun_leaves_the_last_outbox_whole(
         run.weekly_report_run(spark, empty_dir, output=output)
     outbox = {row.report_site: row for row in read_table(spark, folders.outbox).collect()}
     assert len(exported_ids(outbox[None].detail_folder)) == outbox[None].detail_rows == 13
-    assert len(exported_ids(outbox["SUL"].detail_folder + "/report_site=SUL")) == 7
+    assert len(exported_ids(outbox["SUL"].detail_folder)) == 7
 
 
 @pytest.mark.parametrize(
@@ -273,7 +274,9 @@ def test_a_defective_input_stops_the_run_before_any_write(spark, make_tables, ou
 
 def test_resume_queues_only_what_was_never_sent(spark, week, output, folders):
     run.weekly_report_run(spark, week, output=output)
-    before = files_under(output)
+    before, rankings = files_under(output), rows_of(read_table(spark, folders.rankings))
+    messages = rows_of(read_table(spark, folders.outbox))
+    delivered = [message for message in messages if message[0] in (None, "NORTE")]
 
     for _ in range(2):
         progress = run.report_run_resume(spark, week, output=output)
@@ -287,8 +290,10 @@ def test_resume_queues_only_what_was_never_sent(spark, week, output, folders):
             ("D'AGUA", 1, 0, None, True),
         ],
     )
-    queue = read_table(spark, folders.outbox).select("report_site", "ranking_rows")
-    assert_same_rows(queue, [("SUL", 3), ("D'AGUA", 0)])
+    queue = run.current_queue(spark, output, DEFAULT_RUN_DATE)
+    assert_same_rows(queue.select("report_site", "ranking_rows"), [("SUL", 3), ("D'AGUA", 0)])
+    assert_same_rows(read_table(spark, folders.outbox), delivered + rows_of(queue))
+    assert_same_rows(read_table(spark, folders.rankings), rankings)
     assert read_site_details(spark, folders.site_details).count() == 13
     after = files_under(output)
     assert before.items() <= after.items()
@@ -301,6 +306,8 @@ def test_resume_writes_the_fleet_detail_if_that_is_still_owed(spark, make_tables
     sites = read_site_details(spark, folders.site_details).select("report_site").distinct()
     assert len(fleet_export(spark, folders)) == 13
     assert_same_rows(sites, [("NORTE",), ("D'AGUA",)])
+    ranked = read_table(spark, folders.rankings).groupBy("report_site").count()
+    assert_same_rows(ranked, [(None, 7), ("NORTE", 2)])
 
 
 def test_reissue_replaces_one_site(spark, week, make_tables, output, folders):
@@ -309,7 +316,7 @@ def test_reissue_replaces_one_site(spark, week, make_tables, output, folders):
     episodes = [event(1, site="sul", distance=1), event(2, site="SUL", driver_name="", distance=2)]
     corrected = make_tables(speed_events=episodes, category_history=TRUCKS)
 
-    ranking = reports.single_site_reissue(
+    ranking = single_site_reissue(
         spark, corrected, site="SUL", run_date=DEFAULT_RUN_DATE, output=output
     )
 
@@ -318,9 +325,48 @@ def test_reissue_replaces_one_site(spark, week, make_tables, output, folders):
     assert before.items() <= files_under(output).items()
 
 
+def test_each_message_points_at_its_own_rows_only(spark, make_tables, output, folders):
+    sites = ["D'AGUA", "", "007", "a/b %20:=+é"]
+    tables = make_tables(
+        speed_events=[event(at, site=site, distance=at) for at, site in enumerate(sites)],
+        site_contacts=[contact(at, site, "a@x.test") for at, site in enumerate(sites)],
+        category_history=TRUCKS,
+    )
+    run.weekly_report_run(spark, tables, output=output)
+    queue = read_table(spark, folders.queue).collect()
+    attached = {row.report_site: exported_ids(row.detail_folder) for row in queue}
+    assert attached == {None: [0, 1, 2, 3], **{site: [at] for at, site in enumerate(sites)}}
+
+
+def test_reissue_replaces_every_stored_spelling_and_queues_it(spark, make_tables, output, folders):
+    sites = ("Ponte", "PONTE ", "SUL")
+    others = {
+        "category_history": TRUCKS,
+        "site_contacts": [contact(at, site, "a@x.test") for at, site in enumerate(sites)],
+        "delivery_log": [attempt(at, site, "sent") for at, site in enumerate(sites)],
+    }
+    episodes = [event(1, site="PONTE", distance=1), event(2, site="SUL", distance=2)]
+    tables = make_tables(speed_events=episodes, **others)
+    run.weekly_report_run(spark, tables, output=output)
+    run.report_run_resume(spark, tables, output=output)
+
+    late = event(3, site="ponte", driver_name="Bia", distance=3)
+    tables = make_tables(speed_events=[*episodes, late], **others)
+    single_site_reissue(spark, tables, site="pOnTe", run_date=DEFAULT_RUN_DATE, output=output)
+
+    expected = {"Ponte": [1, 3], "PONTE ": [1, 3], "SUL": [2]}
+    assert site_exports(spark, folders) == expected
+    for row in read_table(spark, folders.outbox).dropna().collect():
+        assert exported_ids(row.detail_folder) == expected.pop(row.report_site)
+        assert ("Bia" in row.ranking_html) == (row.detail_rows == row.ranking_rows == 2)
+    queue = read_table(spark, folders.queue).select("report_site", "ranking_rows")
+    assert_same_rows(queue, [(None, 2), ("Ponte", 2), ("PONTE ", 2)])
+    assert not expected
+
+
 @pytest.mark.parametrize("site", ["OESTE", "x' OR '1'='1", "%", "../NORTE"])
 def test_reissue_of_a_site_without_violations_writes_nothing(spark, week, output, site):
-    ranking = reports.single_site_reissue(
+    ranking = single_site_reissue(
         spark, week, site=site, run_date=DEFAULT_RUN_DATE, output=output
     )
     assert ranking.isEmpty()
