@@ -7,6 +7,7 @@ from contextlib import closing
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 _COMPLETE_MARKER = "_SUCCESS"
+_ABSURD_BYTES = 1 << 64
 
 
 def is_single_machine(spark: SparkSession) -> bool:
@@ -37,8 +38,16 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
 
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once and keep it in the shared folder, where it outlives any executor."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    spark = frame.sparkSession
+    shared_folder(spark)
+    stored = frame.checkpoint()
+    scan = stored._jdf.queryExecution().analyzed()
+    if scan.stats().sizeInBytes() < _ABSURD_BYTES:
+        return stored
+    # A checkpoint inherits its plan's size estimate, which every join multiplies. In a loop that
+    # number gains millions of digits and stalls the planner, so the rows are wrapped without it.
+    rows = spark._jsparkSession.internalCreateDataFrame(scan.rdd(), scan.schema(), False)
+    return DataFrame(rows, spark)
 
 
 def measured_checkpoint(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:

@@ -152,3 +152,11 @@ class TestSharedFolder:
     def test_a_single_machine_gets_one_temporary_folder(self):
         machine = self.session("local[2]", {})
         assert storage.shared_folder(machine) == storage.shared_folder(machine)
+
+
+def test_size_estimates_do_not_explode_over_checkpointed_joins(spark):
+    rows = spark.range(3)
+    for _ in range(10):
+        rows = storage.checkpoint(rows.join(rows, "id"))
+    assert rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1 << 64
+    assert_same_rows(rows, [(0,), (1,), (2,)])
