@@ -36,20 +36,21 @@ def count_recent(events: DataFrame, by: str, lookback: timedelta, name: str) ->
     )
 
 
-def throttle(events: DataFrame, by: str, cooldown: timedelta, lookahead: int = 500) -> DataFrame:
+def throttle(
+    events: DataFrame, by: str, cooldown: timedelta, lookahead: int = 500, max_steps: int = 10_000
+) -> DataFrame:
     """Keep each key's first event, then always the first one more than ``cooldown`` later.
 
     Every choice depends on the one before, so a key's events have to be walked in order. To keep
-    that walk small, a pass sees only the first ``lookahead`` events of each cooldown-long period.
-    If the next choice could lie among those it did not see, it stops and the next pass goes on
-    from there. The result is exact for any ``lookahead``; most data needs one pass.
+    that walk small, a pass sees only the first ``lookahead`` events of each cooldown-long period,
+    and ``max_steps`` of a key in all. If the next choice could lie among those it did not see, it
+    stops and the next pass goes on from there. The result is exact; most data needs one pass.
     """
     kept = []
     while True:
         events = checkpoint(events)
-        walks, found = measured_checkpoint(
-            _walk(events, by, cooldown // _MICROSECOND, lookahead), stopped=F.count_if("stopped")
-        )
+        walks = _walk(events, by, cooldown // _MICROSECOND, lookahead, max_steps)
+        walks, found = measured_checkpoint(walks, stopped=F.count_if("stopped"))
         kept.append(walks.select(F.inline("kept.event")))
         if not found["stopped"]:
             return stack(*kept)
@@ -58,7 +59,7 @@ def throttle(events: DataFrame, by: str, cooldown: timedelta, lookahead: int = 5
         events = events.join(resume, by).where(F.col("event_ts") > F.col("_quiet")).drop("_quiet")
 
 
-def _walk(events: DataFrame, by: str, width: int, lookahead: int) -> DataFrame:
+def _walk(events: DataFrame, by: str, width: int, lookahead: int, max_steps: int) -> DataFrame:
     """One row per key: the events ``kept`` so far, and whether the walk ``stopped`` early."""
     timed = events.select(
         by, epoch_micros(F.col("event_ts")).alias("at"), "event_id", F.struct("*").alias("event")
@@ -67,8 +68,10 @@ def _walk(events: DataFrame, by: str, width: int, lookahead: int) -> DataFrame:
     periods = timed.join(origins, by).withColumn(
         "period", _floor_to(F.col("at") - F.col("origin"), width)
     )
-    last_seen = (F.col("position") == lookahead).alias("last_seen")
-    step = F.struct("at", "event_id", "period", last_seen, "event")
+    in_order = ["at", "event_id"]
+    seen = top_per_group(periods, [by, "period"], in_order, lookahead)
+    seen = seen.withColumn("last_seen", F.col("position") == lookahead)
+    step = F.struct(*in_order, "period", "last_seen", "event")
 
     def advance(walk: Column, event: Column) -> Column:
         last = F.element_at(walk["kept"], -1)
@@ -79,11 +82,12 @@ def _walk(events: DataFrame, by: str, width: int, lookahead: int) -> DataFrame:
 
     start = F.struct(F.slice("steps", 1, 1).alias("kept"), F.lit(False).alias("stopped"))
     return (
-        top_per_group(periods, [by, "period"], ["at", "event_id"], lookahead)
+        top_per_group(seen, [by], in_order, max_steps)
         .groupBy(by)
         .agg(F.sort_array(F.collect_list(step)).alias("steps"))
-        .select(by, F.aggregate("steps", start, advance).alias("walk"))
-        .select(by, "walk.*")
+        .withColumn("walk", F.aggregate("steps", start, advance))
+        .withColumn("stopped", F.col("walk.stopped") | (F.size("steps") == max_steps))
+        .select(by, "walk.kept", "stopped")
     )
 
 

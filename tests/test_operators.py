@@ -153,8 +153,8 @@ def test_recent_events_are_counted_in_order(spark, times):
     assert_same_rows(count_recent(frame(spark, events, EVENTS), "key", DAY, "n"), expected)
 
 
-@pytest.mark.parametrize("lookahead", [1, 3, 500])
-def test_throttle_is_exact_for_any_lookahead(spark, lookahead):
+@pytest.mark.parametrize(("lookahead", "max_steps"), [(1, 999), (3, 999), (500, 999), (5, 20)])
+def test_throttle_is_exact_for_any_lookahead(spark, lookahead, max_steps):
     random = Random(lookahead)
     events = [
         (number, random.choice("aaaabc"), moment(0) + timedelta(hours=random.randrange(240)))
@@ -165,7 +165,8 @@ def test_throttle_is_exact_for_any_lookahead(spark, lookahead):
         if key not in last or at > last[key] + DAY:
             expected.append((number, key, at))
             last[key] = at
-    assert_same_rows(throttle(frame(spark, events, EVENTS), "key", DAY, lookahead), expected)
+    kept = throttle(frame(spark, events, EVENTS), "key", DAY, lookahead, max_steps)
+    assert_same_rows(kept, expected)
 
 
 @pytest.mark.parametrize("crowd_size", [0, 3, 10_000])
