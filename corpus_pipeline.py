@@ -22,10 +22,12 @@ from fleetpace.storage import is_complete, names_in, output_folder
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that read like none of the labelled languages, or have no letter.
 
-    The languages are learned from the documents' own ``lang``; without any label all are dropped.
+    The languages are learned from the documents' own ``lang``; without any label all stay.
     """
-    texts = docs.select("text", F.struct(*all_but(docs)).alias("given"))
-    judged = LanguageIdentifier.fit(docs).identify(texts)
+    identifier = LanguageIdentifier.fit(docs)
+    if not identifier.languages:
+        return docs
+    judged = identifier.identify(docs.select("text", F.struct(*all_but(docs)).alias("given")))
     return judged.where(~F.col("rejected")).select("given.*")
 
 

@@ -34,7 +34,8 @@ def test_each_stage_does_its_part(spark, tmp_path, output):
     ]
     documents = store(spark, tmp_path, CLEAN + odd)
     packed = corpus_pipeline.run(spark, str(tmp_path), output)
-    stages = [spark.read.parquet(f"{output}/{name}/attempt-1") for name, _ in corpus_pipeline.STAGES]
+    folders = (f"{output}/{name}/attempt-1" for name, _ in corpus_pipeline.STAGES)
+    stages = [spark.read.parquet(folder) for folder in folders]
     assert all(stage.dtypes == documents.dtypes for stage in stages[:-1])
     known, distinct, cut, mixed = (Counter(rows_of(stage)) for stage in stages[:-1])
 
@@ -49,7 +50,7 @@ def test_each_stage_does_its_part(spark, tmp_path, output):
 
 
 def test_an_empty_corpus_and_a_run_that_goes_on_after_a_stop(spark, tmp_path, output, monkeypatch):
-    def stop(*_):
+    def stop(*_, **__):
         raise OSError("stopped by the test")
 
     store(spark, tmp_path, [])
@@ -59,3 +60,8 @@ def test_an_empty_corpus_and_a_run_that_goes_on_after_a_stop(spark, tmp_path, ou
     finished = files_under(f"{output}/near_duplicates")
     assert rows_of(corpus_pipeline.run(spark, str(tmp_path), output)) == []
     assert files_under(f"{output}/near_duplicates") == finished
+
+
+def test_without_any_label_no_document_is_rejected(spark):
+    documents = frame(spark, [(key, text, None, "s") for key, text, *_ in CLEAN[:3]], COLUMNS)
+    assert corpus_pipeline.keep_known_languages(spark, documents, "").count() == 3
