@@ -100,8 +100,9 @@ class ProjectionForest:
         )
         size = F.col("size")
         shrinks = F.col("split_from").isNull() | (size <= _STALLED * F.col("split_from"))
-        levels = F.when((size > self.leaf_size) & shrinks, F.ceil(F.log2(size / self.leaf_size)) + 1)
-        node = F.struct("node", "size", "split_from", levels.otherwise(0).alias("levels"))
+        halvings = F.ceil(F.log2(size / self.leaf_size)) + 1
+        levels = F.when((size > self.leaf_size) & shrinks, halvings).otherwise(0)
+        node = F.struct("node", "size", "split_from", levels.alias("levels"))
         while True:
             sizes = broadcast_if_small(placed.groupBy("node").agg(F.count("*").alias("size")))
             nodes, found = measured_checkpoint(
@@ -183,8 +184,8 @@ class ProjectionForest:
 
         links = linked @ tile["copies"].to_numpy()
         roots = _smallest_linked(tile["point"].to_numpy(), linked)
-        found = pa.table({"key": tile["key"], "point": tile["point"], "root": roots, "links": links})
-        return found.filter(links > 0)
+        found = {"key": tile["key"], "point": tile["point"], "root": roots, "links": links}
+        return pa.table(found).filter(links > 0)
 
 
 def _key() -> Column:

@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from fleetpace.llm.columns import all_but, text_or_empty
 from fleetpace.operators.joins import broadcast_if_small
 
+LADDERS = 16
+
 _THINNING = 4
 _RUNGS = 10
 
@@ -42,7 +44,11 @@ def idf_lexicon(
 
 
 def fingerprint(
-    documents: DataFrame, lexicon: DataFrame, *, keys: Sequence[str] = ("doc_id",), ladders: int = 16
+    documents: DataFrame,
+    lexicon: DataFrame,
+    *,
+    keys: Sequence[str] = ("doc_id",),
+    ladders: int = LADDERS,
 ) -> DataFrame:
     """Replace ``text``, and any column called ``fingerprint``, by the text's ``fingerprint``.
 
@@ -80,7 +86,7 @@ def fingerprint(
     return gathered.withColumn("fingerprint", written).select(*restored, "others.*", "fingerprint")
 
 
-def likeness(first: Column, second: Column, *, ladders: int = 16) -> Column:
+def likeness(first: Column, second: Column, *, ladders: int = LADDERS) -> Column:
     """Estimate from two fingerprints, from 0 to 1, how much of their lexicon terms are common.
 
     If a share ``d`` of the terms is in one text only, a ladder runs out of those log4(1 / d)
@@ -102,9 +108,10 @@ def _ladder(ladder: Column) -> Column:
     def descend(state: Column, rung: Column) -> Column:
         salt = ladder * _RUNGS + rung
         signed = F.array_append(state.signatures, F.xxhash64(salt, state.terms))
+        fewer = F.filter(state.terms, lambda term: F.hash(term.bitwiseXOR(salt)) % _THINNING == 0)
         wanted = (rung > 0) & (F.size(state.terms) > 0)
         return F.struct(
-            F.filter(state.terms, lambda term: F.hash(term + salt) % _THINNING == 0).alias("terms"),
+            fewer.alias("terms"),
             F.when(wanted, signed).otherwise(state.signatures).alias("signatures"),
         )
 

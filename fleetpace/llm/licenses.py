@@ -13,7 +13,7 @@ from itertools import pairwise, product
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpace.llm.columns import all_but, bounded_sample, let, lottery, text_or_empty
@@ -47,9 +47,10 @@ class LicenseScanner:
         out, to choose a temperature and a shift of ``unknown`` that calibrate the probabilities.
         """
         vocabulary = sorted({gram for _, text in _notices() for gram in _grams_of(text)})
-        examples = _damaged_notices(documents, vocabulary).union(
+        examples = _damaged_notices(documents.sparkSession, vocabulary).union(
             _background(documents, vocabulary, max_background)
         )
+        # A few thousand examples in a fixed order, so that every run finds the same weights.
         examples = checkpoint(examples.repartition(1).sortWithinPartitions(examples.columns))
         vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "grams", "features")
         learner = LogisticRegression(family="multinomial", regParam=2e-5, standardization=False)
@@ -87,7 +88,8 @@ class LicenseScanner:
                     match.alias("template_match"),
                     (match >= min_match).alias("confirmed"),
                 )
-                return F.when((best.family != UNKNOWN) & (best.probability >= min_probability), found)
+                is_likely = best.probability >= min_probability
+                return F.when(is_likely & (best.family != UNKNOWN), found)
 
             chances = _softmax(self._logits(grams))
             return let(F.array_max(F.zip_with(chances, F.lit(CLASSES), _ranked)), confirm)
@@ -117,11 +119,13 @@ class LicenseScanner:
         tried = held_out.select("label", self._logits(F.col("grams")).alias("logits")).select(
             "*", F.inline(_constant(grid, "array<struct<heat: double, shift: double>>"))
         )
-        adjusted = F.transform(
-            "logits", lambda logit, at: logit / F.col("heat") + (at == 0).cast("int") * F.col("shift")
-        )
-        fit = F.sum(F.log(_softmax(adjusted)[F.col("label")])).alias("fit")
-        _, heat, shift = max(tried.groupBy("heat", "shift").agg(fit)["fit", "heat", "shift"].collect())
+
+        def adjusted(logit: Column, label: Column) -> Column:
+            return logit / F.col("heat") + F.when(label == 0, F.col("shift")).otherwise(0)
+
+        fit = F.sum(F.log(_softmax(F.transform("logits", adjusted))[F.col("label")]))
+        fits = tried.groupBy("heat", "shift").agg(fit.alias("fit"))
+        _, heat, shift = max(fits.select("fit", "heat", "shift").collect())
         intercepts = [intercept / heat for intercept in self.intercepts]
         return replace(
             self,
@@ -172,14 +176,17 @@ def _known_grams(paragraph: Column, vocabulary: list[str]) -> Column:
     def known(words: Column) -> Column:
         following = F.slice(words, 2, F.size(words))
         bigrams = F.zip_with(words, following, lambda one, two: F.concat(one, F.lit(" "), two))
-        return F.array_distinct(F.filter(F.concat(words, bigrams), lambda gram: gram.isin(vocabulary)))
+        grams = F.concat(words, bigrams)
+        return F.array_distinct(F.filter(grams, lambda gram: gram.isin(vocabulary)))
 
     return let(F.transform(words, lambda word: F.when(word.isin(parts), word)), known)
 
 
 def _template_match(grams: Column, templates: Column) -> Column:
-    held = F.transform(templates, lambda each: F.size(F.array_intersect(each, grams)) / F.size(each))
-    return F.array_max(held)
+    def held(template: Column) -> Column:
+        return F.size(F.array_intersect(template, grams)) / F.size(template)
+
+    return F.array_max(F.transform(templates, held))
 
 
 def _softmax(logits: Column) -> Column:
@@ -201,11 +208,11 @@ def _constant(value: object, kind: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), kind)
 
 
-def _damaged_notices(documents: DataFrame, vocabulary: list[str]) -> DataFrame:
+def _damaged_notices(spark: SparkSession, vocabulary: list[str]) -> DataFrame:
     """The notices as they are, and with a tenth of their words left out."""
     notices = [{"label": CLASSES.index(family), "text": text} for family, text in _notices()]
     listed = F.posexplode(_constant(notices, "array<struct<label: int, text: string>>"))
-    variants = documents.sparkSession.range(_VARIANTS).select("id", listed.alias("number", "notice"))
+    variants = spark.range(_VARIANTS).select("id", listed.alias("number", "notice"))
     words = F.filter(
         F.split("notice.text", " "),
         lambda _, at: (F.col("id") == 0) | (lottery("id", "number", at) > 0.1),
@@ -223,4 +230,5 @@ def _background(documents: DataFrame, vocabulary: list[str], limit: int) -> Data
         _known_grams(_paragraphs()[number], vocabulary).alias("grams"),
         (F.pmod(F.xxhash64("text"), 4) == 0).alias("held_out"),
     )
-    return examples.where(_template_match(F.col("grams"), F.flatten(F.map_values(_templates()))) < 0.5)
+    of_any_family = F.flatten(F.map_values(_templates()))
+    return examples.where(_template_match(F.col("grams"), of_any_family) < 0.5)

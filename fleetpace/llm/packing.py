@@ -20,7 +20,7 @@ from pyspark.sql.types import LongType, StructType
 
 from fleetpace.llm.batches import offsets_of, text_portions
 from fleetpace.llm.columns import all_but, shard_count, text_or_empty
-from fleetpace.llm.shipping import ship_model
+from fleetpace.llm.shipping import ship_code, ship_model
 from fleetpace.llm.tokenizing import TextEncoder
 from fleetpace.storage import measured_checkpoint
 
@@ -56,9 +56,10 @@ def pack_pieces(pieces: DataFrame, *, capacity: int, shard_pieces: int = 4096) -
     """Add each piece's ``sequence_id`` and its ``offset`` there, replacing columns of those names.
 
     Needs ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``, and carries all other
-    columns along. Pieces of equal length are placed in order of id and piece, so reruns agree.
+    columns along. Pieces of equal length are placed in order of id and piece.
     Repeated rows are all packed, and an empty table stays empty.
     """
+    ship_code(pieces.sparkSession)
     carried = F.struct(*all_but(pieces, "sequence_id", "offset")).alias("row")
     stored, found = measured_checkpoint(pieces.select(carried), pieces=F.count("*"))
     # A checkpoint is read in the same order by every attempt, so numbering its rows is safe. It
@@ -83,16 +84,10 @@ def pack_pieces(pieces: DataFrame, *, capacity: int, shard_pieces: int = 4096) -
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
-    return (
-        packed.groupBy("sequence_id")
-        .agg(parts.alias("parts"))
-        .select(
-            "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
-            F.col("parts.doc_id").alias("doc_ids"),
-            F.col("parts.offset").alias("offsets"),
-        )
-    )
+    ids = F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
+    sequences = packed.groupBy("sequence_id").agg(parts.alias("parts"))
+    joined = sequences.select("sequence_id", ids, "parts.doc_id", "parts.offset")
+    return joined.toDF("sequence_id", "ids", "doc_ids", "offsets")
 
 
 def best_two_fit(lengths: np.ndarray, capacity: int) -> Iterator[list[int]]:

@@ -39,7 +39,7 @@ _COUNTS = pa.schema(
 
 
 def split_sections(text: Column, after: str, name: str) -> Column:
-    """Sections called ``name`` that end after each match of ``after``, a pattern of bounded length."""
+    """Sections called ``name`` that end with a match of ``after``, a pattern of fixed length."""
     parts = F.array_remove(F.split(text, f"(?<={after})"), "")
     return F.transform(parts, lambda part: _section(name, part))
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpace.llm.columns import all_but, bounded_sample
@@ -85,7 +85,8 @@ class ToxicityScorer:
         and an empty table stays empty.
         """
         evidence = self.voters.evidence(documents.sparkSession)
-        heard = documents.select(F.struct(*all_but(documents, "score")), evidence).toDF("row", "signs")
+        row = F.struct(*all_but(documents, "score"))
+        heard = documents.select(row.alias("row"), evidence.alias("signs"))
         features = [F.lit(1.0), *(value for _, value in self.voters.features(F.col("signs")))]
         logit = sum(feature * weight for feature, weight in zip(features, self.coefficients))
         return heard.select("row.*", (1 / (1 + F.exp(-logit))).alias("score"))

@@ -19,9 +19,10 @@ from fleetpace.storage import checkpoint
 LEXICONS = {
     "insults": "idiot* moron* imbecil* cretin* stupid* dumb dimwit* fool fools loser losers jerk"
     " clown clowns freak creep",
-    "contempt": "scum* trash garbage filth* vermin parasite* subhuman degenerate* pathetic worthless"
-    " disgusting repulsive vile",
-    "profanity": "fuck* motherfuck* shit shitty bullshit asshole* bastard* bitch* dickhead* wanker*",
+    "contempt": "scum* trash garbage filth* vermin parasite* subhuman degenerate* pathetic"
+    " worthless disgusting repulsive vile",
+    "profanity": "fuck* motherfuck* shit shitty bullshit asshole* bastard* bitch* dickhead*"
+    " wanker*",
 }
 
 # Abusive turns of phrase and ways of writing, as RE2 patterns.
@@ -116,7 +117,8 @@ class Voters:
         columns = [np.diff(spaced.bounds)]
         for is_listed in listed:
             hits = (owner << 32 | word)[is_listed[word]]
-            columns += [np.bincount(at >> 32, minlength=len(texts)) for at in (hits, np.unique(hits))]
+            for counted in (hits, np.unique(hits)):
+                columns.append(np.bincount(counted >> 32, minlength=len(texts)))
         columns += [pc.match_substring_regex(texts, pattern) for pattern in self.patterns.values()]
         return np.column_stack(columns)
 

@@ -54,7 +54,8 @@ def test_recall_of_links_at_the_threshold_in_deep_trees(spark):
     lopsided = dice.normal(size=(1500, 64)) + 1
     vectors = np.concatenate([lopsided, turned(lopsided, 0.9801, dice)])
     rows = [(key, list(vector), "x") for key, vector in enumerate(vectors)]
-    found = sorted(rows_of(ProjectionForest(trees=3, leaf_size=32).groups(frame(spark, rows, COLUMNS))))
+    forest = ProjectionForest(trees=3, leaf_size=32)
+    found = sorted(rows_of(forest.groups(frame(spark, rows, COLUMNS))))
     links, true_links = (np.array([row[1] for row in each]) for each in (found, all_pairs(rows)))
     assert (links <= true_links).all() and links.sum() >= 0.97 * true_links.sum()
 

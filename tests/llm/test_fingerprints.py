@@ -22,7 +22,7 @@ def lexicon(spark):
     return idf_lexicon(texts(spark, enumerate(corpus)), max_idf=math.log(20))
 
 
-def test_texts_share_their_main_signature_exactly_if_their_terms_in_the_band_agree(spark, sample_dir):
+def test_main_signatures_agree_exactly_if_the_terms_in_the_band_do(spark, sample_dir):
     rows = sample_rows(sample_dir, "documents", "doc_id", "text")
     terms = {doc_id: set(re.findall(r"[^\W_]+", text.lower())) for doc_id, text in rows}
     counts = Counter(term for some in terms.values() for term in some)

@@ -113,7 +113,7 @@ def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, verified):
 
 
 def test_further_orders_spare_most_verifications(spark, verified):
-    rows = [(number, f"{prose(0, 300)} {prose(number + 1, 150)}") for number in range(30)]
+    rows = [(number, f"{prose(0, 120)} {prose(number + 1, 330)}") for number in range(30)]
     groups = JaccardJoin(common_shingles=0, orders=4).groups(texts(spark, rows))
     assert all(doc_id == root for doc_id, _, root, _ in rows_of(groups))
     candidates, compared = verified

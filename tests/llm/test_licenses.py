@@ -25,7 +25,8 @@ UNSEEN = {
     "Photo by A. Person, licensed CC BY 4.0": "CC-BY",
     "Shared under CC BY-NC-SA 4.0.": "CC-BY-NC",
     "© 2021 Example Ltd. ALL RIGHTS RESERVED.": "proprietary",
-    "The author placed this in the public domain: it has been dedicated to the public.": "public-domain",
+    "The author placed this in the public domain: it has been dedicated"
+    " to the public.": "public-domain",
 }
 OTHERS = [
     "Licensed under the Frobnicate Community License.",
@@ -46,7 +47,8 @@ MARKS = {
 @pytest.fixture(scope="module")
 def scanner(spark):
     ordinary = [f"{prose(seed, 20, 'bb')} mit {seed}" for seed in range(200)]
-    return LicenseScanner.fit(texts(spark, enumerate([*ordinary, None, "", "All rights reserved."])))
+    ordinary += [None, "", "All rights reserved."]
+    return LicenseScanner.fit(texts(spark, enumerate(ordinary)))
 
 
 def test_the_job_on_the_sample(spark, sample_dir):

@@ -20,7 +20,8 @@ COLUMNS = "doc_id long, text string, source string"
 def reshared_targets(sizes: Counter) -> dict:
     """Share the budget by weight, and share again what exceeds a cap, until nothing does."""
     names = sorted(sizes, key=lambda name: (name is None, name))
-    weights, budget, targets = dict(zip(names, cycle((5, 2, 1)))), Fraction(3, 2) * sizes.total(), {}
+    weights = dict(zip(names, cycle((5, 2, 1))))
+    budget, targets = Fraction(3, 2) * sizes.total(), {}
     while weights:
         shares = {name: budget * weight / sum(weights.values()) for name, weight in weights.items()}
         full = {name: 2 * sizes[name] for name in shares if shares[name] > 2 * sizes[name]}

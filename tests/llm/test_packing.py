@@ -17,7 +17,7 @@ from fleetpace.llm.tokenizing import TextEncoder, WordEncoder, tokenizer_file
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import prose, sample_rows, texts, with_extras
 
-TRICKY = [*" \t\n\x0b\x1c\x85\xa0 \x00́İΣßé😀'.1aB", "'s", "<|endoftext|>", "word"]
+TRICKY = [*" \t\n\x0b\x1c\x85\xa0\u2028\x00\u0301İΣßé😀'.1aB", "'s", "<|endoftext|>", "word"]
 
 
 @pytest.fixture(scope="module")
@@ -70,7 +70,8 @@ def test_a_tokenizer_that_keeps_white_space_is_not_cached_by_word():
 
 def test_two_pieces_replace_the_smallest_where_greedy_filling_needs_another_bin():
     lengths = np.array([2, 3, 3, 3, 4, 5])
-    assert [lengths[items].tolist() for items in best_two_fit(lengths, 10)] == [[5, 3, 2], [4, 3, 3]]
+    bins = [lengths[items].tolist() for items in best_two_fit(lengths, 10)]
+    assert bins == [[5, 3, 2], [4, 3, 3]]
 
 
 @settings(max_examples=300)
@@ -83,7 +84,8 @@ def test_every_item_is_packed_once_within_the_capacity(lengths):
 
 def test_the_job_on_the_sample(spark, sample_dir, plain_ids):
     packed = packed_sequences(spark, sample_dir).toArrow()
-    pieces = expected_pieces(sample_rows(sample_dir, "documents", "doc_id", "text"), plain_ids, 4096)
+    rows = sample_rows(sample_dir, "documents", "doc_id", "text")
+    pieces = expected_pieces(rows, plain_ids, 4096)
     assert_same_rows(packed.select(range(5)), [(*row[:4], zlib.crc32(row[4])) for row in pieces])
     sizes = sequence_sizes(rows_of(packed.select(["sequence_id", "offset", "length"])))
     assert max(sizes) <= 4096 and len(sizes) <= math.ceil(sum(sizes) / 4096) + 1

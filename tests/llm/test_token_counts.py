@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import accumulate, pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -36,8 +37,8 @@ def token_by_token(doc_id, name, lengths, spans, rule) -> list[tuple]:
     counts = Counter(map(CHOICES[rule], held))
     crossing = Counter(CHOICES[rule](each) for each in held if len(each) > 1)
     return [
-        (doc_id, n, name, sum(lengths[:n]), sum(lengths[: n + 1]), counts[n], crossing[n], len(spans))
-        for n in range(len(lengths))
+        (doc_id, number, name, start, end, counts[number], crossing[number], len(spans))
+        for number, (start, end) in enumerate(pairwise(accumulate(lengths, initial=0)))
     ]
 
 
@@ -67,7 +68,8 @@ def test_sections_that_cut_through_tokens_and_characters(spark, encoder, offsets
 
 def test_fields(spark, encoder):
     text, sections = joined_fields({name: F.col(name) for name in ("title", "note", "body")}, " ")
-    table = frame(spark, [(1, "Hello", None, "world")], "doc_id long, title string, note string, body string")
+    columns = "doc_id long, title string, note string, body string"
+    table = frame(spark, [(1, "Hello", None, "world")], columns)
     counted = count_tokens(table.withColumn("text", text), sections, encoder)
     shown = counted.select("name", "n_tokens", "n_crossing")
     assert rows_of(shown) == [("title", 1, 0), ("note", 0, 0), ("body", 2, 1)]

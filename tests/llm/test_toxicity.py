@@ -28,7 +28,7 @@ def corpus(abuse: list[str]) -> list[tuple]:
 
 @pytest.fixture(scope="module")
 def unsupervised(spark):
-    abuse = ["idiot", "Moron!", "scum", "worthless", "you are stupid", "shut up", "bastard", "nitwit"]
+    abuse = "idiot, Moron!, scum, worthless, you are stupid, shut up, bastard, nitwit".split(", ")
     return ToxicityScorer.fit(texts(spark, [*corpus(abuse), (None, None), (1, "")]))
 
 
@@ -43,7 +43,8 @@ def test_accuracies_and_echoes_are_learned_without_labels():
 
     model = LabelModel.fit(patterns, counts, 0 * counts, 0 * counts)
     assert model.prevalence == pytest.approx(0.2, abs=0.02)
-    assert model.accuracies(patterns, counts) == pytest.approx(toxic @ votes / votes.sum(0), abs=0.04)
+    right = toxic @ votes / votes.sum(axis=0)
+    assert model.accuracies(patterns, counts) == pytest.approx(right, abs=0.04)
     assert model.parents[5:].tolist() == [4, 4]
     assert model.posterior(np.array([[0, 0, 0, 0, 1, 1, 1]])) < 0.1
 
@@ -81,7 +82,8 @@ def test_a_few_labels_teach_another_language(spark):
 
 def test_odd_rows(spark, unsupervised):
     long = prose(1, 300_000)
-    rows = [(1, None), (2, ""), (3, long), (None, f"{long} worthless idiot"), *[(4, "idiot scum")] * 2]
+    rows = [(1, None), (2, ""), (3, long), (None, f"{long} worthless idiot")]
+    rows += [(4, "idiot scum")] * 2
     scored = unsupervised.score(with_extras(texts(spark, rows), "score", "row", "signs"))
     null, empty, clean, late, first, second = (row[-1] for row in rows_of(scored))
     assert scored.columns == ["doc_id", "text", "row", "signs", "odd.`name", "score"]
