@@ -56,7 +56,7 @@ def attribute(events: DataFrame, sessions: DataFrame, how: str = "left") -> Data
 
 
 def of_vehicles_in(rows: DataFrame, others: DataFrame) -> DataFrame:
-    """The ``rows`` whose plate occurs in ``others``, which keeps the rest out of a later shuffle."""
+    """The ``rows`` whose plate occurs in ``others``, to spare the rest a later shuffle."""
     plates = broadcast_if_small(others.select(norm("plate").alias("_wanted")).distinct())
     return rows.join(plates, norm("plate") == F.col("_wanted"), "left_semi")
 

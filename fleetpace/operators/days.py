@@ -49,4 +49,5 @@ class Days:
         except ValueError:
             # A year beyond Python's calendar may be wanted; the folder of nulls never is.
             return bool(day)
-        return any(first <= end and start <= first + int(further or 0) for start, end in self.ranges)
+        last = first + int(further or 0)
+        return any(first <= end and start <= last for start, end in self.ranges)

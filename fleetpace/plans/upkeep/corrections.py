@@ -26,7 +26,9 @@ _READ = ("event_id", "plate", "event_ts", "duration_s", "driver_name", "site", "
 _REPORT = ["run_date", "report_site"]
 _ENTRY = schema(run_date=DAY, report_site=TEXT, driver_name=TEXT, site=TEXT)
 _RANKINGS = StructType([*_ENTRY, *schema(violation_count=WHOLE, position=WHOLE)])
-_FIGURES = schema(count_before=WHOLE, position_before=WHOLE, count_after=WHOLE, position_after=WHOLE)
+_FIGURES = schema(
+    count_before=WHOLE, position_before=WHOLE, count_after=WHOLE, position_after=WHOLE
+)
 _NOTICES = StructType([*_ENTRY, *schema(notice=TEXT), *_FIGURES])
 
 
@@ -65,7 +67,8 @@ def ranking_correction_notices(
     merged = {week: f"{loaded.get(week)} {corrections.get(week)}" for week in loaded | corrections}
     before = StoredWeeks(spark, f"{folder}/published_rankings", _RANKINGS).refresh(loaded, ranked)
     after = StoredWeeks(spark, f"{folder}/rankings", _RANKINGS).refresh(merged, brought_up_to_date)
-    notices = _notices(before, after, rules.ranking_size).where(F.col("run_date").isin(*corrections))
+    was_touched = F.col("run_date").isin(list(corrections))
+    notices = _notices(before, after, rules.ranking_size).where(was_touched)
     return StoredWeeks(spark, f"{folder}/notices", _NOTICES).refresh(merged, lambda _weeks: notices)
 
 
@@ -82,9 +85,15 @@ def _notices(before: DataFrame, after: DataFrame, ranking_size: int) -> DataFram
         rankings.toDF(*_ENTRY.names, f"count_{side}", f"position_{side}")
         for side, rankings in (("before", before), ("after", after))
     )
-    paired = stack(*sides).groupBy(*_ENTRY.names).agg(*(F.max(at).alias(at) for at in _FIGURES.names))
-    was_listed, is_listed = (F.col(f"position_{side}") <= ranking_size for side in ("before", "after"))
+    figures = (F.max(name).alias(name) for name in _FIGURES.names)
+    paired = stack(*sides).groupBy(*_ENTRY.names).agg(*figures)
+    was_listed = F.col("position_before") <= ranking_size
+    is_listed = F.col("position_after") <= ranking_size
     recounted = F.when(F.col("count_before") != F.col("count_after"), "recounted")
-    notice = F.when(was_listed & is_listed, recounted).when(was_listed, "cleared").when(is_listed, "named")
+    notice = (
+        F.when(was_listed & is_listed, recounted)
+        .when(was_listed, "cleared")
+        .when(is_listed, "named")
+    )
     counted = paired.fillna(0, ["count_before", "count_after"])
     return counted.withColumn("notice", notice).dropna(subset="notice")

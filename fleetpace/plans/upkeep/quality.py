@@ -52,7 +52,8 @@ def failing_rows(table: DataFrame, checks: dict[str, Column]) -> DataFrame:
     if REPEATED in checks:
         key = ["event_id"] if "event_id" in table.columns else table.columns
         single, others = split_by_repeats(table, *key)
-        suspects = single.withColumn("copies", F.lit(1)).where(fails_any).drop("copies").union(others)
+        faulty = single.withColumn("copies", F.lit(1)).where(fails_any).drop("copies")
+        suspects = faulty.union(others)
     else:
         suspects = table.where(fails_any)
     failed = F.array_compact(F.array(*(F.when(fails, name) for name, fails in checks.items())))

@@ -57,7 +57,8 @@ def test_live_catches_up_with_an_inbox(spark, tables, tmp_path, output):
     for number in (1, 2):
         write_rows(inbox / "speed_events" / f"{number}.parquet", "speed_events", [event(7)])
     folders = ["--data", tables, "--inbox", str(inbox), "--output", output]
-    main(["live", "violation_alerts", *folders, "--files-per-batch=1", "--state-partitions=3"], spark)
+    sizes = ["--files-per-batch", "1", "--state-partitions", "3"]
+    main(["live", "violation_alerts", *folders, *sizes], spark)
     assert rows_of(spark.read.parquet(f"{output}/alerts").select("event_id")) == [(7,)]
     stores = Path(output).glob("checkpoints/alerts/state/*/[0-9]*")
     assert {store.name for store in stores} == {"0", "1", "2"}

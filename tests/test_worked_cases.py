@@ -44,8 +44,9 @@ def test_one_driver_for_each_episode(spark, make_tables):
     episodes = [event(number, clock(time), driver_name=" ") for number, time in enumerate(times)]
     episodes += [event(5, clock("09:00"), driver_name="Eva ")] * 2
     episodes += [event(6, plate=None, driver_name=None), event(7, None, driver_name=None)]
+    tables = make_tables(speed_events=episodes, driver_sessions=spells)
     assert_same_rows(
-        single_driver_attribution(spark, make_tables(speed_events=episodes, driver_sessions=spells)),
+        single_driver_attribution(spark, tables),
         [
             (0, "ANA", "session", 1),
             (1, "BIA", "session", 3),
@@ -86,8 +87,9 @@ def test_a_missing_number_comes_from_the_last_user_of_the_key(spark, make_tables
         event(7, clock("08:00"), key_id="", driver_id="1", driver_name=""),
         event(8, clock("09:00"), key_id="", driver_name=None),
     ]
+    tables = make_tables(speed_events=episodes, category_history=TRUCKS)
     assert_same_rows(
-        employee_violations_by_key(spark, make_tables(speed_events=episodes, category_history=TRUCKS)),
+        employee_violations_by_key(spark, tables),
         [("1", "ZECA", 2, 0, 1), ("2", "BIA", 2, 2, 1), (None, "ANA", 3, 0, 1)],
     )
 
@@ -112,7 +114,8 @@ def test_the_category_that_was_registered_on_the_day(spark, make_tables):
 
 
 def test_periods_of_one_category_and_site(spark, make_tables):
-    register = [listed("P1", JAN_1, "a"), listed("p1 ", JAN_8, "A "), listed("P1", JAN_8, None, "N")]
+    register = [listed("P1", JAN_1, "a"), listed("p1 ", JAN_8, "A ")]
+    register += [listed("P1", JAN_8, None, "N")]
     register += [listed("P1", JAN_15, "A", site) for site in (None, "SUL", "NORTE")]
     register += [listed("P1", JAN_29, "A"), listed("P2", JAN_1, None), listed("P2", JAN_29, None)]
     register += [listed(" ", JAN_1), listed("P3", None)]
@@ -145,7 +148,7 @@ def test_every_row_of_a_site_report_is_accounted_for(spark, make_tables):
 
 def test_listed_drivers_are_followed_into_the_next_calendar_week(spark, make_tables):
     weeks = {
-        "2024-01-07 23:59:59": [("Bia", "N"), ("Bia", "N"), ("ana", "N"), ("Ana", "n"), ("Rui", "N")],
+        "2024-01-07 23:59:59": [*[("Bia", "N")] * 2, ("ana", "N"), ("Ana", "n"), ("Rui", "N")],
         "2024-01-08 00:00:00": [("Ana", "S"), ("Rui", "S"), ("Rui", "S"), ("Bia", None)],
         "2024-01-22 00:00:00": [("Rui", "S")],
     }
@@ -174,7 +177,7 @@ def test_reports_that_never_went_out(spark, make_tables):
             event(4, site=None),
             event(5, None),
         ],
-        site_contacts=[contact(1, "NORTE", "a@x.test"), contact(2, "Norte", ""), contact(3, "norte")],
+        site_contacts=[contact(1, "NORTE", "a@x"), contact(2, "Norte", ""), contact(3, "norte")],
         delivery_log=[
             attempt(1, "NORTE", "sent"),
             attempt(2, "NORTE", "failed", minute=1),
@@ -186,15 +189,19 @@ def test_reports_that_never_went_out(spark, make_tables):
     )
     assert_same_rows(
         undelivered_reports(spark, tables),
-        [(JAN_8, "NORTE", 1, 0, None), (JAN_15, "Norte", 1, 0, None), (JAN_15, None, 2, 2, "deferred")],
+        [
+            (JAN_8, "NORTE", 1, 0, None),
+            (JAN_15, "Norte", 1, 0, None),
+            (JAN_15, None, 2, 2, "deferred"),
+        ],
     )
 
 
 def test_sites_are_held_to_the_mean_of_their_vehicles_categories(spark, make_tables):
     register = [listed("P1", JAN_8, site=site) for site in ("SUL", "NORTE", None)]
     register += [listed("P2", JAN_8), listed("P3", JAN_8, "LEVE", "SUL"), listed(" ", JAN_8)]
-    episodes = [event(1), event(1), event(2, plate="p1 ", site="SUL"), event(3), event(4, plate="P2")]
-    episodes += [event(5, plate=" "), event(6, "2024-01-15"), event(7, None)]
+    episodes = [event(1), event(1), event(2, plate="p1 ", site="SUL"), event(3)]
+    episodes += [event(4, plate="P2"), event(5, plate=" "), event(6, "2024-01-15"), event(7, None)]
     assert_same_rows(
         site_risk_comparison(spark, make_tables(speed_events=episodes, category_history=register)),
         [
