@@ -3,7 +3,7 @@
 import math
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -44,6 +44,11 @@ def shard_count(total: int, per_shard: int) -> int:
     return max(1, math.ceil(total / per_shard))
 
 
+def spread_count(spark: SparkSession, total: int, per_shard: int) -> int:
+    """As :func:`shard_count`, but with a shard for every shuffle partition at least."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), shard_count(total, per_shard))
+
+
 def lottery(*keys: Column | str) -> Column:
     """A number in [0, 1) that looks random and depends only on ``keys``."""
     return F.shiftrightunsigned(F.xxhash64(*keys), 11) / float(1 << 53)

@@ -15,27 +15,28 @@ Three things keep large groups from becoming all their pairs:
 Shingles are compared by 64-bit hashes.
 """
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
+from itertools import product, starmap
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from fleetpace.llm.batches import Words, mix, offsets_of, run_starts, text_portions
-from fleetpace.llm.columns import text_or_empty
+from fleetpace.llm.columns import spread_count, text_or_empty
 from fleetpace.llm.shipping import ship_code
 from fleetpace.operators.components import connected_components
 from fleetpace.operators.joins import broadcast_if_small
-from fleetpace.storage import checkpoint
+from fleetpace.storage import checkpoint, measured_checkpoint
 
-_PORTION_BYTES = 4 << 20
+_PORTION_BYTES = 2 << 20
 _COUNTING_BYTES = 32 << 20
+_BATCH_SHINGLES = 1 << 19
 _LOCALLY_COMMON = 3
 _CLASS_BITS = 6
 
@@ -190,33 +191,41 @@ class JaccardJoin:
             "doc_id long, size long, digest binary, tokens array<long>, prefixes array<array<int>>",
         )
 
-    def _alike(self, overlap: Column) -> Column:
-        """Whether the sets ``a`` and ``b`` would link if they had ``overlap`` in common."""
-        return 100 * overlap >= self.min_percent * (F.col("a.size") + F.col("b.size") - overlap)
+    def _alike(self, overlap: Column | int, sizes: Column | int) -> Column | bool:
+        """Whether two sets would link with ``overlap`` in common, given the sum of their sizes."""
+        return 100 * overlap >= self.min_percent * (sizes - overlap)
 
-    def _candidates(self, left: DataFrame, right: DataFrame, on: list[str], wanted: Column):
+    def _candidates(
+        self, left: DataFrame, right: DataFrame, on: list[str], wanted: Column, hub: str
+    ) -> DataFrame:
         """Pairs of postings that could link if the token that they share were their first."""
         reach = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
-        ids = "a.doc_id", "b.doc_id"
-        pairs = left.alias("a").join(right.alias("b"), on).where(wanted & self._alike(reach))
-        return pairs.select(F.least(*ids).alias("first_id"), F.greatest(*ids).alias("second_id"))
+        sizes, ids = F.col("a.size") + F.col("b.size"), ("a.doc_id", "b.doc_id")
+        return _in_batches(
+            left.alias("a")
+            .join(right.alias("b"), on)
+            .where(wanted & self._alike(reach, sizes))
+            .groupBy(F.least(*ids).alias("first_id"), F.greatest(*ids).alias("second_id"))
+            .agg(F.min(hub).alias("hub"), F.max(sizes).alias("work"))
+        )
 
     def _pivot_pairs(self, postings: DataFrame) -> DataFrame:
         """Pair each list's members with the one that has the fewest rarer shingles."""
         central = F.min(F.struct("place", "doc_id", "size")).alias("pivot")
-        pivots = postings.groupBy("token").agg(central).select("token", "pivot.*")
+        pivots = checkpoint(postings.groupBy("token").agg(central).select("token", "pivot.*"))
         others = F.col("a.doc_id") != F.col("b.doc_id")
-        return self._candidates(postings, broadcast_if_small(pivots), ["token"], others)
+        return self._candidates(postings, pivots, ["token"], others, hub="b.doc_id")
 
     def _pairs_across(self, postings: DataFrame) -> DataFrame:
         """Pair the members of each list that are in different groups.
 
         A list's largest group stands on one side of the join only, so its own pairs never arise.
         """
+        postings = checkpoint(postings)
         groups = postings.groupBy("token", "group").count()
         largest = F.max(F.struct("count", "group"))["group"].alias("largest")
         mixed = groups.groupBy("token").agg(largest, F.count("*").alias("groups"))
-        mixed = broadcast_if_small(mixed.where(F.col("groups") > 1).select("token", "largest"))
+        mixed = checkpoint(mixed.where(F.col("groups") > 1).select("token", "largest"))
         listed = checkpoint(postings.join(mixed, "token"))
 
         slices = F.ceil(F.col("members") / self.crowd)
@@ -225,7 +234,7 @@ class JaccardJoin:
             "slice", F.explode(F.sequence(F.lit(0), slices - 1))
         )
         once = (F.col("b.group") == F.col("b.largest")) | (F.col("a.group") < F.col("b.group"))
-        return self._candidates(visiting, staying, ["token", "slice"], once)
+        return self._candidates(visiting, staying, ["token", "slice"], once, hub="b.largest")
 
     def _filtered(self, pairs: DataFrame, profiles: DataFrame) -> DataFrame:
         """The pairs whose prefixes share enough tokens under every order.
@@ -234,33 +243,36 @@ class JaccardJoin:
         have no more in common than their prefixes do, plus what follows one of them.
         """
 
-        def passes(order: int) -> Column:
-            a, b = F.col("a.prefixes")[order], F.col("b.prefixes")[order]
-            common = F.size(a) - F.size(F.array_except(a, b))
-            rest = F.greatest(F.col("a.size") - F.size(a), F.col("b.size") - F.size(b))
-            return (common > 0) & self._alike(common + rest)
+        def passes(first: tuple, second: tuple) -> bool:
+            (size_a, orders_a), (size_b, orders_b) = first, second
+            for a, b in zip(orders_a, orders_b):
+                common, rest = _overlap(a, b), max(size_a - len(a), size_b - len(b))
+                if not (common and self._alike(common + rest, size_a + size_b)):
+                    return False
+            return True
+
+        def sift(batch: pa.Table, members: pa.Table) -> pa.Table:
+            prefixes = ([np.sort(one) for one in each] for each in members["prefixes"].to_numpy())
+            met = _meet(batch, members, zip(members["size"].to_pylist(), prefixes))
+            return batch.filter([any(starmap(passes, sides)) for sides in met])
 
-        pairs = checkpoint(pairs.distinct())
-        sides = _involved(profiles.select("doc_id", "size", "prefixes"), pairs)
-        under_all = reduce(and_, map(passes, range(self.orders)))
-        return _both_sides(pairs, sides).where(under_all).select(*pairs.columns)
+        members = profiles.select("doc_id", "size", "prefixes")
+        return _with_members(pairs, members).applyInArrow(sift, pairs.schema)
 
     def _verified(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
         """The pairs that link, with their similarity. Only their texts are shingled again."""
 
-        def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for rows in text_portions(batch["text"], _PORTION_BYTES):
-                    sets = _lists(list(self._sets(batch["text"][rows])), np.int64)
-                    yield pa.record_batch({"doc_id": batch["doc_id"][rows], "shingles": sets})
+        def similarity(a: np.ndarray, b: np.ndarray) -> float:
+            common, sizes = _overlap(a, b), len(a) + len(b)
+            return common / (sizes - common) if common and self._alike(common, sizes) else 0.0
 
-        pairs = checkpoint(pairs)
-        sets = _involved(texts, pairs).mapInArrow(shingle, "doc_id long, shingles array<long>")
-        sides = sets.withColumn("size", F.size("shingles").cast("long"))
-        common = F.size(F.array_intersect("a.shingles", "b.shingles")).cast("long")
-        similarity = common / (F.col("a.size") + F.col("b.size") - common)
-        linked = _both_sides(pairs, sides).where(self._alike(common))
-        return linked.select(*pairs.columns, similarity.alias("similarity"))
+        def verify(batch: pa.Table, members: pa.Table) -> pa.Table:
+            met = _meet(batch, members, self._sets(members["text"].combine_chunks()))
+            best = np.array([max(starmap(similarity, sides)) for sides in met])
+            return batch.drop_columns("batch").append_column("similarity", [best]).filter(best > 0)
+
+        batches = _with_members(checkpoint(pairs), texts)
+        return batches.applyInArrow(verify, "first_id long, second_id long, similarity double")
 
 
 def _lists(arrays: list[np.ndarray], kind: type) -> pa.ListArray:
@@ -290,11 +302,38 @@ def _shared_postings(profiles: DataFrame) -> DataFrame:
     return postings.join(checkpoint(counted.where(F.col("members") > 1)), "token")
 
 
-def _involved(rows: DataFrame, pairs: DataFrame) -> DataFrame:
-    ids = pairs.select(F.explode(F.array(*pairs.columns)).alias("doc_id")).distinct()
-    return rows.join(broadcast_if_small(ids), "doc_id", "left_semi")
-
+def _in_batches(pairs: DataFrame) -> DataFrame:
+    """Deal pairs into batches of bounded ``work``, keeping those around one ``hub`` together.
 
-def _both_sides(pairs: DataFrame, sides: DataFrame) -> DataFrame:
-    with_first = pairs.join(sides.alias("a"), F.col("first_id") == F.col("a.doc_id"))
-    return with_first.join(sides.alias("b"), F.col("second_id") == F.col("b.doc_id"))
+    A document then travels once to each batch that needs it, and not once for each pair. A hub
+    with more work than half a batch is divided.
+    """
+    pairs, found = measured_checkpoint(pairs, work=F.sum("work"))
+    work = found["work"] or 1
+    batches = spread_count(pairs.sparkSession, work, _BATCH_SHINGLES)
+    hubs = pairs.groupBy("hub").agg(F.ceil(F.sum("work") / (work / batches / 2)).alias("parts"))
+    heavy = broadcast_if_small(hubs.where(F.col("parts") > 1))
+    part = F.pmod(F.xxhash64("first_id", "second_id"), F.coalesce("parts", F.lit(1)))
+    batch = F.pmod(F.xxhash64("hub", part), batches).alias("batch")
+    return pairs.join(heavy, "hub", "left").select("first_id", "second_id", batch)
+
+
+def _with_members(pairs: DataFrame, rows: DataFrame) -> PandasCogroupedOps:
+    """Each batch of pairs beside the ``rows`` of the documents in it."""
+    ends = F.explode(F.array("first_id", "second_id")).alias("doc_id")
+    needed = broadcast_if_small(pairs.select(F.col("batch").alias("needed_in"), ends).distinct())
+    return pairs.groupBy("batch").cogroup(rows.join(needed, "doc_id").groupBy("needed_in"))
+
+
+def _meet(pairs: pa.Table, members: pa.Table, values: Iterable) -> Iterator[Iterable[tuple]]:
+    """For each pair, the ``values`` of its two members; several if an id has several rows."""
+    by_id = defaultdict(list)
+    for doc_id, value in zip(members["doc_id"].to_pylist(), values):
+        by_id[doc_id].append(value)
+    for first, second in zip(pairs["first_id"].to_pylist(), pairs["second_id"].to_pylist()):
+        yield product(by_id[first], by_id[second])
+
+
+def _overlap(a: np.ndarray, b: np.ndarray) -> int:
+    """How many values of ``a`` are in the sorted ``b``."""
+    return int(np.count_nonzero(b[np.searchsorted(b[:-1], a)] == a)) if len(b) else 0
