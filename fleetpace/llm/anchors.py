@@ -28,6 +28,7 @@ _PASSAGES = pa.schema(
     {
         "home": pa.int64(),
         "is_split": pa.bool_(),
+        "bundle": pa.int64(),
         "doc_id": pa.int64(),
         "variant": pa.int64(),
         "start": pa.int64(),
@@ -65,8 +66,8 @@ class Router:
     def passages(self, bundled: DataFrame) -> DataFrame:
         """The passages that may repeat, from rows of ``bundle``, ``doc_id``, ``variant``, ``data``.
 
-        Returns ``home``, ``is_split``, ``doc_id``, ``variant``, ``start`` and ``passage``. Anchors
-        are counted within a bundle first, and travel as packed arrays of 32-bit integers.
+        Each ``passage`` has the first three of those, its ``start``, its ``home`` and whether that
+        ``is_split``. Anchors are counted within a bundle first, and travel as packed integers.
         """
         # Spark asks for plain functions here, and finds the number of their arguments.
         counted = bundled.groupBy("bundle").applyInArrow(lambda rows: self._count(rows), _PARCELS)
@@ -127,6 +128,7 @@ class Router:
             columns = {
                 "home": (mix(address[firsts]) + blocks.label[block] % ways).view(np.int64),
                 "is_split": ways > 1,
+                "bundle": bundle["bundle"].take(blocks.row[block]),
                 "doc_id": bundle["doc_id"].take(blocks.row[block]),
                 "variant": bundle["variant"].take(blocks.row[block]),
                 "start": blocks.start[block] + start,

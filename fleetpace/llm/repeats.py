@@ -14,27 +14,22 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from fleetpace.llm.anchors import Router
-from fleetpace.llm.batches import offsets_of, portions, run_starts
-from fleetpace.llm.columns import all_but, shard_count, text_bytes, text_or_empty
+from fleetpace.llm.batches import mix, offsets_of, portions, run_starts
+from fleetpace.llm.columns import all_but, spread_count, text_bytes, text_or_empty
 from fleetpace.llm.run_index import RunLengthIndex
 from fleetpace.llm.shipping import ship_code
 
 _INDEX_BYTES = 56_000
-_MARKS = pa.schema(
-    {
-        "doc_id": pa.int64(),
-        "variant": pa.int64(),
-        "start": pa.int64(),
-        "end": pa.int64(),
-        "pending": pa.binary(),
-    }
-)
+_SPAN = np.dtype([(name, "<i8") for name in ("bundle", "doc_id", "variant", "start", "end")])
+# Spans travel in packed parcels. Those that are still pending come with their windows' bytes.
+_PARCELS = pa.schema({"address": pa.int64(), "spans": pa.binary(), "windows": pa.binary()})
 _ADDED = pa.schema(
     {
         "text": pa.string(),
@@ -66,9 +61,7 @@ def remove_repeats(
     if not 8 <= min_bytes <= 1 << 20:
         raise ValueError("min_bytes must be from 8 to a million")
     ship_code(documents.sparkSession)
-    tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bundles = max(tasks, shard_count(text_bytes(documents), bundle_bytes))
-    bundle = F.pmod(F.xxhash64("doc_id", "variant"), bundles)
+    bundles = spread_count(documents.sparkSession, text_bytes(documents), bundle_bytes)
     carried = F.struct(*all_but(documents, *_ADDED.names)).alias("row")
     bundled = documents.select(
         F.col("doc_id").cast("long"),
@@ -76,18 +69,20 @@ def remove_repeats(
         text_or_empty().cast("binary").alias("data"),
         F.col("text").isNull().alias("is_null"),
         carried,
-    ).withColumn("bundle", bundle)
+    ).withColumn("bundle", F.pmod(F.xxhash64("doc_id", "variant"), bundles))
 
     passages = Router(min_bytes, bundles, crowd).passages(bundled)
-    marks = (
+    parcels = from_arrow_schema(_PARCELS)
+    spans = (
         passages.repartition(bundles, "home")
         .sortWithinPartitions("home")
-        .mapInArrow(lambda batches: _mark(batches, min_bytes), from_arrow_schema(_MARKS))
+        .mapInArrow(lambda batches: _mark(batches, min_bytes, bundles), parcels)
+        .groupBy("address")
+        .applyInArrow(lambda some: _settle(some, min_bytes), parcels)
     )
-    spans = _settled(marks).withColumn("bundle", bundle)
     cut = (
         bundled.groupBy("bundle")
-        .cogroup(spans.groupBy("bundle"))
+        .cogroup(spans.groupBy("address"))
         .applyInArrow(_cut, StructType([bundled.schema["row"], *from_arrow_schema(_ADDED)]))
         .select("row.*", *_ADDED.names)
     )
@@ -95,17 +90,25 @@ def remove_repeats(
     return cut.select(*all_but(documents, *appended), *appended)
 
 
-def _mark(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Index a stream of passages that is sorted by home, a few whole homes at a time."""
+def _mark(
+    batches: Iterator[pa.RecordBatch], min_bytes: int, addresses: int
+) -> Iterator[pa.RecordBatch]:
+    """Index a stream of passages that is sorted by home, a few whole homes at a time.
+
+    A pending window is addressed by a hash of all its bytes, which scatters even a crowded home.
+    """
+    weights = mix(np.arange(1, min_bytes + 1, dtype=np.uint64))
     for passages in _whole_homes(batches):
         starts = run_starts(passages["home"].to_numpy())
         sizes = np.add.reduceat(pc.binary_length(passages["passage"]).to_numpy(), starts)
         bounds = np.append(starts, len(passages))
-        marks = [
+        found = (
             _long_matches(passages[bounds[homes.start] : bounds[homes.stop]], min_bytes)
             for homes in portions(sizes, _INDEX_BYTES)
-        ]
-        yield pa.concat_batches(marks)
+        )
+        marked, pending, windows = map(np.concatenate, zip(*found))
+        yield _parcels(marked["bundle"], marked)
+        yield _parcels(mix(np.einsum("ij,j->i", windows, weights)) % addresses, pending, windows)
 
 
 def _whole_homes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,11 +123,11 @@ def _whole_homes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from unfinished
 
 
-def _long_matches(passages: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
+def _long_matches(passages: pa.RecordBatch, min_bytes: int) -> tuple[np.ndarray, ...]:
     """The spans of these passages that an earlier document among them has too.
 
     A window of a split home that is the earliest here may not be so in another part of the home.
-    It is passed on as ``pending``, with its bytes.
+    The spans of these pending windows are returned second, and their bytes third.
     """
     strings = passages["passage"].to_pylist()
     index = RunLengthIndex.build(strings)
@@ -149,36 +152,60 @@ def _long_matches(passages: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
     edges = np.flatnonzero(np.diff(repeated, prepend=False))
     pending = np.flatnonzero(passages["is_split"].to_numpy(zero_copy_only=False)[owner] & ~repeated)
     pending = pending[pending + min_bytes < index.bounds[owner[pending] + 1]]
-    data = b"\0".join(strings)
-    windows = [data[at : at + min_bytes] for at in pending.tolist()]
-    first, last = np.append(edges[::2], pending), np.append(edges[1::2] - 1, pending)
-    shift = (passages["start"].to_numpy() - index.bounds[:-1])[owner[first]]
-    columns = {
-        "doc_id": doc_ids[first],
-        "variant": passages["variant"].take(owner[first]),
-        "start": first + shift,
-        "end": last + shift + min_bytes,
-        "pending": [None] * (len(first) - len(windows)) + windows,
-    }
-    return pa.record_batch(columns, schema=_MARKS)
+    data = np.frombuffer(b"\0".join(strings), np.uint8)
+    shifts = passages["start"].to_numpy() - index.bounds[:-1]
 
+    def spans(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        found, shift = np.empty(len(first), _SPAN), shifts[owner[first]]
+        for name in ("bundle", "doc_id", "variant"):
+            found[name] = passages[name].to_numpy()[owner[first]]
+        found["start"], found["end"] = first + shift, last + shift + min_bytes
+        return found
 
-def _settled(marks: DataFrame) -> DataFrame:
-    """The marked spans, and the pending windows that an earlier document has in another part.
+    windows = sliding_window_view(data, min_bytes)[pending]
+    return spans(edges[::2], edges[1::2] - 1), spans(pending, pending), windows
 
-    Each part of a home passes a window on for one document only, so these groups are small.
-    """
-    alone = F.when(F.col("pending").isNull(), F.xxhash64("doc_id", "start"))
-    earliest = F.min("doc_id").over(Window.partitionBy("pending", alone))
-    repeated = F.col("pending").isNull() | (F.col("earliest") < F.col("doc_id"))
-    return marks.withColumn("earliest", earliest).where(repeated).drop("pending", "earliest")
 
+def _settle(parcels: pa.Table, min_bytes: int) -> pa.Table:
+    """Send on the marked spans, and the pending ones that an earlier document has in another part.
 
-def _cut(bundle: pa.Table, marks: pa.Table) -> pa.Table:
-    """Merge each document's marks into maximal spans, and cut them out of its text."""
+    Each part of a home passes a window on for one document only, so no address gets many copies.
+    """
+    is_pending = parcels["windows"].is_valid()
+    pending = _spans_in(parcels.filter(is_pending))
+    data = pa.py_buffer(b"".join(parcels["windows"].drop_null().to_pylist()))
+    windows = pa.Array.from_buffers(pa.binary(min_bytes), len(pending), [None, data])
+    window = windows.dictionary_encode().indices.to_numpy()
+    earliest = np.full(len(pending), np.iinfo(np.int64).max)
+    np.minimum.at(earliest, window, pending["doc_id"])
+    repeated = pending[earliest[window] < pending["doc_id"]]
+    spans = np.concatenate([_spans_in(parcels.filter(pc.invert(is_pending))), repeated])
+    return pa.table(_parcels(spans["bundle"], spans))
+
+
+def _parcels(
+    addresses: np.ndarray, spans: np.ndarray, windows: np.ndarray | None = None
+) -> pa.RecordBatch:
+    order = np.argsort(addresses, kind="stable")
+    starts = run_starts(addresses[order])
+    groups = np.split(order, starts)[1:]
+    columns = [
+        addresses[order[starts]].astype(np.int64),
+        [spans[group].tobytes() for group in groups],
+        [None if windows is None else windows[group].tobytes() for group in groups],
+    ]
+    return pa.record_batch(columns, schema=_PARCELS)
+
+
+def _spans_in(parcels: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(parcels["spans"].to_pylist()), _SPAN)
+
+
+def _cut(bundle: pa.Table, parcels: pa.Table) -> pa.Table:
+    """Merge each document's spans into maximal ones, and cut them out of its text."""
     merged: dict[tuple[int, int], list[int]] = {}
-    by_start = marks.select(["doc_id", "variant", "start", "end"]).sort_by("start")
-    for doc_id, variant, start, end in zip(*(column.to_numpy().tolist() for column in by_start)):
+    marks = _spans_in(parcels)
+    for _, doc_id, variant, start, end in marks[np.argsort(marks["start"])].tolist():
         edges = merged.setdefault((doc_id, variant), [])
         if edges and start <= edges[-1]:
             edges[-1] = max(edges[-1], end)
