@@ -43,8 +43,9 @@ def single_site_reissue(
         is_site = norm("report_site") == norm(F.lit(site))
         spellings = site_folders(spark, folders.site_details).where(is_site)
         if spellings.isEmpty():
-            spellings = spark.range(1).select(F.lit(site).alias("report_site"))
-        routed = route_to_sites(rows, spellings)
+            routed = rows.withColumn("report_site", F.lit(site))
+        else:
+            routed = route_to_sites(rows, spellings)
         write_site_details(routed, folders.site_details, keep_other_sites=True)
         reports = site_folders(spark, folders.site_details).where(is_site)
         sized = reports.withColumn("detail_rows", F.lit(found["rows"]).cast("long"))
