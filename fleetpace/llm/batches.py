@@ -1,6 +1,6 @@
 """Array helpers for the code that runs inside tasks, on one Arrow batch at a time."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -36,6 +36,33 @@ def text_portions(texts: pa.Array, limit: int) -> Iterator[slice]:
     return portions(pc.binary_length(texts).to_numpy().astype(np.int64) + 1, limit)
 
 
+def gathered(hashes: Iterable[np.ndarray], limit: int) -> Iterator[np.ndarray]:
+    """Arrays of unsigned 64-bit integers, joined until there are ``limit`` values or no more."""
+    held = bytearray()
+    for some in hashes:
+        held += some.tobytes()
+        if len(held) >= 8 * limit:
+            yield np.frombuffer(held, np.uint64)
+            held = bytearray()
+    if held:
+        yield np.frombuffer(held, np.uint64)
+
+
+def releasing_memory(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's batches. Before and after them, freed memory goes back to the operating system.
+
+    Workers outlive their tasks, and their allocators would keep the most that any task needed.
+    """
+    _release_memory()
+    yield from batches
+    _release_memory()
+
+
+def _release_memory() -> None:
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive items of the given lengths begin, and last where they end."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

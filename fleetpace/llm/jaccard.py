@@ -27,7 +27,15 @@ import xxhash
 from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
-from fleetpace.llm.batches import Words, mix, offsets_of, run_starts, text_portions
+from fleetpace.llm.batches import (
+    Words,
+    gathered,
+    mix,
+    offsets_of,
+    releasing_memory,
+    run_starts,
+    text_portions,
+)
 from fleetpace.llm.columns import spread_count, text_or_empty
 from fleetpace.llm.shipping import ship_code
 from fleetpace.operators.components import connected_components
@@ -35,7 +43,7 @@ from fleetpace.operators.joins import broadcast_if_small
 from fleetpace.storage import checkpoint, measured_checkpoint
 
 _PORTION_BYTES = 2 << 20
-_COUNTING_BYTES = 32 << 20
+_COUNTED_SHINGLES = 5_000_000
 _BATCH_SHINGLES = 1 << 19
 _LOCALLY_COMMON = 3
 _CLASS_BITS = 6
@@ -136,14 +144,13 @@ class JaccardJoin:
         """The most common shingles, sorted, and the binary logarithms of their document counts."""
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for rows in text_portions(batch["text"], _COUNTING_BYTES):
-                    shingles = np.concatenate(list(self._sets(batch["text"][rows])))
-                    shingles.sort()
-                    later = shingles[_LOCALLY_COMMON - 1 :]
-                    beyond = later[later == shingles[: len(later)]].view(np.int64)
-                    common, counts = np.unique(beyond, return_counts=True)
-                    yield pa.record_batch({"shingle": common, "n": counts + _LOCALLY_COMMON - 1})
+            sets = (own for batch in releasing_memory(batches) for own in self._sets(batch["text"]))
+            for shingles in gathered(sets, _COUNTED_SHINGLES):
+                shingles.sort()
+                later = shingles[_LOCALLY_COMMON - 1 :]
+                beyond = later[later == shingles[: len(later)]].view(np.int64)
+                common, counts = np.unique(beyond, return_counts=True)
+                yield pa.record_batch({"shingle": common, "n": counts + _LOCALLY_COMMON - 1})
 
         counted = texts.select("text").mapInArrow(count, "shingle long, n long")
         totals = counted.groupBy("shingle").agg(F.sum("n").alias("n"))
@@ -171,7 +178,7 @@ class JaccardJoin:
             return ranks[:, : len(shingles) * (100 - self.min_percent) // 100 + 1].copy()
 
         def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in releasing_memory(batches):
                 for rows in text_portions(batch["text"], _PORTION_BYTES):
                     sets = list(self._sets(batch["text"][rows]))
                     prefixes = list(map(prefixes_of, sets))

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpace.llm.batches import text_portions
+from fleetpace.llm.batches import releasing_memory, text_portions
 from fleetpace.llm.columns import all_but, lottery, text_or_empty
 from fleetpace.llm.kneser_ney import (
     UNIT_BITS,
@@ -122,7 +122,7 @@ def _gram_counts(examples: DataFrame, max_grams: int) -> pa.Table:
     folding = ship_model(examples.sparkSession, folding_table())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in releasing_memory(batches):
             sides = batch.select(["lang", "calibrates"]).to_pandas().groupby(["lang", "calibrates"])
             for (language, calibrates), members in sides.indices.items():
                 texts = batch["text"].take(members)

@@ -18,13 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from fleetpace.llm.batches import offsets_of, text_portions
+from fleetpace.llm.batches import offsets_of, releasing_memory, text_portions
 from fleetpace.llm.columns import all_but, shard_count, text_or_empty
-from fleetpace.llm.shipping import ship_code, ship_model
+from fleetpace.llm.shipping import BATCH_BYTES, ship_code, ship_model
 from fleetpace.llm.tokenizing import TextEncoder
 from fleetpace.storage import measured_checkpoint
 
-_PORTION_BYTES = 6 << 20
 _ID_BYTES = 4
 
 
@@ -43,8 +42,8 @@ def cut_pieces(
     shared = ship_model(documents.sparkSession, encoder)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in text_portions(batch["text"], _PORTION_BYTES):
+        for batch in releasing_memory(batches):
+            for rows in text_portions(batch["text"], BATCH_BYTES):
                 ids = shared.value.encode(batch["text"][rows])
                 yield _pieces(batch["doc_id"][rows], ids, capacity, end_id)
 

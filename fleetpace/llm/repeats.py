@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from fleetpace.llm.anchors import Router
-from fleetpace.llm.batches import mix, offsets_of, portions, run_starts
+from fleetpace.llm.batches import mix, offsets_of, portions, releasing_memory, run_starts
 from fleetpace.llm.columns import all_but, spread_count, text_bytes, text_or_empty
 from fleetpace.llm.run_index import RunLengthIndex
 from fleetpace.llm.shipping import ship_code
@@ -98,7 +98,7 @@ def _mark(
     A pending window is addressed by a hash of all its bytes, which scatters even a crowded home.
     """
     weights = mix(np.arange(1, min_bytes + 1, dtype=np.uint64))
-    for passages in _whole_homes(batches):
+    for passages in _whole_homes(releasing_memory(batches)):
         starts = run_starts(passages["home"].to_numpy())
         sizes = np.add.reduceat(pc.binary_length(passages["passage"]).to_numpy(), starts)
         bounds = np.append(starts, len(passages))

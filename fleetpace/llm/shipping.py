@@ -1,4 +1,4 @@
-"""Making this library importable in tasks, on a cluster where it isn't installed."""
+"""Sending code, models and rows to the Python workers, on a cluster without this library."""
 
 import io
 import uuid
@@ -10,11 +10,20 @@ from pyspark.sql import SparkSession
 
 from fleetpace.storage import shared_folder, write_file
 
+BATCH_BYTES = 6 << 20
+
 _ARCHIVE = "fleetpace-code-"
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def ship_code(spark: SparkSession) -> None:
-    """Send the library's source to the executors through the shared folder, once a session."""
+    """Send the library's source to the executors through the shared folder, once a session.
+
+    Unless the session has its own limit, Arrow batches are limited to ``BATCH_BYTES``. Texts fill
+    Spark's default of 64 MB, and every task holds several copies of a batch outside the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
     if any(_ARCHIVE in name for name in spark.sparkContext.listFiles):
         return
     package, packed = Path(__file__).parents[1], io.BytesIO()
