@@ -216,10 +216,10 @@ def _cut(bundle: pa.Table, parcels: pa.Table) -> pa.Table:
     spans = [merged.get(key, []) for key in keys]
     kept = list(map(_without, bundle["data"].to_pylist(), spans))
     edges = np.array([edge for edges in spans for edge in edges], np.int64)
-    texts = pa.array([data.decode(errors="ignore") for data in kept], pa.string())
+    texts = [data.decode(errors="ignore") for data in kept]
     columns = {
         "row": bundle["row"],
-        "text": pc.if_else(bundle["is_null"], None, texts),
+        "text": pa.array(texts, pa.string(), mask=bundle["is_null"].to_numpy()),
         "n_bytes": pc.binary_length(bundle["data"]).cast(pa.int64()),
         "spans": pa.ListArray.from_arrays(
             offsets_of([len(edges) // 2 for edges in spans]).astype(np.int32),
