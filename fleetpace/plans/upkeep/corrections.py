@@ -40,7 +40,7 @@ def ranking_correction_notices(
     A driver is ``cleared`` from a ranking, newly ``named`` in it, or ``recounted`` within it. The
     tables ``published_rankings``, ``rankings`` and ``notices`` are stored by run date. Only weeks
     with a corrected violation are ranked a second time, and a week is written again only if its
-    episodes, sessions or corrections have changed, so the same feed never doubles a notice.
+    inputs, rules or corrections have changed, so the same feed never doubles a notice.
     """
     tables, folder = FleetTables(spark, data_dir, corrected=False), output_folder(spark, output)
     limits, sites = SpeedLimits(tables.register, rules), report_sites(tables.contacts)
@@ -63,7 +63,7 @@ def ranking_correction_notices(
         others = before.where(~F.col("run_date").isin(touched))
         return stack(others, ranked(touched, corrected=True)) if touched else others
 
-    loaded = input_stamps(tables)
+    loaded = input_stamps(tables, rules)
     merged = {week: f"{loaded.get(week)} {corrections.get(week)}" for week in loaded | corrections}
     before = StoredWeeks(spark, f"{folder}/published_rankings", _RANKINGS).refresh(loaded, ranked)
     after = StoredWeeks(spark, f"{folder}/rankings", _RANKINGS).refresh(merged, brought_up_to_date)

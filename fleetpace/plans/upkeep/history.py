@@ -9,7 +9,7 @@ from pyspark.sql.types import IntegerType
 from fleetpace.functions.clock import Period, run_date_of
 from fleetpace.functions.text import normed
 from fleetpace.operators.joins import stack
-from fleetpace.operators.limits import lasts
+from fleetpace.operators.limits import heavy_categories, lasts
 from fleetpace.operators.ranking import RANKING_COLUMNS, named, rank_order, top_per_group
 from fleetpace.operators.recipients import report_sites, route_to_sites
 from fleetpace.plans.base import HISTORY_TABLE, counted_history, counted_violations
@@ -95,8 +95,16 @@ def week_stamps(rows: DataFrame, *telling: str) -> dict[date, str]:
     return {monday: f"{count}:{checksum}" for monday, count, checksum in sums}
 
 
-def input_stamps(tables: FleetTables) -> dict[date, str]:
-    """For each run date with episodes, a text that changes when they or its sessions do."""
+def settings_stamp(rules: Rules, *lookups: DataFrame) -> str:
+    """A text that changes with the rules, or with the rows of tables that all weeks depend on."""
+    sums = (rows.agg(F.count("*"), F.sum(F.hash(*rows.columns))).first() for rows in lookups)
+    return " ".join([repr(rules), *(f"{count}:{checksum}" for count, checksum in sums)])
+
+
+def input_stamps(tables: FleetTables, rules: Rules) -> dict[date, str]:
+    """For each run date with episodes, a text that changes when its rankings may."""
+    lookups = report_sites(tables.contacts), heavy_categories(tables.register, rules)
+    settings = settings_stamp(rules, *lookups)
     spans = tables.sessions.where(F.col("start_ts") <= F.col("end_ts"))
     weeks = (F.unix_date(run_date_of(bound)) for bound in ("start_ts", "end_ts"))
     sums = spans.groupBy(*weeks).agg(F.sum(F.hash(*spans.columns))).collect()
@@ -104,7 +112,7 @@ def input_stamps(tables: FleetTables) -> dict[date, str]:
     for monday in stamps:
         day = (monday - date(1970, 1, 1)).days
         stamps[monday] += f":{sum(part for first, last, part in sums if first <= day <= last)}"
-    return stamps
+    return {monday: f"{stamp} {settings}" for monday, stamp in stamps.items()}
 
 
 def weekly_ranking_backfill(
@@ -120,15 +128,18 @@ def weekly_ranking_backfill(
     """Store the fleet and site rankings of every run date whose inputs are new or have changed.
 
     A week is ranked again when it has gained, lost or corrected an episode or a session, so one
-    that was still running is never frozen. Each step joins only its own weeks, and a stop loses
-    one step at most. ``until`` is the last run date wanted.
+    that was still running is never frozen. All weeks are ranked again when the rules, the sites
+    with recipients or the heavy categories change. Each step joins only its own weeks, and a stop
+    loses one step at most. ``until`` is the last run date wanted.
     """
     tables = FleetTables(spark, data_dir)
     sites = report_sites(tables.contacts)
     if history:
-        stamps = week_stamps(counted_history(tables, rules, history), *VIOLATION_HISTORY.names)
+        built = week_stamps(counted_history(tables, rules, history), *VIOLATION_HISTORY.names)
+        settings = settings_stamp(rules, sites)
+        stamps = {monday: f"{stamp} {settings}" for monday, stamp in built.items()}
     else:
-        stamps = input_stamps(tables)
+        stamps = input_stamps(tables, rules)
 
     def ranked(weeks: list[date]) -> DataFrame:
         counted = counted_history(tables, rules, history, Period.reported_on(weeks))
