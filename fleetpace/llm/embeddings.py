@@ -5,9 +5,12 @@ plane go to both sides. See Liu et al., "An Investigation of Practical Approxima
 Algorithms" (2004). A node's plane follows from its number, so no tree is stored or sent anywhere:
 each pass counts the nodes, and takes the vectors of large ones several levels further down.
 
-Vectors are compared exactly within each leaf. A leaf that splitting doesn't shrink is a crowd of
-near copies, and is compared in tiles of bounded size. A tile reports counts and a spanning forest,
-never its pairs.
+A vector is in many leaves, so it goes there as a sketch of four bits a component. The sketches,
+whose errors are known, rule out most pairs and never one that links. The whole vector follows only
+to the leaves where it may have a partner, and is compared exactly.
+
+A leaf that splitting doesn't shrink is a crowd of near copies, and is compared in tiles of bounded
+size. A tile reports counts and a spanning forest, never its pairs.
 """
 
 from collections.abc import Iterator
@@ -29,6 +32,9 @@ _DIRECTIONS = 1024
 _PORTION_VALUES = 1 << 20
 # A node that kept more than this share of the vectors it was split from is not split again.
 _STALLED = 0.75
+# Added to a sketch's error, to cover the rounding of all arithmetic on it.
+_ROUNDING = 1e-5
+_TILE = ("width", "leaf", "low", "high")
 
 
 @dataclass(frozen=True)
@@ -68,9 +74,9 @@ class ProjectionForest:
             .groupBy("key", "label", "embedding")
             .agg(F.min("vec_id").alias("point"), F.count("*").alias("copies"))
         )
-        tiles = self._tiles(self._leaves(points).join(points, "key"))
+        candidates = self._candidates(points).join(points, "key")
         found = checkpoint(
-            tiles.groupBy("label", "width", "leaf", "low", "high").applyInArrow(
+            candidates.groupBy("label", *_TILE).applyInArrow(
                 lambda tile: self._compare(tile), "key binary, point long, root long, links long"
             )
         )
@@ -91,6 +97,20 @@ class ProjectionForest:
             component.eqNullSafe(F.col("vec_id")).alias("kept"),
         )
 
+    @property
+    def _reach(self) -> float:
+        """The distance of two unit vectors that just link."""
+        return np.sqrt(2 - 2 * self.min_cosine)
+
+    def _candidates(self, points: DataFrame) -> DataFrame:
+        """A row for every point and tile in which, by the sketches, it may have a link."""
+        sketches = points.select("key", "embedding").mapInArrow(
+            _sketches, "key binary, width int, sketch binary, error float"
+        )
+        tiles = self._tiles(self._leaves(points).join(sketches, "key"))
+        schema = tiles.drop("sketch", "error").schema
+        return tiles.groupBy(*_TILE).applyInArrow(lambda tile: self._screen(tile), schema)
+
     def _leaves(self, points: DataFrame) -> DataFrame:
         """Grow the trees. Returns each point's ``nodes``, which are leaves, with their sizes."""
         tree = F.explode(F.sequence(F.lit(1), F.lit(self.trees))).alias("tree")
@@ -117,19 +137,16 @@ class ProjectionForest:
             )
 
     def _split(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            widths = pc.list_value_length(batch["embedding"]).to_numpy()
-            for width in np.unique(widths).tolist():
-                directions = np.random.default_rng(self.seed).normal(size=(_DIRECTIONS, width))
-                alike = batch.filter(widths == width)
-                values = pc.list_value_length(alike["nodes"]).to_numpy().astype(np.int64) * width
-                for rows in portions(values, _PORTION_VALUES):
-                    yield self._descend(alike[rows], directions)
+        for width, alike in _by_width(batches):
+            directions = np.random.default_rng(self.seed).normal(size=(_DIRECTIONS, width))
+            values = pc.list_value_length(alike["nodes"]).to_numpy().astype(np.int64) * width
+            for rows in portions(values, _PORTION_VALUES):
+                yield self._descend(alike[rows], directions)
 
     def _descend(self, points: pa.RecordBatch, directions: np.ndarray) -> pa.RecordBatch:
         """Take every point down from each of its nodes by that node's number of levels."""
         vectors, norms = _matrix(points["embedding"])
-        margin = self.spill * np.sqrt(2 - 2 * self.min_cosine)
+        margin = self.spill * self._reach
         nodes = points["nodes"].flatten()
         node, levels, size = (nodes.field(name).to_numpy() for name in ("node", "levels", "size"))
         row = pc.list_parent_indices(points["nodes"]).to_numpy()
@@ -154,34 +171,26 @@ class ProjectionForest:
             .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
         )
         return members.select(
-            *("key", "label", "embedding", "point", "copies", "block"),
-            F.size("embedding").alias("width"),
+            *("key", "width", "sketch", "error", "block"),
             F.col("node").alias("leaf"),
             F.least("block", "partner").alias("low"),
             F.greatest("block", "partner").alias("high"),
             F.filter("nodes.node", lambda leaf: leaf < F.col("node")).alias("earlier_leaves"),
         )
 
-    def _compare(self, tile: pa.Table) -> pa.Table:
-        """Each linked point's number of links in this tile, and the smallest id they lead to.
+    def _screen(self, tile: pa.Table) -> pa.Table:
+        """The points whose sketch is within reach of another's, allowing for the errors of both."""
+        packed = np.frombuffer(b"".join(tile["sketch"].to_pylist()), np.uint8)
+        rough, errors = _unpacked(packed.reshape(len(tile), -1)), tile["error"].to_numpy()
+        close = 2 - 2 * (rough @ rough.T) <= (self._reach + errors[:, None] + errors) ** 2
+        tile, close = _own_pairs(tile, close)
+        return tile.filter(close.any(axis=1)).drop_columns(["sketch", "error"])
 
-        A pair belongs to the first leaf that holds both points, so that it is counted once.
-        """
+    def _compare(self, tile: pa.Table) -> pa.Table:
+        """Each linked point's number of links in this tile, and the smallest id they lead to."""
         vectors, norms = _matrix(tile["embedding"].combine_chunks())
-        linked = np.triu(vectors @ vectors.T / np.outer(norms, norms) >= self.min_cosine, 1)
-        linked |= linked.T
-        if tile["low"][0] != tile["high"][0]:
-            blocks = tile["block"].to_numpy()
-            linked &= blocks[:, None] != blocks
-        active = linked.any(axis=1)
-        tile, linked = tile.filter(active), linked[active][:, active]
-
-        earlier = tile["earlier_leaves"].combine_chunks()
-        leaves, leaf = np.unique(earlier.flatten(), return_inverse=True)
-        is_in = np.zeros((len(tile), len(leaves)), np.float32)
-        is_in[pc.list_parent_indices(earlier).to_numpy(), leaf] = 1
-        linked &= is_in @ is_in.T == 0
-
+        cosines = vectors @ vectors.T / np.outer(norms, norms)
+        tile, linked = _own_pairs(tile, cosines >= self.min_cosine)
         links = linked @ tile["copies"].to_numpy()
         roots = _smallest_linked(tile["point"].to_numpy(), linked)
         found = {"key": tile["key"], "point": tile["point"], "root": roots, "links": links}
@@ -204,6 +213,58 @@ def _matrix(embeddings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return vectors, np.linalg.norm(vectors, axis=1)
 
 
+def _by_width(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The same rows, in batches whose vectors have one length, each with that length."""
+    for batch in batches:
+        widths = pc.list_value_length(batch["embedding"]).to_numpy()
+        for width in np.unique(widths).tolist():
+            yield width, batch.filter(widths == width)
+
+
+def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Round each vector to 16 levels a component. ``error`` is how far that moves its direction."""
+    for width, alike in _by_width(batches):
+        for rows in portions(np.full(len(alike), width), _PORTION_VALUES):
+            vectors, norms = _matrix(alike["embedding"][rows])
+            unit = np.pad(vectors / norms[:, None], ((0, 0), (0, width % 2)))
+            levels = 7.5 + 7.5 * unit / np.abs(unit).max(axis=1, keepdims=True)
+            upper, lower = np.hsplit(np.rint(levels).astype(np.uint8), 2)
+            packed = upper << 4 | lower
+            columns = {
+                "key": alike["key"][rows],
+                "width": np.full(len(packed), width, np.int32),
+                "sketch": pa.array(map(bytes, packed), pa.binary()),
+                "error": np.float32(np.linalg.norm(unit - _unpacked(packed), axis=1) + _ROUNDING),
+            }
+            yield pa.record_batch(columns)
+
+
+def _unpacked(packed: np.ndarray) -> np.ndarray:
+    """The unit vectors that sketches stand for."""
+    levels = np.hstack([packed >> 4, packed & 15]) - 7.5
+    return levels / np.linalg.norm(levels, axis=1, keepdims=True)
+
+
+def _own_pairs(tile: pa.Table, paired: np.ndarray) -> tuple[pa.Table, np.ndarray]:
+    """The tile's paired points, and those of their pairs that no other tile answers for.
+
+    A pair belongs to the first leaf that holds both points, and there to the tile of their blocks.
+    """
+    paired = np.triu(paired, 1)
+    paired |= paired.T
+    if tile["low"][0] != tile["high"][0]:
+        blocks = tile["block"].to_numpy()
+        paired &= blocks[:, None] != blocks
+    active = paired.any(axis=1)
+    tile, paired = tile.filter(active), paired[active][:, active]
+
+    earlier = tile["earlier_leaves"].combine_chunks()
+    leaves, leaf = np.unique(earlier.flatten(), return_inverse=True)
+    is_in = np.zeros((len(tile), len(leaves)), np.float32)
+    is_in[pc.list_parent_indices(earlier).to_numpy(), leaf] = 1
+    return tile, paired & (is_in @ is_in.T == 0)
+
+
 def _smallest_linked(ids: np.ndarray, linked: np.ndarray) -> np.ndarray:
     first, second = np.nonzero(linked)
     roots = ids.copy()

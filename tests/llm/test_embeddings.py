@@ -60,6 +60,21 @@ def test_recall_of_links_at_the_threshold_in_deep_trees(spark):
     assert (links <= true_links).all() and links.sum() >= 0.97 * true_links.sum()
 
 
+def test_sketches_lose_no_link_at_the_threshold(spark):
+    dice = np.random.default_rng(2)
+    rows, expected = [], []
+    for width in (2, 7, 64):
+        # Heavy tails give vectors with one dominant component, whose sketches are the coarsest.
+        uneven = np.concatenate([dice.standard_cauchy((60, width)), dice.normal(size=(60, width))])
+        turns = [turned(uneven, cosine, dice) for cosine in (0.980001, 0.979999)]
+        vectors = enumerate(np.concatenate([uneven, *turns]), len(rows))
+        alike = [(key, list(vector), "x") for key, vector in vectors]
+        rows += alike
+        expected += all_pairs(alike)
+    one_leaf = ProjectionForest(trees=1, leaf_size=400)
+    assert_same_rows(one_leaf.groups(frame(spark, rows, COLUMNS)), expected)
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [1.0, float("-inf")]]
     rows = [(key, vector, "x") for key, vector in enumerate(unusable * 2)]
