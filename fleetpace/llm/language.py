@@ -23,9 +23,9 @@ from fleetpace.llm.kneser_ney import (
     cross_entropies,
     folding_table,
 )
-from fleetpace.llm.regression import fit_logistic, sigmoid
+from fleetpace.llm.regression import fit_logistic
 from fleetpace.llm.shipping import ship_model
-from fleetpace.operators.joins import broadcast_if_small
+from fleetpace.llm.stored_models import StoredModels
 from fleetpace.storage import checkpoint
 
 UNDETERMINED = "und"
@@ -39,17 +39,21 @@ class LanguageIdentifier:
     """For each of ``languages``, its model, and the intercept and slope of its calibration."""
 
     languages: list[str]
-    models: list[KneserNey]
+    models: list[KneserNey] | StoredModels
     curves: np.ndarray
 
     @classmethod
     def fit(
-        cls, labelled: DataFrame, *, max_grams: int = 1_000_000, calibration_share: float = 0.1
+        cls,
+        labelled: DataFrame,
+        *,
+        broadcast_grams: int = 1_000_000,
+        calibration_share: float = 0.1,
     ) -> "LanguageIdentifier":
         """Learn from ``text`` and ``lang`` of all rows that have a label and a letter.
 
-        Every 4-gram is counted. The models keep the ``max_grams`` with the greatest share of their
-        language, which bounds what is sent to the tasks; smoothing covers the others. Equal texts
+        The models hold every 4-gram. With up to ``broadcast_grams`` in all, they are sent to the
+        tasks; larger ones are estimated and applied as tables, with the same results. Equal texts
         are on the same side of the split into estimation and calibration.
         """
         examples = labelled.where(F.col("lang").isNotNull() & _has_letter()).select(
@@ -57,11 +61,15 @@ class LanguageIdentifier:
             F.col("lang").cast("string"),
             (lottery("text") < calibration_share).alias("calibrates"),
         )
-        counts = _gram_counts(examples, max_grams)
-        languages = sorted(counts["lang"].unique().to_pylist())
-        tables = [counts.filter(pc.field("lang") == language) for language in languages]
-
-        def models(count: str) -> list[KneserNey]:
+        counts = _gram_counts(examples)
+        sizes = dict(counts.groupBy("lang").count().collect())
+        languages = sorted(sizes)
+        local = counts.toArrow() if sum(sizes.values()) <= broadcast_grams else None
+
+        def models(count: str) -> list[KneserNey] | StoredModels:
+            if local is None:
+                return StoredModels.fit(counts.withColumn("n", F.col(count)), languages)
+            tables = (local.filter(pc.field("lang") == language) for language in languages)
             return [
                 KneserNey.fit(table["gram"].to_numpy().view(np.uint64), table[count].to_numpy())
                 for table in tables
@@ -81,35 +89,45 @@ class LanguageIdentifier:
         A text that is null or has no letter is ``und`` with score 0, and rejected. So is every
         text if there was nothing to learn from. Repeated rows get equal results.
         """
-        shared = ship_model(documents.sparkSession, (self, folding_table()))
+        given = all_but(documents, "lang_pred", "cross_entropy", "score", "rejected")
+        rated = _with_entropies(documents.select(given), self.models).withColumn(
+            "cross_entropy", F.when(_has_letter("row.text"), F.array_min("entropies"))
+        )
+
+        bits = F.col("cross_entropy")
+        best = F.array_position("entropies", bits).cast("int") - 1
+        name = F.lit(self.languages).cast("array<string>")[best]
+        curve = F.lit(self.curves.tolist()).cast("array<array<double>>")[best]
+        score = F.coalesce(1 / (1 + F.exp(-curve[0] - curve[1] * bits)), F.lit(0.0))
+        return rated.select(
+            "row.*",
+            F.coalesce(name, F.lit(UNDETERMINED)).alias("lang_pred"),
+            bits,
+            score.alias("score"),
+            (bits.isNull() | (score < min_score)).alias("rejected"),
+        )
 
-        @F.arrow_udf("lang_pred string, cross_entropy double, score double")
-        def judge(texts: pa.Array, has_letter: pa.Array) -> pa.Array:
-            identifier, folding = shared.value
-            return identifier._judge(texts, has_letter.to_numpy(zero_copy_only=False), folding)
 
-        row = F.struct(*all_but(documents, "lang_pred", "cross_entropy", "score", "rejected"))
-        verdict = judge(text_or_empty(), _has_letter())
-        rejected = F.col("verdict.cross_entropy").isNull() | (F.col("verdict.score") < min_score)
-        judged = documents.select(row.alias("row"), verdict.alias("verdict"))
-        return judged.select("row.*", "verdict.*", rejected.alias("rejected"))
+def _has_letter(name: str = "text") -> Column:
+    return text_or_empty(name).rlike(r"\p{L}")
 
-    def _judge(self, texts: pa.Array, has_letter: np.ndarray, folding: np.ndarray) -> pa.Array:
-        names = np.full(len(texts), UNDETERMINED, object)
-        lowest, scores = np.full(len(texts), np.nan), np.zeros(len(texts))
-        if self.languages and has_letter.any():
-            entropies = _entropies(texts.filter(has_letter), self.models, folding)
-            best = entropies.argmin(axis=1)
-            intercepts, slopes = self.curves[best].T
-            names[has_letter] = np.array(self.languages, object)[best]
-            lowest[has_letter] = entropies.min(axis=1)
-            scores[has_letter] = sigmoid(intercepts + slopes * lowest[has_letter])
-        fields = [pa.array(names, pa.string()), pa.array(lowest, from_pandas=True), scores]
-        return pa.StructArray.from_arrays(fields, ["lang_pred", "cross_entropy", "score"])
 
+def _with_entropies(documents: DataFrame, models: list[KneserNey] | StoredModels) -> DataFrame:
+    """Each document as ``row``, with the ``entropies`` of its ``text`` under all models."""
+    rows, text = documents.select(F.struct("*").alias("row")), text_or_empty("row.text")
+    if isinstance(models, StoredModels):
+        # The keys are stored, so that both sides of the join see the same ones.
+        keyed = checkpoint(rows.withColumn("key", F.monotonically_increasing_id()))
+        found = models.cross_entropies(keyed.select("key", text.alias("text")))
+        entropies = F.coalesce("entropies", F.array_repeat(F.lit(0.0), models.count))
+        return keyed.join(found, "key", "left").select("row", entropies.alias("entropies"))
+    shared = ship_model(documents.sparkSession, (models, folding_table()))
 
-def _has_letter() -> Column:
-    return text_or_empty().rlike(r"\p{L}")
+    @F.arrow_udf("array<double>")
+    def costs(texts: pa.Array) -> pa.Array:
+        return pa.array(list(_entropies(texts, *shared.value)), pa.list_(pa.float64()))
+
+    return rows.withColumn("entropies", costs(text))
 
 
 def _entropies(texts: pa.Array, models: list[KneserNey], folding: np.ndarray) -> np.ndarray:
@@ -117,7 +135,7 @@ def _entropies(texts: pa.Array, models: list[KneserNey], folding: np.ndarray) ->
     return np.concatenate([cross_entropies(models, *portion) for portion in grams])
 
 
-def _gram_counts(examples: DataFrame, max_grams: int) -> pa.Table:
+def _gram_counts(examples: DataFrame) -> DataFrame:
     """Per language and 4-gram, its count ``n``, and ``estimating`` without calibration texts."""
     folding = ship_model(examples.sparkSession, folding_table())
 
@@ -134,28 +152,22 @@ def _gram_counts(examples: DataFrame, max_grams: int) -> pa.Table:
 
     counted = examples.mapInArrow(count, "lang string, gram long, n long, estimating long")
     sums = (F.sum(name).alias(name) for name in ("n", "estimating"))
-    counts = checkpoint(counted.groupBy("lang", "gram").agg(*sums))
-    totals = broadcast_if_small(counts.groupBy("lang").agg(F.sum("n").alias("total")))
-    by_share = F.desc(F.col("n") / F.col("total")), "lang", "gram"
-    return counts.join(totals, "lang").orderBy(*by_share).limit(max_grams).toArrow()
+    return checkpoint(counted.groupBy("lang", "gram").agg(*sums))
 
 
-def _calibrate(examples: DataFrame, languages: list[str], models: list[KneserNey]) -> np.ndarray:
+def _calibrate(
+    examples: DataFrame, languages: list[str], models: list[KneserNey] | StoredModels
+) -> np.ndarray:
     """Fit each language's curve to a histogram of what its own and other texts cost under it."""
     if not languages:
         return np.empty((0, 2))
-    shared = ship_model(examples.sparkSession, (models, folding_table()))
-
-    @F.arrow_udf("array<double>")
-    def costs(texts: pa.Array) -> pa.Array:
-        return pa.array(list(_entropies(texts, *shared.value)), pa.list_(pa.float64()))
-
-    scored = examples.select("lang", F.posexplode(costs("text")).alias("model", "bits"))
+    costs = F.posexplode("entropies").alias("model", "bits")
+    scored = _with_entropies(examples, models).select("row.lang", costs)
     bits = F.round(F.col("bits") * _STEPS_PER_BIT) / _STEPS_PER_BIT
     is_own = F.lit(languages)[F.col("model")] == F.col("lang")
     histogram = scored.groupBy("model", bits.alias("bits"), is_own.alias("is_own")).count()
     cells = np.array(sorted(histogram.collect()), float).reshape(-1, 4)
-    return np.array([_curve(*cells[cells[:, 0] == model, 1:].T) for model in range(len(models))])
+    return np.array([_curve(*cells[cells[:, 0] == at, 1:].T) for at in range(len(languages))])
 
 
 def _curve(bits: np.ndarray, is_own: np.ndarray, counts: np.ndarray) -> np.ndarray:

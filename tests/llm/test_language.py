@@ -10,6 +10,7 @@ import pytest
 from fleetpace.llm.kneser_ney import KneserNey, character_grams, cross_entropies, folding_table
 from fleetpace.llm.language import LanguageIdentifier
 from fleetpace.llm.queries import document_languages
+from fleetpace.llm.stored_models import StoredModels
 from tests.compare import rows_of
 from tests.llm.corpus import prose, sample_rows, texts, with_extras
 from tests.rows import frame
@@ -78,6 +79,35 @@ def test_unknown_languages_are_rejected_and_quotations_are_not(spark, identifier
     assert judged.rejected.tolist() == [False, False, True, True]
 
 
+def test_a_language_with_over_a_million_grams_keeps_them_all(spark):
+    # Made up for the test: random ideographs, so that nearly every 4-gram occurs once.
+    units = np.random.default_rng(0).integers(0x4E00, 0x4E50, (111, 10_000))
+    *learned, unseen = ("".join(map(chr, row)) for row in units)
+    grams, counts = np.unique(character_grams(pa.array(learned), FOLDING)[0], return_counts=True)
+    asked = [learned[0], unseen]
+    whole = KneserNey.fit(grams, counts)
+    expected = cross_entropies([whole], *character_grams(pa.array(asked), FOLDING))
+
+    examples = frame(spark, [(text, "zz") for text in learned], "text string, lang string")
+    judged = LanguageIdentifier.fit(examples).identify(texts(spark, enumerate(asked)))
+    got = judged.toPandas().sort_values("doc_id").cross_entropy.tolist()
+    assert len(grams) > 1_000_000 and got == pytest.approx(expected[:, 0], rel=1e-9)
+
+
+def test_stored_models_judge_as_broadcast_ones_do(spark, as_if_large):
+    rows = [(prose(seed, 30, lang), lang) for seed, lang in enumerate(["aa", "aa", "bb"] * 40)]
+    examples = frame(spark, [*rows, ("한국어 낱말 𐐨𐐩𐐪", "cc")], "text string, lang string")
+    asked = [None, "", "12 + 3", "한국어 𐐨𐐩", *["Kalomi!"] * 2]
+    asked += [prose(900, 30, lang) for lang in ("aa", "bb", "cc")]
+    documents = with_extras(texts(spark, [(None, text) for text in asked]), "key", "row", "score")
+
+    sent, stored = (LanguageIdentifier.fit(examples, broadcast_grams=n) for n in (10**6, 0))
+    assert isinstance(sent.models, list) and isinstance(stored.models, StoredModels)
+    assert stored.curves == pytest.approx(sent.curves)
+    expected, got = (sorted(rows_of(one.identify(documents)), key=str) for one in (sent, stored))
+    assert len(got) == len(asked) and got == [pytest.approx(row, abs=1e-9) for row in expected]
+
+
 def test_odd_rows(spark, identifier):
     mostly_second = f"{prose(1, 20_000, 'aa')} {prose(1, 300_000, 'bb')}"
     rows = [(1, None), (2, ""), (3, "12 + 3"), (None, mostly_second), *[(4, "Kalomi!")] * 2]
