@@ -9,6 +9,9 @@ Detection via Lexicon Randomization" (2004).
 
 Subsets of one size suit only one length of text and one amount of editing. So they come in
 ladders, in which every subset is a random quarter of the one before.
+
+A large group of near copies makes its own terms too common for the lexicon. So a text in which
+such terms prevail is also signed by subsets of all its terms.
 """
 
 import math
@@ -17,30 +20,41 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpace.llm.columns import all_but, text_or_empty
+from fleetpace.llm.columns import all_but, let, text_or_empty
 from fleetpace.operators.joins import broadcast_if_small
+from fleetpace.storage import checkpoint
 
 LADDERS = 16
 
 _THINNING = 4
 _RUNGS = 10
+# Begins the signatures of all terms; the others are written without leading zeros.
+_WIDE = "00"
 
 
 def idf_lexicon(
     documents: DataFrame, *, min_idf: float = math.log(10), max_idf: float = math.log(5000)
 ) -> DataFrame:
-    """The hashed terms whose log(documents / documents with the term) is within the band.
+    """Each hashed ``term`` whose log(texts / texts with the term) is at most ``max_idf``.
 
-    Every row counts as a document, also a repeated or empty one. In a corpus too small for any
-    term to reach ``min_idf``, the terms of single documents are kept.
+    The lexicon proper is those ``in_band``, which also reach ``min_idf``; the rest are too common.
+    Equal texts count once, and a null text is the empty one. In a corpus too small for any term to
+    reach ``min_idf``, the terms of single texts are in the band.
     """
-    total = documents.count()
+    texts = documents.select("text", F.xxhash64(text_or_empty()).alias("whole"))
+    distinct = checkpoint(texts.groupBy("whole").agg(F.count("*").alias("copies")))
+    total = distinct.count()
     fewest, most = (round(total * math.exp(-idf), 6) for idf in (max_idf, min_idf))
-    counted = documents.select(F.explode(_terms()).alias("term")).groupBy(
-        F.xxhash64("term").alias("term")
+
+    # Copies share one vote, which spares the shuffle of all texts that dropping them would take.
+    counted = (
+        texts.join(broadcast_if_small(distinct.where(F.col("copies") > 1)), "whole", "left")
+        .select("copies", F.explode(_terms()).alias("term"))
+        .groupBy(F.xxhash64("term").alias("term"))
+        .agg(F.round(F.sum(1 / F.coalesce("copies", F.lit(1)))).alias("texts"))
     )
-    in_band = counted.count().where(F.col("count").between(fewest, max(most, 1)))
-    return broadcast_if_small(in_band.select("term"))
+    in_band = (F.col("texts") <= max(most, 1)).alias("in_band")
+    return broadcast_if_small(counted.where(F.col("texts") >= fewest).select("term", in_band))
 
 
 def fingerprint(
@@ -54,9 +68,10 @@ def fingerprint(
 
     That is a list of hexadecimal signatures between spaces: first the one of the whole lexicon,
     then one for every subset in which the text has a term. Group by the first to find duplicates,
-    or by any to find near ones. A text without a term in the lexicon is signed by all its
-    characters, so it matches only its copies; a null text is the empty one. Rows that are equal
-    in ``keys`` and text come back as one, null keys included, and an empty table stays empty.
+    or by any to find near ones. Without a term in the band, the first is of all the characters; a
+    null text is the empty one. A text with no more terms in the band than too common ones also
+    gets the signatures of subsets of all its terms. Rows that are equal in ``keys`` and text come
+    back as one, null keys included, and an empty table stays empty.
     """
     group = [F.col(key).alias(f"key{number}") for number, key in enumerate(keys)]
     names = [f"key{number}" for number in range(len(keys))]
@@ -71,17 +86,23 @@ def fingerprint(
     # The other columns ride along with a document's first term only.
     is_first = F.coalesce("place", F.lit(0)) == 0
     known = terms.join(lexicon, F.xxhash64("spelling") == F.col("term"), "left")
+    term = F.when(F.col("spelling").isNotNull(), F.xxhash64("spelling")).alias("term")
+    in_band, riding = F.col("in_band"), F.when(is_first, F.col("others")).alias("others")
     gathered = (
-        known.where(is_first | F.col("term").isNotNull())
-        .select(*names, "whole", "term", F.when(is_first, F.col("others")).alias("others"))
+        known.select(*names, "whole", term, in_band, riding)
         .groupBy(*names, "whole")
-        .agg(F.collect_list("term").alias("terms"), F.first("others", True).alias("others"))
+        .agg(
+            F.collect_list(F.when(in_band, F.col("term"))).alias("terms"),
+            F.collect_list(F.when(~in_band.eqNullSafe(True), F.col("term"))).alias("rest"),
+            (F.count_if(in_band) <= F.count_if(~in_band)).alias("is_sparse"),
+            F.first("others", True).alias("others"),
+        )
         .withColumn("terms", F.sort_array(F.array_distinct("terms")))
     )
     main = F.when(F.size("terms") > 0, F.xxhash64("terms")).otherwise(F.col("whole"))
-    every_ladder = F.slice(F.sequence(F.lit(0), F.lit(ladders)), 1, ladders)
-    signatures = F.array_prepend(F.flatten(F.transform(every_ladder, _ladder)), main)
-    written = F.array_join(F.transform(signatures, lambda signature: F.hex(signature)), " ")
+    all_terms = F.sort_array(F.array_union("terms", "rest"))
+    wide = F.when(F.col("is_sparse"), _subset_signatures(all_terms, ladders, _WIDE))
+    written = F.concat_ws(" ", F.hex(main), _subset_signatures(F.col("terms"), ladders), wide)
     restored = (F.col(name).alias(key) for name, key in zip(names, keys))
     return gathered.withColumn("fingerprint", written).select(*restored, "others.*", "fingerprint")
 
@@ -90,10 +111,17 @@ def likeness(first: Column, second: Column, *, ladders: int = LADDERS) -> Column
     """Estimate from two fingerprints, from 0 to 1, how much of their lexicon terms are common.
 
     If a share ``d`` of the terms is in one text only, a ladder runs out of those log4(1 / d)
-    rungs before it runs out of terms, and on these rungs the signatures agree.
+    rungs before it runs out of terms, and on these rungs the signatures agree. Where both texts
+    are also signed by all their terms, the higher of the two estimates counts.
     """
-    agreeing = F.size(F.array_intersect(F.split(first, " "), F.split(second, " ")))
-    return F.when(first == second, 1.0).otherwise(1 - F.pow(float(_THINNING), -agreeing / ladders))
+
+    def of_better_kind(shared: Column) -> Column:
+        wide = F.size(F.filter(shared, lambda signature: signature.startswith(_WIDE)))
+        return F.greatest(wide, F.size(shared) - wide)
+
+    agreeing = let(F.array_intersect(F.split(first, " "), F.split(second, " ")), of_better_kind)
+    same = F.substring_index(first, " ", 1) == F.substring_index(second, " ", 1)
+    return F.when(same, 1.0).otherwise(1 - F.pow(float(_THINNING), -agreeing / ladders))
 
 
 def _terms() -> Column:
@@ -102,7 +130,14 @@ def _terms() -> Column:
     return F.array_distinct(runs)
 
 
-def _ladder(ladder: Column) -> Column:
+def _subset_signatures(terms: Column, ladders: int, prefix: str = "") -> Column:
+    """The hexadecimal signatures of sorted ``terms`` in all ladders."""
+    every_ladder = F.slice(F.sequence(F.lit(0), F.lit(ladders)), 1, ladders)
+    signed = let(terms, lambda some: F.transform(every_ladder, lambda at: _ladder(some, at)))
+    return F.transform(F.flatten(signed), lambda value: F.concat(F.lit(prefix), F.hex(value)))
+
+
+def _ladder(terms: Column, ladder: Column) -> Column:
     """The signatures of ``terms`` in one ladder's subsets, each filtered from the one before."""
 
     def descend(state: Column, rung: Column) -> Column:
@@ -115,6 +150,6 @@ def _ladder(ladder: Column) -> Column:
             F.when(wanted, signed).otherwise(state.signatures).alias("signatures"),
         )
 
-    top = F.struct("terms", F.array().cast("array<long>").alias("signatures"))
+    top = F.struct(terms.alias("terms"), F.array().cast("array<long>").alias("signatures"))
     rungs = F.sequence(F.lit(0), F.lit(_RUNGS - 1))
     return F.aggregate(rungs, top, descend, lambda state: state.signatures)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetpace.llm.fingerprints import fingerprint, idf_lexicon, likeness
 from tests.compare import assert_same_rows, physical_plan, rows_of
-from tests.llm.corpus import prose, sample_rows, texts, with_extras
+from tests.llm.corpus import edited, prose, sample_rows, texts, with_extras
 from tests.rows import frame
 
 TERMS = [f"term{number}" for number in range(3000)]
@@ -19,18 +19,20 @@ TERMS = [f"term{number}" for number in range(3000)]
 def lexicon(spark):
     """Holds ``TERMS``, while ``filler`` is too common and ``typo`` too rare."""
     corpus = [f"filler {' '.join(TERMS)}"] * 3 + ["filler typo"] + ["filler"] * 36
-    return idf_lexicon(texts(spark, enumerate(corpus)), max_idf=math.log(20))
+    distinct = [(key, text + "." * key) for key, text in enumerate(corpus)]
+    return idf_lexicon(texts(spark, distinct), max_idf=math.log(20))
 
 
 def test_main_signatures_agree_exactly_if_the_terms_in_the_band_do(spark, sample_dir):
     rows = sample_rows(sample_dir, "documents", "doc_id", "text")
     terms = {doc_id: set(re.findall(r"[^\W_]+", text.lower())) for doc_id, text in rows}
-    counts = Counter(term for some in terms.values() for term in some)
-    band = {term for term, count in counts.items() if len(rows) / 200 <= count <= len(rows) / 10}
+    distinct = {text: terms[doc_id] for doc_id, text in rows}
+    counts, total = Counter(term for some in distinct.values() for term in some), len(distinct)
+    band = {term for term, count in counts.items() if total / 200 <= count <= total / 10}
 
     learned = idf_lexicon(texts(spark, rows), max_idf=math.log(200))
     listed = frame(spark, zip(band), "term string").select(F.xxhash64("term"))
-    assert_same_rows(learned, rows_of(listed))
+    assert_same_rows(learned.where("in_band").select("term"), rows_of(listed))
     signed = dict(rows_of(fingerprint(texts(spark, rows), learned)))
     pairs = {(signed[key].split()[0], frozenset(terms[key] & band) or text) for key, text in rows}
     assert len(pairs) == len(dict(pairs)) == len({kept for _, kept in pairs}) < len(rows)
@@ -58,6 +60,29 @@ def test_likeness_estimates_the_share_of_common_terms_at_any_length(spark, lexic
     assert [value for _, value in estimates] == pytest.approx([s for _, s in cases], abs=0.1)
 
 
+def test_copies_leave_the_lexicon_as_it_is(spark):
+    rows = [(key, prose(key, 90)) for key in range(100)]
+    with_copies = idf_lexicon(texts(spark, rows + rows[:1] * 49 + rows[1:9] * 2))
+    assert_same_rows(with_copies, rows_of(idf_lexicon(texts(spark, rows))))
+
+
+def test_near_copies_match_although_they_are_a_third_of_the_rows(spark):
+    original, strangers = prose(1000, 90), [prose(seed, 90) for seed in range(120)]
+    near = [edited(original, at, mark=f"changed{at}") for at in range(59)]
+    rewritten = " ".join(original.split()[:60] + strangers[0].split()[:30])
+    documents = texts(spark, enumerate([original, *near, rewritten, *strangers]))
+    learned = idf_lexicon(documents)
+
+    def like_original(**settings) -> list[float]:
+        signed = fingerprint(documents, learned, **settings)
+        alike = likeness(F.col("fingerprint"), F.lit(dict(rows_of(signed))[0]), **settings)
+        return [value for _, value in sorted(rows_of(signed.select("doc_id", alike)))]
+
+    estimates = like_original()
+    assert min(estimates[1:60]) > 0.85 > estimates[60] > 0.3 and max(estimates[61:]) < 0.2
+    assert like_original(ladders=200)[60] == pytest.approx(0.5, abs=0.1)
+
+
 def test_odd_rows(spark, lexicon):
     long = prose(1, 300_000)
     rows = [(1, None), (2, ""), (3, "typo"), (4, "filler"), (5, "term1"), (5, "term1")]
