@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpace.llm.columns import all_but, bounded_sample
@@ -26,7 +26,6 @@ from fleetpace.storage import checkpoint
 # Bounds the different patterns of votes, which are what the label model is fitted to.
 MAX_VOTERS = 22
 
-_MAX_TERMS = 5000
 _BLIND_SHARE = 0.3
 # What a learned term needs to be listed at all, and to be on a better list: a log-likelihood
 # ratio, and a share of its uses in toxic texts.
@@ -53,17 +52,19 @@ class ToxicityScorer:
     ) -> "ToxicityScorer":
         """Learn from ``doc_id`` and ``text``, and from any ``labels`` of ``doc_id`` and ``toxic``.
 
-        Votes are counted over all documents. Lists of words are drawn from at most
-        ``max_examples`` labelled documents, and the classifier from as many of all documents.
+        Votes are counted over all documents, and lists of words are drawn from all different
+        texts. Only the classifier's few weights are fitted to a sample, of ``max_examples`` texts.
         Null labels and labels without a document are ignored, and of a document's repeated labels
         the greatest counts. Without documents, all texts get the same score.
         """
-        voters, texts = voters or Voters.english(), documents.select("doc_id", "text")
+        voters = voters or Voters.english()
+        texts = documents.select("doc_id", "text", F.xxhash64("text").alias("digest"))
         known = texts.select("doc_id", F.lit(0).alias("toxic")).limit(0)
         if labels is not None:
             marked = labels.select("doc_id", F.col("toxic").cast("int")).dropna()
             known = broadcast_if_small(marked.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
-            voters = voters.plus(_lexicons(_with_texts(known, texts, max_examples), "labelled"))
+            labelled = _distinct(texts.drop("text").join(known, "doc_id", "left")).dropna()
+            voters = voters.plus(_lexicons(_with_texts(labelled, texts), "labelled"))
 
         ballots = _ballots(texts, voters).join(known, "doc_id", "left")
         model, accuracies = _label_model(ballots, list(voters.votes(F.col("evidence"))))
@@ -73,9 +74,12 @@ class ToxicityScorer:
             return pa.array(model.posterior(_votes(ballot.to_numpy(), len(accuracies))))
 
         belief = F.coalesce("toxic", posterior("ballot")).alias("toxic")
-        examples = checkpoint(_with_texts(ballots, texts, max_examples).select("text", belief))
-        inferred = _lexicons(examples, "inferred")
+        distinct = _distinct(ballots, F.min("ballot").alias("ballot"))
+        beliefs = checkpoint(distinct.select("digest", "copies", belief))
+        inferred = _lexicons(_with_texts(beliefs, texts), "inferred")
         voters = voters.plus(inferred)
+        sample = bounded_sample(beliefs, max_examples, beliefs.count(), "digest")
+        examples = _with_texts(sample, texts)
         return cls(voters, _classifier(examples, voters, inferred), accuracies)
 
     def score(self, documents: DataFrame) -> DataFrame:
@@ -92,19 +96,27 @@ class ToxicityScorer:
         return heard.select("row.*", (1 / (1 + F.exp(-logit))).alias("score"))
 
 
-def _with_texts(rows: DataFrame, texts: DataFrame, limit: int) -> DataFrame:
-    """A sample of ``rows`` with their texts. Copies are left out, as they are no new evidence."""
-    chosen = broadcast_if_small(bounded_sample(rows, limit, rows.count(), "doc_id"))
-    first = F.min(F.struct(*rows.columns)).alias("first")
-    distinct = texts.join(chosen, "doc_id").groupBy("text").agg(first)
-    return distinct.select("text", "first.*")
+def _distinct(rows: DataFrame, *more: Column) -> DataFrame:
+    """Per ``digest`` of a text, its ``copies``, and ``toxic`` of the first one with a label."""
+    label = F.min_by("toxic", F.when(F.col("toxic").isNotNull(), F.col("doc_id")))
+    return rows.groupBy("digest").agg(F.count("*").alias("copies"), label.alias("toxic"), *more)
+
+
+def _with_texts(distinct: DataFrame, texts: DataFrame) -> DataFrame:
+    """``text`` and ``toxic`` of each digest. Copies are left out, as they are no new evidence.
+
+    Only the texts that have copies are shuffled for that.
+    """
+    found = texts.join(broadcast_if_small(distinct), "digest")
+    single = found.where(F.col("copies") == 1).select("text", "toxic")
+    return single.union(found.where(F.col("copies") > 1).select("text", "toxic").distinct())
 
 
 def _lexicons(examples: DataFrame, origin: str) -> dict[str, list[str]]:
     """The terms that go with toxic examples, in three lists by how well they do."""
     lexicons = {f"{grade} {origin} terms": [] for grade in ("precise", "loose", "doubtful")}
     precise, loose, doubtful = lexicons.values()
-    terms = telling_terms(examples, min_share=_LOOSE, min_evidence=_PLAUSIBLE, limit=_MAX_TERMS)
+    terms = telling_terms(examples, min_share=_LOOSE, min_evidence=_PLAUSIBLE)
     for term, precision, evidence in terms:
         convincing = precise if precision >= _PRECISE else loose
         (convincing if evidence >= _CONVINCING else doubtful).append(term)
@@ -117,8 +129,8 @@ def _ballots(texts: DataFrame, voters: Voters) -> DataFrame:
     if len(votes) > MAX_VOTERS:
         raise ValueError(f"patterns of votes are counted for at most {MAX_VOTERS} voters")
     ballot = sum((vote.cast("long") * (1 << bit) for bit, vote in enumerate(votes)), F.lit(0))
-    heard = texts.select("doc_id", voters.evidence(texts.sparkSession).alias("evidence"))
-    return checkpoint(heard.select("doc_id", ballot.alias("ballot")))
+    heard = texts.withColumn("evidence", voters.evidence(texts.sparkSession))
+    return checkpoint(heard.select("doc_id", "digest", ballot.alias("ballot")))
 
 
 def _label_model(ballots: DataFrame, names: list[str]) -> tuple[LabelModel, dict[str, float]]:

@@ -133,13 +133,11 @@ def _listed(words: pa.Array, terms: Iterable[str]) -> np.ndarray:
     return found.to_numpy(zero_copy_only=False)
 
 
-def telling_terms(
-    examples: DataFrame, *, min_share: float, min_evidence: float, limit: int
-) -> list[Row]:
+def telling_terms(examples: DataFrame, *, min_share: float, min_evidence: float) -> list[Row]:
     """The words and stems with ``min_share`` of their uses in texts whose ``toxic`` is near 1.
 
     A stem is used once by each of a text's different words, and a long text weighs no more than
-    one of ordinary length. Returns at most ``limit`` terms that two toxic texts have, as ``term``,
+    one of ordinary length. Returns all such terms that two toxic texts have, as ``term``,
     its smoothed ``precision``, and its ``evidence``: the log-likelihood ratio against being
     spread over the texts as terms are in general.
     """
@@ -154,13 +152,20 @@ def telling_terms(
     counts = (
         examples.select("toxic", witness, words.alias("words"))
         .select("toxic", "witness", weight, F.explode_outer("words").alias("word"))
+        .groupBy("word")
+        .agg(
+            F.sum(F.col("toxic") * F.col("weight")).alias("toxic"),
+            F.sum("weight").alias("uses"),
+            F.min("witness").alias("least"),
+            F.max("witness").alias("greatest"),
+        )
         .withColumn("term", F.explode(F.array("word", *stems)))
         .where(F.col("term").isNotNull())
         .groupBy("term")
         .agg(
-            F.sum(F.col("toxic") * F.col("weight")).alias("toxic"),
-            F.sum("weight").alias("uses"),
-            (F.min("witness") < F.max("witness")).alias("recurs"),
+            F.sum("toxic").alias("toxic"),
+            F.sum("uses").alias("uses"),
+            (F.min("least") < F.max("greatest")).alias("recurs"),
         )
         .observe(totals, F.sum("toxic").alias("toxic"), F.sum("uses").alias("uses"))
     )
@@ -175,7 +180,7 @@ def telling_terms(
     rated = likely.where((toxic > usual * uses) & (evidence >= min_evidence)).select(
         "term", ((toxic + usual) / (uses + 1)).alias("precision"), evidence.alias("evidence")
     )
-    return _most_specific(rated.orderBy(F.desc("evidence"), "term").limit(limit).collect())
+    return _most_specific(sorted(rated.collect()))
 
 
 def _most_specific(terms: list[Row]) -> list[Row]:

@@ -4,6 +4,7 @@ The abusive sentences here are made up for the tests.
 """
 
 import random
+from itertools import product
 
 import numpy as np
 import pytest
@@ -26,6 +27,11 @@ def corpus(abuse: list[str]) -> list[tuple]:
     ]
 
 
+def learned(scorer: ToxicityScorer, origin: str) -> set[str]:
+    lexicons = scorer.voters.lexicons
+    return {term for name in lexicons if origin in name for term in lexicons[name]}
+
+
 @pytest.fixture(scope="module")
 def unsupervised(spark):
     abuse = "idiot, Moron!, scum, worthless, you are stupid, shut up, bastard, nitwit".split(", ")
@@ -80,6 +86,20 @@ def test_a_few_labels_teach_another_language(spark):
     assert all((score >= 0.3) == (key % 7 == 0) for key, _, score in scored)
 
 
+@pytest.mark.parametrize("max_examples", [50, 12_000])
+def test_every_telling_word_is_learned_whatever_the_sample(spark, max_examples):
+    # Made up for the test: 5,832 abusive words, each in 8 of 432 toxic texts.
+    abuse = ["".join(letters) for letters in product("бвгджзклмнпрстфхцч", repeat=3)]
+    toxic = [" ".join([*abuse[key % 54 :: 54], prose(key, 3)]) for key in range(432)]
+    clean = [prose(key, 100) for key in range(2000)]
+    documents = texts(spark, enumerate(toxic + clean + [f"{clean[0]} {abuse[0]}"] * 1200))
+    labels = [(key, int(key < len(toxic))) for key in range(3632)]
+    scorer = ToxicityScorer.fit(
+        documents, frame(spark, labels, "doc_id long, toxic int"), max_examples=max_examples
+    )
+    assert learned(scorer, "labelled") == learned(scorer, "inferred") == set(abuse)
+
+
 def test_odd_rows(spark, unsupervised):
     long = prose(1, 300_000)
     rows = [(1, None), (2, ""), (3, long), (None, f"{long} worthless idiot")]
