@@ -17,6 +17,7 @@ from fleetpace.sources.schemas import (
     SchemaError,
     checked,
 )
+from fleetpace.storage import files_stamp
 
 
 def event_table(spark: SparkSession, folder: str) -> RevisedTable:
@@ -94,6 +95,10 @@ class FleetTables:
             return bind_contacts(self._open(name))
         return checked(self._open(name), SCHEMAS[name], name)
 
+    def stamp(self, name: str) -> str:
+        """A name for the present state of the named table's files."""
+        return files_stamp(self.spark, f"{self._folder}/{name}.parquet")
+
     def events_in(self, period: Period) -> DataFrame:
         """The episodes of a period, skipping other days' files if the table is stored by day."""
         events = self._days("speed_events", period.first_day, period.last_day)

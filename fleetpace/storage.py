@@ -5,6 +5,7 @@ import uuid
 from contextlib import closing
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 _COMPLETE_MARKER = "_SUCCESS"
 _ABSURD_BYTES = 1 << 64
@@ -57,6 +58,22 @@ def measured_checkpoint(frame: DataFrame, **metrics: Column) -> tuple[DataFrame,
     return checkpoint(frame.observe(observation, *named)), observation.get
 
 
+def files_stamp(spark: SparkSession, location: str) -> str:
+    """A word that changes when a data file at or under ``location`` comes, goes or is rewritten.
+
+    It stands for the files' paths, sizes and times; their contents are not read.
+    """
+    files = spark.read.load(location, "binaryFile", recursiveFileLookup=True)
+    checksum = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return files.agg(F.concat_ws("-", F.count("*"), F.hex(checksum))).first()[0]
+
+
+def uri_of(spark: SparkSession, location: str) -> str:
+    """A location with its scheme and host, as programs other than Spark need it."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether the write of ``folder`` ran to its end."""
     file_system, marker = _locate(spark, f"{folder}/{_COMPLETE_MARKER}")

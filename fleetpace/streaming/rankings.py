@@ -1,11 +1,13 @@
 """Site rankings that stay current as episodes arrive."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import IntegerType
 
-from fleetpace.functions.clock import Period, day_of, run_date_of
+from fleetpace.functions.clock import run_date_of
 from fleetpace.functions.text import normed
 from fleetpace.operators.attribution import attribute, of_vehicles_in
 from fleetpace.operators.days import Days
@@ -18,6 +20,7 @@ from fleetpace.sources.schemas import DAY, SPEED_EVENTS, TEXT, WHOLE, narrowed,
 from fleetpace.storage import checkpoint, measured_checkpoint
 from fleetpace.streaming.job import StreamJob
 from fleetpace.streaming.replay import DEFAULT_BATCHES, replay
+from fleetpace.streaming.sessions import FiledSessions
 
 _READ = ("plate", "event_ts", "speed", "category", "driver_name", "site")
 _REPORT = ["run_date", "site"]
@@ -32,7 +35,8 @@ class SiteTopDrivers(StreamJob):
     """Keeps every driver's weekly count in ``driver_counts`` and the top ones in ``rankings``.
 
     The stored tables are the only state, so an episode of any age revises its week. A batch reads
-    only the counts of its own weeks, and joins only the sessions of its own vehicles.
+    only the counts of its own weeks and the sessions of its own days, and joins only those of its
+    own vehicles. The sessions are those that were stored when the job's first batch began.
     """
 
     inputs = {"speed_events": narrowed(SPEED_EVENTS, _READ)}
@@ -52,13 +56,16 @@ class SiteTopDrivers(StreamJob):
     def _rankings(self) -> RevisedTable:
         return self.table("rankings", _RANKINGS, "run_date", ["site", "position"])
 
+    @cached_property
+    def _sessions(self) -> FiledSessions:
+        return FiledSessions(self.tables, f"{self.folder}/sessions")
+
     def _add_batch(self, batch: DataFrame, batch_id: int) -> None:
-        day = day_of("event_ts")
-        arrived, days = measured_checkpoint(batch, first=F.min(day), last=F.max(day))
-        if days["first"] is None:
+        arrived, found = measured_checkpoint(batch, rows=F.count("*"))
+        if not found["rows"]:
             return
         weeks = Days.of(arrived, run_date_of("event_ts"))
-        sessions = self.tables.sessions_in(Period(days["first"], days["last"]))
+        sessions = self._sessions.on(Days.of(arrived, "event_ts"))
 
         totals = checkpoint(
             named(attribute(arrived, of_vehicles_in(sessions, arrived)))

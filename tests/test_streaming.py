@@ -10,9 +10,10 @@ from fleetpace.definitions import sql_definition
 from fleetpace.rules import Rules
 from fleetpace.sinks.revisions import RevisedTable
 from fleetpace.streaming import alerts, attribution, bursts, escalation, ingest, rankings, trailing
+from fleetpace.streaming.sessions import FiledSessions
 from tests.awkward import awkward_tables
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
-from tests.rows import TRUCKS, at, event, line, payload, session, write_rows
+from tests.rows import TRUCKS, at, event, files_under, line, payload, session, write_rows
 
 
 class Rehearsal:
@@ -204,6 +205,41 @@ def test_a_late_episode_and_an_endless_session_read_no_unrelated_day(rehearse, p
     assert matches.dropna(subset="session_start").count() == matches.count() == 8
 
 
+def test_rankings_read_only_the_sessions_of_a_batchs_days(rehearse, make_tables, monkeypatch):
+    opened, on = set(), FiledSessions.on
+
+    def recording(filed, days):
+        sessions = on(filed, days)
+        opened.update(Path(file).parent.name for file in sessions.inputFiles())
+        return sessions
+
+    monkeypatch.setattr(FiledSessions, "on", recording)
+    days = ["1970-01-01", "2024-01-05", "2024-01-10", "2024-01-12"]
+    sessions = [session("P1", day, f"{day} 12:00", f"of {day}") for day in days]
+    sessions += [session("P1", "2023-12-01", "2024-01-20", "month"), session("P1", None, days[2])]
+    tables = make_tables(category_history=TRUCKS, driver_sessions=sessions)
+    episodes = [event(1, "1970-01-01 10:00", "2024-01-10"), event(2), event(3, "1980-01-01")]
+    unnamed = [episode | {"driver_name": None} for episode in episodes]
+    ranked = rehearse(rankings.SiteTopDrivers, tables).deliver(speed_events=unnamed)
+    assert opened == {"days=1970-01-01_1", "days=2023-12-01_64", "days=2024-01-10_1"}
+    names = {name for (name,) in rows_of(ranked.select("driver_name"))}
+    assert names == {"OF 1970-01-01", "OF 2024-01-10", "MONTH"}
+
+
+def test_sessions_are_filed_again_only_when_they_change(rehearse, make_tables, output):
+    first, second = (session("P1", "2024-01-10", "2024-01-11", name) for name in ("Bia", "Caio"))
+    tables = make_tables(category_history=TRUCKS, driver_sessions=[first])
+    stream = rehearse(rankings.SiteTopDrivers, tables)
+    stream.deliver(speed_events=[event(1, driver_name=None)])
+    filed = files_under(f"{output}/sessions")
+    stream.deliver(speed_events=[event(2, driver_name=None)])
+    assert files_under(f"{output}/sessions") == filed
+
+    write_rows(Path(tables, "driver_sessions.parquet"), "driver_sessions", [first, second])
+    ranked = stream.deliver(speed_events=[event(3, driver_name=None)])
+    assert_same_rows(ranked.select("driver_name", "violation_count"), [("BIA", 3), ("CAIO", 1)])
+
+
 def test_unchanged_escalations_are_not_written_again(spark, rehearse, output):
     def thrice(day: int) -> list[dict]:
         return [event(10 * day + at, f"2024-01-{day} 1{at}:00", driver_id="7") for at in range(3)]
