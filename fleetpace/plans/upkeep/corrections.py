@@ -48,7 +48,7 @@ def ranking_correction_notices(
     changed_ids = broadcast_if_small(changes.select("event_id"))
     withdrawn = limits.violations(tables.events).join(changed_ids, "event_id").select(*_READ)
     added = limits.violations(changes).select(*_READ)
-    corrections = week_stamps(withdrawn.union(added), "event_id", "loaded_at")
+    corrections = week_stamps(withdrawn.union(added), *_READ)
 
     def ranked(weeks: list[date], corrected: bool = False) -> DataFrame:
         period = Period.reported_on(weeks)
