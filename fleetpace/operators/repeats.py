@@ -1,4 +1,4 @@
-"""Finding the few rows of a wide table that share a key, without shuffling all the others."""
+"""Finding the few rows of a wide table that have certain keys, without shuffling all the others."""
 
 from functools import reduce
 
@@ -19,14 +19,17 @@ def split_by_repeats(table: DataFrame, *key: Column | str) -> tuple[DataFrame, D
     the second result, which costs time and changes no answer.
     """
     hashed = table.select(F.xxhash64(*key).alias("hash"))
-    repeated = hashed.groupBy("hash").count().where(F.col("count") > 1)
-    word, bits = _place(F.col("hash"))
-    words = checkpoint(repeated.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_set")))
+    return _split(table, F.xxhash64(*key), hashed.groupBy("hash").count().where("count > 1"))
 
-    word, bits = _place(F.xxhash64(*key))
-    probed = table.join(F.broadcast(words), word == F.col("_word"), "left")
-    suspect = F.col("_set").bitwiseAND(bits).eqNullSafe(bits)
-    return tuple(probed.where(side).drop("_word", "_set") for side in (~suspect, suspect))
+
+def split_by_keys(table: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that surely equal no row of ``keys`` in its columns, and the others.
+
+    Use it before a join that needs few of the rows. The columns must have the same types on both
+    sides, and null equals null. The filter is that of :func:`split_by_repeats`.
+    """
+    hashed = F.xxhash64(*keys.columns)
+    return _split(table, hashed, keys.select(hashed.alias("hash")))
 
 
 def without_copies(events: DataFrame) -> DataFrame:
@@ -35,6 +38,17 @@ def without_copies(events: DataFrame) -> DataFrame:
     return single.union(others.distinct())
 
 
+def _split(table: DataFrame, hashed: Column, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Part the rows by whether ``hashed`` passes a filter of every ``hash`` in ``wanted``."""
+    word, bits = _place(F.col("hash"))
+    words = checkpoint(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_set")))
+
+    word, bits = _place(hashed)
+    probed = table.join(F.broadcast(words), word == F.col("_word"), "left")
+    suspect = F.col("_set").bitwiseAND(bits).eqNullSafe(bits)
+    return tuple(probed.where(side).drop("_word", "_set") for side in (~suspect, suspect))
+
+
 def _place(hashed: Column) -> tuple[Column, Column]:
     """The filter's word for a hash, and the three bits that it sets there."""
     shifts = (F.shiftrightunsigned(hashed, at).bitwiseAND(63).cast("int") for at in (40, 46, 52))

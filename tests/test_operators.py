@@ -16,6 +16,7 @@ from fleetpace.operators.intervals import Wheel, count_within, interval_join
 from fleetpace.operators.joins import broadcast_if_small
 from fleetpace.operators.membership import TextSet
 from fleetpace.operators.percentiles import exact_percentiles
+from fleetpace.operators.repeats import split_by_keys
 from fleetpace.operators.running import number_all
 from fleetpace.operators.sequences import count_recent, throttle
 from fleetpace.operators.similarity import similar_pairs
@@ -257,3 +258,11 @@ def test_a_side_is_broadcast_only_if_it_measures_small(spark, max_bytes, broadca
     joined = spark.range(1000).join(broadcast_if_small(spark.range(10), max_bytes), "id")
     assert ("Broadcast" in physical_plan(joined)) == broadcast
     assert joined.count() == 10
+
+
+def test_a_split_by_keys_loses_no_row_and_sets_few_apart(spark):
+    table = spark.range(50_000).select(F.nullif("id", F.lit(0)).alias("key"), "id")
+    others, suspects = split_by_keys(table, table.where("id % 50 = 0").select("key"))
+    rest, apart = ({row[1] for row in rows_of(side)} for side in (others, suspects))
+    assert apart >= set(range(0, 50_000, 50)) and len(apart) < 1010
+    assert sorted([*rest, *apart]) == list(range(50_000))
