@@ -68,6 +68,19 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def codes_of(values: np.ndarray | pa.Array) -> np.ndarray:
+    """Number the different values from 0, in the order in which they first occur."""
+    return pc.dictionary_encode(values).indices.to_numpy()
+
+
+def laid_out(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of texts that are not null, without a copy, and the offsets of their bounds."""
+    wide = texts.cast(pa.large_binary())
+    _, offsets, data = wide.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(wide) + 1, 8 * wide.offset)
+    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
 def eight_bytes_at(data: bytes) -> np.ndarray:
     """For every position of ``data``, the little-endian integer of the eight bytes from there."""
     return np.ndarray(len(data) + 1, "<u8", data + bytes(8), strides=1)

@@ -43,9 +43,8 @@ def cut_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in releasing_memory(batches):
-            for rows in text_portions(batch["text"], BATCH_BYTES):
-                ids = shared.value.encode(batch["text"][rows])
-                yield _pieces(batch["doc_id"][rows], ids, capacity, end_id)
+            for pieces in encoded_pieces(batch["text"], shared.value, capacity, end_id):
+                yield pieces.set_column(0, "doc_id", batch["doc_id"].take(pieces["row"]))
 
     texts = documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
@@ -71,7 +70,7 @@ def pack_pieces(pieces: DataFrame, *, capacity: int, shard_pieces: int = 4096) -
         keys = pa.table({name: rows.field(name) for name in ("length", "doc_id", "piece")})
         order = [(name, "ascending") for name in keys.column_names]
         rows = rows.take(pc.sort_indices(keys, order))
-        sequence, offset = _places(rows.field("length").to_numpy(), capacity)
+        sequence, offset = best_places(rows.field("length").to_numpy(), capacity)
         first_id = shard["shard"][0].as_py() << 32
         return pa.table({"row": rows, "sequence_id": first_id + sequence, "offset": offset})
 
@@ -120,7 +119,8 @@ def _tightest_pair(lengths: np.ndarray, above: int, gap: int) -> Sequence[int]:
     return sums.argmax(), partners[sums.argmax()]
 
 
-def _places(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+def best_places(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sequence of each of the ascending ``lengths`` by best-two-fit, and its offset there."""
     sequence, offset = np.empty((2, len(lengths)), np.int64)
     for number, items in enumerate(best_two_fit(lengths, capacity)):
         sequence[items] = number
@@ -128,9 +128,15 @@ def _places(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]
     return sequence, offset
 
 
-def _pieces(
-    doc_ids: pa.Array, ids: pa.LargeListArray, capacity: int, end_id: int
-) -> pa.RecordBatch:
+def encoded_pieces(
+    texts: pa.Array, encoder: TextEncoder, capacity: int, end_id: int
+) -> Iterator[pa.RecordBatch]:
+    """The pieces of :func:`cut_pieces`, with the ``row`` of their text in place of its id."""
+    for rows in text_portions(texts, BATCH_BYTES):
+        yield _pieces(rows.start, encoder.encode(texts[rows]), capacity, end_id)
+
+
+def _pieces(first_row: int, ids: pa.LargeListArray, capacity: int, end_id: int) -> pa.RecordBatch:
     bounds = ids.offsets.to_numpy()
     ended = np.insert(ids.values.to_numpy(), bounds[1:], end_id).astype("<u4", copy=False)
     totals = np.diff(bounds) + 1
@@ -141,7 +147,7 @@ def _pieces(
     buffers = [None, pa.py_buffer(offsets_of(length) * _ID_BYTES), pa.py_buffer(ended)]
     return pa.record_batch(
         {
-            "doc_id": doc_ids.take(owner),
+            "row": first_row + owner,
             "piece": piece.astype(np.int32),
             "start": piece * capacity,
             "length": length,

@@ -1,14 +1,20 @@
 """Builders for small corpora. Every text in these tests is made up."""
 
 import random
+from collections import defaultdict
+from functools import cache
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
+from fleetpace.llm.tokenizing import tokenizer_file
+from tests.compare import assert_same_rows, rows_of
 from tests.rows import frame
 
 SYLLABLES = {
@@ -52,6 +58,14 @@ def defined_rows(query: str, folder: str, table: str) -> pa.Table:
         return database.sql(query).to_arrow_table()
 
 
+def assert_as_defined(result: DataFrame, query: str, folder: str) -> None:
+    """Assert that a result has the columns, types and rows of a query over ``documents``."""
+    actual, expected = result.toArrow(), defined_rows(query, folder, "documents")
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
+    assert_same_rows(actual, expected)
+
+
 def smallest_reachable(nodes, links) -> dict:
     """Each node's smallest connected node, by passing labels along until none changes."""
     labels = {node: node for node in nodes}
@@ -59,3 +73,27 @@ def smallest_reachable(nodes, links) -> dict:
         for a, b in unequal:
             labels[a] = labels[b] = min(labels[a], labels[b])
     return labels
+
+
+def token_ids(text: str | None) -> list[int]:
+    """A document's ids in a training sequence, straight from the tokenizer."""
+    return [*_tokenizer().encode(text or "", add_special_tokens=False).ids, 1]
+
+
+def documents_in(sequences: DataFrame) -> list[tuple]:
+    """The position, epoch, id and token ids of every document in packed sequences, in order."""
+    parts = defaultdict(dict)
+    described = sequences.select("ids", "offsets", "pieces", "positions", "epochs", "doc_ids")
+    for data, offsets, *lists in rows_of(described):
+        for ids, piece, *document in zip(np.split(np.frombuffer(data, "<u4"), offsets[1:]), *lists):
+            assert piece not in parts[tuple(document)]
+            parts[tuple(document)][piece] = ids
+    return [
+        (*document, np.concatenate([pieces[at] for at in range(len(pieces))]).tolist())
+        for document, pieces in sorted(parts.items())
+    ]
+
+
+@cache
+def _tokenizer() -> Tokenizer:
+    return Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
