@@ -41,3 +41,112 @@ SELECT doc_id, size AS n_shingles,
         AS representative_id
 FROM sizes
 """
+
+INFILLED_DOCUMENTS_SQL = """
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS whole, length(whole) AS n,
+        sha256(concat('1:', doc_id)) AS digest,
+        ('0x' || digest[1:8])::BIGINT % (n + 1) AS one,
+        ('0x' || digest[9:16])::BIGINT % (n + 1) AS other,
+        CASE
+            WHEN n = 0 OR regexp_matches(whole, '<[PSM]>')
+                OR ('0x' || digest[17:24])::BIGINT % 100 >= 90 THEN 'plain'
+            WHEN ('0x' || digest[25:32])::BIGINT % 100 < 20 THEN 'spm'
+            ELSE 'psm'
+        END AS form
+    FROM documents
+),
+parts AS (
+    SELECT *, substring(whole, 1, least(one, other)) AS head,
+        substring(whole, least(one, other) + 1, abs(one - other)) AS middle,
+        substring(whole, greatest(one, other) + 1) AS tail
+    FROM drawn
+)
+SELECT doc_id, n, form,
+    CASE WHEN form <> 'plain' THEN length(head) END AS prefix_chars,
+    CASE WHEN form <> 'plain' THEN length(middle) END AS middle_chars,
+    sha256(CASE form
+        WHEN 'psm' THEN '<P>' || head || '<S>' || tail || '<M>' || middle
+        WHEN 'spm' THEN '<S>' || tail || '<P>' || head || '<M>' || middle
+        ELSE whole
+    END) AS output_sha256,
+    sha256(whole) AS restored_sha256
+FROM parts
+"""
+
+SOURCE_DIVERGENCES_SQL = r"""
+WITH texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS number, coalesce(lang, '') AS lang,
+        coalesce(source, '') AS source,
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+),
+uses AS MATERIALIZED (
+    SELECT number, lang, source,
+        unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts
+),
+sources AS (SELECT DISTINCT lang, source FROM texts),
+kept AS (SELECT lang, term FROM uses GROUP BY ALL HAVING count(DISTINCT number) >= 3),
+counts AS (
+    SELECT lang, source, term, count(number)::HUGEINT AS n
+    FROM sources JOIN kept USING (lang) LEFT JOIN uses USING (lang, source, term) GROUP BY ALL
+),
+chances AS MATERIALIZED (
+    SELECT lang, source, term, n,
+        1 + 1000000000 * (n + 1) // (sum(n) OVER own + count(*) OVER own) AS p,
+        1 + 1000000000 * (sum(n) OVER (PARTITION BY lang, term) + 1)
+            // (sum(n) OVER (PARTITION BY lang) + count(*) OVER own) AS q
+    FROM counts
+    WINDOW own AS (PARTITION BY lang, source)
+),
+sums AS (
+    SELECT lang, a.source, b.source AS item, sum((a.p - b.p) * (a.p - b.p) // b.p) AS value
+    FROM chances a JOIN chances b USING (lang, term) GROUP BY ALL
+),
+pairs AS (
+    SELECT lang, a.source, b.source AS item
+    FROM sources a JOIN sources b USING (lang) WHERE a.source <> b.source
+),
+findings AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(value, 0) AS value
+    FROM pairs LEFT JOIN sums USING (lang, source, item)
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // q FROM chances WHERE n > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+    row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INTEGER AS rank
+FROM findings
+QUALIFY part = 'pair' OR rank <= 200
+"""
+
+BASE_QUALITY_RULES_SQL = r"""
+WITH texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS number, doc_id, coalesce(text, '') AS whole,
+        regexp_extract_all(whole, '[^\x20\x09-\x0D]+') AS words,
+        [line FOR line IN string_split(whole, chr(10))
+            IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+    FROM documents
+),
+placed AS (SELECT number, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
+windows AS (
+    SELECT number, place,
+        word || ' ' || lead(word) OVER ahead || ' ' || lead(word, 2) OVER ahead AS three
+    FROM placed
+    WINDOW ahead AS (PARTITION BY number ORDER BY place)
+),
+repeated AS (
+    SELECT number, place FROM windows QUALIFY count(three) OVER (PARTITION BY number, three) > 1
+),
+covered AS (
+    SELECT number, count(DISTINCT place + step) AS n FROM repeated, range(3) AS steps(step)
+    GROUP BY number
+)
+SELECT doc_id, len(words) AS n_words,
+    length(regexp_replace(whole, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+    len(regexp_extract_all(whole, '[#*$%&|<>]')) AS n_symbols,
+    len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+    coalesce(n, 0) AS n_repeat_words,
+    n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
+FROM texts LEFT JOIN covered USING (number)
+"""

@@ -1,23 +1,29 @@
 """The corpus operators as jobs over a data folder, with the settings used in production.
 
 A data folder holds ``documents.parquet`` (``doc_id``, ``text``, ``lang``, ``source``),
-``labels.parquet`` (``doc_id``, ``toxic``) and ``embeddings.parquet`` (``vec_id``, ``embedding``,
-``label``). Each job reads its tables whole, and reports digests in place of texts and token ids.
+``labels.parquet`` (``doc_id``, ``toxic``, ``quality``) and ``embeddings.parquet`` (``vec_id``,
+``embedding``, ``label``). Each job reads its tables whole, and reports digests in place of texts
+and token ids.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetpace.llm.divergence import DivergenceAudit
 from fleetpace.llm.embeddings import ProjectionForest
+from fleetpace.llm.infilling import FillInMiddle
 from fleetpace.llm.jaccard import JaccardJoin
 from fleetpace.llm.language import LanguageIdentifier
 from fleetpace.llm.licenses import LicenseScanner
 from fleetpace.llm.mixing import Mix, mix_sources, repeating_weights
 from fleetpace.llm.packing import cut_pieces, pack_pieces
+from fleetpace.llm.quality import QualityFilter
 from fleetpace.llm.repeats import remove_repeats
+from fleetpace.llm.text_statistics import text_statistics
 from fleetpace.llm.token_counts import count_tokens, split_sections
 from fleetpace.llm.tokenizing import SpanEncoder, WordEncoder, tokenizer_file
 from fleetpace.llm.toxicity import ToxicityScorer
+from fleetpace.storage import checkpoint
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
@@ -38,9 +44,14 @@ def training_mix(documents: DataFrame) -> Mix:
     return mix_sources(documents, repeating_weights((5, 2, 1)), budget_share=1.5, max_epochs=2)
 
 
+def training_encoder(tokenizer_dir: str | None = None) -> WordEncoder:
+    """The tokenizer that training sequences are made with."""
+    return WordEncoder(tokenizer_file("word_bpe_49k.json", tokenizer_dir))
+
+
 def training_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The documents as pieces of token ids that fit a training sequence, with their checksums."""
-    encoder = WordEncoder(tokenizer_file("word_bpe_49k.json", tokenizer_dir))
+    encoder = training_encoder(tokenizer_dir)
     pieces = cut_pieces(documents, encoder, capacity=SEQUENCE_TOKENS, end_id=END_OF_DOCUMENT)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
@@ -114,3 +125,32 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the vectors of each label that are linked by a cosine of 0.98, and keep one of each."""
     return ProjectionForest(min_cosine=0.98).groups(read_table(spark, data_dir, "embeddings"))
+
+
+def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move a random middle of nine texts in ten to their end, and show that each can be restored."""
+    infilling = FillInMiddle(percent=90, suffix_first_percent=20, unit="character", seed=1)
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    restored = infilling.restore(F.col("output"), F.col("form"))
+    return infilling.transform(documents).select(
+        *("doc_id", "n", "form", "prefix_chars", "middle_chars"),
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored, 256).alias("restored_sha256"),
+    )
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the words of each language's sources, and list the 200 that mark each one most."""
+    audit = DivergenceAudit(min_documents=3, top_terms=200)
+    return audit.report(read_table(spark, data_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every document by the base rules, and by how unlike the labelled good ones it is."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    statistics = checkpoint(text_statistics(documents).drop("text"))
+    quality = QualityFilter.fit(statistics, read_table(spark, data_dir, "labels"))
+    return quality.judge(statistics).select(
+        *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
+        *("base_failed", "kept", "anomaly_score"),
+    )
