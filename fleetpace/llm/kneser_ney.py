@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from fleetpace.llm.batches import mix
+from fleetpace.llm.hash_arrays import HashArray, StoredHashArray
 
 ORDER = 4
 UNIT_BITS = 16
@@ -47,72 +48,31 @@ def character_grams(texts: pa.Array, folding: np.ndarray) -> tuple[np.ndarray, n
     return grams.astype(np.uint64)[predicted[ORDER - 1 :]], np.append(0, np.cumsum(counts))
 
 
-@dataclass(frozen=True)
-class HashArray:
-    """A read-only map from 64-bit keys to numbers, as an array sorted by the keys' hashes."""
-
-    hashes: np.ndarray
-    values: np.ndarray
-
-    @classmethod
-    def of(cls, keys: np.ndarray, values: np.ndarray) -> "HashArray":
-        """The map from distinct ``keys`` to ``values``."""
-        hashes = mix(keys)
-        order = np.argsort(hashes)
-        return cls(hashes[order], values[order].astype(np.float32))
-
-    def get(self, hashes: np.ndarray, default: float) -> np.ndarray:
-        """The values of the keys with these hashes; fastest if they are sorted."""
-        if not len(self.hashes):
-            return np.full(len(hashes), default)
-        at = np.searchsorted(self.hashes[:-1], hashes)
-        return np.where(self.hashes[at] == hashes, self.values[at], default)
-
-
 @dataclass(frozen=True)
 class KneserNey:
     """One language. Per order from 1, each gram's discounted share and each context's remainder."""
 
-    shares: list[HashArray]
-    remainders: list[HashArray]
-
-    @classmethod
-    def fit(cls, grams: np.ndarray, counts: np.ndarray) -> "KneserNey":
-        """Estimate the model from the counts of distinct 4-grams.
-
-        A shorter gram counts once for every different character that was seen before it.
-        """
-        grams, counts = grams[counts > 0], counts[counts > 0]
-        shares, remainders = [], []
-        for order in range(ORDER, 0, -1):
-            once, twice = np.sum(counts == 1) + 1, np.sum(counts == 2) + 1
-            discount = once / (once + 2 * twice)
-            contexts, context_of = np.unique(grams >> UNIT_BITS, return_inverse=True)
-            totals, followers = np.bincount(context_of, counts), np.bincount(context_of)
-            shares.insert(0, HashArray.of(grams, (counts - discount) / totals[context_of]))
-            remainders.insert(0, HashArray.of(contexts, discount * followers / totals))
-            grams, counts = np.unique(_ending(grams, order - 1), return_counts=True)
-        return cls(shares, remainders)
+    shares: list[HashArray | StoredHashArray]
+    remainders: list[HashArray | StoredHashArray]
 
 
 def cross_entropies(models: list[KneserNey], grams: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Bits per character of each text (rows) under each model; 0 for a text without any."""
-    entropies = np.zeros((len(bounds) - 1, len(models)))
     encoded = pa.array(grams).dictionary_encode()
     distinct, codes = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
+    lookups = [
+        [np.unique(mix(keys), return_inverse=True) for keys in (ending, ending >> UNIT_BITS)]
+        for ending in (_ending(distinct, order) for order in range(1, ORDER + 1))
+    ]
 
-    chances = np.full((len(models), len(distinct)), 2.0**-UNIT_BITS)
-    for order in range(ORDER):
-        ending = _ending(distinct, order + 1)
-        endings, ending_of = np.unique(mix(ending), return_inverse=True)
-        contexts, context_of = np.unique(mix(ending >> UNIT_BITS), return_inverse=True)
-        for model, chance in zip(models, chances):
+    entropies, lengths = np.zeros((len(bounds) - 1, len(models))), np.diff(bounds)
+    filled = np.flatnonzero(lengths)
+    for column, model in enumerate(models):
+        chance = np.full(len(distinct), 2.0**-UNIT_BITS)
+        for order, ((endings, ending_of), (contexts, context_of)) in enumerate(lookups):
             chance *= model.remainders[order].get(contexts, 1.0)[context_of]
             chance += model.shares[order].get(endings, 0.0)[ending_of]
-
-    lengths = np.diff(bounds)
-    filled = np.flatnonzero(lengths)
-    for column, bits in enumerate(-np.log2(chances)):
+        bits = -np.log2(chance)
         entropies[filled, column] = np.add.reduceat(bits[codes], bounds[filled]) / lengths[filled]
     return entropies
 

@@ -3,6 +3,9 @@
 A text gets the language under which it costs the fewest bits per character. Whether that is few
 enough to believe is calibrated on labelled texts that the models were not estimated from: for
 each language, a logistic curve separates the cost of its own texts from that of all others.
+
+The models lie in the shared folder as sorted hash arrays, whatever their size. A text is scored
+where it is read, so only counts of grams are ever shuffled.
 """
 
 from collections.abc import Iterator
@@ -16,6 +19,7 @@ from pyspark.sql import functions as F
 
 from fleetpace.llm.batches import releasing_memory, text_portions
 from fleetpace.llm.columns import all_but, lottery, text_or_empty
+from fleetpace.llm.hash_arrays import SHARD_ENTRIES
 from fleetpace.llm.kneser_ney import (
     UNIT_BITS,
     KneserNey,
@@ -25,7 +29,7 @@ from fleetpace.llm.kneser_ney import (
 )
 from fleetpace.llm.regression import fit_logistic
 from fleetpace.llm.shipping import ship_model
-from fleetpace.llm.stored_models import StoredModels
+from fleetpace.llm.stored_models import estimate_models
 from fleetpace.storage import checkpoint
 
 UNDETERMINED = "und"
@@ -39,7 +43,7 @@ class LanguageIdentifier:
     """For each of ``languages``, its model, and the intercept and slope of its calibration."""
 
     languages: list[str]
-    models: list[KneserNey] | StoredModels
+    models: list[KneserNey]
     curves: np.ndarray
 
     @classmethod
@@ -47,14 +51,13 @@ class LanguageIdentifier:
         cls,
         labelled: DataFrame,
         *,
-        broadcast_grams: int = 1_000_000,
         calibration_share: float = 0.1,
+        shard_entries: int = SHARD_ENTRIES,
     ) -> "LanguageIdentifier":
         """Learn from ``text`` and ``lang`` of all rows that have a label and a letter.
 
-        The models hold every 4-gram. With up to ``broadcast_grams`` in all, they are sent to the
-        tasks; larger ones are estimated and applied as tables, with the same results. Equal texts
-        are on the same side of the split into estimation and calibration.
+        The models hold every 4-gram, in shards of about ``shard_entries``, which changes no
+        result. Equal texts are on the same side of the split into estimation and calibration.
         """
         examples = labelled.where(F.col("lang").isNotNull() & _has_letter()).select(
             "text",
@@ -62,21 +65,12 @@ class LanguageIdentifier:
             (lottery("text") < calibration_share).alias("calibrates"),
         )
         counts = _gram_counts(examples)
-        sizes = dict(counts.groupBy("lang").count().collect())
-        languages = sorted(sizes)
-        local = counts.toArrow() if sum(sizes.values()) <= broadcast_grams else None
-
-        def models(count: str) -> list[KneserNey] | StoredModels:
-            if local is None:
-                return StoredModels.fit(counts.withColumn("n", F.col(count)), languages)
-            tables = (local.filter(pc.field("lang") == language) for language in languages)
-            return [
-                KneserNey.fit(table["gram"].to_numpy().view(np.uint64), table[count].to_numpy())
-                for table in tables
-            ]
-
-        curves = _calibrate(examples.where("calibrates"), languages, models("estimating"))
-        return cls(languages, models("n"), curves)
+        languages = sorted(language for (language,) in counts.select("lang").distinct().collect())
+        number = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
+        twins = F.stack(F.lit(2), 2 * number, "n", 2 * number + 1, "estimating").alias("model", "n")
+        models = estimate_models(counts.select("gram", twins), 2 * len(languages), shard_entries)
+        curves = _calibrate(examples.where("calibrates"), languages, models[1::2])
+        return cls(languages, models[::2], curves)
 
     def identify(self, documents: DataFrame, *, min_score: float = 0.01) -> DataFrame:
         """Add these columns to every row, from its ``text`` alone, replacing any of their names.
@@ -87,7 +81,8 @@ class LanguageIdentifier:
         * ``rejected``: whether the score is under ``min_score``, as for an unknown language.
 
         A text that is null or has no letter is ``und`` with score 0, and rejected. So is every
-        text if there was nothing to learn from. Repeated rows get equal results.
+        text if there was nothing to learn from. A very long text is scored whole, repeated rows
+        get equal results, and an empty table stays empty.
         """
         given = all_but(documents, "lang_pred", "cross_entropy", "score", "rejected")
         rated = _with_entropies(documents.select(given), self.models).withColumn(
@@ -112,15 +107,9 @@ def _has_letter(name: str = "text") -> Column:
     return text_or_empty(name).rlike(r"\p{L}")
 
 
-def _with_entropies(documents: DataFrame, models: list[KneserNey] | StoredModels) -> DataFrame:
+def _with_entropies(documents: DataFrame, models: list[KneserNey]) -> DataFrame:
     """Each document as ``row``, with the ``entropies`` of its ``text`` under all models."""
     rows, text = documents.select(F.struct("*").alias("row")), text_or_empty("row.text")
-    if isinstance(models, StoredModels):
-        # The keys are stored, so that both sides of the join see the same ones.
-        keyed = checkpoint(rows.withColumn("key", F.monotonically_increasing_id()))
-        found = models.cross_entropies(keyed.select("key", text.alias("text")))
-        entropies = F.coalesce("entropies", F.array_repeat(F.lit(0.0), models.count))
-        return keyed.join(found, "key", "left").select("row", entropies.alias("entropies"))
     shared = ship_model(documents.sparkSession, (models, folding_table()))
 
     @F.arrow_udf("array<double>")
@@ -155,9 +144,7 @@ def _gram_counts(examples: DataFrame) -> DataFrame:
     return checkpoint(counted.groupBy("lang", "gram").agg(*sums))
 
 
-def _calibrate(
-    examples: DataFrame, languages: list[str], models: list[KneserNey] | StoredModels
-) -> np.ndarray:
+def _calibrate(examples: DataFrame, languages: list[str], models: list[KneserNey]) -> np.ndarray:
     """Fit each language's curve to a histogram of what its own and other texts cost under it."""
     if not languages:
         return np.empty((0, 2))

@@ -1,115 +1,68 @@
-"""Kneser-Ney models that are too large to broadcast, as tables that texts are joined to.
+"""Estimating Kneser-Ney models of any size from a table of counts.
 
-They are estimated and applied as in :mod:`fleetpace.llm.kneser_ney`, with the same results, but no
-process has to hold a whole model. The price is a shuffle of every text's different 4-grams.
+Discounts, context totals and the counts of shorter grams are Spark aggregates over all 4-grams. The
+results go to sorted hash arrays in the shared folder (:mod:`fleetpace.llm.hash_arrays`), so no
+process ever has to hold a whole model, and no gram is pruned.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetpace.llm.batches import releasing_memory, run_starts, text_portions
-from fleetpace.llm.kneser_ney import ORDER, UNIT_BITS, character_grams, folding_table
-from fleetpace.llm.shipping import ship_model
+from fleetpace.llm.batches import mix
+from fleetpace.llm.hash_arrays import SHARD_ENTRIES, store_hash_arrays
+from fleetpace.llm.kneser_ney import ORDER, UNIT_BITS, KneserNey
+from fleetpace.llm.shipping import ship_code
 from fleetpace.operators.joins import broadcast_if_small
 from fleetpace.storage import checkpoint
 
-_PORTION_BYTES = 1 << 20
-
 
-@dataclass(frozen=True)
-class StoredModels:
-    """``count`` languages. Per order from 1, the grams' shares and the contexts' remainders.
+def estimate_models(
+    counts: DataFrame, models: int, shard_entries: int = SHARD_ENTRIES
+) -> list[KneserNey]:
+    """The models numbered below ``models``, from the count ``n`` of each ``model`` and ``gram``.
 
-    Every gram or context has one row, with a map from the numbers of the models that know it.
+    A shorter gram counts once for every different character that was seen before it.
     """
-
-    count: int
-    shares: list[DataFrame]
-    remainders: list[DataFrame]
-
-    @classmethod
-    def fit(cls, counts: DataFrame, languages: list[str]) -> "StoredModels":
-        """Estimate the models from the count ``n`` of every distinct ``lang`` and ``gram``."""
-        model = (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int")
-        counts = counts.where(F.col("n") > 0).select(model.alias("model"), "gram", "n")
-        once, twice = (F.count_if(F.col("n") == times) + 1 for times in (1, 2))
-        share = (F.col("n") - F.col("discount")) / F.col("total")
-        remainder = F.col("discount") * F.col("followers") / F.col("total")
-
-        shares, remainders = [], []
-        for order in range(ORDER, 0, -1):
-            grams = checkpoint(counts.withColumns(_keys(order)))
-            discounts = grams.groupBy("model").agg((once / (once + 2 * twice)).alias("discount"))
-            contexts = checkpoint(
-                grams.groupBy("model", "context")
-                .agg(F.sum("n").alias("total"), F.count("*").alias("followers"))
-                .join(F.broadcast(discounts), "model")
-            )
-            shares.insert(0, _by_model(grams.join(contexts, ["model", "context"]), "ending", share))
-            remainders.insert(0, _by_model(contexts, "context", remainder))
-            shorter = _ending(order - 1).alias("gram")
-            counts = grams.groupBy("model", shorter).agg(F.count("*").alias("n"))
-        return cls(len(languages), shares, remainders)
-
-    def cross_entropies(self, texts: DataFrame) -> DataFrame:
-        """For each unique ``key``, the ``entropies`` of its ``text``; no row if it has no gram."""
-        uses = _gram_uses(texts)
-        costs = broadcast_if_small(self._costs(uses.select("gram").distinct()))
-        means = (F.sum(F.col("bits")[at] * F.col("n")) / F.sum("n") for at in range(self.count))
-        return uses.join(costs, "gram").groupBy("key").agg(F.array(*means).alias("entropies"))
-
-    def _costs(self, grams: DataFrame) -> DataFrame:
-        """The ``bits`` that each 4-gram's last character takes under every model."""
-
-        def interpolate(chance: Column, model: Column) -> Column:
-            remainder = F.coalesce(F.try_element_at("by_context", model), F.lit(1.0))
-            return chance * remainder + F.coalesce(F.try_element_at("by_ending", model), F.lit(0.0))
-
-        rated = grams.withColumn("chances", F.array_repeat(F.lit(2.0**-UNIT_BITS), self.count))
-        for order, (shares, remainders) in enumerate(zip(self.shares, self.remainders), 1):
-            rated = (
-                rated.withColumns(_keys(order))
-                .join(shares, "ending", "left")
-                .join(remainders, "context", "left")
-                .select("gram", F.transform("chances", interpolate).alias("chances"))
-            )
-        bits = F.transform("chances", lambda chance: -F.log2(chance))
-        return rated.select("gram", bits.alias("bits"))
-
-
-def _ending(length: int) -> Column:
-    gram = F.col("gram")
-    return gram if length == ORDER else gram.bitwiseAND((1 << UNIT_BITS * length) - 1)
-
-
-def _keys(order: int) -> dict[str, Column]:
-    return {"ending": _ending(order), "context": F.shiftrightunsigned(_ending(order), UNIT_BITS)}
-
-
-def _by_model(rows: DataFrame, key: str, value: Column) -> DataFrame:
-    entries = F.collect_list(F.struct("model", value.cast("float")))
-    return broadcast_if_small(rows.groupBy(key).agg(F.map_from_entries(entries).alias(f"by_{key}")))
-
-
-def _gram_uses(texts: DataFrame) -> DataFrame:
-    """Per ``key`` and ``gram``, the number ``n`` of times that the text has it."""
-    folding = ship_model(texts.sparkSession, folding_table())
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in releasing_memory(batches):
-            for rows in text_portions(batch["text"], _PORTION_BYTES):
-                grams, bounds = character_grams(batch["text"][rows], folding.value)
-                for of_one_text in np.split(grams, bounds[1:-1]):
-                    of_one_text.sort()
-                keys = np.repeat(batch["key"][rows].to_numpy(), np.diff(bounds))
-                starts = run_starts(keys, grams)
-                n = np.diff(starts, append=len(grams))
-                columns = [keys[starts], grams[starts].view(np.int64), n]
-                yield pa.record_batch(columns, ["key", "gram", "n"])
-
-    return texts.mapInArrow(count, "key long, gram long, n long")
+    ship_code(counts.sparkSession)
+    order, n = F.col("order"), F.col("n")
+    longest = counts.where(n > 0).select("model", F.lit(ORDER).alias("order"), "gram", "n")
+    shorter = (
+        longest.withColumn("order", F.explode(F.sequence(F.lit(2), F.lit(ORDER))))
+        .select("model", (order - 1).alias("order"), _ending(order).alias("gram"))
+        .distinct()
+        .groupBy("model", "order", _ending(order).alias("gram"))
+        .count()
+    )
+    grams = checkpoint(longest.union(shorter))
+    once, twice = (F.count_if(n == times) + 1 for times in (1, 2))
+    discounts = grams.groupBy("model", "order").agg((once / (once + 2 * twice)).alias("discount"))
+
+    # A context has no more followers than there are code units, so this window is bounded.
+    context = F.shiftrightunsigned("gram", UNIT_BITS)
+    followers = Window.partitionBy(context, "model", "order")
+    total, discount = F.sum(n).over(followers), F.col("discount")
+    is_first = F.col("gram") == F.min("gram").over(followers)
+    figures = grams.join(broadcast_if_small(discounts), ["model", "order"]).select(
+        (2 * (F.col("model") * ORDER + order - 1)).cast("int").alias("array"),
+        "gram",
+        ((n - discount) / total).alias("share"),
+        F.when(is_first, discount * F.count("*").over(followers) / total).alias("remainder"),
+    )
+    both = F.stack(F.lit(2), "array", "gram", "share", F.col("array") + 1, context, "remainder")
+    entries = figures.select(both.alias("array", "key", "value")).dropna()
+
+    @F.arrow_udf("long")
+    def hashed(keys: pa.Array) -> pa.Array:
+        return pa.array(mix(keys.to_numpy().view(np.uint64)).view(np.int64))
+
+    entries = entries.select("array", hashed("key").alias("hash"), F.col("value").cast("float"))
+    arrays = store_hash_arrays(entries, 2 * ORDER * models, shard_entries)
+    per_model = (arrays[at : at + 2 * ORDER] for at in range(0, len(arrays), 2 * ORDER))
+    return [KneserNey(shares=own[::2], remainders=own[1::2]) for own in per_model]
+
+
+def _ending(length: Column) -> Column:
+    masks = [(1 << UNIT_BITS * units) - 1 for units in range(ORDER)]
+    return F.col("gram").bitwiseAND(F.lit([*masks, -1])[length])

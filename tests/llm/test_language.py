@@ -2,25 +2,37 @@
 
 from collections import Counter
 from math import log2
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from fleetpace.llm.batches import mix
+from fleetpace.llm.hash_arrays import HashArray
 from fleetpace.llm.kneser_ney import KneserNey, character_grams, cross_entropies, folding_table
 from fleetpace.llm.language import LanguageIdentifier
 from fleetpace.llm.queries import document_languages
-from fleetpace.llm.stored_models import StoredModels
-from tests.compare import rows_of
+from tests.compare import physical_plan, rows_of
 from tests.llm.corpus import prose, sample_rows, texts, with_extras
 from tests.rows import frame
 
 FOLDING = folding_table()
 
 
-def model_of(text: str) -> KneserNey:
-    grams, _ = character_grams(pa.array([text]), FOLDING)
-    return KneserNey.fit(*np.unique(grams, return_counts=True))
+def model_of(*learned: str) -> KneserNey:
+    """The model of some texts, estimated in memory on one machine."""
+    grams, counts = np.unique(character_grams(pa.array(learned), FOLDING)[0], return_counts=True)
+    shares, remainders = [], []
+    for shorter in (3, 2, 1, 0):
+        once, twice = np.sum(counts == 1) + 1, np.sum(counts == 2) + 1
+        discount = once / (once + 2 * twice)
+        contexts, context_of = np.unique(grams >> 16, return_inverse=True)
+        totals, followers = np.bincount(context_of, counts), np.bincount(context_of)
+        shares.insert(0, HashArray.of(mix(grams), (counts - discount) / totals[context_of]))
+        remainders.insert(0, HashArray.of(mix(contexts), discount * followers / totals))
+        grams, counts = np.unique(grams % np.uint64(1 << 16 * shorter), return_counts=True)
+    return KneserNey(shares, remainders)
 
 
 def four_grams(text: str) -> list[str]:
@@ -62,14 +74,22 @@ def test_the_chances_of_all_next_characters_add_up_to_one(context):
     assert (2**-bits).sum() == pytest.approx(1, abs=1e-5)
 
 
-def test_held_out_accuracy_on_the_sample(spark, sample_dir):
-    truth = dict(sample_rows(sample_dir, "documents", "doc_id", "lang"))
-    result = document_languages(spark, sample_dir).toPandas()
+def test_the_job_is_accurate_and_agrees_with_models_in_memory(spark, sample_dir):
+    rows = sorted(sample_rows(sample_dir, "documents", "doc_id", "text", "lang"))
+    truth = {doc_id: lang for doc_id, _, lang in rows}
+    result = document_languages(spark, sample_dir).toPandas().sort_values("doc_id")
     unseen = result[result.held_out]
     assert len(result) == len(truth) and 0.2 < len(unseen) / len(result) < 0.3
     assert (unseen.lang_pred == unseen.doc_id.map(truth)).mean() > 0.98
     assert unseen.rejected.mean() < 0.01 and unseen.score.median() > 0.9
 
+    learned = [row[1:] for row in rows if crc32(str(row[0]).encode()) % 4 != 2]
+    languages = sorted(set(truth.values()))
+    models = [model_of(*(text for text, own in learned if own == lang)) for lang in languages]
+    bits = cross_entropies(models, *character_grams(pa.array(row[1] for row in rows), FOLDING))
+    assert result.lang_pred.tolist() == [languages[best] for best in bits.argmin(axis=1)]
+    assert result.cross_entropy.tolist() == pytest.approx(bits.min(axis=1), rel=1e-9)
+
 
 def test_unknown_languages_are_rejected_and_quotations_are_not(spark, identifier):
     quoting = f"{prose(900, 80, 'bb')} {prose(901, 20, 'aa')}"
@@ -83,28 +103,27 @@ def test_a_language_with_over_a_million_grams_keeps_them_all(spark):
     # Made up for the test: random ideographs, so that nearly every 4-gram occurs once.
     units = np.random.default_rng(0).integers(0x4E00, 0x4E50, (111, 10_000))
     *learned, unseen = ("".join(map(chr, row)) for row in units)
-    grams, counts = np.unique(character_grams(pa.array(learned), FOLDING)[0], return_counts=True)
-    asked = [learned[0], unseen]
-    whole = KneserNey.fit(grams, counts)
+    asked, whole = [learned[0], unseen], model_of(*learned)
     expected = cross_entropies([whole], *character_grams(pa.array(asked), FOLDING))
 
     examples = frame(spark, [(text, "zz") for text in learned], "text string, lang string")
     judged = LanguageIdentifier.fit(examples).identify(texts(spark, enumerate(asked)))
     got = judged.toPandas().sort_values("doc_id").cross_entropy.tolist()
-    assert len(grams) > 1_000_000 and got == pytest.approx(expected[:, 0], rel=1e-9)
+    assert len(whole.shares[-1].hashes) > 1_000_000 and "Exchange" not in physical_plan(judged)
+    assert got == pytest.approx(expected[:, 0], rel=1e-9)
 
 
-def test_stored_models_judge_as_broadcast_ones_do(spark, as_if_large):
+def test_many_small_shards_judge_as_few_large_ones_do(spark, as_if_large):
     rows = [(prose(seed, 30, lang), lang) for seed, lang in enumerate(["aa", "aa", "bb"] * 40)]
     examples = frame(spark, [*rows, ("한국어 낱말 𐐨𐐩𐐪", "cc")], "text string, lang string")
     asked = [None, "", "12 + 3", "한국어 𐐨𐐩", *["Kalomi!"] * 2]
     asked += [prose(900, 30, lang) for lang in ("aa", "bb", "cc")]
     documents = with_extras(texts(spark, [(None, text) for text in asked]), "key", "row", "score")
 
-    sent, stored = (LanguageIdentifier.fit(examples, broadcast_grams=n) for n in (10**6, 0))
-    assert isinstance(sent.models, list) and isinstance(stored.models, StoredModels)
-    assert stored.curves == pytest.approx(sent.curves)
-    expected, got = (sorted(rows_of(one.identify(documents)), key=str) for one in (sent, stored))
+    few, many = (LanguageIdentifier.fit(examples, shard_entries=n) for n in (10**6, 40))
+    assert len(few.models[0].shares[-1].files) == 1 and len(many.models[0].shares[-1].files) > 9
+    assert many.curves == pytest.approx(few.curves)
+    expected, got = (sorted(rows_of(one.identify(documents)), key=str) for one in (few, many))
     assert len(got) == len(asked) and got == [pytest.approx(row, abs=1e-9) for row in expected]
 
 
