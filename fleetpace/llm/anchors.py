@@ -4,8 +4,8 @@ Every window of text has an anchor: a shorter string inside it, chosen by the wi
 alone, so that equal windows have equal anchors and neighbouring windows mostly share one. See
 Roberts et al., "Reducing Storage Requirements for Biological Sequence Comparison" (2004).
 
-Texts are cut into blocks with random labels, and an anchor's home is the smallest label among the
-blocks that hold it. Windows go to the home of their anchor, so all copies of a window meet, and a
+Texts are cut into blocks with random labels, and an anchor's home is the block with the smallest
+label that holds it. Windows go to the home of their anchor, so all copies of a window meet, and a
 copied stretch travels in one piece. Text whose anchors are in no other block goes nowhere. A hash
 collision only sends a passage on a needless trip.
 """
@@ -16,144 +16,144 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from fleetpace.llm.batches import eight_bytes_at, mix, offsets_of, portions, run_starts
+from fleetpace.llm.batches import eight_bytes_at, laid_out, mix, offsets_of, portions, run_starts
+from fleetpace.llm.parcels import KEY_BITS, PARCELS, Grid, unpack
 
 _PORTION_BYTES = 1 << 16
 _PLACE_BITS = 24
-_PARCELS = "address long, sender long, keys binary, homes binary, amounts binary"
+# Among the anchors of four megabytes of text, one in a thousand collides in this many bits.
+_HASH_BITS = 28
 _PASSAGES = pa.schema(
     {
         "home": pa.int64(),
         "is_split": pa.bool_(),
-        "bundle": pa.int64(),
         "doc_id": pa.int64(),
-        "variant": pa.int64(),
-        "start": pa.int64(),
+        "place": pa.int64(),
         "passage": pa.binary(),
     }
 )
 
 
 @dataclass(frozen=True)
-class _Blocks:
-    """Some blocks of a bundle's texts, and their stretches of windows with the same anchor."""
+class Bundle:
+    """A group's ``rows`` in a fixed order, and their texts laid end to end between ``bounds``.
 
+    A byte's place in the corpus is the bundle's ``number`` in the high bits and its offset in
+    ``data`` in the low ones, so it is a key that leads a record back here.
+    """
+
+    number: int
+    rows: pa.Table
+    data: np.ndarray
+    bounds: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.Table) -> "Bundle":
+        """Arrange rows of one ``bundle`` that differ in ``doc_id`` or ``variant``."""
+        rows = rows.sort_by([("doc_id", "ascending"), ("variant", "ascending")]).combine_chunks()
+        return cls(rows["bundle"][0].as_py(), rows, *laid_out(rows["data"].chunk(0)))
+
+
+@dataclass(frozen=True)
+class _Stretches:
+    """Runs of windows with the same anchor: their row, block, first offset and number."""
+
+    anchor: np.ndarray
     row: np.ndarray
+    block: np.ndarray
     start: np.ndarray
-    label: np.ndarray
-    data: list[bytes]
-    stretch_block: np.ndarray
-    stretch_start: np.ndarray
-    stretch_windows: np.ndarray
-    stretch_anchor: np.ndarray
+    windows: np.ndarray
 
 
 @dataclass(frozen=True)
 class Router:
-    """Routes the ``window``-byte strings of a corpus, counting anchors in ``buckets`` groups.
+    """Routes the ``window``-byte strings of a corpus whose bundles are the groups of ``grid``.
 
     An anchor that is in over ``crowd`` blocks has its home split, so that no home is large.
     """
 
     window: int
-    buckets: int
+    grid: Grid
     crowd: int
     block_windows: int = 1024
 
-    def passages(self, bundled: DataFrame) -> DataFrame:
+    def passages(self, bundles: GroupedData) -> DataFrame:
         """The passages that may repeat, from rows of ``bundle``, ``doc_id``, ``variant``, ``data``.
 
-        Each ``passage`` has the first three of those, its ``start``, its ``home`` and whether that
-        ``is_split``. Anchors are counted within a bundle first, and travel as packed integers.
+        Each ``passage`` has its ``doc_id``, ``place``, ``home`` and whether that ``is_split``.
+        Anchors are counted within a bundle first, and their counts are merged at every relay.
         """
         # Spark asks for plain functions here, and finds the number of their arguments.
-        counted = bundled.groupBy("bundle").applyInArrow(lambda rows: self._count(rows), _PARCELS)
-        settled = counted.groupBy("address").applyInArrow(lambda rows: self._settle(rows), _PARCELS)
-        return (
-            bundled.groupBy("bundle")
-            .cogroup(settled.groupBy("address"))
-            .applyInArrow(lambda rows, news: self._cut(rows, news), from_arrow_schema(_PASSAGES))
+        counts = bundles.applyInArrow(lambda rows: self._count(Bundle.of(rows)), PARCELS)
+        homes = self.grid.ask(
+            counts, lambda some, _: _merged(some), lambda some, _: self._homes(_merged(some))
+        )
+        return bundles.cogroup(homes).applyInArrow(
+            lambda rows, news: self._cut(rows, news), from_arrow_schema(_PASSAGES)
         )
 
-    def _count(self, bundle: pa.Table) -> pa.Table:
-        """Tell each anchor's bucket in how many of the bundle's blocks it is, and the first."""
-        anchors, labels = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
-        for blocks in self._blocks(bundle):
-            anchors.append(blocks.stretch_anchor)
-            labels.append(blocks.label[blocks.stretch_block])
-        anchors, labels = np.concatenate(anchors), np.concatenate(labels)
-        order = np.argsort(anchors, kind="stable")
-        distinct = order[run_starts(anchors[order], labels[order])]
-        anchors, homes = anchors[distinct], labels[distinct] >> 32
-        starts = run_starts(anchors)
-        anchors, counts = anchors[starts], np.diff(starts, append=len(anchors))
-        fields = anchors, np.minimum.reduceat(homes, starts), counts
-        return _parcels(anchors >> 32, bundle["bundle"][0].as_py(), *fields)
-
-    def _settle(self, parcels: pa.Table) -> pa.Table:
-        """Tell the bundles the home, and its number of parts, of each anchor in several blocks."""
-        senders, keys, homes, counts = _unpack(parcels)
-        ranked = np.sort((keys.astype(np.uint64) << 32) | np.arange(len(keys), dtype=np.uint64))
-        order, starts = ranked.astype(np.uint32), run_starts(ranked >> 32)
-        sizes = np.diff(starts, append=len(keys))
-        totals = np.empty(len(keys), np.int64)
-        totals[order] = np.repeat(np.add.reduceat(counts[order], starts, dtype=np.int64), sizes)
-        homes[order] = np.repeat(np.minimum.reduceat(homes[order], starts), sizes)
-        shared = totals > 1
+    def _count(self, bundle: Bundle) -> pa.Table:
+        """Post for each anchor in how many of the bundle's blocks it is, and the first by label."""
+        found = [(some.anchor, some.block) for some in self._stretches(bundle)]
+        anchors, blocks = np.hstack([np.empty((2, 0), np.int64), *found])
+        ones = np.ones(len(anchors), np.int32)
+        columns = {"bundle": ones * bundle.number, "block": blocks.astype(np.int32), "count": ones}
+        return self.grid.post(_merged(pa.table({"key": anchors, **columns})), bundle.number)
+
+    def _homes(self, counts: pa.Table) -> pa.Table:
+        """The home of each anchor that is in several blocks, and how often it is halved."""
+        shared = counts.filter(pc.greater(counts["count"], 1))
         # Powers of two, so that neighbouring anchors of about the same count stay together.
-        parts = 2 ** np.ceil(np.log2(np.ceil(totals[shared] / self.crowd)))
-        bucket = parcels["address"][0].as_py()
-        return _parcels(senders[shared], bucket, keys[shared], homes[shared], parts)
+        halvings = np.ceil(np.log2(np.ceil(shared["count"].to_numpy() / self.crowd)))
+        return shared.drop_columns("count").append_column("halvings", [halvings.astype(np.int32)])
 
-    def _cut(self, bundle: pa.Table, parcels: pa.Table) -> pa.Table:
+    def _cut(self, rows: pa.Table, parcels: pa.Table) -> pa.Table:
         """Cut out each block's longest stretches of windows that go to the same home."""
         found = [_PASSAGES.empty_table()]
         if not len(parcels):
             return found[0]
-        buckets, keys, homes, parts = _unpack(parcels)
-        shared = pd.Index((buckets << 32) | keys)
-        addresses = np.append((parts.astype(np.uint64) << 32) | homes, np.uint64(0))
-        for blocks in self._blocks(bundle):
-            address = addresses[shared.get_indexer(blocks.stretch_anchor)]
-            firsts = run_starts(blocks.stretch_block, address)
-            sent = address[firsts] > 0
-            sizes = np.add.reduceat(blocks.stretch_windows, firsts)[sent] + self.window - 1
+        bundle, shared = Bundle.of(rows), unpack(parcels)
+        anchors, parts = pd.Index(shared["key"].to_numpy()), 1 << np.uint64(shared["halvings"])
+        homes = np.append(mix(_labels(shared["bundle"], shared["block"]) + parts), np.uint64(0))
+        for some in self._stretches(bundle):
+            anchor = anchors.get_indexer(some.anchor)
+            firsts = run_starts(some.block, homes[anchor])
+            sent = anchor[firsts] >= 0
+            sizes = np.add.reduceat(some.windows, firsts)[sent] + self.window - 1
             firsts = firsts[sent]
-            block, start = blocks.stretch_block[firsts], blocks.stretch_start[firsts]
-            ways = address[firsts] >> 32
-            cuts = zip(block.tolist(), start.tolist(), (start + sizes).tolist())
+            anchor, start = anchor[firsts], some.start[firsts]
+            part = _labels(bundle.number, some.block[firsts]) % parts[anchor]
+            cuts = zip(start.tolist(), (start + sizes).tolist())
             columns = {
-                "home": (mix(address[firsts]) + blocks.label[block] % ways).view(np.int64),
-                "is_split": ways > 1,
-                "bundle": bundle["bundle"].take(blocks.row[block]),
-                "doc_id": bundle["doc_id"].take(blocks.row[block]),
-                "variant": bundle["variant"].take(blocks.row[block]),
-                "start": blocks.start[block] + start,
-                "passage": [blocks.data[number][begin:end] for number, begin, end in cuts],
+                "home": (homes[anchor] + part).view(np.int64),
+                "is_split": parts[anchor] > 1,
+                "doc_id": bundle.rows["doc_id"].take(some.row[firsts]),
+                "place": bundle.number << KEY_BITS | start,
+                "passage": [bundle.data[begin:end].tobytes() for begin, end in cuts],
             }
             found.append(pa.table(columns, schema=_PASSAGES))
         return pa.concat_tables(found).combine_chunks()
 
-    def _blocks(self, bundle: pa.Table) -> Iterator[_Blocks]:
-        """The bundle's blocks, which overlap so that every window is whole in exactly one."""
-        texts = bundle["data"].to_pylist()
-        windows = np.maximum(np.fromiter(map(len, texts), np.int64) - self.window + 1, 0)
-        counts = -(-windows // self.block_windows) * bundle["doc_id"].is_valid().to_numpy()
-        row = np.repeat(np.arange(len(texts)), counts)
-        start = (np.arange(len(row)) - offsets_of(counts)[row]) * self.block_windows
-        sizes = np.minimum(windows[row] - start, self.block_windows) + self.window - 1
-        ids = bundle["doc_id"].fill_null(0).to_numpy().view(np.uint64)
-        label = mix(mix(ids)[row] + start.view(np.uint64))
+    def _stretches(self, bundle: Bundle) -> Iterator[_Stretches]:
+        """Go through blocks that overlap so that every window is whole in exactly one."""
+        windows = np.maximum(np.diff(bundle.bounds) - self.window + 1, 0)
+        counts = -(-windows // self.block_windows) * bundle.rows["doc_id"].is_valid().to_numpy()
+        row = np.repeat(np.arange(len(windows)), counts)
+        passed = (np.arange(len(row)) - offsets_of(counts)[row]) * self.block_windows
+        starts = bundle.bounds[row] + passed
+        sizes = np.minimum(windows[row] - passed, self.block_windows) + self.window - 1
         for some in portions(sizes, _PORTION_BYTES):
-            cuts = zip(row[some].tolist(), start[some].tolist(), sizes[some].tolist())
-            data = [texts[number][begin : begin + size] for number, begin, size in cuts]
-            stretches = self._stretches(b"".join(data), sizes[some])
-            yield _Blocks(row[some], start[some], label[some], data, *stretches)
+            cuts = zip(starts[some].tolist(), (starts[some] + sizes[some]).tolist())
+            data = b"".join(bundle.data[begin:end] for begin, end in cuts)
+            anchor, block, offset, lengths = self._anchors(data, sizes[some])
+            block += some.start
+            yield _Stretches(anchor, row[block], block, starts[block] + offset, lengths)
 
-    def _stretches(self, data: bytes, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _anchors(self, data: bytes, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
         """Anchor each window at the leftmost of its least eight bytes that leave enough room."""
         words = eight_bytes_at(data)
         anchor_words = max(1, self.window // 16)
@@ -178,23 +178,24 @@ class Router:
         hashes = np.zeros(len(places), np.uint64)
         for word in range(anchor_words):
             hashes = mix(hashes + words[places + 8 * word])
-        anchors = ((hashes >> 32) % self.buckets << 32) | (hashes & 0xFFFFFFFF)
-        return block, begins - bounds[block], windows, anchors.view(np.int64)
-
-
-def _parcels(addresses: np.ndarray, sender: int, *fields: np.ndarray) -> pa.Table:
-    """One row for each run of equal ``addresses``, with the low 32 bits of each field packed."""
-    starts = run_starts(addresses)
-    offsets = pa.py_buffer(4 * np.append(starts, len(addresses)).astype(np.int32))
-    columns = {"address": addresses[starts], "sender": np.full(len(starts), sender)}
-    for name, values in zip(("keys", "homes", "amounts"), fields):
-        buffers = [None, offsets, pa.py_buffer(values.astype("<u4"))]
-        columns[name] = pa.Array.from_buffers(pa.binary(), len(starts), buffers)
-    return pa.table(columns)
-
-
-def _unpack(parcels: pa.Table) -> tuple[np.ndarray, ...]:
-    """The sender and the three fields of every entry of some parcels."""
-    packed = [parcels[name].to_pylist() for name in ("keys", "homes", "amounts")]
-    senders = np.repeat(parcels["sender"].to_numpy(), [len(keys) // 4 for keys in packed[0]])
-    return senders, *(np.frombuffer(bytearray().join(field), "<u4") for field in packed)
+        group, rest = np.divmod(hashes, 1 << _HASH_BITS)
+        anchors = (group % self.grid.size << KEY_BITS | rest).view(np.int64)
+        return anchors, block, begins - bounds[block], windows
+
+
+def _labels(bundle: pa.ChunkedArray | int, block: pa.ChunkedArray | np.ndarray) -> np.ndarray:
+    return mix(np.uint64(bundle) << KEY_BITS | np.uint64(block))
+
+
+def _merged(counts: pa.Table) -> pa.Table:
+    """One record per anchor: its block of the least label, and the ``count`` of all its blocks.
+
+    Records of one anchor and block, which follow each other, count once.
+    """
+    keys, labels = counts["key"].to_numpy(), _labels(counts["bundle"], counts["block"])
+    order = np.argsort(keys, kind="stable")
+    order = order[run_starts(keys[order], labels[order])]
+    starts, labels = run_starts(keys[order]), labels[order]
+    least = np.repeat(np.minimum.reduceat(labels, starts), np.diff(starts, append=len(order)))
+    totals = np.add.reduceat(counts["count"].to_numpy()[order], starts, dtype=np.int64)
+    return counts.drop_columns("count").take(order[labels == least]).append_column("count", [totals])

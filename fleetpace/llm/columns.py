@@ -33,10 +33,9 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
-def text_bytes(documents: DataFrame) -> int:
-    """The UTF-8 size of all texts, with a little for each row so that empty ones count too."""
-    size = F.octet_length(text_or_empty()).cast("long") + 32
-    return documents.agg(F.sum(size)).first()[0] or 0
+def total_bytes(rows: DataFrame, name: str) -> int:
+    """The size of a column without nulls, with a little for each row so that empty ones count."""
+    return rows.agg(F.sum(F.octet_length(name).cast("long") + 32)).first()[0] or 0
 
 
 def shard_count(total: int, per_shard: int) -> int:

@@ -6,7 +6,8 @@ repetitive. It gets a run-length Burrows-Wheeler index (:mod:`fleetpace.llm.run_
 long matches among its matching statistics are marked in all but their earliest document.
 
 The result is exact, since hashes only decide where bytes are compared. The whole job is one plan,
-in which the texts are shuffled once, so a lost executor costs only its own tasks.
+in which the texts are shuffled once, so a lost executor costs only its own tasks. Counts and marks
+travel between the bundles of texts as parcels (:mod:`fleetpace.llm.parcels`).
 """
 
 from collections.abc import Iterator
@@ -15,27 +16,32 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from fleetpace.llm.anchors import Router
-from fleetpace.llm.batches import mix, offsets_of, portions, releasing_memory, run_starts
-from fleetpace.llm.columns import all_but, spread_count, text_bytes, text_or_empty
+from fleetpace.llm.anchors import Bundle, Router
+from fleetpace.llm.batches import codes_of, mix, offsets_of, portions, releasing_memory, run_starts
+from fleetpace.llm.columns import all_but, spread_count, text_or_empty, total_bytes
+from fleetpace.llm.copies import split_by_repeated_ids
+from fleetpace.llm.parcels import KEY_BITS, PARCELS, Grid, address_of, unpack
 from fleetpace.llm.run_index import RunLengthIndex
 from fleetpace.llm.shipping import ship_code
+from fleetpace.operators.joins import join_null_safe, stack
 
+_TASK_BYTES = 256 << 20
 _INDEX_BYTES = 56_000
-_SPAN = np.dtype([(name, "<i8") for name in ("bundle", "doc_id", "variant", "start", "end")])
-# Spans travel in packed parcels. Those that are still pending come with their windows' bytes.
-_PARCELS = pa.schema({"address": pa.int64(), "spans": pa.binary(), "windows": pa.binary()})
-_ADDED = pa.schema(
+_POSTED_MARKS = 1 << 15
+_DOCUMENT = ["doc_id", "variant"]
+_ADDED = ("n_bytes", "spans", "kept")
+_CUT = pa.schema(
     {
-        "text": pa.string(),
         "n_bytes": pa.int64(),
         "spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})),
         "kept": pa.binary(),
+        "mended": pa.string(),
     }
 )
 
@@ -53,62 +59,76 @@ def remove_repeats(
     * ``kept``: the remaining bytes.
     * ``text``: the remaining text, without the rest of any character that a span cut through.
 
-    A null text stays null and has no bytes. Repeats within one document stay, and so do those
-    among rows with the same id. A row with a null id is left as it is and removes nothing from
-    others. An empty table stays empty. ``bundle_bytes`` of text are handled at a time, and a
-    passage that over ``crowd`` documents share is indexed in parts; neither changes the result.
+    A null text stays null and has no bytes, and a very long one is searched whole. Repeats within
+    one document stay, and so do those among rows with the same id. Repeated rows are searched once
+    and get the same result. A row with a null id is left as it is and removes nothing from others.
+    An empty table stays empty. ``bundle_bytes`` of text are handled at a time, and a passage that
+    over ``crowd`` documents share is indexed in parts; neither changes the result.
     """
     if not 8 <= min_bytes <= 1 << 20:
         raise ValueError("min_bytes must be from 8 to a million")
     ship_code(documents.sparkSession)
-    bundles = spread_count(documents.sparkSession, text_bytes(documents), bundle_bytes)
-    carried = F.struct(*all_but(documents, *_ADDED.names)).alias("row")
-    bundled = documents.select(
-        F.col("doc_id").cast("long"),
-        F.xxhash64("text").alias("variant"),
-        text_or_empty().cast("binary").alias("data"),
-        F.col("text").isNull().alias("is_null"),
-        carried,
-    ).withColumn("bundle", F.pmod(F.xxhash64("doc_id", "variant"), bundles))
-
-    passages = Router(min_bytes, bundles, crowd).passages(bundled)
-    parcels = from_arrow_schema(_PARCELS)
-    spans = (
-        passages.repartition(bundles, "home")
-        .sortWithinPartitions("home")
-        .mapInArrow(lambda batches: _mark(batches, min_bytes, bundles), parcels)
-        .groupBy("address")
-        .applyInArrow(lambda some: _settle(some, min_bytes), parcels)
+    given = F.struct(*all_but(documents, "text", *_ADDED)).alias("given")
+    single, others = split_by_repeated_ids(
+        documents.select(
+            F.col("doc_id").cast("long"),
+            F.xxhash64("text").alias("variant"),
+            text_or_empty().cast("binary").alias("data"),
+            F.struct(given, F.isnull("text").alias("is_null")).alias("row"),
+        )
     )
-    cut = (
-        bundled.groupBy("bundle")
-        .cogroup(spans.groupBy("address"))
-        .applyInArrow(_cut, StructType([bundled.schema["row"], *from_arrow_schema(_ADDED)]))
-        .select("row.*", *_ADDED.names)
+    cut = _cut_all(stack(single, others.drop("row").distinct()), min_bytes, bundle_bytes, crowd)
+    copies = join_null_safe(others.drop("data"), cut.where("row IS NULL").drop("row"), _DOCUMENT)
+    text = F.when(~F.col("row.is_null"), F.coalesce("mended", F.col("kept").cast("string")))
+    every_row = cut.where("row IS NOT NULL").unionByName(copies)
+    restored = every_row.select("row.given.*", text.alias("text"), *_ADDED)
+    return restored.select(*all_but(documents, *_ADDED), *_ADDED)
+
+
+def _cut_all(texts: DataFrame, min_bytes: int, bundle_bytes: int, crowd: int) -> DataFrame:
+    """Replace the ``data`` of rows that differ in id or variant by the ``_CUT`` columns."""
+    spark, size = texts.sparkSession, total_bytes(texts, "data")
+    grid = Grid.of(spread_count(spark, size, bundle_bytes), spread_count(spark, size, _TASK_BYTES))
+    number = F.pmod(F.xxhash64(*_DOCUMENT), grid.size).cast("int")
+    bundles = grid.grouped(texts.withColumn("bundle", number), "bundle")
+
+    found = (
+        Router(min_bytes, grid, crowd)
+        .passages(bundles)
+        .repartition(grid.partitions, "home")
+        .sortWithinPartitions("home")
+        .mapInArrow(lambda batches: _mark(batches, min_bytes, grid), PARCELS)
     )
-    appended = _ADDED.names[1:]
-    return cut.select(*all_but(documents, *appended), *appended)
+    marks = grid.deliver(found, _settled).applyInArrow(lambda met: _sent_home(met, grid), PARCELS)
+    columns = StructType([*texts.drop("data").schema, *from_arrow_schema(_CUT)])
+    return bundles.cogroup(grid.deliver(marks)).applyInArrow(_cut, columns)
 
 
-def _mark(
-    batches: Iterator[pa.RecordBatch], min_bytes: int, addresses: int
-) -> Iterator[pa.RecordBatch]:
+def _mark(batches: Iterator[pa.RecordBatch], min_bytes: int, grid: Grid) -> Iterator[pa.RecordBatch]:
     """Index a stream of passages that is sorted by home, a few whole homes at a time.
 
-    A pending window is addressed by a hash of all its bytes, which scatters even a crowded home.
+    A pending mark is posted by a hash of its window, which scatters even a crowded home. The
+    others wait at a group that stands in for this task.
     """
     weights = mix(np.arange(1, min_bytes + 1, dtype=np.uint64))
-    for passages in _whole_homes(releasing_memory(batches)):
+    found = (_long_matches(some, min_bytes) for some in _collections(releasing_memory(batches)))
+    for turn, marks in enumerate(_gathered(found), TaskContext.get().partitionId()):
+        sender, pending = turn % grid.size, marks["window"].drop_null().combine_chunks()
+        windows = np.frombuffer(pending.buffers()[1], np.uint8, len(pending) * min_bytes)
+        hashes = mix(np.einsum("ij,j->i", windows.reshape(-1, min_bytes), weights))
+        addresses = np.full(len(marks), sender)
+        addresses[marks["window"].is_valid().to_numpy()] = hashes % grid.size
+        yield from grid.post(marks.append_column("key", [addresses << KEY_BITS]), sender).to_batches()
+
+
+def _collections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same passages, in batches of whole homes that are small enough for a quick index."""
+    for passages in _whole_homes(batches):
         starts = run_starts(passages["home"].to_numpy())
         sizes = np.add.reduceat(pc.binary_length(passages["passage"]).to_numpy(), starts)
         bounds = np.append(starts, len(passages))
-        found = (
-            _long_matches(passages[bounds[homes.start] : bounds[homes.stop]], min_bytes)
-            for homes in portions(sizes, _INDEX_BYTES)
-        )
-        marked, pending, windows = map(np.concatenate, zip(*found))
-        yield _parcels(marked["bundle"], marked)
-        yield _parcels(mix(np.einsum("ij,j->i", windows, weights)) % addresses, pending, windows)
+        for homes in portions(sizes, _INDEX_BYTES):
+            yield passages[bounds[homes.start] : bounds[homes.stop]]
 
 
 def _whole_homes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,11 +143,24 @@ def _whole_homes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from unfinished
 
 
-def _long_matches(passages: pa.RecordBatch, min_bytes: int) -> tuple[np.ndarray, ...]:
-    """The spans of these passages that an earlier document among them has too.
+def _gathered(marks: Iterator[pa.Table]) -> Iterator[pa.Table]:
+    """The same marks, in tables that fill their parcels well and are in order of place."""
+    held, count = [], 0
+    for some in marks:
+        held.append(some)
+        count += len(some)
+        if count >= _POSTED_MARKS:
+            yield pa.concat_tables(held).sort_by("place")
+            held, count = [], 0
+    if count:
+        yield pa.concat_tables(held).sort_by("place")
+
+
+def _long_matches(passages: pa.RecordBatch, min_bytes: int) -> pa.Table:
+    """Marks, by ``place`` and ``length``, of what an earlier one of these passages has too.
 
     A window of a split home that is the earliest here may not be so in another part of the home.
-    The spans of these pending windows are returned second, and their bytes third.
+    Its mark is pending, and has the bytes of its ``window`` and its ``doc_id``.
     """
     strings = passages["passage"].to_pylist()
     index = RunLengthIndex.build(strings)
@@ -152,84 +185,85 @@ def _long_matches(passages: pa.RecordBatch, min_bytes: int) -> tuple[np.ndarray,
     edges = np.flatnonzero(np.diff(repeated, prepend=False))
     pending = np.flatnonzero(passages["is_split"].to_numpy(zero_copy_only=False)[owner] & ~repeated)
     pending = pending[pending + min_bytes < index.bounds[owner[pending] + 1]]
-    data = np.frombuffer(b"\0".join(strings), np.uint8)
-    shifts = passages["start"].to_numpy() - index.bounds[:-1]
+    first, last = np.append(edges[::2], pending), np.append(edges[1::2] - 1, pending)
+    data = sliding_window_view(np.frombuffer(b"\0".join(strings), np.uint8), min_bytes)[pending]
+    windows = pa.Array.from_buffers(pa.binary(min_bytes), len(data), [None, pa.py_buffer(data)])
+    marks = {
+        "place": first + (passages["place"].to_numpy() - index.bounds[:-1])[owner[first]],
+        "length": last - first + min_bytes,
+        "doc_id": np.append(0 * edges[::2], doc_ids[pending]),
+        "window": pa.concat_arrays([pa.nulls(len(edges) // 2, windows.type), windows]),
+    }
+    return pa.table(marks)
 
-    def spans(first: np.ndarray, last: np.ndarray) -> np.ndarray:
-        found, shift = np.empty(len(first), _SPAN), shifts[owner[first]]
-        for name in ("bundle", "doc_id", "variant"):
-            found[name] = passages[name].to_numpy()[owner[first]]
-        found["start"], found["end"] = first + shift, last + shift + min_bytes
-        return found
 
-    windows = sliding_window_view(data, min_bytes)[pending]
-    return spans(edges[::2], edges[1::2] - 1), spans(pending, pending), windows
+def _settled(marks: pa.Table, here: int) -> pa.Table:
+    """Confirm the pending marks whose window an earlier document has too; these stay ``here``.
+
+    A window thus goes on for one document only, and no group gets many copies of it.
+    """
+    is_pending = marks["window"].is_valid()
+    pending = marks.filter(is_pending)
+    window, doc_ids = codes_of(pending["window"].combine_chunks()), pending["doc_id"].to_numpy()
+    earliest = np.full(len(pending), np.iinfo(np.int64).max)
+    np.minimum.at(earliest, window, doc_ids)
+    is_repeat = earliest[window] < doc_ids
+
+    repeats = pending.filter(is_repeat)
+    for name, value in {"key": here << KEY_BITS, "doc_id": 0, "window": None}.items():
+        same = pa.repeat(pa.scalar(value, marks[name].type), len(repeats))
+        repeats = repeats.set_column(marks.schema.get_field_index(name), name, same)
+    confirmed = marks.filter(pc.invert(is_pending))
+    return pa.concat_tables([confirmed, repeats, pending.filter(~is_repeat)])
 
 
-def _settle(parcels: pa.Table, min_bytes: int) -> pa.Table:
-    """Send on the marked spans, and the pending ones that an earlier document has in another part.
+def _sent_home(parcels: pa.Table, grid: Grid) -> pa.Table:
+    """Post the confirmed marks to their bundles. What is pending now is a first occurrence."""
+    marks = _settled(unpack(parcels), address_of(parcels))
+    confirmed = marks.filter(marks["window"].is_null()).select(["place", "length"])
+    return grid.post(confirmed.rename_columns({"place": "key"}), address_of(parcels))
 
-    Each part of a home passes a window on for one document only, so no address gets many copies.
+
+def _cut(rows: pa.Table, parcels: pa.Table) -> pa.Table:
+    """Merge a bundle's marks into maximal spans, and cut these out of its texts.
+
+    Only a text in which a span ends inside a character is decoded, and returned as ``mended``.
     """
-    is_pending = parcels["windows"].is_valid()
-    pending = _spans_in(parcels.filter(is_pending))
-    data = pa.py_buffer(b"".join(parcels["windows"].drop_null().to_pylist()))
-    windows = pa.Array.from_buffers(pa.binary(min_bytes), len(pending), [None, data])
-    window = windows.dictionary_encode().indices.to_numpy()
-    earliest = np.full(len(pending), np.iinfo(np.int64).max)
-    np.minimum.at(earliest, window, pending["doc_id"])
-    repeated = pending[earliest[window] < pending["doc_id"]]
-    spans = np.concatenate([_spans_in(parcels.filter(pc.invert(is_pending))), repeated])
-    return pa.table(_parcels(spans["bundle"], spans))
-
-
-def _parcels(
-    addresses: np.ndarray, spans: np.ndarray, windows: np.ndarray | None = None
-) -> pa.RecordBatch:
-    order = np.argsort(addresses, kind="stable")
-    starts = run_starts(addresses[order])
-    groups = np.split(order, starts)[1:]
-    columns = [
-        addresses[order[starts]].astype(np.int64),
-        [spans[group].tobytes() for group in groups],
-        [None if windows is None else windows[group].tobytes() for group in groups],
-    ]
-    return pa.record_batch(columns, schema=_PARCELS)
-
-
-def _spans_in(parcels: pa.Table) -> np.ndarray:
-    return np.frombuffer(b"".join(parcels["spans"].to_pylist()), _SPAN)
-
-
-def _cut(bundle: pa.Table, parcels: pa.Table) -> pa.Table:
-    """Merge each document's spans into maximal ones, and cut them out of its text."""
-    merged: dict[tuple[int, int], list[int]] = {}
-    marks = _spans_in(parcels)
-    for _, doc_id, variant, start, end in marks[np.argsort(marks["start"])].tolist():
-        edges = merged.setdefault((doc_id, variant), [])
-        if edges and start <= edges[-1]:
-            edges[-1] = max(edges[-1], end)
-        else:
-            edges += start, end
-
-    keys = zip(bundle["doc_id"].to_pylist(), bundle["variant"].to_pylist())
-    spans = [merged.get(key, []) for key in keys]
-    kept = list(map(_without, bundle["data"].to_pylist(), spans))
-    edges = np.array([edge for edges in spans for edge in edges], np.int64)
-    texts = [data.decode(errors="ignore") for data in kept]
-    columns = {
-        "row": bundle["row"],
-        "text": pa.array(texts, pa.string(), mask=bundle["is_null"].to_numpy()),
-        "n_bytes": pc.binary_length(bundle["data"]).cast(pa.int64()),
+    bundle = Bundle.of(rows)
+    data, bounds = bundle.data, bundle.bounds
+    owner, starts, ends = _spans(parcels, bounds)
+    stretches = np.diff(np.column_stack([starts, ends]).ravel(), prepend=0, append=len(data))
+    is_kept = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
+    spans_before = np.searchsorted(owner, np.arange(len(bounds)))
+    kept_bounds = (bounds - offsets_of(ends - starts)[spans_before]).astype(np.int32)
+    buffers = [None, pa.py_buffer(kept_bounds), pa.py_buffer(data[is_kept])]
+
+    mended = [None] * len(rows)
+    is_inside = np.append(data & 0xC0 == 0x80, False)
+    for row in np.unique(owner[is_inside[starts] | is_inside[ends]]):
+        own = slice(bounds[row], bounds[row + 1])
+        # No character has the byte 0xFF, so the remains of two can't pass for a new one.
+        mended[row] = np.where(is_kept[own], data[own], 0xFF).tobytes().decode(errors="ignore")
+
+    edges = [starts - bounds[owner], ends - bounds[owner]]
+    columns = {name: bundle.rows[name] for name in (*_DOCUMENT, "row")} | {
+        "n_bytes": np.diff(bounds),
         "spans": pa.ListArray.from_arrays(
-            offsets_of([len(edges) // 2 for edges in spans]).astype(np.int32),
-            pa.StructArray.from_arrays([edges[::2], edges[1::2]], ["start", "end"]),
+            spans_before.astype(np.int32), pa.StructArray.from_arrays(edges, ["start", "end"])
         ),
-        "kept": pa.array(kept, pa.binary()),
+        "kept": pa.Array.from_buffers(pa.binary(), len(rows), buffers),
+        "mended": pa.array(mended, pa.string()),
     }
     return pa.table(columns)
 
 
-def _without(data: bytes, edges: list[int]) -> bytes:
-    bounds = [0, *edges, len(data)]
-    return b"".join(data[start:end] for start, end in zip(bounds[::2], bounds[1::2]))
+def _spans(parcels: pa.Table, bounds: np.ndarray) -> np.ndarray:
+    """The row, start and end of each maximal marked span of the texts between ``bounds``."""
+    if not len(parcels):
+        return np.empty((3, 0), np.int64)
+    marks = unpack(parcels).sort_by("key")
+    starts = marks["key"].to_numpy() % (1 << KEY_BITS)
+    reach = np.maximum.accumulate(starts + marks["length"].to_numpy())
+    owner = np.searchsorted(bounds, starts, "right") - 1
+    is_first = np.append(True, (starts[1:] > reach[:-1]) | (owner[1:] != owner[:-1]))
+    return np.stack([owner[is_first], starts[is_first], reach[np.roll(is_first, -1)]])

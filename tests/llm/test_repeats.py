@@ -10,11 +10,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from fleetpace.llm import repeats
 from fleetpace.llm.queries import repeated_passages
 from fleetpace.llm.repeats import remove_repeats
 from fleetpace.llm.run_index import RunLengthIndex, suffix_array
 from tests.compare import assert_same_rows, physical_plan, rows_of
 from tests.llm.corpus import prose, sample_rows, texts, with_extras
+from tests.rows import frame
 
 collections = st.lists(st.text("\0ab", max_size=40).map(str.encode), min_size=1, max_size=6)
 
@@ -111,6 +113,7 @@ def test_odd_rows(spark):
         *[(5, b, b), (5, b, b), (5, f"{a}|{b}", f"|{b}"), (6, b, ""), (6, b, "")],
         *[(7, c + "é", c + "é"), (8, c + "è!", "!"), (9, c + "!", c + "!")],
         *[(10, long, long), (11, f"[{long}]", "[]")],
+        *[(12, f"é{c[::-1]}è", f"é{c[::-1]}è"), (13, f"©{c[::-1]}à", "")],
     ]
     given_rows = with_extras(texts(spark, [row[:2] for row in rows]), "spans", "row", "bundle")
     cut = remove_repeats(given_rows)
@@ -125,4 +128,20 @@ def test_an_empty_table(spark):
 def test_the_texts_are_shuffled_once(spark, sample_dir):
     summary = repeated_passages(spark, sample_dir)
     summary.collect()
-    assert physical_plan(summary).partition("== Initial Plan")[0].count("ReusedExchange") == 2
+    plan = physical_plan(summary).partition("== Initial Plan")[0]
+    assert plan.count("Scan parquet") == plan.count("MapInArrow") == 1
+
+
+def test_a_row_that_is_a_third_of_the_table_is_searched_once(spark, monkeypatch, no_broadcasts):
+    def bounded(rows, parcels, cut=repeats._cut):
+        assert len(rows) < 30
+        return cut(rows, parcels)
+
+    monkeypatch.setattr(repeats, "_cut", lambda rows, parcels: bounded(rows, parcels))
+    rows = sorted(patchwork())
+    expected = window_by_window(rows, 50)
+    hot = max(range(len(rows)), key=lambda at: len(expected[at][2]))
+    numbered = [(*row, at) for at, row in enumerate(rows + [rows[hot]] * 75)]
+    documents = frame(spark, numbered, "doc_id long, text string, number int")
+    cut = remove_repeats(documents, bundle_bytes=5000).orderBy("number").drop("text", "number")
+    assert rows_of(cut) == expected + [expected[hot]] * 75
