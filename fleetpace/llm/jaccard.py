@@ -7,18 +7,17 @@ every other order too, and only what passes all is verified on the whole sets. S
 
 Three things keep large groups from becoming all their pairs:
 
-* Equal sets are collapsed into one representative first.
+* Repeated rows, and then equal sets, are collapsed into one representative first.
 * Every order puts common shingles last, so boilerplate is seldom in a prefix.
 * The members of a posting list are first compared with one pivot. Afterwards only those that are
   not yet known to be connected are paired, in salted slices of the list.
 
-Shingles are compared by 64-bit hashes.
+Only the texts of pairs that passed every filter are shuffled. Shingles are compared by 64-bit
+hashes, and so are the texts of rows that share an id.
 """
 
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import product, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -29,17 +28,21 @@ from pyspark.sql import functions as F
 
 from fleetpace.llm.batches import (
     Words,
+    codes_of,
     gathered,
     mix,
     offsets_of,
+    portions,
     releasing_memory,
     run_starts,
     text_portions,
 )
 from fleetpace.llm.columns import spread_count, text_or_empty
-from fleetpace.llm.shipping import ship_code
+from fleetpace.llm.copies import split_by_repeated_ids
+from fleetpace.llm.shipping import ship_code, ship_model
 from fleetpace.operators.components import connected_components
 from fleetpace.operators.joins import broadcast_if_small
+from fleetpace.operators.repeats import split_by_keys
 from fleetpace.storage import checkpoint, measured_checkpoint
 
 _PORTION_BYTES = 2 << 20
@@ -47,6 +50,12 @@ _COUNTED_SHINGLES = 5_000_000
 _BATCH_SHINGLES = 1 << 19
 _LOCALLY_COMMON = 3
 _CLASS_BITS = 6
+_PROFILES = (
+    "key long, doc_id long, size long, digest binary, tokens array<long>, prefixes array<array<int>>"
+)
+_LINKS = "first long, second long, first_id long, second_id long, similarity double"
+
+Numbers = Column | np.ndarray
 
 
 @dataclass(frozen=True)
@@ -55,9 +64,9 @@ class JaccardJoin:
 
     Words are runs of anything but ASCII white space, with A-Z in lower case. A text of fewer
     words is one shingle. A null or blank text has none and links with nothing, and so does a row
-    with a null id. A similarity of exactly ``min_percent`` links. Rows with the same id are one
-    node, which each of their texts can link. Only ``doc_id`` and ``text`` are read, and an empty
-    table gives empty results.
+    with a null id. A very long text counts whole, and a similarity of exactly ``min_percent``
+    links. Rows with the same id are one node, which each of their texts can link. Only ``doc_id``
+    and ``text`` are read, and an empty table gives empty results.
 
     The other settings change the work and never the result. ``orders`` is the number of global
     orders, ``common_shingles`` bounds the table of those that are ordered by frequency, and a
@@ -81,7 +90,9 @@ class JaccardJoin:
         links lead to. Both ids may be its own.
         """
         members, links = self._join(documents, every_link=False)
-        roots = connected_components(links.select("first_id", "second_id"))
+        # An id with several texts also ties their representatives together.
+        ties = members.where("shares_id").select("doc_id", "representative_id")
+        roots = connected_components(links.select("first_id", "second_id").union(ties))
         roots = broadcast_if_small(roots.withColumnRenamed("node", "representative_id"))
         return members.join(roots, "representative_id", "left").select(
             "doc_id",
@@ -96,32 +107,48 @@ class JaccardJoin:
         Links have ``first_id``, a greater ``second_id`` and their ``similarity``. Unlike
         :meth:`groups`, this has to compare all pairs within a group of different near copies.
         """
-        return self._join(documents, every_link=True)
+        members, links = self._join(documents, every_link=True)
+        pairs = links.where(F.col("first_id") < F.col("second_id")).groupBy("first_id", "second_id")
+        return members.drop("shares_id"), pairs.agg(F.max("similarity").alias("similarity"))
 
     def deduplicate(self, documents: DataFrame) -> DataFrame:
         """The input with all its columns, less the rows whose group has a smaller id."""
         losers = self.groups(documents).where(F.col("doc_id") != F.col("component_id"))
-        gone = broadcast_if_small(losers.select("doc_id")).alias("gone")
-        same_id = F.col("given.doc_id") == F.col("gone.doc_id")
-        return documents.alias("given").join(gone, same_id, "left_anti")
+        gone = broadcast_if_small(losers.select("doc_id").distinct())
+        rows = documents.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
+        kept, doubtful = split_by_keys(rows, gone)
+        return kept.union(doubtful.join(gone, "doc_id", "left_anti")).select("row.*")
 
     def _join(self, documents: DataFrame, every_link: bool) -> tuple[DataFrame, DataFrame]:
-        texts = documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-        ship_code(texts.sparkSession)
-        profiles = _with_representatives(checkpoint(self._profiles(texts)))
-        members = profiles.select("doc_id", F.col("size").alias("n_shingles"), "representative_id")
-        distinct = profiles.where(F.col("doc_id") == F.col("representative_id"))
-        postings = checkpoint(_shared_postings(distinct))
+        """Every row's set, and links between sets. Each different row is worked on once.
+
+        Its ``key`` is its id, or a hash of its id and text where the id may repeat.
+        """
+        ship_code(documents.sparkSession)
+        rows = documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
+        single, others = split_by_repeated_ids(rows)
+        others = others.withColumn("key", F.xxhash64("doc_id", "text"))
+        texts = single.withColumn("key", F.col("doc_id")).union(others.distinct())
+        profiles = checkpoint(self._profiles(texts))
+        sets = _with_representatives(profiles)
+
+        shares_id = ~F.col("key").eqNullSafe(F.col("doc_id"))
+        figures = "doc_id", F.col("size").alias("n_shingles"), "representative_id"
+        found = sets.select("key", *figures, shares_id.alias("shares_id"))
+        copies = others.select("key").join(found.where("shares_id"), "key")
+        members = found.where("NOT shares_id").union(copies).drop("key")
+
+        postings = checkpoint(_shared_postings(sets.where("is_representative")))
         if every_link:
-            pairs = self._pairs_across(postings.withColumn("group", F.col("doc_id")))
-            return members, self._verified(self._filtered(pairs, distinct), texts)
+            pairs = self._pairs_across(postings.withColumn("group", F.col("key")))
+            return members, self._verified(self._filtered(pairs, profiles), texts)
 
-        around_pivots = self._filtered(self._pivot_pairs(postings), distinct)
+        around_pivots = self._filtered(self._pivot_pairs(postings), profiles)
         known = checkpoint(self._verified(around_pivots, texts))
-        roots = connected_components(known.select("first_id", "second_id")).toDF("doc_id", "root")
-        longer = postings.where(F.col("members") > 2).join(roots, "doc_id", "left")
-        pairs = self._pairs_across(longer.withColumn("group", F.coalesce("root", "doc_id")))
-        return members, known.union(self._verified(self._filtered(pairs, distinct), texts))
+        roots = connected_components(known.select("first", "second")).toDF("key", "root")
+        longer = postings.where(F.col("members") > 2).join(roots, "key", "left")
+        pairs = self._pairs_across(longer.withColumn("group", F.coalesce("root", "key")))
+        return members, known.union(self._verified(self._filtered(pairs, profiles), texts))
 
     def _sets(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The sorted, distinct shingle hashes of every text."""
@@ -165,7 +192,7 @@ class JaccardJoin:
         ``tokens`` is the first order's prefix. ``prefixes`` has that of every order, in 32 bits a
         token, which is enough to compare two given documents.
         """
-        shared = texts.sparkSession.sparkContext.broadcast(self._frequency_classes(texts))
+        shared = ship_model(texts.sparkSession, self._frequency_classes(texts))
         multipliers = (mix(np.arange(1, self.orders + 1, dtype=np.uint64)) | 1)[:, None]
 
         def prefixes_of(shingles: np.ndarray) -> np.ndarray:
@@ -185,6 +212,7 @@ class JaccardJoin:
                     short = _lists([prefix for each in prefixes for prefix in each], np.int32)
                     per_row = np.arange(len(sets) + 1, dtype=np.int32) * self.orders
                     columns = {
+                        "key": batch["key"][rows],
                         "doc_id": batch["doc_id"][rows],
                         "size": pa.array(map(len, sets), pa.int64()),
                         "digest": pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()),
@@ -193,12 +221,9 @@ class JaccardJoin:
                     }
                     yield pa.record_batch(columns)
 
-        return texts.mapInArrow(
-            profile,
-            "doc_id long, size long, digest binary, tokens array<long>, prefixes array<array<int>>",
-        )
+        return texts.mapInArrow(profile, _PROFILES)
 
-    def _alike(self, overlap: Column | int, sizes: Column | int) -> Column | bool:
+    def _alike(self, overlap: Numbers, sizes: Numbers) -> Numbers:
         """Whether two sets would link with ``overlap`` in common, given the sum of their sizes."""
         return 100 * overlap >= self.min_percent * (sizes - overlap)
 
@@ -207,21 +232,21 @@ class JaccardJoin:
     ) -> DataFrame:
         """Pairs of postings that could link if the token that they share were their first."""
         reach = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
-        sizes, ids = F.col("a.size") + F.col("b.size"), ("a.doc_id", "b.doc_id")
+        sizes, keys = F.col("a.size") + F.col("b.size"), ("a.key", "b.key")
         return _in_batches(
             left.alias("a")
             .join(right.alias("b"), on)
             .where(wanted & self._alike(reach, sizes))
-            .groupBy(F.least(*ids).alias("first_id"), F.greatest(*ids).alias("second_id"))
+            .groupBy(F.least(*keys).alias("first"), F.greatest(*keys).alias("second"))
             .agg(F.min(hub).alias("hub"), F.max(sizes).alias("work"))
         )
 
     def _pivot_pairs(self, postings: DataFrame) -> DataFrame:
         """Pair each list's members with the one that has the fewest rarer shingles."""
-        central = F.min(F.struct("place", "doc_id", "size")).alias("pivot")
+        central = F.min(F.struct("place", "key", "size")).alias("pivot")
         pivots = checkpoint(postings.groupBy("token").agg(central).select("token", "pivot.*"))
-        others = F.col("a.doc_id") != F.col("b.doc_id")
-        return self._candidates(postings, pivots, ["token"], others, hub="b.doc_id")
+        others = F.col("a.key") != F.col("b.key")
+        return self._candidates(postings, pivots, ["token"], others, hub="b.key")
 
     def _pairs_across(self, postings: DataFrame) -> DataFrame:
         """Pair the members of each list that are in different groups.
@@ -236,7 +261,7 @@ class JaccardJoin:
         listed = checkpoint(postings.join(mixed, "token"))
 
         slices = F.ceil(F.col("members") / self.crowd)
-        staying = listed.withColumn("slice", F.pmod(F.xxhash64("doc_id"), slices))
+        staying = listed.withColumn("slice", F.pmod(F.xxhash64("key"), slices))
         visiting = listed.where(F.col("group") != F.col("largest")).withColumn(
             "slice", F.explode(F.sequence(F.lit(0), slices - 1))
         )
@@ -250,36 +275,33 @@ class JaccardJoin:
         have no more in common than their prefixes do, plus what follows one of them.
         """
 
-        def passes(first: tuple, second: tuple) -> bool:
-            (size_a, orders_a), (size_b, orders_b) = first, second
-            for a, b in zip(orders_a, orders_b):
-                common, rest = _overlap(a, b), max(size_a - len(a), size_b - len(b))
-                if not (common and self._alike(common + rest, size_a + size_b)):
-                    return False
-            return True
-
         def sift(batch: pa.Table, members: pa.Table) -> pa.Table:
-            prefixes = ([np.sort(one) for one in each] for each in members["prefixes"].to_numpy())
-            met = _meet(batch, members, zip(members["size"].to_pylist(), prefixes))
-            return batch.filter([any(starmap(passes, sides)) for sides in met])
-
-        members = profiles.select("doc_id", "size", "prefixes")
+            ends = _ends(batch, members)
+            sizes, passing = members["size"].to_numpy()[ends], np.arange(len(batch))
+            for order in range(self.orders):
+                prefixes = pc.list_element(members["prefixes"], order).combine_chunks()
+                rests = sizes - pc.list_value_length(prefixes).to_numpy()[ends]
+                common = _overlaps(prefixes, *ends[:, passing])
+                at_most = common + rests.max(axis=0)[passing]
+                passing = passing[(common > 0) & self._alike(at_most, sizes.sum(axis=0)[passing])]
+            return batch.take(passing)
+
+        members = profiles.select("key", "size", "prefixes")
         return _with_members(pairs, members).applyInArrow(sift, pairs.schema)
 
     def _verified(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
-        """The pairs that link, with their similarity. Only their texts are shingled again."""
-
-        def similarity(a: np.ndarray, b: np.ndarray) -> float:
-            common, sizes = _overlap(a, b), len(a) + len(b)
-            return common / (sizes - common) if common and self._alike(common, sizes) else 0.0
+        """The pairs that link, with their ids and similarity. Only their texts are shingled again."""
 
         def verify(batch: pa.Table, members: pa.Table) -> pa.Table:
-            met = _meet(batch, members, self._sets(members["text"].combine_chunks()))
-            best = np.array([max(starmap(similarity, sides)) for sides in met])
-            return batch.drop_columns("batch").append_column("similarity", [best]).filter(best > 0)
+            sets = _lists(list(self._sets(members["text"].combine_chunks())), np.int64)
+            ends = _ends(batch, members)
+            common, sizes = _overlaps(sets, *ends), sets.value_lengths().to_numpy()[ends].sum(axis=0)
+            ids = np.sort(members["doc_id"].to_numpy()[ends], axis=0)
+            columns = [batch["first"], batch["second"], *ids, common / (sizes - common)]
+            links = pa.table(columns, ["first", "second", "first_id", "second_id", "similarity"])
+            return links.filter(self._alike(common, sizes))
 
-        batches = _with_members(checkpoint(pairs), texts)
-        return batches.applyInArrow(verify, "first_id long, second_id long, similarity double")
+        return _with_members(checkpoint(pairs), texts).applyInArrow(verify, _LINKS)
 
 
 def _lists(arrays: list[np.ndarray], kind: type) -> pa.ListArray:
@@ -288,23 +310,28 @@ def _lists(arrays: list[np.ndarray], kind: type) -> pa.ListArray:
 
 
 def _with_representatives(profiles: DataFrame) -> DataFrame:
-    """Add the smallest id that has the same set; a row's own if it can link with nothing."""
+    """Add the smallest id that has the same set, and mark one row of it as ``is_representative``.
+
+    A row that can link with nothing gets its own id, and no mark.
+    """
     linkable = (F.col("size") > 0) & F.col("doc_id").isNotNull()
     copies = (
         profiles.where(linkable)
         .groupBy("digest")
-        .agg(F.min("doc_id").alias("smallest"), F.count("*").alias("copies"))
+        .agg(F.min(F.struct("doc_id", "key")).alias("smallest"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
         .select("digest", "smallest")
     )
-    representative = F.coalesce(F.when(linkable, F.col("smallest")), "doc_id")
-    joined = profiles.join(broadcast_if_small(copies), "digest", "left")
-    return joined.withColumn("representative_id", representative)
+    added = {
+        "representative_id": F.coalesce(F.when(linkable, F.col("smallest.doc_id")), "doc_id"),
+        "is_representative": linkable & (F.coalesce("smallest.key", "key") == F.col("key")),
+    }
+    return profiles.join(broadcast_if_small(copies), "digest", "left").withColumns(added)
 
 
 def _shared_postings(profiles: DataFrame) -> DataFrame:
     """The inverted index of the first order's prefixes, without lists of a single member."""
-    postings = profiles.select("doc_id", "size", F.posexplode("tokens").alias("place", "token"))
+    postings = profiles.select("key", "size", F.posexplode("tokens").alias("place", "token"))
     counted = postings.groupBy("token").agg(F.count("*").alias("members"))
     return postings.join(checkpoint(counted.where(F.col("members") > 1)), "token")
 
@@ -320,27 +347,37 @@ def _in_batches(pairs: DataFrame) -> DataFrame:
     batches = spread_count(pairs.sparkSession, work, _BATCH_SHINGLES)
     hubs = pairs.groupBy("hub").agg(F.ceil(F.sum("work") / (work / batches / 2)).alias("parts"))
     heavy = broadcast_if_small(hubs.where(F.col("parts") > 1))
-    part = F.pmod(F.xxhash64("first_id", "second_id"), F.coalesce("parts", F.lit(1)))
+    part = F.pmod(F.xxhash64("first", "second"), F.coalesce("parts", F.lit(1)))
     batch = F.pmod(F.xxhash64("hub", part), batches).alias("batch")
-    return pairs.join(heavy, "hub", "left").select("first_id", "second_id", batch)
+    return pairs.join(heavy, "hub", "left").select("first", "second", batch)
 
 
 def _with_members(pairs: DataFrame, rows: DataFrame) -> PandasCogroupedOps:
-    """Each batch of pairs beside the ``rows`` of the documents in it."""
-    ends = F.explode(F.array("first_id", "second_id")).alias("doc_id")
+    """Each batch of pairs beside the ``rows`` of its keys. Other rows don't leave their task."""
+    ends = F.explode(F.array("first", "second")).alias("key")
     needed = broadcast_if_small(pairs.select(F.col("batch").alias("needed_in"), ends).distinct())
-    return pairs.groupBy("batch").cogroup(rows.join(needed, "doc_id").groupBy("needed_in"))
+    _, wanted = split_by_keys(rows, needed.select("key"))
+    return pairs.groupBy("batch").cogroup(wanted.join(needed, "key").groupBy("needed_in"))
+
 
+def _ends(pairs: pa.Table, members: pa.Table) -> np.ndarray:
+    """In two rows, where each pair's first and second key stand among ``members``."""
+    places = [pc.index_in(pairs[end], members["key"]) for end in ("first", "second")]
+    return np.stack(places).astype(np.int64)
 
-def _meet(pairs: pa.Table, members: pa.Table, values: Iterable) -> Iterator[Iterable[tuple]]:
-    """For each pair, the ``values`` of its two members; several if an id has several rows."""
-    by_id = defaultdict(list)
-    for doc_id, value in zip(members["doc_id"].to_pylist(), values):
-        by_id[doc_id].append(value)
-    for first, second in zip(pairs["first_id"].to_pylist(), pairs["second_id"].to_pylist()):
-        yield product(by_id[first], by_id[second])
 
+def _overlaps(lists: pa.ListArray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """For pairs of ``lists``, how many values of the first are in the second.
 
-def _overlap(a: np.ndarray, b: np.ndarray) -> int:
-    """How many values of ``a`` are in the sorted ``b``."""
-    return int(np.count_nonzero(b[np.searchsorted(b[:-1], a)] == a)) if len(b) else 0
+    Each value is put under its list's number in one sorted array. Renumbering a list's entries as
+    those of its partner turns all pairs into one search of that array.
+    """
+    sizes = lists.value_lengths().to_numpy().astype(np.int64)
+    held = np.sort(np.repeat(np.arange(len(lists)) << 32, sizes) | codes_of(lists.flatten()))
+    starts, common = offsets_of(sizes), np.empty(len(first), np.int64)
+    for some in portions(sizes[first], _BATCH_SHINGLES):
+        counts, bounds = sizes[first[some]], offsets_of(sizes[first[some]])
+        asked = held[np.arange(bounds[-1]) + np.repeat(starts[first[some]] - bounds[:-1], counts)]
+        asked += np.repeat((second[some] - first[some]) << 32, counts)
+        common[some] = np.diff(offsets_of(held[np.searchsorted(held[:-1], asked)] == asked)[bounds])
+    return common

@@ -118,3 +118,22 @@ def test_further_orders_spare_most_verifications(spark, verified):
     assert all(doc_id == root for doc_id, _, root, _ in rows_of(groups))
     candidates, compared = verified
     assert candidates > 300 and compared < candidates / 4
+
+
+def test_repeated_rows_and_ids_are_compared_once(spark, verified, no_broadcasts):
+    base, other = prose(5, 200), prose(6, 200)
+    rows = [(1, base), (2, edited(base, 9))] * 1000 + [(3, other), (4, other), (4, edited(base, 7))]
+    rows += [(9, prose(seed, 20)) for seed in range(10, 1000)] + [(10, prose(10, 20))]
+    join = JaccardJoin()
+    groups = join.groups(texts(spark, rows)).select("doc_id", "component_id")
+    assert_same_rows(groups, [(doc_id, 1 if doc_id < 9 else 9) for doc_id, _ in rows])
+    assert max(verified) <= 3
+
+
+def test_only_the_texts_of_likely_pairs_are_shuffled(spark, no_broadcasts, shuffled_bytes):
+    dice = random.Random(5)
+    rows = [(key, " ".join(dice.randbytes(500).hex() for _ in range(30))) for key in range(200)]
+    rows.append((200, edited(rows[0][1], 0)))
+    documents = with_extras(texts(spark, rows), "row", "key")
+    assert_same_rows(JaccardJoin().deduplicate(documents), rows_of(documents)[:200])
+    assert shuffled_bytes() < 0.1 * sum(len(text) for _, text in rows)
