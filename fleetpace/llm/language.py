@@ -148,7 +148,9 @@ def _calibrate(examples: DataFrame, languages: list[str], models: list[KneserNey
     """Fit each language's curve to a histogram of what its own and other texts cost under it."""
     if not languages:
         return np.empty((0, 2))
-    costs = F.posexplode("entropies").alias("model", "bits")
+    # Before a plain explode, Spark would score every text once more to rule out empty arrays. That
+    # takes a second Python worker for each core, which then stays alive through all later jobs.
+    costs = F.posexplode_outer("entropies").alias("model", "bits")
     scored = _with_entropies(examples, models).select("row.lang", costs)
     bits = F.round(F.col("bits") * _STEPS_PER_BIT) / _STEPS_PER_BIT
     is_own = F.lit(languages)[F.col("model")] == F.col("lang")
