@@ -53,12 +53,13 @@ def releasing_memory(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
     Workers outlive their tasks, and their allocators would keep the most that any task needed.
     """
-    _release_memory()
+    release_memory()
     yield from batches
-    _release_memory()
+    release_memory()
 
 
-def _release_memory() -> None:
+def release_memory() -> None:
+    """Give the memory that this worker has freed back to the operating system."""
     for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
         pool.release_unused()
 

@@ -21,7 +21,7 @@ from fleetpace.llm.quality import QualityFilter
 from fleetpace.llm.repeats import remove_repeats
 from fleetpace.llm.text_statistics import text_statistics
 from fleetpace.llm.token_counts import count_tokens, split_sections
-from fleetpace.llm.tokenizing import SpanEncoder, WordEncoder, tokenizer_file
+from fleetpace.llm.tokenizing import MAX_WORDS, SpanEncoder, WordEncoder, tokenizer_file
 from fleetpace.llm.toxicity import ToxicityScorer
 from fleetpace.storage import checkpoint
 
@@ -44,9 +44,9 @@ def training_mix(documents: DataFrame) -> Mix:
     return mix_sources(documents, repeating_weights((5, 2, 1)), budget_share=1.5, max_epochs=2)
 
 
-def training_encoder(tokenizer_dir: str | None = None) -> WordEncoder:
-    """The tokenizer that training sequences are made with."""
-    return WordEncoder(tokenizer_file("word_bpe_49k.json", tokenizer_dir))
+def training_encoder(tokenizer_dir: str | None = None, max_words: int = MAX_WORDS) -> WordEncoder:
+    """The tokenizer that training sequences are made with, remembering about ``max_words``."""
+    return WordEncoder(tokenizer_file("word_bpe_49k.json", tokenizer_dir), max_words)
 
 
 def training_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

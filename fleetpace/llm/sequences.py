@@ -13,7 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpace.llm.batches import codes_of, run_starts
+from fleetpace.llm.batches import codes_of, release_memory, run_starts
 from fleetpace.llm.columns import text_or_empty
 from fleetpace.llm.packing import best_places, encoded_pieces
 from fleetpace.llm.shipping import ship_model
@@ -87,6 +87,7 @@ def pack_stream(
     shared = ship_model(stream.sparkSession, encoder)
 
     def pack(texts: pa.Table, counted: pa.Table) -> pa.Table:
+        release_memory()
         texts = texts.sort_by("position").combine_chunks()
         texts = texts.append_column("epoch", pc.subtract(counted.sort_by("turn")["copy"], 1))
         pieces = encoded_pieces(texts["text"].chunk(0), shared.value, capacity, end_id)

@@ -18,6 +18,8 @@ BYTE_BPE_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|(?>\s{1,9999}(?!\S))+|\s+"
 )
 
+MAX_WORDS = 1_500_000
+
 _WORDS_PER_CALL = 256
 _SEPARATOR = "\x00"
 
@@ -54,19 +56,23 @@ class WordEncoder(TextEncoder):
     """The same ids about ten times faster, for a tokenizer that drops white space.
 
     Such a tokenizer encodes a word the same wherever it stands, so each different word is encoded
-    once. A worker remembers up to ``max_words`` of them from task to task, and then starts anew.
+    once. A worker remembers about ``max_words`` of them from task to task, and makes room by
+    forgetting those that it has needed least often.
     """
 
-    def __init__(self, path: str, max_words: int = 1_500_000):
+    def __init__(self, path: str, max_words: int = MAX_WORDS):
         super().__init__(path)
         if self._ids(" a\n\tb ").tolist() != [*self._ids("a"), *self._ids("b")]:
             raise ValueError(f"{path} encodes white space, so it needs a TextEncoder")
         self._max_words = max_words
-        self._forget()
-
-    def _forget(self) -> None:
         self._words = pa.array([], pa.large_string())
         self._word_ids = self._encode_each([])
+        self._uses = np.empty(0, np.int32)
+
+    def _make_room(self) -> None:
+        kept = np.argsort(-self._uses, kind="stable")[: 2 * self._max_words // 3]
+        self._words, self._word_ids = self._words.take(kept), self._word_ids.take(kept)
+        self._uses = self._uses[kept]
 
     def _encode(self, texts: pa.Array) -> pa.LargeListArray:
         words = Words.of(texts)
@@ -75,7 +81,7 @@ class WordEncoder(TextEncoder):
 
     def _look_up(self, vocabulary: pa.Array) -> pa.LargeListArray:
         if len(self._words) > self._max_words:
-            self._forget()
+            self._make_room()
         wanted_as = pc.index_in(self._words, vocabulary).fill_null(-1).to_numpy()
         known = np.flatnonzero(wanted_as >= 0)
         places = np.full(len(vocabulary), -1)
@@ -86,6 +92,8 @@ class WordEncoder(TextEncoder):
         encoded = [self._encode_words(call.to_pylist()) for call in calls]
         self._word_ids = pa.concat_arrays([self._word_ids, *encoded])
         self._words = pa.concat_arrays([self._words, new])
+        self._uses = np.pad(self._uses, (0, len(new)))
+        self._uses[places] += 1
         return self._word_ids.take(places)
 
     def _encode_words(self, words: list[str]) -> pa.LargeListArray:
