@@ -2,6 +2,10 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. Its
 result is stored as Parquet and read again, so a lost executor never costs more than one stage.
+
+Documents need ``doc_id``, ``text``, ``lang`` and ``source``, any of which may be null. Other
+columns, whatever their names, pass through the first four stages. Every stage reads texts of any
+length whole, and gives an empty result for an empty table.
 """
 
 from collections.abc import Callable
@@ -13,16 +17,21 @@ from pyspark.sql import functions as F
 from fleetpace.llm.columns import all_but
 from fleetpace.llm.jaccard import JaccardJoin
 from fleetpace.llm.language import LanguageIdentifier
-from fleetpace.llm.packing import pack_pieces
-from fleetpace.llm.queries import SEQUENCE_TOKENS, read_table, training_mix, training_pieces
+from fleetpace.llm.queries import END_OF_DOCUMENT, SEQUENCE_TOKENS, training_encoder, training_mix
 from fleetpace.llm.repeats import remove_repeats
-from fleetpace.storage import is_complete, names_in, output_folder
+from fleetpace.llm.sequences import pack_stream, with_positions
+from fleetpace.storage import files_stamp, names_in, output_folder, read_file, write_file
+
+_STAMP = "_INPUT"
+# By the last stage the executors' heaps are full grown, which leaves less room for the tokenizer.
+_REMEMBERED_WORDS = 500_000
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that read like none of the labelled languages, or have no letter.
 
-    The languages are learned from the documents' own ``lang``; without any label all stay.
+    The languages are learned from the documents' own ``lang``; without any label all stay. A
+    document is judged by its text alone, so repeated rows stay or go together.
     """
     identifier = LanguageIdentifier.fit(docs)
     if not identifier.languages:
@@ -32,31 +41,46 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group that is linked by 80% of its five-word shingles."""
+    """Keep the smallest id of each group that is linked by 80% of its five-word shingles.
+
+    Exactly 80% links. All rows of that id stay, and so do rows without an id or without words.
+    """
     return JaccardJoin(width=5, min_percent=80).deduplicate(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every 50 bytes that an earlier document has too, and drop documents cut to nothing.
 
-    ``n_chars`` is counted again where a text was cut. Null and empty texts pass unchanged.
+    If there is a column ``n_chars``, it is counted again where a text was cut. Null and empty texts
+    and rows without an id pass unchanged, and rows of one id cut nothing from each other.
     """
-    rest = F.struct(*all_but(docs, "text", "n_chars")).alias("given")
-    cut = remove_repeats(docs.select("doc_id", "text", "n_chars", rest), min_bytes=50)
-    untouched = F.size("spans") == 0
-    n_chars = F.when(untouched, F.col("n_chars")).otherwise(F.length("text"))
-    left = cut.where(untouched | (F.col("text") != ""))
-    return left.select("given.*", "text", n_chars.alias("n_chars")).select(all_but(docs))
+    rest = F.struct(*all_but(docs, "text")).alias("given")
+    cut = remove_repeats(docs.select("doc_id", "text", rest), min_bytes=50)
+    given, untouched = F.col("given"), F.size("spans") == 0
+    if "n_chars" in docs.columns:
+        counted = F.length("text").cast(docs.schema["n_chars"].dataType)
+        given = F.when(untouched, given).otherwise(given.withField("n_chars", counted))
+    left = cut.where(untouched | (F.col("text") != "")).withColumn("given", given)
+    return left.select("given.*", "text").select(all_but(docs))
 
 
 def mix_to_source_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each document as often as the training mix takes it: never, once or twice."""
-    return training_mix(docs).stream().select("document.*")
+    """Return the training mix in its order, which has each document never, once or twice.
+
+    A null source is a source, texts without words are never taken, repeated rows are documents of
+    their own, and ties go by source and id.
+    """
+    return training_mix(docs).stream().orderBy("position").select("document.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay every row's tokens out in training sequences, and return where each piece lies."""
-    return pack_pieces(training_pieces(docs).drop("ids"), capacity=SEQUENCE_TOKENS)
+    """Turn the mix, in the order in which it is stored, into sequences of token ids.
+
+    Each piece of a sequence has the ``position`` of its row in the mix and its ``epoch``, which
+    tell the copies of a document apart. A null or empty text is one end id.
+    """
+    stream, encoder = with_positions(docs), training_encoder(max_words=_REMEMBERED_WORDS)
+    return pack_stream(stream, encoder, capacity=SEQUENCE_TOKENS, end_id=END_OF_DOCUMENT)
 
 
 STAGES = [
@@ -72,19 +96,20 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply all stages to ``documents``, and return the last one's result.
 
     Every stage is stored under its name in ``output``, by default a new shared folder. Running
-    again with the same ``output`` goes on after the last stage that was finished.
+    again with the same ``output`` keeps the stages that were finished from the same input files.
     """
-    folder = output_folder(spark, output)
-    docs = read_table(spark, sf_dir, "documents")
+    folder, stored = output_folder(spark, output), f"{sf_dir}/documents.parquet"
     for name, stage in STAGES:
-        docs = _stored(spark, f"{folder}/{name}", partial(stage, spark, docs, sf_dir))
-    return docs
+        compute = partial(stage, spark, spark.read.parquet(stored), sf_dir)
+        stored = _store(spark, f"{folder}/{name}", files_stamp(spark, stored).encode(), compute)
+    return spark.read.parquet(stored)
 
 
-def _stored(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
-    """The finished result in ``folder``. A broken attempt is left alone, and a new one made."""
+def _store(spark: SparkSession, folder: str, stamp: bytes, compute: Callable[[], DataFrame]) -> str:
+    """The attempt that was finished from the input with ``stamp``. Any other is left alone."""
     attempts = len(names_in(spark, folder))
-    if not is_complete(spark, f"{folder}/attempt-{attempts}"):
+    if read_file(spark, f"{folder}/attempt-{attempts}/{_STAMP}") != stamp:
         attempts += 1
         compute().write.parquet(f"{folder}/attempt-{attempts}")
-    return spark.read.parquet(f"{folder}/attempt-{attempts}")
+        write_file(spark, f"{folder}/attempt-{attempts}/{_STAMP}", stamp)
+    return f"{folder}/attempt-{attempts}"
