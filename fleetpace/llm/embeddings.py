@@ -1,16 +1,14 @@
 """Near-duplicate vectors, found with a forest of random-projection spill trees.
 
-Every node splits its vectors at a random hyperplane through the origin, and those close to the
-plane go to both sides. See Liu et al., "An Investigation of Practical Approximate Nearest Neighbor
-Algorithms" (2004). A node's plane follows from its number, so no tree is stored or sent anywhere:
-each pass counts the nodes, and takes the vectors of large ones several levels further down.
+The trees (:mod:`fleetpace.llm.spill_trees`) bring vectors that may link into small leaves, where
+they are compared; the links that are verified there are united into groups.
 
 A vector is in many leaves, so it goes there as a sketch of four bits a component. The sketches,
 whose errors are known, rule out most pairs and never one that links. The whole vector follows only
 to the leaves where it may have a partner, and is compared exactly.
 
-A leaf that splitting doesn't shrink is a crowd of near copies, and is compared in tiles of bounded
-size. A tile reports counts and a spanning forest, never its pairs.
+A crowd of near copies can't be split without losing many links, so it stays one leaf and is
+compared in tiles of bounded size. A tile reports counts and a spanning forest, never its pairs.
 """
 
 from collections.abc import Iterator
@@ -22,16 +20,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpace.llm.batches import mix, portions
 from fleetpace.llm.shipping import ship_code
+from fleetpace.llm.spill_trees import SpillTrees, scaled_vectors, unit_vectors, vector_portions
 from fleetpace.operators.components import connected_components
 from fleetpace.operators.joins import broadcast_if_small
-from fleetpace.storage import checkpoint, measured_checkpoint
+from fleetpace.storage import checkpoint
 
-_DIRECTIONS = 1024
-_PORTION_VALUES = 1 << 20
-# A node that kept more than this share of the vectors it was split from is not split again.
-_STALLED = 0.75
 # Added to a sketch's error, to cover the rounding of all arithmetic on it.
 _ROUNDING = 1e-5
 _TILE = ("width", "leaf", "low", "high")
@@ -41,20 +35,26 @@ _TILE = ("width", "leaf", "low", "high")
 class ProjectionForest:
     """Links vectors of the same ``label`` whose cosine is ``min_cosine`` or more.
 
-    ``spill`` is the width of the overlap on each side of a plane, relative to the distance of two
-    vectors that just link. At 0.5 a split copies few vectors, and parts such a pair about once in
-    80 times if ``min_cosine`` is 0.98. A link is missed only if all ``trees`` part it.
+    ``spill`` is the width of the overlap on each side of a cut, relative to the distance of two
+    vectors that just link, but at most ``max_spill`` of a node's vectors lie in it. A link is
+    missed only if all trees part it. Every label gets ``trees`` of them, and more where that is
+    needed to expect ``min_recall`` of the links that are right at the threshold. Cuts are chosen on
+    samples of at most 1,536 vectors a node, and every vector is indexed.
     """
 
     min_cosine: float = 0.98
     trees: int = 6
     leaf_size: int = 384
     spill: float = 0.5
+    max_spill: float = 0.1
+    min_recall: float = 0.98
     seed: int = 0
 
     def __post_init__(self):
         if not 0 < self.min_cosine <= 1 or min(self.trees, self.leaf_size) < 1 or self.spill < 0:
             raise ValueError("min_cosine must be in (0, 1], and the other settings positive")
+        if not (0 <= self.max_spill <= 0.25 and 0 <= self.min_recall < 1):
+            raise ValueError("max_spill must be in [0, 0.25], and min_recall in [0, 1)")
 
     def groups(self, embeddings: DataFrame) -> DataFrame:
         """Per row of ``vec_id``, ``embedding`` and ``label``: its links and its group.
@@ -113,53 +113,8 @@ class ProjectionForest:
 
     def _leaves(self, points: DataFrame) -> DataFrame:
         """Grow the trees. Returns each point's ``nodes``, which are leaves, with their sizes."""
-        tree = F.explode(F.sequence(F.lit(1), F.lit(self.trees))).alias("tree")
-        root = F.xxhash64(F.lit(self.seed), "tree", "label", F.size("embedding"))
-        placed = points.select("*", tree).select(
-            "key", root.alias("node"), F.lit(None).cast("long").alias("split_from")
-        )
-        size = F.col("size")
-        shrinks = F.col("split_from").isNull() | (size <= _STALLED * F.col("split_from"))
-        halvings = F.ceil(F.log2(size / self.leaf_size)) + 1
-        levels = F.when((size > self.leaf_size) & shrinks, halvings).otherwise(0)
-        node = F.struct("node", "size", "split_from", levels.alias("levels"))
-        while True:
-            sizes = broadcast_if_small(placed.groupBy("node").agg(F.count("*").alias("size")))
-            nodes, found = measured_checkpoint(
-                placed.join(sizes, "node").groupBy("key").agg(F.collect_list(node).alias("nodes")),
-                levels=F.max(F.array_max("nodes.levels")),
-            )
-            if not found["levels"]:
-                return nodes
-            with_vectors = nodes.join(points.select("key", "embedding"), "key")
-            placed = checkpoint(
-                with_vectors.mapInArrow(self._split, "key binary, node long, split_from long")
-            )
-
-    def _split(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for width, alike in _by_width(batches):
-            directions = np.random.default_rng(self.seed).normal(size=(_DIRECTIONS, width))
-            values = pc.list_value_length(alike["nodes"]).to_numpy().astype(np.int64) * width
-            for rows in portions(values, _PORTION_VALUES):
-                yield self._descend(alike[rows], directions)
-
-    def _descend(self, points: pa.RecordBatch, directions: np.ndarray) -> pa.RecordBatch:
-        """Take every point down from each of its nodes by that node's number of levels."""
-        vectors, norms = _matrix(points["embedding"])
-        margin = self.spill * self._reach
-        nodes = points["nodes"].flatten()
-        node, levels, size = (nodes.field(name).to_numpy() for name in ("node", "levels", "size"))
-        row = pc.list_parent_indices(points["nodes"]).to_numpy()
-        node, origin = node.view(np.uint64), np.arange(len(node))
-        for level in range(levels.max()):
-            height = np.einsum("ij,ij->i", vectors[row[origin]], directions[node % _DIRECTIONS])
-            height /= norms[row[origin]]
-            done = levels[origin] <= level
-            below, above = ~done & (height <= margin), ~done & (height > -margin)
-            node = np.concatenate([node[done], mix(node[below] + 1), mix(node[above] + 2)])
-            origin = np.concatenate([origin[done], origin[below], origin[above]])
-        columns = [points["key"].take(row[origin]), node.view(np.int64), size[origin]]
-        return pa.record_batch(columns, ["key", "node", "split_from"])
+        shape = self.trees, self.leaf_size, self.spill, self.max_spill, self.min_recall
+        return SpillTrees(self._reach, *shape, self.seed).leaves(points)
 
     def _tiles(self, points: DataFrame) -> DataFrame:
         """Cut each leaf into blocks, and send every point to the tiles that pair its block."""
@@ -188,7 +143,7 @@ class ProjectionForest:
 
     def _compare(self, tile: pa.Table) -> pa.Table:
         """Each linked point's number of links in this tile, and the smallest id they lead to."""
-        vectors, norms = _matrix(tile["embedding"].combine_chunks())
+        vectors, norms = scaled_vectors(tile["embedding"].combine_chunks())
         cosines = vectors @ vectors.T / np.outer(norms, norms)
         tile, linked = _own_pairs(tile, cosines >= self.min_cosine)
         links = linked @ tile["copies"].to_numpy()
@@ -206,37 +161,22 @@ def _key() -> Column:
     return F.when(named & usable, F.unhex(F.concat(*halves))).alias("key")
 
 
-def _matrix(embeddings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Equally long vectors and their norms, scaled by powers of two so that no square overflows."""
-    vectors = embeddings.flatten().to_numpy().astype(float).reshape(len(embeddings), -1)
-    vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
-    return vectors, np.linalg.norm(vectors, axis=1)
-
-
-def _by_width(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
-    """The same rows, in batches whose vectors have one length, each with that length."""
-    for batch in batches:
-        widths = pc.list_value_length(batch["embedding"]).to_numpy()
-        for width in np.unique(widths).tolist():
-            yield width, batch.filter(widths == width)
-
-
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Round each vector to 16 levels a component. ``error`` is how far that moves its direction."""
-    for width, alike in _by_width(batches):
-        for rows in portions(np.full(len(alike), width), _PORTION_VALUES):
-            vectors, norms = _matrix(alike["embedding"][rows])
-            unit = np.pad(vectors / norms[:, None], ((0, 0), (0, width % 2)))
-            levels = 7.5 + 7.5 * unit / np.abs(unit).max(axis=1, keepdims=True)
-            upper, lower = np.hsplit(np.rint(levels).astype(np.uint8), 2)
-            packed = upper << 4 | lower
-            columns = {
-                "key": alike["key"][rows],
-                "width": np.full(len(packed), width, np.int32),
-                "sketch": pa.array(map(bytes, packed), pa.binary()),
-                "error": np.float32(np.linalg.norm(unit - _unpacked(packed), axis=1) + _ROUNDING),
-            }
-            yield pa.record_batch(columns)
+    for points in vector_portions(batches):
+        unit = unit_vectors(points["embedding"])
+        width = unit.shape[1]
+        unit = np.pad(unit, ((0, 0), (0, width % 2)))
+        levels = 7.5 + 7.5 * unit / np.abs(unit).max(axis=1, keepdims=True)
+        upper, lower = np.hsplit(np.rint(levels).astype(np.uint8), 2)
+        packed = upper << 4 | lower
+        columns = {
+            "key": points["key"],
+            "width": np.full(len(packed), width, np.int32),
+            "sketch": pa.array(map(bytes, packed), pa.binary()),
+            "error": np.float32(np.linalg.norm(unit - _unpacked(packed), axis=1) + _ROUNDING),
+        }
+        yield pa.record_batch(columns)
 
 
 def _unpacked(packed: np.ndarray) -> np.ndarray:

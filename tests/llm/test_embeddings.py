@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fleetpace.llm.embeddings import ProjectionForest
 from fleetpace.llm.queries import embedding_duplicates
@@ -60,6 +61,28 @@ def test_recall_of_links_at_the_threshold_in_deep_trees(spark):
     assert (links <= true_links).all() and links.sum() >= 0.97 * true_links.sum()
 
 
+def test_vectors_with_a_common_direction_are_split_and_keep_their_links(spark, monkeypatch):
+    shares, grow = [], ProjectionForest._leaves
+
+    def measured(forest, points):
+        leaves = grow(forest, points)
+        others, largest = leaves.select(F.inline("nodes")).agg(F.sum("size"), F.max("size")).first()
+        assert largest <= forest.leaf_size
+        shares.append(others / leaves.count() ** 2)
+        return leaves
+
+    monkeypatch.setattr(ProjectionForest, "_leaves", measured)
+    dice = np.random.default_rng(3)
+    for count in (5000, 20_000):
+        aligned = dice.normal(size=(count, 64)) + 3
+        vectors = np.concatenate([turned(aligned[:500], 0.9801, dice), aligned])
+        rows = [(key, vector, "x") for key, vector in enumerate(vectors)]
+        groups = ProjectionForest().groups(frame(spark, rows, COLUMNS))
+        joined = rows_of(groups.where("NOT kept").select("vec_id", "component_id"))
+        assert len(joined) >= 0.95 * 500 and all(key == root + 500 for key, root in joined)
+    assert shares[1] < 0.6 * shares[0] and shares[1] < 0.3
+
+
 def test_sketches_lose_no_link_at_the_threshold(spark):
     dice = np.random.default_rng(2)
     rows, expected = [], []
