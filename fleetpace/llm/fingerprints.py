@@ -10,8 +10,9 @@ Detection via Lexicon Randomization" (2004).
 Subsets of one size suit only one length of text and one amount of editing. So they come in
 ladders, in which every subset is a random quarter of the one before.
 
-A large group of near copies makes its own terms too common for the lexicon. So a text in which
-such terms prevail is also signed by subsets of all its terms.
+The lexicon says little about a text in another language, whose terms are too rare for it, or about
+one in a large group of near copies, which makes its own terms too common. Such a text is signed by
+a secondary lexicon that adds the rare terms, or else by all its terms.
 """
 
 import math
@@ -28,6 +29,8 @@ LADDERS = 16
 
 _THINNING = 4
 _RUNGS = 10
+# To stand for a text, terms must be this many, and one in so many of its own.
+_FEWEST_TERMS, _ENOUGH, _AMPLE = 3, 5, 3
 # Begins the signatures of all terms; the others are written without leading zeros.
 _WIDE = "00"
 
@@ -66,12 +69,18 @@ def fingerprint(
 ) -> DataFrame:
     """Replace ``text``, and any column called ``fingerprint``, by the text's ``fingerprint``.
 
-    That is a list of hexadecimal signatures between spaces: first the one of the whole lexicon,
-    then one for every subset in which the text has a term. Group by the first to find duplicates,
-    or by any to find near ones. Without a term in the band, the first is of all the characters; a
-    null text is the empty one. A text with no more terms in the band than too common ones also
-    gets the signatures of subsets of all its terms. Rows that are equal in ``keys`` and text come
-    back as one, null keys included, and an empty table stays empty.
+    That is a list of hexadecimal signatures between spaces. Group by the first to find duplicates,
+    or by any to find near ones. Terms stand for a text if they are at least three and a fifth of
+    its own.
+
+    * The first signature is of the terms in the band if they stand for the text, else of those
+      and the rare ones if they do, else of all terms, and without any term of all characters.
+    * If the terms in the band stand for the text, one follows for each of their subsets.
+    * If they are under a third of its terms, or no more than the too common ones, one follows for
+      each subset of all its terms. Near copies thus share a kind even on both sides of a limit.
+
+    A null text is the empty one, and a very long one counts whole. Rows that are equal in ``keys``
+    and text come back as one, null keys included, and an empty table stays empty.
     """
     group = [F.col(key).alias(f"key{number}") for number, key in enumerate(keys)]
     names = [f"key{number}" for number in range(len(keys))]
@@ -88,21 +97,16 @@ def fingerprint(
     known = terms.join(lexicon, F.xxhash64("spelling") == F.col("term"), "left")
     term = F.when(F.col("spelling").isNotNull(), F.xxhash64("spelling")).alias("term")
     in_band, riding = F.col("in_band"), F.when(is_first, F.col("others")).alias("others")
+    kinds = {"band": in_band, "rare": in_band.isNull(), "common": ~in_band}
     gathered = (
         known.select(*names, "whole", term, in_band, riding)
         .groupBy(*names, "whole")
         .agg(
-            F.collect_list(F.when(in_band, F.col("term"))).alias("terms"),
-            F.collect_list(F.when(~in_band.eqNullSafe(True), F.col("term"))).alias("rest"),
-            (F.count_if(in_band) <= F.count_if(~in_band)).alias("is_sparse"),
+            *(F.collect_set(F.when(kinds[name], F.col("term"))).alias(name) for name in kinds),
             F.first("others", True).alias("others"),
         )
-        .withColumn("terms", F.sort_array(F.array_distinct("terms")))
     )
-    main = F.when(F.size("terms") > 0, F.xxhash64("terms")).otherwise(F.col("whole"))
-    all_terms = F.sort_array(F.array_union("terms", "rest"))
-    wide = F.when(F.col("is_sparse"), _subset_signatures(all_terms, ladders, _WIDE))
-    written = F.concat_ws(" ", F.hex(main), _subset_signatures(F.col("terms"), ladders), wide)
+    written = _signatures(*map(F.col, ("band", "rare", "common", "whole")), ladders)
     restored = (F.col(name).alias(key) for name, key in zip(names, keys))
     return gathered.withColumn("fingerprint", written).select(*restored, "others.*", "fingerprint")
 
@@ -130,6 +134,28 @@ def _terms() -> Column:
     return F.array_distinct(runs)
 
 
+def _signatures(band: Column, rare: Column, common: Column, whole: Column, ladders: int) -> Column:
+    """The fingerprint of a text with these hashed terms, and this hash of its characters."""
+    total = F.size(band) + F.size(rare) + F.size(common)
+
+    def cover(count: Column, one_in: int = _ENOUGH) -> Column:
+        return (count >= _FEWEST_TERMS) & (one_in * count >= total)
+
+    primary, secondary, every = (
+        F.sort_array(F.concat(*kinds)) for kinds in ([band], [band, rare], [band, rare, common])
+    )
+    main = (
+        F.when(cover(F.size(band)), F.xxhash64(primary))
+        .when(cover(F.size(band) + F.size(rare)), F.xxhash64(secondary))
+        .when(total > 0, F.xxhash64(every))
+        .otherwise(whole)
+    )
+    narrow = F.when(cover(F.size(band)), _subset_signatures(primary, ladders))
+    is_sparse = ~cover(F.size(band), _AMPLE) | (F.size(band) <= F.size(common))
+    wide = F.when(is_sparse, _subset_signatures(every, ladders, _WIDE))
+    return F.concat_ws(" ", F.hex(main), narrow, wide)
+
+
 def _subset_signatures(terms: Column, ladders: int, prefix: str = "") -> Column:
     """The hexadecimal signatures of sorted ``terms`` in all ladders."""
     every_ladder = F.slice(F.sequence(F.lit(0), F.lit(ladders)), 1, ladders)

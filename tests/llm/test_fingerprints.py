@@ -1,10 +1,13 @@
-"""Fingerprints follow the terms in the band, and nothing else."""
+"""Fingerprints follow the terms in the band, wherever those can stand for a text."""
 
 import math
 import re
+import struct
 from collections import Counter
+from functools import reduce
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from fleetpace.llm.fingerprints import fingerprint, idf_lexicon, likeness
@@ -15,6 +18,51 @@ from tests.rows import frame
 TERMS = [f"term{number}" for number in range(3000)]
 
 
+def xxhash64(*parts: bytes) -> int:
+    """Spark's function of that name, which seeds each part's hash with the one before."""
+    return reduce(lambda seed, part: xxhash.xxh64_intdigest(part, seed), parts, 42)
+
+
+def murmur3(value: int) -> int:
+    """Spark's ``hash`` of a long."""
+
+    def turned(word: int, bits: int) -> int:
+        return (word % 2**32 * (2**32 + 1) >> 32 - bits) % 2**32
+
+    state = 42
+    for half in (value, value >> 32):
+        state = turned(state ^ turned(half * 0xCC9E2D51, 15) * 0x1B873593, 13) * 5 + 0xE6546B64
+    state = (state ^ 8) % 2**32
+    for shift, factor in ((16, 0x85EBCA6B), (13, 0xC2B2AE35), (16, 1)):
+        state = (state ^ state >> shift) * factor % 2**32
+    return state
+
+
+def signed_by_hand(text: str, band: set, common: set, ladders: int) -> str:
+    def hashed(words: set) -> list[int]:
+        return sorted((xxhash64(word.encode()) + 2**63) % 2**64 - 2**63 for word in words)
+
+    def signature(terms: list[int], *salt: bytes) -> str:
+        return f"{xxhash64(*salt, *(struct.pack('<q', term) for term in terms)):X}"
+
+    def subsets(words: set):
+        for ladder in range(ladders):
+            terms = hashed(words)
+            for salt in range(10 * ladder + 1, 10 * ladder + 10):
+                if terms := [term for term in terms if murmur3(term ^ salt - 1) % 4 == 0]:
+                    yield signature(terms, struct.pack("<i", salt))
+
+    every = set(re.findall(r"[^\W_]+", text.lower()))
+    own, enough = every & band, max(3, len(every) / 5)
+    chosen = next((some for some in (own, every - common) if len(some) >= enough), every)
+    signatures = [signature(hashed(chosen)) if every else f"{xxhash64(text.encode()):X}"]
+    if len(own) >= enough:
+        signatures += subsets(own)
+    if len(own) < max(3, len(every) / 3) or len(own) <= len(every & common):
+        signatures += (f"00{each}" for each in subsets(every))
+    return " ".join(signatures)
+
+
 @pytest.fixture(scope="module")
 def lexicon(spark):
     """Holds ``TERMS``, while ``filler`` is too common and ``typo`` too rare."""
@@ -23,7 +71,7 @@ def lexicon(spark):
     return idf_lexicon(texts(spark, distinct), max_idf=math.log(20))
 
 
-def test_main_signatures_agree_exactly_if_the_terms_in_the_band_do(spark, sample_dir):
+def test_the_lexicon_and_all_signatures_are_those_worked_out_by_hand(spark, sample_dir):
     rows = sample_rows(sample_dir, "documents", "doc_id", "text")
     terms = {doc_id: set(re.findall(r"[^\W_]+", text.lower())) for doc_id, text in rows}
     distinct = {text: terms[doc_id] for doc_id, text in rows}
@@ -33,9 +81,20 @@ def test_main_signatures_agree_exactly_if_the_terms_in_the_band_do(spark, sample
     learned = idf_lexicon(texts(spark, rows), max_idf=math.log(200))
     listed = frame(spark, zip(band), "term string").select(F.xxhash64("term"))
     assert_same_rows(learned.where("in_band").select("term"), rows_of(listed))
-    signed = dict(rows_of(fingerprint(texts(spark, rows), learned)))
-    pairs = {(signed[key].split()[0], frozenset(terms[key] & band) or text) for key, text in rows}
-    assert len(pairs) == len(dict(pairs)) == len({kept for _, kept in pairs}) < len(rows)
+    common = {term for term, count in counts.items() if count > total / 10}
+    rows += [(-1, "?!"), (-2, "the of"), (-3, f"{prose(1, 40, 'cc')} the {min(band)}")]
+    expected = [(key, signed_by_hand(text, band, common, ladders=3)) for key, text in rows]
+    assert_same_rows(fingerprint(texts(spark, rows), learned, ladders=3), expected)
+
+
+def test_texts_beyond_the_lexicon_are_told_apart_and_matched_by_their_rare_terms(spark, lexicon):
+    foreign = f"{prose(1, 60, 'cc')} term555"
+    others = [f"{prose(2, 60, 'bb')} term555", "term555", edited(foreign, 9), f"{foreign} filler"]
+    signed = fingerprint(texts(spark, enumerate([foreign, *others])), lexicon)
+    alike = likeness(F.col("fingerprint"), F.lit(dict(rows_of(signed))[0]))
+    estimates = [value for _, value in sorted(rows_of(signed.select("doc_id", alike)))]
+    unrelated, bare, near, padded = estimates[1:]
+    assert max(unrelated, bare) < 0.1 and near > 0.85 and padded == 1
 
 
 def test_order_case_repeats_fillers_and_typos_change_nothing(spark, lexicon):
@@ -92,7 +151,7 @@ def test_odd_rows(spark, lexicon):
     got = rows_of(signed)
     by_id = {row[0]: row[-1] for row in got}
     assert len(got) == 7 and {row[1:3] for row in got} == {("terms", "key0")}
-    assert by_id[1] == by_id[2] and by_id[5] == by_id[None] and len(set(by_id.values())) == 5
+    assert by_id[1] == by_id[2] and len({each.split()[0] for each in by_id.values()}) == 6
 
 
 def test_an_empty_table(spark):
