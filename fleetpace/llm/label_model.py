@@ -9,6 +9,8 @@ Ratner et al., "Data Programming" (2016), and Friedman et al., "Bayesian Network
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from fleetpace.llm.regression import sigmoid
 
@@ -69,6 +71,15 @@ class LabelModel:
         negative, positive = np.log(np.where(votes, rates, 1 - rates)).sum(axis=2)
         return sigmoid(positive - negative + np.log(self.prevalence / (1 - self.prevalence)))
 
+    def posterior_of(self, ballot: Column) -> Column:
+        """As :meth:`posterior`, for a column of integers whose bits are the votes."""
+        logit = F.lit(np.log(self.prevalence / (1 - self.prevalence)).item())
+        for voter, parent in enumerate(self.parents.tolist()):
+            negative, positive = np.hstack([1 - self.rates[:, voter], self.rates[:, voter]])
+            case = 2 * F.bit_get(ballot, F.lit(voter)) + F.bit_get(ballot, F.lit(parent))
+            logit += F.lit(np.log(positive / negative).tolist())[case]
+        return 1 / (1 + F.exp(-logit))
+
     def accuracies(self, votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """The estimated share of each voter's votes that are right; a half if it has none."""
         return ((counts * self.posterior(votes)) @ votes + 0.5) / (counts @ votes + 1)

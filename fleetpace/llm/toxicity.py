@@ -6,22 +6,27 @@
    only echo others.
 3. A linear classifier learns from that model's posterior labels. Besides graded measures of the
    voters' signs, it gets the words that go with those labels, and so reaches beyond the voters.
+
+Votes, posteriors and scores are worked out where a text is read. Only texts that have a label or a
+copy, and the classifier's sample, are ever joined to anything.
 """
 
 from collections.abc import Collection
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpace.llm.columns import all_but, bounded_sample
+from fleetpace.llm.hash_arrays import SHARD_ENTRIES
 from fleetpace.llm.label_model import LabelModel
+from fleetpace.llm.learned_terms import store_lexicons, telling_terms, word_counts, word_uses
 from fleetpace.llm.regression import fit_logistic
-from fleetpace.llm.voters import Voters, telling_terms
-from fleetpace.operators.joins import broadcast_if_small
-from fleetpace.storage import checkpoint
+from fleetpace.llm.voters import Voters
+from fleetpace.operators.joins import broadcast_if_small, stack
+from fleetpace.operators.repeats import split_by_keys
+from fleetpace.storage import checkpoint, measured_checkpoint
 
 # Bounds the different patterns of votes, which are what the label model is fitted to.
 MAX_VOTERS = 22
@@ -31,15 +36,22 @@ _BLIND_SHARE = 0.3
 # ratio, and a share of its uses in toxic texts.
 _PLAUSIBLE, _CONVINCING = 8.0, 14.0
 _LOOSE, _PRECISE = 0.7, 0.85
+_GRADES = ("precise", "loose", "doubtful")
 
 
 @dataclass(frozen=True)
 class ToxicityScorer:
-    """A linear classifier, with the estimated accuracy of each voter that taught it."""
+    """A linear classifier, with the label model that taught it and that model's ``accuracies``.
+
+    ``terms`` is a table of every learned ``term`` with its ``lexicon``, ``precision`` and
+    ``evidence``. However many there are, they are never gathered or broadcast.
+    """
 
     voters: Voters
     coefficients: list[float]
+    label_model: LabelModel
     accuracies: dict[str, float]
+    terms: DataFrame
 
     @classmethod
     def fit(
@@ -49,13 +61,15 @@ class ToxicityScorer:
         *,
         voters: Voters | None = None,
         max_examples: int = 12_000,
+        shard_entries: int = SHARD_ENTRIES,
     ) -> "ToxicityScorer":
         """Learn from ``doc_id`` and ``text``, and from any ``labels`` of ``doc_id`` and ``toxic``.
 
         Votes are counted over all documents, and lists of words are drawn from all different
         texts. Only the classifier's few weights are fitted to a sample, of ``max_examples`` texts.
         Null labels and labels without a document are ignored, and of a document's repeated labels
-        the greatest counts. Without documents, all texts get the same score.
+        the greatest counts. Without documents, all texts get the same score. Learned lists are
+        stored in shards of about ``shard_entries`` terms, which changes no result.
         """
         voters = voters or Voters.english()
         texts = documents.select("doc_id", "text", F.xxhash64("text").alias("digest"))
@@ -63,30 +77,33 @@ class ToxicityScorer:
         if labels is not None:
             marked = labels.select("doc_id", F.col("toxic").cast("int")).dropna()
             known = broadcast_if_small(marked.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
-            labelled = _distinct(texts.drop("text").join(known, "doc_id", "left")).dropna()
-            voters = voters.plus(_lexicons(_with_texts(labelled, texts), "labelled"))
+        distinct, found = measured_checkpoint(
+            _distinct(texts.drop("text").join(known, "doc_id", "left")), texts=F.count("*")
+        )
+        counts, terms = [], []
+        if labels is not None:
+            counts.append(checkpoint(word_counts(word_uses(_texts_of(distinct.dropna(), texts)))))
+            terms.append(_graded_terms(counts[0], "labelled"))
+            voters = voters.plus(store_lexicons(terms[0], _names("labelled"), shard_entries))
 
-        ballots = _ballots(texts, voters).join(known, "doc_id", "left")
+        ballots = _with_ballots(texts, voters).select("doc_id", "ballot").join(known, "doc_id", "left")
         model, accuracies = _label_model(ballots, list(voters.votes(F.col("evidence"))))
+        belief = F.coalesce("toxic", model.posterior_of(F.col("ballot"))).alias("toxic")
 
-        @F.arrow_udf("double")
-        def posterior(ballot: pa.Array) -> pa.Array:
-            return pa.array(model.posterior(_votes(ballot.to_numpy(), len(accuracies))))
+        guessed = _with_ballots(_unlabelled(distinct, texts), voters).select("text", belief)
+        terms.append(_graded_terms(word_counts(stack(word_uses(guessed), *counts)), "inferred"))
+        inferred = store_lexicons(terms[-1], _names("inferred"), shard_entries)
 
-        belief = F.coalesce("toxic", posterior("ballot")).alias("toxic")
-        distinct = _distinct(ballots, F.min("ballot").alias("ballot"))
-        beliefs = checkpoint(distinct.select("digest", "copies", belief))
-        inferred = _lexicons(_with_texts(beliefs, texts), "inferred")
+        sample = bounded_sample(distinct, max_examples, found["texts"], "digest")
+        examples = checkpoint(_with_ballots(_texts_of(sample, texts), voters).select("text", belief))
         voters = voters.plus(inferred)
-        sample = bounded_sample(beliefs, max_examples, beliefs.count(), "digest")
-        examples = _with_texts(sample, texts)
-        return cls(voters, _classifier(examples, voters, inferred), accuracies)
+        return cls(voters, _classifier(examples, voters, inferred), model, accuracies, stack(*terms))
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Add or replace ``score``: from 0 to 1, how likely the whole ``text`` is to be toxic.
 
-        A null or empty text is scored as one without any sign. Repeated rows get equal scores,
-        and an empty table stays empty.
+        A null or empty text is scored as one without any sign, and a very long one is read to its
+        end. Repeated rows get equal scores, and an empty table stays empty.
         """
         evidence = self.voters.evidence(documents.sparkSession)
         row = F.struct(*all_but(documents, "score"))
@@ -96,41 +113,52 @@ class ToxicityScorer:
         return heard.select("row.*", (1 / (1 + F.exp(-logit))).alias("score"))
 
 
-def _distinct(rows: DataFrame, *more: Column) -> DataFrame:
+def _distinct(rows: DataFrame) -> DataFrame:
     """Per ``digest`` of a text, its ``copies``, and ``toxic`` of the first one with a label."""
     label = F.min_by("toxic", F.when(F.col("toxic").isNotNull(), F.col("doc_id")))
-    return rows.groupBy("digest").agg(F.count("*").alias("copies"), label.alias("toxic"), *more)
-
+    return rows.groupBy("digest").agg(F.count("*").alias("copies"), label.alias("toxic"))
 
-def _with_texts(distinct: DataFrame, texts: DataFrame) -> DataFrame:
-    """``text`` and ``toxic`` of each digest. Copies are left out, as they are no new evidence.
 
-    Only the texts that have copies are shuffled for that.
-    """
-    found = texts.join(broadcast_if_small(distinct), "digest")
+def _texts_of(distinct: DataFrame, texts: DataFrame) -> DataFrame:
+    """``text`` and ``toxic`` of some digests. Copies are left out, as they are no new evidence."""
+    distinct = broadcast_if_small(distinct)
+    _, wanted = split_by_keys(texts.drop("doc_id"), distinct.select("digest"))
+    found = wanted.join(distinct, "digest")
     single = found.where(F.col("copies") == 1).select("text", "toxic")
     return single.union(found.where(F.col("copies") > 1).select("text", "toxic").distinct())
 
 
-def _lexicons(examples: DataFrame, origin: str) -> dict[str, list[str]]:
-    """The terms that go with toxic examples, in three lists by how well they do."""
-    lexicons = {f"{grade} {origin} terms": [] for grade in ("precise", "loose", "doubtful")}
-    precise, loose, doubtful = lexicons.values()
-    terms = telling_terms(examples, min_share=_LOOSE, min_evidence=_PLAUSIBLE)
-    for term, precision, evidence in terms:
-        convincing = precise if precision >= _PRECISE else loose
-        (convincing if evidence >= _CONVINCING else doubtful).append(term)
-    return lexicons
+def _unlabelled(distinct: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each different ``text`` without a label. Those that surely have no copy stay in place.
+
+    The same filter parts the texts and their digests, so each text is on exactly one side.
+    """
+    noted = distinct.where((F.col("copies") > 1) | F.isnotnull("toxic")).select("digest")
+    (plain, _), (_, caught) = split_by_keys(texts, noted), split_by_keys(distinct, noted)
+    return stack(plain.select("text"), _texts_of(caught.where(F.isnull("toxic")), texts))
+
+
+def _graded_terms(counts: DataFrame, origin: str) -> DataFrame:
+    """The terms that go with toxic texts, each in one of three lists by how well it does."""
+    precise, loose, doubtful = _names(origin)
+    convincing = F.when(F.col("precision") >= _PRECISE, precise).otherwise(loose)
+    lexicon = F.when(F.col("evidence") >= _CONVINCING, convincing).otherwise(doubtful)
+    terms = telling_terms(counts, min_share=_LOOSE, min_evidence=_PLAUSIBLE)
+    return checkpoint(terms.withColumn("lexicon", lexicon))
+
+
+def _names(origin: str) -> list[str]:
+    return [f"{grade} {origin} terms" for grade in _GRADES]
 
 
-def _ballots(texts: DataFrame, voters: Voters) -> DataFrame:
-    """All votes on each document, as the bits of one integer."""
+def _with_ballots(texts: DataFrame, voters: Voters) -> DataFrame:
+    """Add all votes on each ``text`` as the bits of one integer, its ``ballot``."""
     votes = voters.votes(F.col("evidence")).values()
     if len(votes) > MAX_VOTERS:
         raise ValueError(f"patterns of votes are counted for at most {MAX_VOTERS} voters")
     ballot = sum((vote.cast("long") * (1 << bit) for bit, vote in enumerate(votes)), F.lit(0))
     heard = texts.withColumn("evidence", voters.evidence(texts.sparkSession))
-    return checkpoint(heard.select("doc_id", "digest", ballot.alias("ballot")))
+    return heard.withColumn("ballot", ballot).drop("evidence")
 
 
 def _label_model(ballots: DataFrame, names: list[str]) -> tuple[LabelModel, dict[str, float]]:

@@ -1,19 +1,19 @@
 """Weak signs of toxicity: word lists and patterns, each of which votes for it or abstains."""
 
-from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpace.llm.batches import Words, text_portions
 from fleetpace.llm.columns import text_or_empty
+from fleetpace.llm.hash_arrays import StoredHashArray
+from fleetpace.llm.learned_terms import NOT_LETTERS, TermHashes
 from fleetpace.llm.shipping import ship_model
-from fleetpace.storage import checkpoint
 
 # Common abusive words of English. A star stands for any ending.
 LEXICONS = {
@@ -35,19 +35,20 @@ PATTERNS = {
     "exclaiming": r"![!?]",
 }
 
-STEM_LENGTHS = (3, 4, 5, 6, 7)
-
-_NOT_LETTERS = r"[^\p{L}\p{M}]+"
 _PORTION_BYTES = 8 << 20
 _DENSE = 0.005
-_ORDINARY_WORDS = 200
+
+Lexicon = Iterable[str] | StoredHashArray
 
 
 @dataclass(frozen=True)
 class Voters:
-    """Named ``lexicons`` of lower-case words and starred stems, and named ``patterns``."""
+    """Named ``lexicons`` of lower-case words and starred stems, and named ``patterns``.
+
+    A lexicon that was learned may be of any size, and is the stored hashes of its terms.
+    """
 
-    lexicons: Mapping[str, Iterable[str]]
+    lexicons: Mapping[str, Lexicon]
     patterns: Mapping[str, str]
 
     @classmethod
@@ -55,7 +56,7 @@ class Voters:
         """The built-in word lists and patterns."""
         return cls({name: terms.split() for name, terms in LEXICONS.items()}, PATTERNS)
 
-    def plus(self, lexicons: Mapping[str, Iterable[str]]) -> "Voters":
+    def plus(self, lexicons: Mapping[str, Lexicon]) -> "Voters":
         """These voters and some more lexicons."""
         return Voters({**self.lexicons, **lexicons}, self.patterns)
 
@@ -102,9 +103,13 @@ class Voters:
 
     def _gather(self, texts: pa.Array) -> np.ndarray:
         spaced = Words.of(texts)
-        parts = pc.split_pattern_regex(pc.utf8_lower(spaced.vocabulary), _NOT_LETTERS)
+        parts = pc.split_pattern_regex(pc.utf8_lower(spaced.vocabulary), NOT_LETTERS)
         words = parts.flatten().dictionary_encode()
-        listed = [_listed(words.dictionary, terms) for terms in self.lexicons.values()]
+        hashes = TermHashes(words.dictionary)
+        listed = [
+            hashes.listed(some) if isinstance(some, StoredHashArray) else _listed(hashes.words, some)
+            for some in self.lexicons.values()
+        ]
 
         telling = np.zeros(len(spaced.vocabulary), bool)
         for is_listed in listed:
@@ -131,62 +136,3 @@ def _listed(words: pa.Array, terms: Iterable[str]) -> np.ndarray:
         beginnings = pc.utf8_slice_codeunits(words, 0, length)
         found = pc.or_(found, pc.is_in(beginnings, pa.array(stems, words.type)))
     return found.to_numpy(zero_copy_only=False)
-
-
-def telling_terms(examples: DataFrame, *, min_share: float, min_evidence: float) -> list[Row]:
-    """The words and stems with ``min_share`` of their uses in texts whose ``toxic`` is near 1.
-
-    A stem is used once by each of a text's different words, and a long text weighs no more than
-    one of ordinary length. Returns all such terms that two toxic texts have, as ``term``,
-    its smoothed ``precision``, and its ``evidence``: the log-likelihood ratio against being
-    spread over the texts as terms are in general.
-    """
-    words = F.array_distinct(F.array_remove(F.split(F.lower("text"), _NOT_LETTERS), ""))
-    stems = (
-        F.when(F.length("word") >= size, F.concat(F.substring("word", 1, size), F.lit("*")))
-        for size in STEM_LENGTHS
-    )
-    witness = F.when(F.col("toxic") > 0.5, F.xxhash64("text")).alias("witness")
-    weight = (_ORDINARY_WORDS / F.greatest(F.size("words"), F.lit(_ORDINARY_WORDS))).alias("weight")
-    totals = Observation()
-    counts = (
-        examples.select("toxic", witness, words.alias("words"))
-        .select("toxic", "witness", weight, F.explode_outer("words").alias("word"))
-        .groupBy("word")
-        .agg(
-            F.sum(F.col("toxic") * F.col("weight")).alias("toxic"),
-            F.sum("weight").alias("uses"),
-            F.min("witness").alias("least"),
-            F.max("witness").alias("greatest"),
-        )
-        .withColumn("term", F.explode(F.array("word", *stems)))
-        .where(F.col("term").isNotNull())
-        .groupBy("term")
-        .agg(
-            F.sum("toxic").alias("toxic"),
-            F.sum("uses").alias("uses"),
-            (F.min("least") < F.max("greatest")).alias("recurs"),
-        )
-        .observe(totals, F.sum("toxic").alias("toxic"), F.sum("uses").alias("uses"))
-    )
-    toxic, uses = F.col("toxic"), F.col("uses")
-    likely = checkpoint(counts.where(F.col("recurs") & (F.round(toxic / uses, 9) >= min_share)))
-    usual = ((totals.get["toxic"] or 0) + 1) / ((totals.get["uses"] or 0) + 2)
-
-    def surprise(seen: Column, share: float) -> Column:
-        return F.when(seen > 0, seen * F.log(seen / uses / share)).otherwise(0)
-
-    evidence = F.round(surprise(toxic, usual) + surprise(uses - toxic, 1 - usual), 6)
-    rated = likely.where((toxic > usual * uses) & (evidence >= min_evidence)).select(
-        "term", ((toxic + usual) / (uses + 1)).alias("precision"), evidence.alias("evidence")
-    )
-    return _most_specific(sorted(rated.collect()))
-
-
-def _most_specific(terms: list[Row]) -> list[Row]:
-    """Leave out each stem that tells no more than one longer stem or word that it begins."""
-    longer = defaultdict(float)
-    for term, _, evidence in terms:
-        for stem in {f"{term.rstrip('*')[:size]}*" for size in STEM_LENGTHS} - {term}:
-            longer[stem] = max(longer[stem], evidence)
-    return [found for found in terms if found.evidence > longer[found.term]]

@@ -3,17 +3,21 @@
 The abusive sentences here are made up for the tests.
 """
 
+import math
 import random
+import re
+from fnmatch import fnmatchcase
 from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fleetpace.llm.label_model import LabelModel
 from fleetpace.llm.queries import toxicity_scores
 from fleetpace.llm.toxicity import ToxicityScorer
 from fleetpace.llm.voters import Voters
-from tests.compare import rows_of
+from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import prose, sample_rows, texts, with_extras
 from tests.rows import frame
 
@@ -28,8 +32,30 @@ def corpus(abuse: list[str]) -> list[tuple]:
 
 
 def learned(scorer: ToxicityScorer, origin: str) -> set[str]:
-    lexicons = scorer.voters.lexicons
-    return {term for name in lexicons if origin in name for term in lexicons[name]}
+    listed = rows_of(scorer.terms.select("lexicon", "term"))
+    return {term for lexicon, term in listed if origin in lexicon}
+
+
+def judged_by_hand(text: str, lexicons: dict, scorer: ToxicityScorer) -> tuple:
+    """A text's votes as bits, the label model's posterior, and the classifier's score."""
+    words, length = re.findall(r"[^\W\d_]+", text.lower()), len(text.split())
+    matches = [bool(re.search(pattern, text)) for pattern in scorer.voters.patterns.values()]
+    votes, features = [], [1, *matches]
+    for name, terms in lexicons.items():
+        hits = [word for word in words if any(fnmatchcase(word, term) for term in terms)]
+        if "inferred" not in name:
+            votes += bool(hits), len(set(hits)) > 1 and len(hits) >= 0.005 * length
+        density = min(len(hits) / (length + 50) / 0.005, 4)
+        features += bool(hits), math.log1p(len(set(hits))), math.log1p(density)
+    votes += matches
+
+    model = scorer.label_model
+    joint = np.array([1 - model.prevalence, model.prevalence])
+    for voter, vote in enumerate(votes):
+        rates = model.rates[:, voter, int(votes[model.parents[voter]])]
+        joint *= rates if vote else 1 - rates
+    score = 1 / (1 + math.exp(-np.dot(features, scorer.coefficients)))
+    return sum(vote << bit for bit, vote in enumerate(votes)), joint[1] / joint.sum(), score
 
 
 @pytest.fixture(scope="module")
@@ -100,6 +126,28 @@ def test_every_telling_word_is_learned_whatever_the_sample(spark, max_examples):
     assert learned(scorer, "labelled") == learned(scorer, "inferred") == set(abuse)
 
 
+def test_votes_posteriors_and_scores_are_those_worked_out_by_hand(spark, request):
+    abuse = [*(f"гад{end}" for end in "аеиоуыэюя"), "Idiot!!", "shut up", "vile", "жлоб", "хам"]
+    rows = corpus(abuse)
+    labels = frame(spark, [(key, int(key % 7 == 0)) for key in range(300)], "doc_id long, toxic int")
+    documents = texts(spark, rows + rows[290:310])
+    usual = ToxicityScorer.fit(documents, labels)
+    request.getfixturevalue("no_broadcasts")
+    scorer = ToxicityScorer.fit(documents, labels, shard_entries=2)
+    assert len(scorer.voters.lexicons["precise labelled terms"].files) > 1
+    assert scorer.coefficients == pytest.approx(usual.coefficients)
+
+    lexicons = {name: [] for name in scorer.voters.lexicons} | Voters.english().lexicons
+    for name, term in rows_of(scorer.terms.select("lexicon", "term")):
+        lexicons[name].append(term)
+    votes = scorer.voters.votes(F.col("evidence"))
+    ballot = sum(votes[name].cast("long") * 2**bit for bit, name in enumerate(scorer.accuracies))
+    heard = scorer.score(texts(spark, rows)).withColumn("evidence", scorer.voters.evidence(spark))
+    voted = heard.withColumn("ballot", ballot)
+    got = voted.select("doc_id", "ballot", scorer.label_model.posterior_of(F.col("ballot")), "score")
+    assert_same_rows(got, [(key, *judged_by_hand(text, lexicons, scorer)) for key, text in rows])
+
+
 def test_odd_rows(spark, unsupervised):
     long = prose(1, 300_000)
     rows = [(1, None), (2, ""), (3, long), (None, f"{long} worthless idiot")]
