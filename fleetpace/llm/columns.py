@@ -1,5 +1,6 @@
 """Column expressions and sizing rules that several corpus operators share."""
 
+import json
 import math
 from collections.abc import Callable
 
@@ -33,6 +34,11 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
+def constant(value: object, kind: str) -> Column:
+    """A nested literal of the given type, which Spark parses once while planning."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
+
+
 def total_bytes(rows: DataFrame, name: str) -> int:
     """The size of a column without nulls, with a little for each row so that empty ones count."""
     return rows.agg(F.sum(F.octet_length(name).cast("long") + 32)).first()[0] or 0

@@ -1,105 +1,210 @@
-"""The wording by which license families are known, from the licenses' own public notices."""
-
-# Each family's usual names and SPDX identifiers.
-NAMES = {
-    "AGPL": ("AGPL-3.0", "GNU Affero General Public License", "GNU AGPL", "AGPLv3"),
-    "Apache": ("Apache-2.0", "Apache License, Version 2.0", "Apache License"),
-    "BSD": ("BSD-3-Clause", "BSD 2-Clause License", "BSD License", "BSD-style license"),
-    "CC-BY": ("CC-BY-4.0", "CC BY 3.0", "Creative Commons Attribution 4.0 International License"),
-    "CC-BY-NC": (
-        "CC-BY-NC-4.0",
-        "CC BY-NC-SA 3.0",
-        "CC BY-NC-ND",
-        "Creative Commons Attribution-NonCommercial License",
-        "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+"""The wording by which license families are known, from the licenses' own public texts.
+
+Patterns are matched against lower-case words between single spaces, with every number as ``0``.
+"""
+
+from dataclasses import dataclass
+
+
+@dataclass(frozen=True)
+class Family:
+    """What tells a family of licenses.
+
+    Attributes:
+        names: Its usual names and SPDX identifiers, to learn from.
+        pattern: Matches any spelling of its name, and none of another family's.
+        headers: Passages of the standard notices that place a work under it.
+        terms: Passages that only the license's full text has.
+        cites: The other families that this full text names.
+    """
+
+    names: tuple[str, ...]
+    pattern: str
+    headers: tuple[str, ...] = ()
+    terms: tuple[str, ...] = ()
+    cites: tuple[str, ...] = ()
+
+
+def _gnu_header(work: str, name: str) -> str:
+    return (
+        f"This {work} is free software: you can redistribute it and/or modify it under the terms of"
+        f" the GNU {name} as published by the Free Software Foundation"
+    )
+
+
+def _creative_commons(*clauses: tuple[str, str]) -> tuple[str, ...]:
+    short, long = ("-".join(parts) for parts in zip(("BY", "Attribution"), *clauses))
+    spelled = f"Creative Commons {long}"
+    return f"CC-{short}-4.0", f"CC {short}", f"{spelled} 4.0 International License", spelled
+
+
+_BY = "(?:cc by|creative commons (?:by|attribution))"
+_NC, _ND, _SA = "nc|non ?commercial", r"nd|no ?deriv\w*", "sa|share ?alike"
+
+FAMILIES = {
+    "AGPL": Family(
+        ("AGPL-3.0-only", "GNU Affero General Public License", "GNU AGPL", "AGPLv3"),
+        "agplv?|affero (?:gpl|general public license)",
+        (_gnu_header("program", "Affero General Public License"),),
+        (
+            "The GNU Affero General Public License is a free, copyleft license for software and"
+            " other kinds of works, specifically designed to ensure cooperation with the community",
+        ),
+        ("GPL",),
     ),
-    "CC-BY-ND": (
-        "CC-BY-ND-4.0",
-        "CC BY-ND 3.0",
-        "Creative Commons Attribution-NoDerivatives 4.0 International License",
+    "Apache": Family(
+        ("Apache-2.0", "Apache License, Version 2.0", "Apache Software License"),
+        "apache (?:v |version )?0|apache (?:software )?license",
+        (
+            'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this'
+            " file except in compliance with the License.",
+        ),
+        (
+            '"License" shall mean the terms and conditions for use, reproduction, and distribution'
+            " as defined by Sections 1 through 9 of this document.",
+            "each Contributor hereby grants to You a perpetual, worldwide, non-exclusive,"
+            " no-charge, royalty-free, irrevocable copyright license to reproduce, prepare"
+            " Derivative Works of, publicly display, publicly perform, sublicense, and distribute"
+            " the Work and such Derivative Works in Source or Object form.",
+        ),
     ),
-    "CC-BY-SA": (
-        "CC-BY-SA-4.0",
-        "CC BY-SA 3.0",
-        "Creative Commons Attribution-ShareAlike License",
-        "Creative Commons Attribution-ShareAlike 4.0 International License",
+    "BSD": Family(
+        ("BSD-3-Clause", "BSD 2-Clause License", "BSD License", "BSD-style license", "BSD"),
+        "bsd",
+        (
+            "Redistribution and use in source and binary forms, with or without modification, are"
+            " permitted provided that the following conditions are met",
+            "Redistributions in binary form must reproduce the above copyright notice, this list of"
+            " conditions and the following disclaimer in the documentation and/or other materials",
+        ),
     ),
-    "GPL": (
-        "GPL-3.0",
-        "GNU General Public License",
-        "GNU General Public License, version 2",
-        "GNU GPL",
-        "GPLv2",
-        "GPLv3",
+    "CC-BY": Family(_creative_commons(), f"{_BY}(?! (?:{_NC}|{_ND}|{_SA}) )"),
+    "CC-BY-NC": Family(
+        _creative_commons(("NC", "NonCommercial"))
+        + _creative_commons(("NC", "NonCommercial"), ("SA", "ShareAlike"))
+        + _creative_commons(("NC", "NonCommercial"), ("ND", "NoDerivatives")),
+        f"{_BY} (?:{_NC})",
     ),
-    "LGPL": ("LGPL-2.1", "GNU Lesser General Public License", "GNU LGPL", "LGPLv3"),
-    "MIT": ("MIT License", "MIT-style license"),
-    "MPL": ("MPL-2.0", "Mozilla Public License", "Mozilla Public License, v. 2.0"),
-    "public-domain": ("CC0-1.0", "CC0", "Unlicense", "Creative Commons Zero"),
-}
-
-# Ways of placing a work under a named license.
-GRANTS = (
-    "Licensed under the {}.",
-    "Released under the {}.",
-    "This work is licensed under a {}.",
-    "Distributed under the terms of the {}.",
-    "Text is available under the {}.",
-    "Use of this source code is governed by a {}.",
-    "License: {}",
-    "SPDX-License-Identifier: {}",
-)
-
-_FREE_SOFTWARE = (
-    "This program is free software: you can redistribute it and/or modify it under the terms of"
-    " the {} as published by the Free Software Foundation"
-)
-
-# Sentences from the standard headers, which often stand without a grant.
-CLAUSES = {
-    "AGPL": (_FREE_SOFTWARE.format("GNU Affero General Public License"),),
-    "Apache": ("You may not use this file except in compliance with the License.",),
-    "BSD": (
-        "Redistribution and use in source and binary forms, with or without modification, are"
-        " permitted provided that the following conditions are met",
+    "CC-BY-ND": Family(_creative_commons(("ND", "NoDerivatives")), f"{_BY} (?:{_ND})"),
+    "CC-BY-SA": Family(_creative_commons(("SA", "ShareAlike")), f"{_BY} (?:{_SA})"),
+    "GFDL": Family(
+        ("GFDL-1.3", "GNU Free Documentation License"),
+        "gfdl|free documentation license",
+        (
+            "Permission is granted to copy, distribute and/or modify this document under the terms"
+            " of the GNU Free Documentation License",
+        ),
+        (
+            "The purpose of this License is to make a manual, textbook, or other functional and"
+            ' useful document "free" in the sense of freedom',
+        ),
+        ("CC-BY-SA", "GPL"),
     ),
-    "GPL": (_FREE_SOFTWARE.format("GNU General Public License"),),
-    "LGPL": (_FREE_SOFTWARE.format("GNU Lesser General Public License"),),
-    "MIT": (
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this"
-        " software and associated documentation files",
-        "SPDX-License-Identifier: MIT",
-        "License: MIT",
-        "Licensed under MIT",
+    "GPL": Family(
+        ("GPL-2.0-only", "GPL-3.0-or-later", "GNU General Public License", "GNU GPL", "GPLv2"),
+        "(?<!lesser )(?<!library )(?<!affero )(?:gplv?|general public license)",
+        (_gnu_header("program", "General Public License"),),
+        (
+            "The licenses for most software are designed to take away your freedom to share and"
+            " change it. By contrast, the GNU General Public License is intended to guarantee your"
+            " freedom to share and change free software",
+            "The GNU General Public License is a free, copyleft license for software and other"
+            " kinds of works.",
+        ),
+        ("AGPL", "LGPL"),
     ),
-    "MPL": ("This Source Code Form is subject to the terms of the Mozilla Public License",),
-    "proprietary": (
-        "All rights reserved.",
-        "Copyright (c) the owner. All rights reserved.",
-        "No part of this publication may be reproduced without prior written permission.",
-        "Proprietary and confidential. Unauthorized copying is strictly prohibited.",
+    "ISC": Family(
+        ("ISC License", "ISC"),
+        "isc",
+        (
+            "Permission to use, copy, modify, and/or distribute this software for any purpose with"
+            " or without fee is hereby granted, provided that the above copyright notice and this"
+            " permission notice appear in all copies.",
+        ),
     ),
-    "public-domain": (
-        "This is free and unencumbered software released into the public domain.",
-        "This work has been dedicated to the public domain.",
-        "Placed in the public domain.",
+    "LGPL": Family(
+        ("LGPL-2.1-or-later", "GNU Lesser General Public License", "GNU LGPL", "LGPLv3"),
+        "lgplv?|(?:lesser|library) (?:gpl|general public license)",
+        (
+            _gnu_header("library", "Lesser General Public License"),
+            _gnu_header("library", "Library General Public License"),
+        ),
+        (
+            "This license, the Lesser General Public License, applies to some specially"
+            " designated software packages",
+            "This license, the Library General Public License, applies to some specially"
+            " designated Free Software Foundation software",
+            "This version of the GNU Lesser General Public License incorporates the terms and"
+            " conditions of version 3 of the GNU General Public License, supplemented by the"
+            " additional permissions listed below.",
+        ),
+        ("GPL",),
+    ),
+    "MIT": Family(
+        ("MIT License", "MIT-style license", "MIT"),
+        "mit",
+        (
+            "Permission is hereby granted, free of charge, to any person obtaining a copy of this"
+            ' software and associated documentation files (the "Software"), to deal in the Software'
+            " without restriction",
+            "The above copyright notice and this permission notice shall be included in all copies"
+            " or substantial portions of the Software.",
+        ),
+    ),
+    "MPL": Family(
+        ("MPL-2.0", "Mozilla Public License", "Mozilla Public License, v. 2.0"),
+        "mplv?|mozilla public license",
+        (
+            "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."
+            " If a copy of the MPL was not distributed with this file, You can obtain one",
+            "The contents of this file are subject to the Mozilla Public License Version 1.1 (the"
+            ' "License"); you may not use this file except in compliance with the License.',
+        ),
+        (
+            '"Contributor" means each individual or legal entity that creates, contributes to the'
+            " creation of, or owns Covered Software.",
+            'Netscape Communications Corporation ("Netscape") may publish revised and/or new'
+            " versions of the License from time to time.",
+        ),
+        ("AGPL", "GPL", "LGPL"),
+    ),
+    "proprietary": Family(
+        ("proprietary license",),
+        "proprietary license",
+        (
+            "No part of this publication may be reproduced without prior written permission.",
+            "Proprietary and confidential. Unauthorized copying is strictly prohibited.",
+            "Unauthorized copying of this file, via any medium, is strictly prohibited.",
+        ),
+    ),
+    "public-domain": Family(
+        ("CC0-1.0", "CC0", "Unlicense", "Creative Commons Zero"),
+        "cc0|unlicense|creative commons zero",
+        (
+            "This is free and unencumbered software released into the public domain.",
+            "This work has been dedicated to the public domain.",
+            "Placed in the public domain.",
+            "Placed this in the public domain.",
+        ),
+        (
+            "Affirmer hereby overtly, fully, permanently, irrevocably and unconditionally waives,"
+            " abandons, and surrenders all of Affirmer's Copyright and Related Rights",
+        ),
     ),
 }
 
-# Made-up sentences that use the words of notices and grant nothing known.
-LOOKALIKES = (
-    *(grant.format("Example License, version 1.0") for grant in GRANTS),
-    *(grant.format("Example Public License 2.0") for grant in GRANTS),
-    "They renewed their driving license.",
-    "They studied at MIT and work in general practice.",
-    "The Apache server was released to the general public in version 2.0.",
-    "All seats are reserved, and all people have rights.",
-    "A gnu grazed on the commons.",
-    "The domain is available to the public free of charge.",
-)
+# Makes a work proprietary unless a license is granted too, as it is in many standard headers.
+RESERVATION = "proprietary", "All rights reserved."
+
+# The words that lead up to a name in a grant, those that do in the credit line of a Creative
+# Commons work, those that deny a grant, and what ends a clause.
+GRANTING = "under|licensed|(?<=^ )license|identifier|(?:governed|covered) by|subject to|uses? the"
+CREDITING = "photo|image|credit"
+DENYING = "not|never|no longer|neither|nor|cannot|t|nothing|none|without|instead of|rather than"
+CLAUSE_END = r"(?<!\b[A-Za-z])[.;!?](?:\s|$)|(?i)\b(?:but|except)\b|(?=\blicen[cs]e\W?:)"
 
 # Words too common to count as evidence on their own.
 FUNCTION_WORDS = frozenset(
-    "a all and any are as be been by can for has in into is it may no not of on or that the they"
-    " this to was with you".split()
+    "0 a all and any are as be been by can for has in into is it may of on or that the they this to"
+    " was with you".split()
 )

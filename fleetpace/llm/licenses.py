@@ -1,163 +1,184 @@
 """License scans with a trained paragraph classifier, in DataFrame operations only.
 
-A multinomial logistic regression on word unigrams and bigrams gives each paragraph a family, or
-the class ``unknown``. A prediction is confirmed if the paragraph also holds most of one of that
-family's templates. The model is fitted by MLlib and applied as a column expression, so a scan
-reads every text once and shuffles nothing.
+Logistic regressions on word unigrams and bigrams say whether a paragraph is a notice or of the
+class ``unknown``, like a mention or a denial, and for each family whether the paragraph is about
+it. So one paragraph can offer several licenses. A prediction is confirmed by an ordered comparison
+with that family's templates (:mod:`fleetpace.llm.license_templates`).
+
+The model is fitted by MLlib and applied as a column expression, so a scan reads every text once
+and shuffles nothing.
 """
 
-import json
-import re
-from dataclasses import dataclass, replace
-from itertools import pairwise, product
+from dataclasses import dataclass
+from itertools import product
+from zlib import crc32
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.feature import CountVectorizer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpace.llm.columns import all_but, bounded_sample, let, lottery, text_or_empty
-from fleetpace.llm.license_notices import CLAUSES, FUNCTION_WORDS, GRANTS, LOOKALIKES, NAMES
+from fleetpace.llm.columns import all_but, bounded_sample, constant, let, text_or_empty
+from fleetpace.llm.license_examples import examples
+from fleetpace.llm.license_notices import DENYING, FAMILIES
+from fleetpace.llm.license_templates import (
+    GRANT,
+    RESERVED,
+    TERMS,
+    best_template,
+    telling_grams,
+    words_in,
+)
 from fleetpace.storage import checkpoint
 
 UNKNOWN = "unknown"
-CLASSES = [UNKNOWN, *sorted({*NAMES, *CLAUSES})]
+# What each regression predicts: first that a paragraph is not unknown, and then each family.
+HEADS = ["notice", *FAMILIES]
 
 # A blank line, or a line break after a sentence: hard-wrapped headers stay in one piece.
 _PARAGRAPH_BREAK = r"\n(?:\s*\n|(?<=[.!?]\r?\n))"
-_WORD = r"[\p{L}\p{N}]+"
-_VARIANTS = 12
-_TEMPERATURES = (0.5, 0.7, 1.0, 1.4, 2.0)
-_UNKNOWN_SHIFTS = (-1.0, -0.5, 0.0, 0.5, 1.0)
+_EXAMPLE = "struct<text: string, families: array<string>, is_notice: boolean, held_out: boolean>"
+_SLOPES, _SHIFTS = (0.5, 0.7, 1.0, 1.4, 2.0), (-1.0, -0.5, 0.0, 0.5, 1.0)
+_BUCKETS = 512
 
 
 @dataclass(frozen=True)
 class LicenseScanner:
-    """Each n-gram's weight for every one of ``CLASSES``, and the classes' intercepts."""
+    """Each n-gram's weight in every one of the ``HEADS``, and their intercepts."""
 
     weights: dict[str, list[float]]
     intercepts: list[float]
 
     @classmethod
     def fit(cls, documents: DataFrame, *, max_background: int = 2000) -> "LicenseScanner":
-        """Learn the families from notices, and ``unknown`` from lookalikes and ordinary text.
+        """Learn from standard passages and made-up sentences, and ``unknown`` also from the corpus.
 
-        Notices come in variants with words left out. Ordinary text is at most ``max_background``
-        paragraphs of ``documents`` that resemble no template. A quarter of all examples is held
-        out, to choose a temperature and a shift of ``unknown`` that calibrate the probabilities.
+        That gives at most ``max_background`` random paragraphs which have no two word pairs of any
+        notice. Sentences that training never saw then choose the slope and shift that calibrate
+        the probabilities.
         """
-        vocabulary = sorted({gram for _, text in _notices() for gram in _grams_of(text)})
-        examples = _damaged_notices(documents.sparkSession, vocabulary).union(
-            _background(documents, vocabulary, max_background)
+        made = list(examples())
+        notices = [DENYING, *(example["text"] for example in made if example["is_notice"])]
+        vocabulary = sorted({gram for text in notices for gram in telling_grams(text)})
+        listed = F.inline(constant(made, f"array<{_EXAMPLE}>"))
+        background = _background(documents, max_background)
+        rows = documents.sparkSession.range(1).select(listed).unionByName(background)
+        rows = checkpoint(rows.withColumn("grams", _known_grams(F.col("text"), vocabulary)))
+        pairs = F.filter(F.array_distinct("grams"), lambda gram: gram.contains(" "))
+        answers = F.transform(F.lit(list(FAMILIES)), lambda one: F.array_contains("families", one))
+        labels = F.posexplode(F.array_prepend(answers, F.col("is_notice"))).alias("head", "label")
+        cases = rows.where(F.isnotnull("families") | (F.size(pairs) < 2)).select(
+            "held_out", F.array_distinct("grams").alias("grams"), labels
         )
-        # A few thousand examples in a fixed order, so that every run finds the same weights.
-        examples = checkpoint(examples.repartition(1).sortWithinPartitions(examples.columns))
-        vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "grams", "features")
-        learner = LogisticRegression(family="multinomial", regParam=2e-5, standardization=False)
-        model = learner.setMaxIter(60).fit(vectorizer.transform(examples.where("NOT held_out")))
-        weights = dict(zip(vocabulary, model.coefficientMatrix.toArray().T.tolist()))
-        fitted = cls(weights, model.interceptVector.toArray().tolist())
-        return fitted._calibrated(examples.where("held_out"))
+        # A bounded number of cases in a fixed order, so that every run finds the same weights.
+        cases = checkpoint(cases.dropna().repartition(1).sortWithinPartitions(cases.columns))
+        return cls._regressed(cases.where("NOT held_out"), vocabulary)._calibrated(cases)
 
     def scan(
         self, documents: DataFrame, *, min_probability: float = 0.5, min_match: float = 0.75
     ) -> DataFrame:
         """Add these columns to every row, from its ``text`` alone, replacing any of their names.
 
-        * ``notices``: the paragraphs for which a family has ``min_probability``, each with its
-          number ``paragraph``, its ``family``, ``probability``, ``template_match`` (the greatest
-          share of a template's n-grams that it holds) and whether that has ``confirmed`` it.
-        * ``licenses``: the confirmed families, in order of their names.
-        * ``license``: the most probable of them, in a tie the last by name, or else ``unknown``.
+        * ``notices``: for each ``paragraph``, by number, each ``family`` whose ``probability``
+          reaches ``min_probability``, with the outcome of its best template.
+        * ``licenses``: the confirmed families, in order of their names. One that is only named
+          inside the full text of a license that cites it doesn't count, and a bare reservation of
+          rights counts only if there is nothing else.
+        * ``license``: the one of them with the most evidence, in a tie the last by name, or else
+          ``unknown``.
 
-        Null and empty texts have no notices. Repeated rows get equal results, and an empty table
-        stays empty.
+        Null and empty texts have no notices, and a very long one is read to its end. Repeated rows
+        get equal results, and an empty table stays empty.
         """
 
-        def classified(paragraph: Column, number: Column) -> Column:
-            grams = _known_grams(paragraph, list(self.weights))
-            return let(grams, lambda grams: F.when(F.size(grams) > 0, notice(number, grams)))
-
-        def notice(number: Column, grams: Column) -> Column:
-            def confirm(best: Column) -> Column:
-                match = _template_match(grams, F.try_element_at(_templates(), best.family))
-                found = F.struct(
-                    number.alias("paragraph"),
-                    best.family.alias("family"),
-                    best.probability.alias("probability"),
-                    match.alias("template_match"),
-                    (match >= min_match).alias("confirmed"),
-                )
-                is_likely = best.probability >= min_probability
-                return F.when(is_likely & (best.family != UNKNOWN), found)
-
-            chances = _softmax(self._logits(grams))
-            return let(F.array_max(F.zip_with(chances, F.lit(CLASSES), _ranked)), confirm)
-
-        notices = F.filter(F.transform(_paragraphs(), classified), lambda found: found.isNotNull())
+        def notices_in(paragraph: Column, number: Column) -> Column:
+            def predicted(grams: Column) -> Column:
+                def notice(guess: Column) -> Column:
+                    found = best_template(paragraph, grams, guess.family, min_match)
+                    found = found.withField("paragraph", number).withField("family", guess.family)
+                    return found.withField("probability", guess.probability)
+
+                guesses = self._guesses(F.array_distinct(grams))
+                likely = F.filter(guesses, lambda guess: guess.probability >= min_probability)
+                return F.when(F.size(grams) > 0, F.transform(likely, notice))
+
+            return let(_known_grams(paragraph, list(self.weights)), predicted)
+
+        notices = F.flatten(F.filter(F.transform(_paragraphs(), notices_in), F.isnotnull))
         row = F.struct(*all_but(documents, "license", "licenses", "notices"))
-        confirmed = F.filter("notices", lambda found: found.confirmed)
-        best = F.array_max(F.zip_with(confirmed.probability, confirmed.family, _ranked))
-        return documents.select(row.alias("row"), notices.alias("notices")).select(
-            "row.*",
-            F.coalesce(best.family, F.lit(UNKNOWN)).alias("license"),
-            F.sort_array(F.array_distinct(confirmed.family)).alias("licenses"),
-            "notices",
-        )
+        scanned = documents.select(row.alias("row"), notices.alias("notices"))
+        binding = F.col("binding")
 
-    def _logits(self, grams: Column) -> Column:
-        weights = _constant(self.weights, "map<string, array<double>>")
-        return F.aggregate(
-            grams,
-            _constant(self.intercepts, "array<double>"),
-            lambda sums, gram: F.zip_with(sums, weights[gram], lambda total, more: total + more),
-        )
+        def weighed(family: Column) -> Column:
+            own = F.filter(binding, lambda notice: notice.family == family).evidence
+            return F.struct(F.aggregate(own, F.lit(0), lambda a, b: a + b), family.alias("family"))
 
-    def _calibrated(self, held_out: DataFrame) -> "LicenseScanner":
-        """The same model at the temperature and shift that make held-out examples likeliest."""
-        grid = [{"heat": heat, "shift": by} for heat, by in product(_TEMPERATURES, _UNKNOWN_SHIFTS)]
-        tried = held_out.select("label", self._logits(F.col("grams")).alias("logits")).select(
-            "*", F.inline(_constant(grid, "array<struct<heat: double, shift: double>>"))
+        families = F.sort_array(F.array_distinct(binding.family))
+        main = F.coalesce(F.array_max(F.transform(families, weighed)).family, F.lit(UNKNOWN))
+        return scanned.withColumn("binding", _binding(F.col("notices"))).select(
+            "row.*", main.alias("license"), families.alias("licenses"), "notices"
         )
 
-        def adjusted(logit: Column, label: Column) -> Column:
-            return logit / F.col("heat") + F.when(label == 0, F.col("shift")).otherwise(0)
-
-        fit = F.sum(F.log(_softmax(F.transform("logits", adjusted))[F.col("label")]))
-        fits = tried.groupBy("heat", "shift").agg(fit.alias("fit"))
-        _, heat, shift = max(fits.select("fit", "heat", "shift").collect())
-        intercepts = [intercept / heat for intercept in self.intercepts]
-        return replace(
-            self,
-            weights={gram: [each / heat for each in row] for gram, row in self.weights.items()},
-            intercepts=[intercepts[0] + shift, *intercepts[1:]],
+    @classmethod
+    def _regressed(cls, cases: DataFrame, vocabulary: list[str]) -> "LicenseScanner":
+        """Fit all heads as one regression, in which each has its own features and intercept."""
+        head, grams = F.col("head"), F.array_append("grams", "")
+        tagged = cases.select(
+            F.col("label").cast("double"),
+            F.transform(grams, lambda gram: F.concat_ws(":", head, gram)).alias("grams"),
         )
+        vectorizer = CountVectorizer(inputCol="grams", outputCol="features").fit(tagged)
+        learner = LogisticRegression(regParam=3e-6, standardization=False, fitIntercept=False)
+        model = learner.setMaxIter(60).fit(vectorizer.transform(tagged))
+        weights = {gram: [0.0] * len(HEADS) for gram in ["", *vocabulary]}
+        for feature, weight in zip(vectorizer.vocabulary, model.coefficients.toArray().tolist()):
+            number, gram = feature.split(":")
+            weights[gram][int(number)] = weight
+        intercepts = weights.pop("")
+        return cls(weights, intercepts)
+
+    def _calibrated(self, cases: DataFrame) -> "LicenseScanner":
+        """The model with the slopes and shifts that make the held-out cases likeliest.
+
+        One pair is for telling notices from ``unknown``, and one for all families.
+        """
+        grid = [{"slope": slope, "shift": shift} for slope, shift in product(_SLOPES, _SHIFTS)]
+        logit = self._logits(F.col("grams"))[F.col("head")].alias("logit")
+        is_family = (F.col("head") > 0).alias("is_family")
+        pairs = F.inline(constant(grid, "array<struct<slope: double, shift: double>>"))
+        tried = cases.where("held_out").select(is_family, "label", logit).select("*", pairs)
+        margin = (F.col("logit") * F.col("slope") + F.col("shift")) * F.expr("if(label, 1, -1)")
+        losses = tried.groupBy("is_family", "slope", "shift").agg(F.sum(F.log1p(F.exp(-margin))))
+        best = {kind: pair for kind, *pair, _ in sorted(losses.collect(), key=lambda row: -row[-1])}
+        slopes, shifts = np.transpose([best[at > 0] for at in range(len(HEADS))])
+        weights = {gram: (slopes * row).round(3).tolist() for gram, row in self.weights.items()}
+        return LicenseScanner(weights, (slopes * self.intercepts + shifts).round(3).tolist())
 
+    def _logits(self, grams: Column) -> Column:
+        """Spark searches a map entry by entry, so the weights are spread over many small ones."""
+        buckets = [{} for _ in range(_BUCKETS)]
+        for gram, row in self.weights.items():
+            buckets[crc32(gram.encode()) % _BUCKETS][gram] = row
+        maps = constant(buckets, "array<map<string, array<double>>>")
 
-def _notices() -> list[tuple[str, str]]:
-    """Every known wording, with its class."""
-    granted = [
-        (family, grant.format(name))
-        for family, names in NAMES.items()
-        for name, grant in product(names, GRANTS)
-    ]
-    clauses = [(family, clause) for family, some in CLAUSES.items() for clause in some]
-    others = [*clauses, *((UNKNOWN, text) for text in LOOKALIKES)]
-    # A name is seen once with every grant, so the rest is repeated to weigh nearly as much.
-    return granted + others * (len(GRANTS) // 2)
+        def added(sums: Column, gram: Column) -> Column:
+            weights = maps[(F.crc32(gram) % _BUCKETS).cast("int")][gram]
+            return F.zip_with(sums, weights, lambda total, more: total + more)
 
+        return F.aggregate(grams, constant(self.intercepts, "array<double>"), added)
 
-def _templates() -> Column:
-    """Per family, the n-grams of each of its names and clauses."""
-    texts = {family: NAMES.get(family, ()) + CLAUSES.get(family, ()) for family in CLASSES[1:]}
-    grams = {family: [_grams_of(text) for text in some] for family, some in texts.items()}
-    return _constant(grams, "map<string, array<array<string>>>")
+    def _guesses(self, grams: Column) -> Column:
+        """Each ``family``, and the ``probability`` that distinct ``grams`` are its notice's."""
 
+        def guesses(chances: Column) -> Column:
+            def guess(family: Column, at: Column) -> Column:
+                probability = chances[0] * chances[at + 1]
+                return F.struct(family.alias("family"), probability.alias("probability"))
 
-def _grams_of(notice: str) -> list[str]:
-    words = re.findall(r"[a-z0-9]+", notice.lower())
-    grams = [*zip(words), *pairwise(words)]
-    return sorted({" ".join(gram) for gram in grams if not FUNCTION_WORDS.issuperset(gram)})
+            return F.transform(F.lit(list(FAMILIES)), guess)
+
+        return let(F.transform(self._logits(grams), lambda logit: 1 / (1 + F.exp(-logit))), guesses)
 
 
 def _paragraphs() -> Column:
@@ -165,70 +186,46 @@ def _paragraphs() -> Column:
 
 
 def _known_grams(paragraph: Column, vocabulary: list[str]) -> Column:
-    """The paragraph's distinct unigrams and bigrams that are in ``vocabulary``.
+    """The paragraph's unigrams and then its bigrams that are in ``vocabulary``, in their order.
 
     Words that are in no such n-gram become null first, which makes most bigrams cost nothing.
     """
     parts = sorted({word for gram in vocabulary for word in gram.split()})
-    spelled = F.replace(F.lower(paragraph), F.lit("licence"), F.lit("license"))
-    words = F.regexp_extract_all(spelled, F.lit(_WORD), 0)
 
     def known(words: Column) -> Column:
         following = F.slice(words, 2, F.size(words))
         bigrams = F.zip_with(words, following, lambda one, two: F.concat(one, F.lit(" "), two))
-        grams = F.concat(words, bigrams)
-        return F.array_distinct(F.filter(grams, lambda gram: gram.isin(vocabulary)))
-
-    return let(F.transform(words, lambda word: F.when(word.isin(parts), word)), known)
-
+        return F.filter(F.concat(words, bigrams), lambda gram: gram.isin(vocabulary))
 
-def _template_match(grams: Column, templates: Column) -> Column:
-    def held(template: Column) -> Column:
-        return F.size(F.array_intersect(template, grams)) / F.size(template)
+    return let(F.transform(words_in(paragraph), lambda word: F.when(word.isin(parts), word)), known)
 
-    return F.array_max(F.transform(templates, held))
 
+def _binding(notices: Column) -> Column:
+    """A document's confirmed notices, less citations and a reservation that others overrule."""
+    listed = {name: own.cites for name, own in FAMILIES.items()}
+    cites = constant(listed, "map<string, array<string>>")
 
-def _softmax(logits: Column) -> Column:
-    def chances(logits: Column) -> Column:
-        return F.transform(
-            logits,
-            lambda own: 1 / F.aggregate(logits, F.lit(0.0), lambda sum_, x: sum_ + F.exp(x - own)),
-        )
-
-    return let(logits, chances)
+    def uncited(confirmed: Column) -> Column:
+        texts = F.filter(confirmed, lambda notice: notice.kind == TERMS)
+        cited = F.flatten(F.transform(F.array_distinct(texts.family), lambda name: cites[name]))
+        is_licensed = F.exists(confirmed, lambda notice: notice.kind != RESERVED)
 
+        def binds(notice: Column, context: Column) -> Column:
+            is_citation = (notice.kind == GRANT) & F.array_contains(context.cited, notice.family)
+            return ~is_citation & ~((notice.kind == RESERVED) & context.is_licensed)
 
-def _ranked(probability: Column, family: Column) -> Column:
-    return F.struct(probability.alias("probability"), family.alias("family"))
+        context = F.struct(cited.alias("cited"), is_licensed.alias("is_licensed"))
+        return let(context, lambda known: F.filter(confirmed, lambda notice: binds(notice, known)))
 
-
-def _constant(value: object, kind: str) -> Column:
-    """A nested literal, which Spark parses once while planning."""
-    return F.from_json(F.lit(json.dumps(value)), kind)
-
-
-def _damaged_notices(spark: SparkSession, vocabulary: list[str]) -> DataFrame:
-    """The notices as they are, and with a tenth of their words left out."""
-    notices = [{"label": CLASSES.index(family), "text": text} for family, text in _notices()]
-    listed = F.posexplode(_constant(notices, "array<struct<label: int, text: string>>"))
-    variants = spark.range(_VARIANTS).select("id", listed.alias("number", "notice"))
-    words = F.filter(
-        F.split("notice.text", " "),
-        lambda _, at: (F.col("id") == 0) | (lottery("id", "number", at) > 0.1),
-    )
-    grams = _known_grams(F.array_join(words, " "), vocabulary)
-    return variants.select("notice.label", grams.alias("grams"), F.expr("id % 4 = 3 AS held_out"))
+    return let(F.filter(notices, lambda notice: notice.confirmed), uncited)
 
 
-def _background(documents: DataFrame, vocabulary: list[str], limit: int) -> DataFrame:
-    """Random paragraphs as examples of ``unknown``, but for those that may be real notices."""
+def _background(documents: DataFrame, limit: int) -> DataFrame:
+    """Random paragraphs as examples of ``unknown``, which say nothing about any family."""
     texts = bounded_sample(documents.select("text"), limit, documents.count(), "text")
-    number = F.pmod(F.hash("text"), F.size(_paragraphs()))
-    examples = texts.select(
-        F.lit(0).alias("label"),
-        _known_grams(_paragraphs()[number], vocabulary).alias("grams"),
+    return texts.select(
+        _paragraphs()[F.pmod(F.hash("text"), F.size(_paragraphs()))].alias("text"),
+        F.lit(None).alias("families"),
+        F.lit(False).alias("is_notice"),
         (F.pmod(F.xxhash64("text"), 4) == 0).alias("held_out"),
     )
-    of_any_family = F.flatten(F.map_values(_templates()))
-    return examples.where(_template_match(F.col("grams"), of_any_family) < 0.5)

@@ -1,9 +1,13 @@
 """The scanner names the family of notices that it was not shown, and of nothing else."""
 
 import re
+from itertools import pairwise
+from pathlib import Path
 
+import numpy as np
 import pytest
 
+from fleetpace.llm.license_templates import wordings, words_of
 from fleetpace.llm.licenses import LicenseScanner
 from fleetpace.llm.queries import document_licenses
 from tests.compare import assert_same_rows, physical_plan, rows_of
@@ -27,6 +31,22 @@ UNSEEN = {
     "© 2021 Example Ltd. ALL RIGHTS RESERVED.": "proprietary",
     "The author placed this in the public domain: it has been dedicated"
     " to the public.": "public-domain",
+    "SPDX-License-Identifier: GPL-2.0-only": "GPL",
+    "/* SPDX-License-Identifier: LGPL-3.0-only */": "LGPL",
+    "Photo licensed under CC BY 2.0": "CC-BY",
+    "Map tiles offered under Creative Commons Attribution-ShareAlike 2.5.": "CC-BY-SA",
+}
+BSD_HEADER = """Copyright (c) 2015, Example Inc.
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:"""
+SEVERAL = {
+    "SPDX-License-Identifier: MIT OR Apache-2.0": ["Apache", "MIT"],
+    "// SPDX-License-Identifier: (GPL-2.0-only OR BSD-2-Clause)": ["BSD", "GPL"],
+    "You may take it under the ISC license or the MPL 2.0.": ["ISC", "MPL"],
+    BSD_HEADER: ["BSD"],
+    " ".join(reversed(re.findall(r"\S+(?:\s+\S+){0,6}", BSD_HEADER.split("\n\n")[1]))): [],
 }
 OTHERS = [
     "Licensed under the Frobnicate Community License.",
@@ -34,6 +54,10 @@ OTHERS = [
     "Wir fahren mit dem Zug und mit dem Bus.",
     "The Apache helicopter flew under the bridge.",
     "Version 2.0 was released under great pressure.",
+    "This work is not licensed under the MIT License.",
+    "The icons were never shipped under the GNU GPL.",
+    "The register CC0 holds the capture value of the timer.",
+    "Her talk covers the history of the Apache License and of BSD.",
 ]
 MARKS = {
     "MIT License": "MIT",
@@ -44,6 +68,38 @@ MARKS = {
 }
 
 
+def longest_common(first: list, second: list) -> int:
+    table = np.zeros((len(first) + 1, len(second) + 1), int)
+    for a, b in np.ndindex(len(first), len(second)):
+        longer = table[a, b] + (first[a] == second[b])
+        table[a + 1, b + 1] = max(longer, table[a, b + 1], table[a + 1, b])
+    return table[-1, -1]
+
+
+def notices_by_hand(scanner: LicenseScanner, paragraph: str) -> list[tuple]:
+    """Each likely family, its probability, and whether and by how much it is confirmed."""
+
+    def spaced(text: str) -> str:
+        return f" {' '.join(words_of(text.lower().replace('licence', 'license')))} "
+
+    words = spaced(paragraph).split()
+    pairs = list(map(" ".join, pairwise(words)))
+    known = [scanner.weights[gram] for gram in {*words, *pairs} if gram in scanner.weights]
+    is_notice, *chances = 1 / (1 + np.exp(-np.sum([scanner.intercepts, *known], axis=0)))
+    clauses, notices = list(map(spaced, re.split(r"(?<!\b[A-Za-z])[.;!?]\s", paragraph))), []
+    for (family, wording), chance in zip(wordings().items(), chances):
+        grants = (clause for clause in clauses if re.search(wording["granted"], clause))
+        is_granted = any(not re.search(wording["denied"], clause) for clause in grants)
+        outcomes = [(is_granted, int(is_granted))]
+        for template in wording["templates"]:
+            if not template["needs_name"] or re.search(wording["name"], spaced(paragraph)):
+                found = longest_common(pairs, template["pairs"])
+                outcomes.append((found >= 0.75 * len(template["pairs"]), found))
+        is_confirmed, evidence = max(outcomes)
+        notices.append((family, float(is_notice * chance), bool(is_confirmed), int(evidence)))
+    return [notice for notice in notices if notice[1] >= 0.5]
+
+
 @pytest.fixture(scope="module")
 def scanner(spark):
     ordinary = [f"{prose(seed, 20, 'bb')} mit {seed}" for seed in range(200)]
@@ -68,6 +124,31 @@ def test_held_out_wordings(spark, scanner):
     assert named == [*UNSEEN.values(), *["unknown"] * len(OTHERS)]
 
 
+def test_choices_reservations_and_the_order_of_words(spark, scanner):
+    scanned = scanner.scan(texts(spark, enumerate(SEVERAL))).select("text", "licenses")
+    assert dict(rows_of(scanned)) == SEVERAL
+
+
+def test_full_texts_are_of_their_own_license_only(spark, scanner):
+    folder = Path("/usr/share/common-licenses")
+    names = ["Apache-2.0", "BSD", "GFDL-1.3", "GPL-2", "GPL-3", "LGPL-2", "LGPL-2.1", "LGPL-3"]
+    names += ["MPL-1.1", "MPL-2.0"]
+    if not all((folder / name).exists() for name in names):
+        pytest.skip("this system has no copies of the common licenses")
+    scanned = scanner.scan(texts(spark, enumerate((folder / name).read_text() for name in names)))
+    families = [name.partition("-")[0] for name in names]
+    assert rows_of(scanned.select("license", "licenses")) == [(own, [own]) for own in families]
+
+
+def test_notices_are_those_worked_out_by_hand(spark, scanner):
+    asked = [" ".join(text.split()) for text in (*UNSEEN, *SEVERAL, *OTHERS)]
+    notices = scanner.scan(texts(spark, enumerate(asked))).selectExpr("doc_id", "inline(notices)")
+    assert_same_rows(
+        notices.select("doc_id", "family", "probability", "confirmed", "evidence"),
+        [(key, *one) for key, text in enumerate(asked) for one in notices_by_hand(scanner, text)],
+    )
+
+
 def test_a_prediction_without_its_template_is_shown_but_not_confirmed(spark, scanner):
     partial = "Permission is hereby granted, free of charge, to any person"
     scanned = scanner.scan(texts(spark, [(1, partial)]), min_probability=0.3).first()
@@ -83,7 +164,7 @@ def test_odd_rows(spark, scanner):
     assert_same_rows(
         scanned.select("doc_id", "licenses", "notices.paragraph", "row"),
         [(1, [], [], "row"), (2, [], [], "row"), (None, ["MIT"], [0], "row")]
-        + [(3, ["MIT", "proprietary"], [0, 1, 2], "row")] * 2,
+        + [(3, ["MIT"], [0, 1, 2], "row")] * 2,
     )
 
 
