@@ -61,12 +61,14 @@ def telling_terms(counts: DataFrame, *, min_share: float, min_evidence: float) -
     than one longer stem or word that it begins is left out.
     """
     toxic, uses, recurs = F.col("toxic"), F.col("uses"), F.col("least") < F.col("greatest")
-    terms = sum(((F.length("word") >= size).cast("int") for size in STEM_LENGTHS), F.lit(1))
+    # Words that can't be listed only add to the totals, so they go on as one empty term.
+    own = F.when(recurs, F.col("word")).when(F.isnotnull("word"), "")
+    terms = counts.withColumn("term", F.explode(F.array(own, *_stems(F.col("word")))))
     totals = Observation()
-    words = counts.observe(totals, F.sum(toxic * terms).alias("toxic"), F.sum(uses * terms).alias("uses"))
-    own = F.array(F.when(recurs, F.col("word")), *_stems(F.col("word")))
-    counted = word_counts(words.withColumn("term", F.explode(own)).dropna(subset="term"), "term")
-    likely = checkpoint(counted.where(recurs & (toxic >= min_share * uses)))
+    counted = word_counts(terms.dropna(subset="term"), "term").observe(
+        totals, F.sum(toxic).alias("toxic"), F.sum(uses).alias("uses")
+    )
+    likely = checkpoint(counted.where((F.col("term") != "") & recurs & (toxic >= min_share * uses)))
     usual = ((totals.get["toxic"] or 0) + 1) / ((totals.get["uses"] or 0) + 2)
 
     def surprise(seen: Column, share: float) -> Column:

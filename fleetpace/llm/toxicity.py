@@ -86,7 +86,7 @@ class ToxicityScorer:
             terms.append(_graded_terms(counts[0], "labelled"))
             voters = voters.plus(store_lexicons(terms[0], _names("labelled"), shard_entries))
 
-        ballots = _with_ballots(texts, voters).select("doc_id", "ballot").join(known, "doc_id", "left")
+        ballots = _with_ballots(texts, voters).drop("text").join(known, "doc_id", "left")
         model, accuracies = _label_model(ballots, list(voters.votes(F.col("evidence"))))
         belief = F.coalesce("toxic", model.posterior_of(F.col("ballot"))).alias("toxic")
 
@@ -94,10 +94,11 @@ class ToxicityScorer:
         terms.append(_graded_terms(word_counts(stack(word_uses(guessed), *counts)), "inferred"))
         inferred = store_lexicons(terms[-1], _names("inferred"), shard_entries)
 
-        sample = bounded_sample(distinct, max_examples, found["texts"], "digest")
-        examples = checkpoint(_with_ballots(_texts_of(sample, texts), voters).select("text", belief))
+        sample = _texts_of(bounded_sample(distinct, max_examples, found["texts"], "digest"), texts)
+        examples = checkpoint(_with_ballots(sample, voters).select("text", belief))
         voters = voters.plus(inferred)
-        return cls(voters, _classifier(examples, voters, inferred), model, accuracies, stack(*terms))
+        coefficients = _classifier(examples, voters, inferred)
+        return cls(voters, coefficients, model, accuracies, stack(*terms))
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Add or replace ``score``: from 0 to 1, how likely the whole ``text`` is to be toxic.

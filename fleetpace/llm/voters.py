@@ -106,10 +106,7 @@ class Voters:
         parts = pc.split_pattern_regex(pc.utf8_lower(spaced.vocabulary), NOT_LETTERS)
         words = parts.flatten().dictionary_encode()
         hashes = TermHashes(words.dictionary)
-        listed = [
-            hashes.listed(some) if isinstance(some, StoredHashArray) else _listed(hashes.words, some)
-            for some in self.lexicons.values()
-        ]
+        listed = [_listed(hashes, terms) for terms in self.lexicons.values()]
 
         telling = np.zeros(len(spaced.vocabulary), bool)
         for is_listed in listed:
@@ -128,9 +125,11 @@ class Voters:
         return np.column_stack(columns)
 
 
-def _listed(words: pa.Array, terms: Iterable[str]) -> np.ndarray:
+def _listed(hashes: TermHashes, terms: Lexicon) -> np.ndarray:
     """Which words are among ``terms``, or begin with one of its stems."""
-    stems = [term[:-1] for term in terms if term.endswith("*")]
+    if isinstance(terms, StoredHashArray):
+        return hashes.listed(terms)
+    words, stems = hashes.words, [term[:-1] for term in terms if term.endswith("*")]
     found = pc.is_in(words, pa.array(terms, words.type))
     for length in set(map(len, stems)):
         beginnings = pc.utf8_slice_codeunits(words, 0, length)

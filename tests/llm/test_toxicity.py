@@ -128,8 +128,8 @@ def test_every_telling_word_is_learned_whatever_the_sample(spark, max_examples):
 
 def test_votes_posteriors_and_scores_are_those_worked_out_by_hand(spark, request):
     abuse = [*(f"гад{end}" for end in "аеиоуыэюя"), "Idiot!!", "shut up", "vile", "жлоб", "хам"]
-    rows = corpus(abuse)
-    labels = frame(spark, [(key, int(key % 7 == 0)) for key in range(300)], "doc_id long, toxic int")
+    rows, marked = corpus(abuse), [(key, int(key % 7 == 0)) for key in range(300)]
+    labels = frame(spark, marked, "doc_id long, toxic int")
     documents = texts(spark, rows + rows[290:310])
     usual = ToxicityScorer.fit(documents, labels)
     request.getfixturevalue("no_broadcasts")
@@ -143,8 +143,8 @@ def test_votes_posteriors_and_scores_are_those_worked_out_by_hand(spark, request
     votes = scorer.voters.votes(F.col("evidence"))
     ballot = sum(votes[name].cast("long") * 2**bit for bit, name in enumerate(scorer.accuracies))
     heard = scorer.score(texts(spark, rows)).withColumn("evidence", scorer.voters.evidence(spark))
-    voted = heard.withColumn("ballot", ballot)
-    got = voted.select("doc_id", "ballot", scorer.label_model.posterior_of(F.col("ballot")), "score")
+    posterior = scorer.label_model.posterior_of(F.col("ballot"))
+    got = heard.withColumn("ballot", ballot).select("doc_id", "ballot", posterior, "score")
     assert_same_rows(got, [(key, *judged_by_hand(text, lexicons, scorer)) for key, text in rows])
 
 
