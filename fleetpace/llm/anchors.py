@@ -198,4 +198,5 @@ def _merged(counts: pa.Table) -> pa.Table:
     starts, labels = run_starts(keys[order]), labels[order]
     least = np.repeat(np.minimum.reduceat(labels, starts), np.diff(starts, append=len(order)))
     totals = np.add.reduceat(counts["count"].to_numpy()[order], starts, dtype=np.int64)
-    return counts.drop_columns("count").take(order[labels == least]).append_column("count", [totals])
+    firsts = counts.drop_columns("count").take(order[labels == least])
+    return firsts.append_column("count", [totals])

@@ -106,7 +106,7 @@ class StoredHashArray:
 def store_hash_arrays(
     entries: DataFrame, arrays: int, shard_entries: int = SHARD_ENTRIES
 ) -> list[StoredHashArray]:
-    """Write rows of ``array`` (a number below ``arrays``), ``hash`` and ``value`` as that many maps.
+    """Write rows of ``array`` (a number below ``arrays``), ``hash`` and ``value`` as maps.
 
     A ``hash`` is the signed form of the unsigned one, and must not come twice in a map. Only the
     maps' sizes and the names of their files leave the executors.

@@ -51,7 +51,8 @@ _BATCH_SHINGLES = 1 << 19
 _LOCALLY_COMMON = 3
 _CLASS_BITS = 6
 _PROFILES = (
-    "key long, doc_id long, size long, digest binary, tokens array<long>, prefixes array<array<int>>"
+    "key long, doc_id long, size long, digest binary, tokens array<long>,"
+    " prefixes array<array<int>>"
 )
 _LINKS = "first long, second long, first_id long, second_id long, similarity double"
 
@@ -290,12 +291,13 @@ class JaccardJoin:
         return _with_members(pairs, members).applyInArrow(sift, pairs.schema)
 
     def _verified(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
-        """The pairs that link, with their ids and similarity. Only their texts are shingled again."""
+        """The pairs that link, with ids and similarity. Only their texts are shingled again."""
 
         def verify(batch: pa.Table, members: pa.Table) -> pa.Table:
             sets = _lists(list(self._sets(members["text"].combine_chunks())), np.int64)
             ends = _ends(batch, members)
-            common, sizes = _overlaps(sets, *ends), sets.value_lengths().to_numpy()[ends].sum(axis=0)
+            common = _overlaps(sets, *ends)
+            sizes = sets.value_lengths().to_numpy()[ends].sum(axis=0)
             ids = np.sort(members["doc_id"].to_numpy()[ends], axis=0)
             columns = [batch["first"], batch["second"], *ids, common / (sizes - common)]
             links = pa.table(columns, ["first", "second", "first_id", "second_id", "similarity"])

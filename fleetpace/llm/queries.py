@@ -128,7 +128,7 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Move a random middle of nine texts in ten to their end, and show that each can be restored."""
+    """Move a random middle of nine texts in ten to their end, and restore each as a check."""
     infilling = FillInMiddle(percent=90, suffix_first_percent=20, unit="character", seed=1)
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     restored = infilling.restore(F.col("output"), F.col("form"))

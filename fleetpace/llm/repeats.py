@@ -104,7 +104,9 @@ def _cut_all(texts: DataFrame, min_bytes: int, bundle_bytes: int, crowd: int) ->
     return bundles.cogroup(grid.deliver(marks)).applyInArrow(_cut, columns)
 
 
-def _mark(batches: Iterator[pa.RecordBatch], min_bytes: int, grid: Grid) -> Iterator[pa.RecordBatch]:
+def _mark(
+    batches: Iterator[pa.RecordBatch], min_bytes: int, grid: Grid
+) -> Iterator[pa.RecordBatch]:
     """Index a stream of passages that is sorted by home, a few whole homes at a time.
 
     A pending mark is posted by a hash of its window, which scatters even a crowded home. The
@@ -118,7 +120,8 @@ def _mark(batches: Iterator[pa.RecordBatch], min_bytes: int, grid: Grid) -> Iter
         hashes = mix(np.einsum("ij,j->i", windows.reshape(-1, min_bytes), weights))
         addresses = np.full(len(marks), sender)
         addresses[marks["window"].is_valid().to_numpy()] = hashes % grid.size
-        yield from grid.post(marks.append_column("key", [addresses << KEY_BITS]), sender).to_batches()
+        addressed = marks.append_column("key", [addresses << KEY_BITS])
+        yield from grid.post(addressed, sender).to_batches()
 
 
 def _collections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

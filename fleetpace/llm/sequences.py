@@ -59,10 +59,10 @@ def pack_stream(
 ) -> DataFrame:
     """Encode and pack rows of a unique ``position`` from 1, a ``doc_id`` and a ``text``.
 
-    Returns a row per sequence, whose ``sequence_id`` rises along the stream. Its ``n_tokens`` ``ids``
-    are little-endian unsigned 32-bit integers. Five lists describe its pieces in turn: their
-    ``doc_ids`` and ``positions``, their ``epochs`` (how many earlier rows have the same id and
-    text), their numbers within the document as ``pieces``, and their ``offsets`` in the sequence.
+    Returns a row per sequence, whose ``sequence_id`` rises along the stream. It has ``n_tokens``
+    ``ids``, as little-endian unsigned 32-bit integers. Five lists describe its pieces in turn:
+    their ``doc_ids`` and ``positions``, their ``epochs`` (how many earlier rows have the same id
+    and text), their numbers within the document as ``pieces``, and their ``offsets``.
 
     Every text is followed by ``end_id``, and a null or empty one is that alone. Only a text of over
     ``capacity`` ids is cut, into full pieces and a rest. Pieces of equal length are placed by

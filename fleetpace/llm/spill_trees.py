@@ -43,6 +43,7 @@ _CROWD_LINKS, _CROWD_SHARE, _CROWD_SAMPLE = 8, 0.01, 256
 _NODE = np.dtype([("direction", "<u2"), ("low", "<f4"), ("high", "<f4"), ("below", "i1")])
 _PLAN_NODES = 127
 _OPEN, _CROWD = (0, 0, 0, 0), (0, 0, 0, -1)
+_NO_PLAN = np.array([_CROWD], _NODE).tobytes()
 _MEMBERS = "key binary, root long, tree int, node long, together double, is_crowd boolean"
 
 
@@ -116,8 +117,8 @@ class SpillTrees:
     def _plan(self, sample: pa.Table) -> pa.Table:
         """Split a node's sample, the largest part first, until its parts would fit in leaves."""
         node, weight = sample["node"][0].as_py(), sample["size"][0].as_py() / len(sample)
-        dice = np.random.default_rng(node % 2**64)
-        plan, parts = [_OPEN], {0: unit_vectors(sample.sort_by("key")["embedding"].combine_chunks())}
+        dice, embeddings = np.random.default_rng(node % 2**64), sample.sort_by("key")["embedding"]
+        plan, parts = [_OPEN], {0: unit_vectors(embeddings.combine_chunks())}
         while parts and len(plan) < _PLAN_NODES:
             at = max(parts, key=lambda part: len(parts[part]))
             vectors = parts.pop(at)
@@ -134,7 +135,7 @@ class SpillTrees:
         return pa.table({"node": [node], "plan": [np.array(plan, _NODE).tobytes()]})
 
     def _best_cut(self, vectors: np.ndarray, dice: np.random.Generator) -> tuple:
-        """The direction and overlap that part and copy the least for their progress, and heights."""
+        """The direction, overlap and heights that part and copy the least for their progress."""
         tried = dice.integers(_DIRECTIONS, size=_TRIED_DIRECTIONS)
         heights = _directions(self.seed, vectors.shape[1])[tried] @ vectors.T
         shares = _QUANTILES + self.max_spill * np.array([[-0.5], [0], [0.5]])
@@ -160,7 +161,7 @@ class SpillTrees:
         """Take every point to the ends of its node's plan; without one, it stays where it is."""
         for points in vector_portions(batches):
             vectors = unit_vectors(points["embedding"])
-            plans = points["plan"].fill_null(np.array([_CROWD], _NODE).tobytes()).dictionary_encode()
+            plans = points["plan"].fill_null(_NO_PLAN).dictionary_encode()
             data, bounds = laid_out(plans.dictionary)
             nodes, top = data.view(_NODE), bounds[plans.indices] // _NODE.itemsize
             row, at = np.arange(len(points)), np.zeros(len(points), np.int64)
@@ -182,7 +183,8 @@ class SpillTrees:
         For a vector that goes to both, a partner counts on one side only, so chances add up.
         """
         directions = _directions(self.seed, vectors.shape[1])[splits["direction"]]
-        heights, low, high = np.einsum("ij,ij->i", vectors, directions), splits["low"], splits["high"]
+        heights = np.einsum("ij,ij->i", vectors, directions)
+        low, high = splits["low"], splits["high"]
         goes = np.stack([heights <= high, heights > low])
         below = self._chance_below(np.select(~goes, [low, high], (low + high) / 2) - heights)
         return *np.nonzero(goes), np.stack([below, 1 - below])[goes]
@@ -199,7 +201,8 @@ def vector_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         widths = pc.list_value_length(batch["embedding"]).to_numpy()
         for width in np.unique(widths).tolist():
             alike = batch.filter(widths == width)
-            yield from (alike[rows] for rows in portions(np.full(len(alike), width), _PORTION_VALUES))
+            for rows in portions(np.full(len(alike), width), _PORTION_VALUES):
+                yield alike[rows]
 
 
 def scaled_vectors(embeddings: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -2,13 +2,14 @@
 
 import random
 from collections import defaultdict
-from functools import cache
+from functools import cache, reduce
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -75,6 +76,12 @@ def smallest_reachable(nodes, links) -> dict:
     return labels
 
 
+def xxhash64(*parts: bytes) -> int:
+    """Spark's function of that name, which seeds each part's hash with the one before."""
+    unsigned = reduce(lambda seed, part: xxhash.xxh64_intdigest(part, seed), parts, 42)
+    return (unsigned + 2**63) % 2**64 - 2**63
+
+
 def token_ids(text: str | None) -> list[int]:
     """A document's ids in a training sequence, straight from the tokenizer."""
     return [*_tokenizer().encode(text or "", add_special_tokens=False).ids, 1]

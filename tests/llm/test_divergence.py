@@ -59,9 +59,9 @@ def test_the_job_matches_its_definition(spark, sample_dir):
 )
 def test_odd_rows_in_one_tile_and_in_many(spark, as_if_large, audit):
     dice = random.Random(4)
-    sources = ["hot"] * 4 + ["a", "b", "É", "😀", "￿", "", None]
-    rows = [(prose(seed, 30), dice.choice(["aa", None]), dice.choice(sources)) for seed in range(99)]
-    rows += [("Tie tië TIË 😀 ￿ x1y_z\0tie\xa0tie", "", "ties")] * 3
+    sources = ["hot"] * 4 + ["a", "b", "É", "😀", "\uffff", "", None]
+    rows = [(prose(key, 30), dice.choice(["aa", None]), dice.choice(sources)) for key in range(99)]
+    rows += [("Tie tië TIË 😀 \uffff x1y_z\0tie\xa0tie", "", "ties")] * 3
     rows += [(None, "aa", "no text"), ("123", "aa", "no term"), (prose(1, 500_000), "aa", "long")]
     rows += [("rare", "bb", "one"), ("words", "bb", "two"), *[("all alone", "cc", "only")] * 3]
     documents = with_extras(frame(spark, rows, COLUMNS).repartition(3), "term", "n", "rank")

@@ -4,25 +4,18 @@ import math
 import re
 import struct
 from collections import Counter
-from functools import reduce
 
 import pytest
-import xxhash
 from pyspark.sql import functions as F
 
 from fleetpace.llm.fingerprints import fingerprint, idf_lexicon, likeness
 from tests.compare import assert_same_rows, physical_plan, rows_of
-from tests.llm.corpus import edited, prose, sample_rows, texts, with_extras
+from tests.llm.corpus import edited, prose, sample_rows, texts, with_extras, xxhash64
 from tests.rows import frame
 
 TERMS = [f"term{number}" for number in range(3000)]
 
 
-def xxhash64(*parts: bytes) -> int:
-    """Spark's function of that name, which seeds each part's hash with the one before."""
-    return reduce(lambda seed, part: xxhash.xxh64_intdigest(part, seed), parts, 42)
-
-
 def murmur3(value: int) -> int:
     """Spark's ``hash`` of a long."""
 
@@ -40,10 +33,10 @@ def murmur3(value: int) -> int:
 
 def signed_by_hand(text: str, band: set, common: set, ladders: int) -> str:
     def hashed(words: set) -> list[int]:
-        return sorted((xxhash64(word.encode()) + 2**63) % 2**64 - 2**63 for word in words)
+        return sorted(xxhash64(word.encode()) for word in words)
 
     def signature(terms: list[int], *salt: bytes) -> str:
-        return f"{xxhash64(*salt, *(struct.pack('<q', term) for term in terms)):X}"
+        return f"{xxhash64(*salt, *(struct.pack('<q', term) for term in terms)) % 2**64:X}"
 
     def subsets(words: set):
         for ladder in range(ladders):
@@ -55,7 +48,7 @@ def signed_by_hand(text: str, band: set, common: set, ladders: int) -> str:
     every = set(re.findall(r"[^\W_]+", text.lower()))
     own, enough = every & band, max(3, len(every) / 5)
     chosen = next((some for some in (own, every - common) if len(some) >= enough), every)
-    signatures = [signature(hashed(chosen)) if every else f"{xxhash64(text.encode()):X}"]
+    signatures = [signature(hashed(chosen)) if every else f"{xxhash64(text.encode()) % 2**64:X}"]
     if len(own) >= enough:
         signatures += subsets(own)
     if len(own) < max(3, len(every) / 3) or len(own) <= len(every & common):

@@ -3,7 +3,8 @@
 import random
 from collections import Counter
 from fractions import Fraction
-from itertools import cycle
+from itertools import accumulate, cycle, product
+from struct import pack
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from fleetpace.llm.mixing import mix_sources, repeating_weights
 from fleetpace.llm.queries import source_mix, training_mix
 from tests.compare import assert_same_rows, rows_of
-from tests.llm.corpus import sample_rows, with_extras
+from tests.llm.corpus import sample_rows, with_extras, xxhash64
 from tests.rows import frame
 
 COLUMNS = "doc_id long, text string, source string"
@@ -100,3 +101,27 @@ def test_an_empty_table(spark):
 def test_weights_must_be_positive():
     with pytest.raises(ValueError):
         repeating_weights((2, 0))
+
+
+def test_the_stream_is_that_of_serving_the_queues_by_hand(spark):
+    def draw(epoch: int, doc_id: int, text: str) -> int:
+        numbers = doc_id, xxhash64(text.encode()), 1
+        return xxhash64(pack("<i", 0), pack("<i", epoch), *(pack("<q", each) for each in numbers))
+
+    rows, sizes = uneven_sources(), Counter()
+    for _, text, source in rows:
+        sizes[source] += len(text.split())
+    targets, queued = reshared_targets(sizes), []
+    for rank, name in enumerate(sorted(sizes, key=lambda name: (name is None, name))):
+        own, served = [row[:2] for row in rows if row[2] == name], 0
+        turns = sorted((epoch, draw(epoch, *row), *row) for epoch, row in product((0, 1), own))
+        for epoch, _, doc_id, text in turns:
+            is_wanted, size = served < targets[name], len(text.split())
+            served += size
+            queued.append((served / targets[name], rank, size, is_wanted, (epoch, doc_id)))
+    queued.sort()
+    totals, budget = accumulate(entry[2] for entry in queued), 1.5 * sizes.total()
+    affordable = (entry for entry, total in zip(queued, totals) if total <= budget)
+    expected = [turn for *_, is_wanted, turn in affordable if is_wanted]
+    stream = training_mix(frame(spark, rows, COLUMNS)).stream().orderBy("position")
+    assert rows_of(stream.select("epoch", "document.doc_id")) == expected

@@ -3,6 +3,7 @@
 import math
 import zlib
 from collections import defaultdict
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -82,6 +83,25 @@ def test_every_item_is_packed_once_within_the_capacity(lengths):
     assert all(sum(lengths[item] for item in items) <= 20 for items in bins)
 
 
+@settings(max_examples=300)
+@given(st.lists(st.integers(1, 30)).map(sorted))
+def test_the_bins_are_those_of_trying_every_pair(lengths):
+    left, expected = lengths[::-1], []
+    while left:
+        items = []
+        while fitting := [length for length in left if sum(items) + length <= 50]:
+            items.append(left.pop(left.index(fitting[0])))
+        gap = 50 - sum(items[:-1])
+        tighter = [pair for pair in combinations(left, 2) if items[-1] < sum(pair) <= gap]
+        if tighter and len(items) > 1:
+            best = max(tighter, key=lambda pair: (sum(pair), -pair[0]))
+            left = sorted([*left, items.pop()], reverse=True)
+            items += [left.pop(left.index(length)) for length in best]
+        expected.append(items)
+    bins = best_two_fit(np.array(lengths, int), 50)
+    assert [[lengths[item] for item in items] for items in bins] == expected
+
+
 def test_the_job_on_the_sample(spark, sample_dir, plain_ids):
     packed = packed_sequences(spark, sample_dir).toArrow()
     rows = sample_rows(sample_dir, "documents", "doc_id", "text")

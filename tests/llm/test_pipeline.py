@@ -1,13 +1,15 @@
 """Every stage of the corpus pipeline takes effect, and leaves clean documents alone."""
 
 from collections import Counter
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.compare import rows_of
-from tests.llm.corpus import edited, prose, with_extras
+from tests.llm.corpus import documents_in, edited, prose, token_ids, with_extras
 from tests.rows import files_under, frame
 
 COLUMNS = "doc_id long, text string, lang string, source string"
@@ -31,6 +33,7 @@ def test_each_stage_does_its_part(spark, tmp_path, output):
         *[(303, CLEAN[0][1], "aa", "s"), (304, edited(CLEAN[0][1], 60), "aa", "s")],
         *[(305, f"{fresh}:{passage}", None, None), (306, passage, "aa", "s")],
         *[(None, prose(901, 30), "aa", "s"), *[(307, prose(902, 5000), "aa", "s")] * 2],
+        (308, prose(903, 150_000), "aa", "long"),
     ]
     documents = store(spark, tmp_path, CLEAN + odd)
     packed = corpus_pipeline.run(spark, str(tmp_path), output)
@@ -45,8 +48,15 @@ def test_each_stage_does_its_part(spark, tmp_path, output):
     assert {row[0] for row in distinct - cut} == {305, 306}
     assert [row[:5] for row in cut - distinct] == [(305, f"{fresh}:", None, None, len(fresh) + 1)]
     assert set(mixed) <= set(cut) and {1, 2} <= set(mixed.values())
-    begun = Counter(doc_id for (doc_id,) in rows_of(packed.where("piece = 0").select("doc_id")))
-    assert begun == Counter(row[0] for row in mixed.elements())
+
+    files = sorted(Path(output, "source_mix", "attempt-1").glob("*.parquet"))
+    stream = [row[:2] for file in files for row in rows_of(pq.read_table(file))]
+    assert documents_in(packed) == [
+        (at + 1, stream[:at].count((doc_id, text)), doc_id, token_ids(text))
+        for at, (doc_id, text) in enumerate(stream)
+    ]
+    planned = corpus_pipeline.training_mix(stages[2]).queue.where("served").orderBy("position")
+    assert [(doc_id,) for doc_id, _ in stream] == rows_of(planned.select("doc_id"))
 
 
 def test_an_empty_corpus_and_a_run_that_goes_on_after_a_stop(spark, tmp_path, output, monkeypatch):
@@ -65,3 +75,19 @@ def test_an_empty_corpus_and_a_run_that_goes_on_after_a_stop(spark, tmp_path, ou
 def test_without_any_label_no_document_is_rejected(spark):
     documents = frame(spark, [(key, text, None, "s") for key, text, *_ in CLEAN[:3]], COLUMNS)
     assert corpus_pipeline.keep_known_languages(spark, documents, "").count() == 3
+
+
+def test_a_changed_input_is_computed_again(spark, tmp_path, output, monkeypatch):
+    copying = [(name, lambda _spark, docs, _folder: docs) for name in ("first", "second")]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", copying)
+    for folder, rows in (("one", CLEAN[:2]), ("other", CLEAN[:3])):
+        documents = store(spark, tmp_path / folder, rows)
+        assert corpus_pipeline.run(spark, str(tmp_path / folder), output).count() == len(rows)
+    documents.write.parquet(f"{tmp_path}/other/documents.parquet", mode="append")
+    assert corpus_pipeline.run(spark, str(tmp_path / "other"), output).count() == 6
+
+
+def test_passages_are_cut_without_a_count_of_characters(spark):
+    documents = frame(spark, [CLEAN[0], (1, f"New:{CLEAN[0][1]}", None, None)], COLUMNS)
+    cut = corpus_pipeline.cut_repeated_passages(spark, documents, "")
+    assert sorted(rows_of(cut)) == [CLEAN[0], (1, "New:", None, None)]

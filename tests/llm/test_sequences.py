@@ -42,6 +42,7 @@ def test_positions_follow_a_sorted_write_however_it_is_read(spark, tmp_path, con
 
 @pytest.mark.parametrize("rows", [[], [(5, "b"), (None, None), (5, "b")]])
 def test_rows_that_are_not_stored_yet(spark, rows):
-    packed = pack_stream(with_positions(texts(spark, rows)), training_encoder(), capacity=9, end_id=1)
+    stream = with_positions(texts(spark, rows))
+    packed = pack_stream(stream, training_encoder(), capacity=9, end_id=1)
     expected = [(1, 0, 5, token_ids("b")), (2, 0, None, [1]), (3, 1, 5, token_ids("b"))]
     assert documents_in(packed) == expected[: len(rows)]
