@@ -9,6 +9,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -19,6 +20,8 @@ from fleetpace.storage import checkpoint
 NOT_LETTERS = r"[^\p{L}\p{M}]+"
 STEM_LENGTHS = (3, 4, 5, 6, 7)
 
+# Follows the first letters of a term, which a lexicon holds beside the term.
+_BEGINS = "?"
 _ORDINARY_WORDS = 200
 _WEIGHT_STEPS = 1 << 16
 
@@ -88,17 +91,36 @@ def telling_terms(counts: DataFrame, *, min_share: float, min_evidence: float) -
 def store_lexicons(
     terms: DataFrame, names: list[str], shard_entries: int
 ) -> dict[str, StoredHashArray]:
-    """Store every ``term`` in its ``lexicon``, which is one of ``names``."""
+    """Store every ``term`` in its ``lexicon``, which is one of ``names``, and how it begins."""
 
     @F.arrow_udf("long")
     def hashed(spellings: pa.Array) -> pa.Array:
         return pa.array(TermHashes(spellings).of_words().view(np.int64))
 
     number = (F.array_position(F.lit(names), F.col("lexicon")) - 1).cast("int").alias("array")
-    entries = terms.select(number, hashed("term").alias("hash"), F.lit(1.0).alias("value"))
+    beginning = F.concat(F.substring("term", 1, STEM_LENGTHS[0]), F.lit(_BEGINS))
+    keys = terms.select(number, F.explode(F.array("term", beginning)).alias("key")).distinct()
+    entries = keys.select("array", hashed("key").alias("hash"), F.lit(1.0).alias("value"))
     return dict(zip(names, store_hash_arrays(entries, len(names), shard_entries)))
 
 
+def listed_words(words: pa.Array, lexicons: dict[str, StoredHashArray]) -> dict[str, np.ndarray]:
+    """For each stored lexicon, which words are in it or begin with one of its stems.
+
+    Only the words that begin as some term does are hashed and looked up.
+    """
+    beginnings = pc.utf8_slice_codeunits(words, 0, STEM_LENGTHS[0]).dictionary_encode()
+    marked = pc.binary_join_element_wise(beginnings.dictionary.cast(pa.string()), _BEGINS, "")
+    hashes, is_begun = TermHashes(marked), np.zeros(len(marked), bool)
+    for lexicon in lexicons.values():
+        is_begun |= hashes.listed(lexicon)
+    candidates = np.flatnonzero(is_begun[beginnings.indices])
+    hashes, listed = TermHashes(words.take(candidates)), np.zeros((len(lexicons), len(words)), bool)
+    for found, lexicon in zip(listed, lexicons.values()):
+        found[candidates] = hashes.listed(lexicon)
+    return dict(zip(lexicons, listed))
+
+
 @dataclass(frozen=True)
 class TermHashes:
     """The hashes of some ``words`` and of their starred stems.

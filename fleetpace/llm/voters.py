@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fleetpace.llm.batches import Words, text_portions
 from fleetpace.llm.columns import text_or_empty
 from fleetpace.llm.hash_arrays import StoredHashArray
-from fleetpace.llm.learned_terms import NOT_LETTERS, TermHashes
+from fleetpace.llm.learned_terms import NOT_LETTERS, listed_words
 from fleetpace.llm.shipping import ship_model
 
 # Common abusive words of English. A star stands for any ending.
@@ -105,8 +105,13 @@ class Voters:
         spaced = Words.of(texts)
         parts = pc.split_pattern_regex(pc.utf8_lower(spaced.vocabulary), NOT_LETTERS)
         words = parts.flatten().dictionary_encode()
-        hashes = TermHashes(words.dictionary)
-        listed = [_listed(hashes, terms) for terms in self.lexicons.values()]
+        named = self.lexicons.items()
+        stored = {name: terms for name, terms in named if isinstance(terms, StoredHashArray)}
+        learned = listed_words(words.dictionary, stored)
+        listed = [
+            learned[name] if name in stored else _listed(words.dictionary, terms)
+            for name, terms in named
+        ]
 
         telling = np.zeros(len(spaced.vocabulary), bool)
         for is_listed in listed:
@@ -125,11 +130,9 @@ class Voters:
         return np.column_stack(columns)
 
 
-def _listed(hashes: TermHashes, terms: Lexicon) -> np.ndarray:
+def _listed(words: pa.Array, terms: Iterable[str]) -> np.ndarray:
     """Which words are among ``terms``, or begin with one of its stems."""
-    if isinstance(terms, StoredHashArray):
-        return hashes.listed(terms)
-    words, stems = hashes.words, [term[:-1] for term in terms if term.endswith("*")]
+    stems = [term[:-1] for term in terms if term.endswith("*")]
     found = pc.is_in(words, pa.array(terms, words.type))
     for length in set(map(len, stems)):
         beginnings = pc.utf8_slice_codeunits(words, 0, length)
