@@ -13,7 +13,15 @@ from fleetpace.plans.models import (
 )
 from fleetpace.plans.sessions import conflicts, exposure, identification, silence
 from fleetpace.plans.sites import accounting, contexts, daily, risk, roads, timing
-from fleetpace.plans.upkeep import corrections, history, loading, quality, resends, restatement
+from fleetpace.plans.upkeep import (
+    corrections,
+    history,
+    loading,
+    quality,
+    resends,
+    restatement,
+    retention,
+)
 from fleetpace.plans.weekly import audit, reissue, reports, routing, run
 from fleetpace.streaming import alerts, attribution, bursts, escalation, ingest, rankings, trailing
 
@@ -38,6 +46,7 @@ JOBS = (
     history.weekly_ranking_backfill,
     restatement.late_event_restatement,
     corrections.ranking_correction_notices,
+    retention.personal_data_retention,
     categories.category_limit_review,
     categories.category_at_event_time,
     categories.vehicle_assignment_periods,

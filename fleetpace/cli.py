@@ -5,7 +5,7 @@ import inspect
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import is_dataclass
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 from pathlib import Path
 from typing import get_args, get_origin
@@ -14,13 +14,14 @@ from pyspark.sql import SparkSession
 
 from fleetpace.catalog import JOBS, LIVE_JOBS
 from fleetpace.functions.clock import Period
+from fleetpace.plans.upkeep.retention import RetainedTables
 from fleetpace.plans.weekly.run import current_queue
 from fleetpace.rules import Rules
 from fleetpace.session import build_session
 from fleetpace.sources.database import Database, SourceTable, extract_snapshot
 
 # A scheduled run should never fall back on a library default for these.
-_REQUIRED = ("output", "site")
+_REQUIRED = ("output", "site", "cutoff")
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -66,6 +67,9 @@ def build_parser() -> argparse.ArgumentParser:
     queue = add_command("queue", _print_queue, _print_queue)
     queue.add_argument("--output", required=True, help="folder of the weekly runs")
     queue.add_argument("--run-date", type=date.fromisoformat, default=date.today())
+
+    purge = add_command("purge-list", _print_purge_list, _print_purge_list)
+    purge.add_argument("--output", required=True, help="output folder of personal_data_retention")
     return parser
 
 
@@ -99,6 +103,12 @@ def _print_queue(spark: SparkSession, options: argparse.Namespace) -> None:
         print(json.dumps(message.asDict()))
 
 
+def _print_purge_list(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Print the folders to delete after a retention run, so that no file holds what it erased."""
+    for folder in RetainedTables(spark, options.output).purge_list():
+        print(folder)
+
+
 def _settings(target: Callable) -> list[inspect.Parameter]:
     """The parameters of a job or a settings class that have a default."""
     parameters = inspect.signature(target).parameters.values()
@@ -115,7 +125,7 @@ def _add_options(command: argparse.ArgumentParser, target: Callable) -> None:
         required = setting.name in _REQUIRED
         command.add_argument(
             "--" + setting.name.replace("_", "-"),
-            type=date.fromisoformat if kind is date else kind,
+            type=kind.fromisoformat if kind in (date, datetime) else kind,
             nargs="+" if get_origin(setting.annotation) is tuple else None,
             default=default,
             required=required,

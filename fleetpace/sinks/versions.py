@@ -45,13 +45,31 @@ class Versions:
     def partitions(self) -> dict[str, str]:
         """The current folder of each partition, by its ``column=value`` name."""
         found = {}
+        for name, folder in self._live_partitions():
+            found.setdefault(name, folder)
+        return found
+
+    def superseded(self) -> list[str]:
+        """The versions and partitions that can be deleted, in any order, and no row would change.
+
+        That includes unfinished versions, so ask only while no write is running.
+        """
+        live, current = set(self._live()), self.partitions()
+        replaced = [folder for name, folder in self._live_partitions() if folder != current[name]]
+        return [version for version in self._newest_first() if version not in live] + replaced
+
+    def _live(self) -> Iterator[str]:
+        """The patches that are in force, newest first, and then the version under them."""
         for version in self._complete():
-            for name in names_in(self._spark, version):
-                if "=" in name:
-                    found.setdefault(name, f"{version}/{name}")
+            yield version
             if not version.endswith(_PATCH):
-                break
-        return found
+                return
+
+    def _live_partitions(self) -> Iterator[tuple[str, str]]:
+        for version in self._live():
+            for name in sorted(names_in(self._spark, version)):
+                if "=" in name:
+                    yield name, f"{version}/{name}"
 
     def _complete(self) -> Iterator[str]:
         return (version for version in self._newest_first() if is_complete(self._spark, version))

@@ -126,6 +126,21 @@ def move_if_present(spark: SparkSession, folder: str, new_parent: str) -> None:
         raise OSError(f"could not move {folder} into {new_parent}")
 
 
+class OwnFolder:
+    """A folder that is made here and now, and is the only kind that a job may remove."""
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self._file_system, self._path = _locate(spark, location)
+        if self._file_system.exists(self._path):
+            raise FileExistsError(location)
+        self._file_system.mkdirs(self._path)
+
+    def remove(self) -> None:
+        """Delete the folder with all that was written into it."""
+        if not self._file_system.delete(self._path, True):
+            raise OSError(f"could not remove {self._path}")
+
+
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

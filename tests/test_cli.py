@@ -11,7 +11,7 @@ from fleetpace.cli import build_parser, main
 from tests.compare import rows_of
 from tests.rows import TRUCKS, event, write_rows
 
-OTHER_COMMANDS = ("live", "extract", "queue")
+OTHER_COMMANDS = ("live", "extract", "queue", "purge-list")
 
 
 @pytest.fixture
