@@ -15,7 +15,7 @@ from collections.abc import Collection
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpace.llm.columns import all_but, bounded_sample
@@ -82,7 +82,8 @@ class ToxicityScorer:
         )
         counts, terms = [], []
         if labels is not None:
-            counts.append(checkpoint(word_counts(word_uses(_texts_of(distinct.dropna(), texts)))))
+            labelled = _texts_of(broadcast_if_small(distinct.dropna()), texts)
+            counts.append(checkpoint(word_counts(word_uses(labelled))))
             terms.append(_graded_terms(counts[0], "labelled"))
             voters = voters.plus(store_lexicons(terms[0], _names("labelled"), shard_entries))
 
@@ -94,10 +95,13 @@ class ToxicityScorer:
         terms.append(_graded_terms(word_counts(stack(word_uses(guessed), *counts)), "inferred"))
         inferred = store_lexicons(terms[-1], _names("inferred"), shard_entries)
 
-        sample = _texts_of(bounded_sample(distinct, max_examples, found["texts"], "digest"), texts)
-        examples = checkpoint(_with_ballots(sample, voters).select("text", belief))
+        # The sample is at most max_examples rows of three numbers, so it can always be broadcast.
+        chosen = checkpoint(bounded_sample(distinct, max_examples, found["texts"], "digest"))
         voters = voters.plus(inferred)
-        coefficients = _classifier(examples, voters, inferred)
+        heard = _heard(_texts_of(F.broadcast(chosen), texts), voters)
+        votes = voters.votes(F.col("evidence"))
+        examples = heard.withColumn("ballot", _ballot([votes[name] for name in accuracies]))
+        coefficients = _classifier(examples.select("evidence", belief), voters, inferred)
         return cls(voters, coefficients, model, accuracies, stack(*terms))
 
     def score(self, documents: DataFrame) -> DataFrame:
@@ -122,7 +126,6 @@ def _distinct(rows: DataFrame) -> DataFrame:
 
 def _texts_of(distinct: DataFrame, texts: DataFrame) -> DataFrame:
     """``text`` and ``toxic`` of some digests. Copies are left out, as they are no new evidence."""
-    distinct = broadcast_if_small(distinct)
     _, wanted = split_by_keys(texts.drop("doc_id"), distinct.select("digest"))
     found = wanted.join(distinct, "digest")
     single = found.where(F.col("copies") == 1).select("text", "toxic")
@@ -136,7 +139,8 @@ def _unlabelled(distinct: DataFrame, texts: DataFrame) -> DataFrame:
     """
     noted = distinct.where((F.col("copies") > 1) | F.isnotnull("toxic")).select("digest")
     (plain, _), (_, caught) = split_by_keys(texts, noted), split_by_keys(distinct, noted)
-    return stack(plain.select("text"), _texts_of(caught.where(F.isnull("toxic")), texts))
+    others = broadcast_if_small(caught.where(F.isnull("toxic")))
+    return stack(plain.select("text"), _texts_of(others, texts))
 
 
 def _graded_terms(counts: DataFrame, origin: str) -> DataFrame:
@@ -152,14 +156,22 @@ def _names(origin: str) -> list[str]:
     return [f"{grade} {origin} terms" for grade in _GRADES]
 
 
+def _heard(texts: DataFrame, voters: Voters) -> DataFrame:
+    """Add the ``evidence`` that the voters find in each ``text``."""
+    return texts.withColumn("evidence", voters.evidence(texts.sparkSession))
+
+
 def _with_ballots(texts: DataFrame, voters: Voters) -> DataFrame:
-    """Add all votes on each ``text`` as the bits of one integer, its ``ballot``."""
-    votes = voters.votes(F.col("evidence")).values()
+    """Add all votes on each ``text`` as its ``ballot``."""
+    ballot = _ballot(voters.votes(F.col("evidence")).values())
+    return _heard(texts, voters).withColumn("ballot", ballot).drop("evidence")
+
+
+def _ballot(votes: Collection[Column]) -> Column:
+    """Votes as the bits of one integer."""
     if len(votes) > MAX_VOTERS:
         raise ValueError(f"patterns of votes are counted for at most {MAX_VOTERS} voters")
-    ballot = sum((vote.cast("long") * (1 << bit) for bit, vote in enumerate(votes)), F.lit(0))
-    heard = texts.withColumn("evidence", voters.evidence(texts.sparkSession))
-    return heard.withColumn("ballot", ballot).drop("evidence")
+    return sum((vote.cast("long") * (1 << bit) for bit, vote in enumerate(votes)), F.lit(0))
 
 
 def _label_model(ballots: DataFrame, names: list[str]) -> tuple[LabelModel, dict[str, float]]:
@@ -182,8 +194,7 @@ def _classifier(examples: DataFrame, voters: Voters, inferred: Collection[str])
     copy the voters. No sign may lower a score, so those with a negative weight are dropped in turn.
     """
     signs, features = zip(*voters.features(F.col("evidence")))
-    heard = examples.select("toxic", voters.evidence(examples.sparkSession).alias("evidence"))
-    rows = sorted(heard.select("toxic", F.lit(1.0), *features).collect())
+    rows = sorted(examples.select("toxic", F.lit(1.0), *features).collect())
     whole = np.array([(0.0, 1.0, *[0.0] * len(features)), *rows])
     both = np.vstack([whole, whole * [True, True, *(sign in inferred for sign in signs)]])
     targets, table = both[:, 0], both[:, 1:]
