@@ -7,8 +7,8 @@
 3. A linear classifier learns from that model's posterior labels. Besides graded measures of the
    voters' signs, it gets the words that go with those labels, and so reaches beyond the voters.
 
-Votes, posteriors and scores are worked out where a text is read. Only texts that have a label or a
-copy, and the classifier's sample, are ever joined to anything.
+Votes, posteriors and scores are worked out where a text is read. Only texts that are labelled toxic
+or have a copy, and those that a Bloom filter takes for such, are ever shuffled.
 """
 
 from collections.abc import Collection
@@ -82,8 +82,7 @@ class ToxicityScorer:
         )
         counts, terms = [], []
         if labels is not None:
-            labelled = _texts_of(broadcast_if_small(distinct.dropna()), texts)
-            counts.append(checkpoint(word_counts(word_uses(labelled))))
+            counts.append(checkpoint(word_counts(word_uses(_labelled(distinct, texts)))))
             terms.append(_graded_terms(counts[0], "labelled"))
             voters = voters.plus(store_lexicons(terms[0], _names("labelled"), shard_entries))
 
@@ -132,15 +131,31 @@ def _texts_of(distinct: DataFrame, texts: DataFrame) -> DataFrame:
     return single.union(found.where(F.col("copies") > 1).select("text", "toxic").distinct())
 
 
+def _labelled(distinct: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each different ``text`` that has a label, and that label as ``toxic``."""
+    labelled = distinct.dropna().select("digest")
+    (_, texts), (_, distinct) = split_by_keys(texts, labelled), split_by_keys(distinct, labelled)
+    return _mostly_in_place(distinct, texts, wanted=F.isnotnull("toxic"), usual=0)
+
+
 def _unlabelled(distinct: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each different ``text`` without a label. Those that surely have no copy stay in place.
+    """Each different ``text`` without a label, and null as its ``toxic``."""
+    return _mostly_in_place(distinct, texts, wanted=F.isnull("toxic"), usual=None)
+
+
+def _mostly_in_place(
+    distinct: DataFrame, texts: DataFrame, *, wanted: Column, usual: int | None
+) -> DataFrame:
+    """As :func:`_texts_of` for the ``wanted`` digests, where ``distinct`` has those of all texts.
 
-    The same filter parts the texts and their digests, so each text is on exactly one side.
+    A text that surely has the ``usual`` label and no copy needs no join. The same filter parts the
+    texts and their digests, so each text is on exactly one side.
     """
-    noted = distinct.where((F.col("copies") > 1) | F.isnotnull("toxic")).select("digest")
+    label = F.lit(usual).cast("int")
+    noted = distinct.where((F.col("copies") > 1) | ~F.equal_null("toxic", label)).select("digest")
     (plain, _), (_, caught) = split_by_keys(texts, noted), split_by_keys(distinct, noted)
-    others = broadcast_if_small(caught.where(F.isnull("toxic")))
-    return stack(plain.select("text"), _texts_of(others, texts))
+    others = _texts_of(broadcast_if_small(caught.where(wanted)), texts)
+    return stack(plain.select("text", label.alias("toxic")), others)
 
 
 def _graded_terms(counts: DataFrame, origin: str) -> DataFrame:

@@ -17,6 +17,7 @@ from fleetpace.llm.label_model import LabelModel
 from fleetpace.llm.queries import toxicity_scores
 from fleetpace.llm.toxicity import ToxicityScorer
 from fleetpace.llm.voters import Voters
+from fleetpace.operators import repeats
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import prose, sample_rows, texts, with_extras
 from tests.rows import frame
@@ -148,6 +149,30 @@ def test_votes_posteriors_and_scores_are_those_worked_out_by_hand(spark, request
     assert_same_rows(got, [(key, *judged_by_hand(text, lexicons, scorer)) for key, text in rows])
 
 
+def test_clean_texts_stay_in_place_if_labelled_or_sampled(spark, no_broadcasts, shuffled_bytes):
+    dice = random.Random(5)
+    # Digits make the texts large and hard to compress, and add no word.
+    rows = [
+        (key, f"{text} {''.join(dice.choices('0123456789', k=30_000))}")
+        for key, text in corpus(["idiot", "moron", "scum"])[:280]
+    ]
+    labels = frame(spark, [(key, int(key % 7 == 0)) for key, _ in rows], "doc_id long, toxic int")
+    ToxicityScorer.fit(texts(spark, rows), labels)
+    assert shuffled_bytes() < 0.5 * sum(len(text) for _, text in rows)
+
+
+def test_a_crowded_filter_changes_no_term_and_no_weight(spark, monkeypatch):
+    rows = corpus([f"гад{ending}" for ending in "аеиоуыэюя"])
+    documents = texts(spark, rows + rows[290:310])
+    marked = [(key, int(key % 7 == 0)) for key in range(300)]
+    labels = frame(spark, marked, "doc_id long, toxic int")
+    usual = ToxicityScorer.fit(documents, labels)
+    monkeypatch.setattr(repeats, "_FILTER_WORDS", 8)
+    crowded = ToxicityScorer.fit(documents, labels)
+    assert_same_rows(crowded.terms, rows_of(usual.terms))
+    assert crowded.coefficients == pytest.approx(usual.coefficients)
+
+
 def test_odd_rows(spark, unsupervised):
     long = prose(1, 300_000)
     rows = [(1, None), (2, ""), (3, long), (None, f"{long} worthless idiot")]
