@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetpace.functions.clock import day_of
 from fleetpace.operators.joins import broadcast_if_small, stack
-from fleetpace.operators.repeats import without_copies
+from fleetpace.operators.repeats import split_by_keys, without_copies
 from fleetpace.operators.versions import latest_versions
 from fleetpace.sinks.tables import side_by_side, stored, write_table
 from fleetpace.sources.feed import FEED_FIELDS, OK, accepted_lines, damaged_lines, parse_feed
@@ -38,8 +38,10 @@ def feed_changes(accepted: DataFrame, events: DataFrame) -> DataFrame:
     Adds its ``change`` and the ``stored_day`` of the version that it replaces.
     """
     latest = checkpoint(latest_versions(accepted).withColumnRenamed("sent_at", "loaded_at"))
+    _, mentioned = split_by_keys(events, latest.select("event_id"))
+    # Each id comes once. Spark would move a semi join ahead of the split, and shuffle every row.
     known = (
-        events.join(broadcast_if_small(latest.select("event_id")), "event_id", "left_semi")
+        mentioned.join(broadcast_if_small(latest.select("event_id")), "event_id")
         .groupBy("event_id")
         .agg(F.max("loaded_at").alias("stored_at"), F.max(day_of("event_ts")).alias("stored_day"))
     )
@@ -76,9 +78,18 @@ def event_table_upsert(
         stays = (F.col("change") == "inserted") | day_of("event_ts").eqNullSafe(F.col("stored_day"))
         moved = changes.where(~stays).select("event_id", F.col("stored_day").alias("event_day"))
         table.upsert(_with_day(changes), table.latest_revision() + 1, removed=moved)
-    kept = before.join(broadcast_if_small(changes.select("event_id")), "event_id", "left_anti")
+    kept = _unchanged(before, changes)
     return kept.withColumn("change", F.lit("kept")).unionByName(changes.drop("stored_day"))
 
 
+def _unchanged(events: DataFrame, changes: DataFrame) -> DataFrame:
+    """The episodes that no change replaces. Only those that one may replace enter the join."""
+    untouched, doubtful = split_by_keys(events, changes.select("event_id"))
+    # Spark would move an anti join ahead of the split, and shuffle every row.
+    changed = broadcast_if_small(changes.select("event_id", "change"))
+    cleared = doubtful.join(changed, "event_id", "left").where(F.col("change").isNull())
+    return untouched.unionByName(cleared.drop("change"))
+
+
 def _with_day(events: DataFrame) -> DataFrame:
     return events.withColumn("event_day", day_of("event_ts"))

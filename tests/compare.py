@@ -42,6 +42,24 @@ def physical_plan(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffled_rows(result: DataFrame) -> int:
+    """Compute a result, and count the rows that its plan wrote to shuffles."""
+
+    def written(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return written(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        children = node.children()
+        below = sum(written(children.apply(index)) for index in range(children.size()))
+        if node.nodeName() == "Exchange":
+            return below + node.metrics().apply("shuffleRecordsWritten").value()
+        return below
+
+    result.collect()
+    return written(result._jdf.queryExecution().executedPlan())
+
+
 def assert_same_rows(actual: DataFrame | pa.Table | list, expected: pa.Table | list) -> None:
     """Assert the same rows, as often, in any order. Floats may differ by rounding."""
     actual, expected = (
