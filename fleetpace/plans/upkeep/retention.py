@@ -53,7 +53,7 @@ class RetainedTables:
         side_by_side(self._spark, *copies)
 
     def erase_before(self, cutoff: datetime) -> None:
-        """Erase what is older than ``cutoff``. A table with nothing to erase is not written.
+        """Erase what is older than ``cutoff``. A filed table with nothing to erase is not written.
 
         Episodes keep their ids and times, so each table's erasure is the same whether or not an
         earlier run finished the others'.

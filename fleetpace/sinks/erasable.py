@@ -9,11 +9,13 @@ from pyspark.sql.types import StructField, StructType
 from fleetpace.sinks.tables import read_folders, read_table
 from fleetpace.sinks.versions import Versions
 from fleetpace.sources.schemas import DAY
-from fleetpace.storage import OwnFolder, mark_complete
+from fleetpace.storage import OwnFolder, mark_complete, names_in, write_file
 
 FILED_DAY = "filed_day"
 # What Spark calls the partition of nulls.
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+# Marks a version whose rows lie as they came, not yet in a folder for each day.
+_UNFILED = "_UNFILED"
 
 
 class ErasableTable:
@@ -37,37 +39,48 @@ class ErasableTable:
         return self._versions.exist()
 
     def read(self) -> DataFrame:
-        """The current rows. A filter on ``filed_day`` skips the other days' files."""
+        """The current rows. Once they are filed, a filter on ``filed_day`` skips other days."""
         return read_table(self._spark, self._folder, self._schema)
 
     def store(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
+        """Make ``rows`` the whole table, without a shuffle.
+
+        The first erasure replaces this copy whole, so filing the rows by day is left to it.
+        """
         with self._versions.adding() as version:
             self._own_copy = OwnFolder(self._spark, version)
-            self._write(rows, version)
+            write_file(self._spark, f"{version}/{_UNFILED}", b"")
+            rows.select(self._schema.names).write.parquet(version, mode="append")
 
     def erase(self, affected: DataFrame, clean: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the days that have ``affected`` rows by what ``clean`` leaves of them.
 
         ``clean`` must keep each row's day, and leave other days as they are. Those are not read or
-        written, unless this object stored the table: that copy is replaced whole and removed.
+        written, except by the first erasure after :meth:`store`, which files all that it leaves.
         """
+        if self._is_unfiled():
+            self._file(clean(self.read()))
+            return
         day = F.coalesce(F.col(FILED_DAY).cast("string"), F.lit(_NO_DAY))
         days = [f"{FILED_DAY}={value}" for (value,) in affected.select(day).distinct().collect()]
-        if not days:
-            return
-        if self._own_copy is None:
+        if days:
             self._patch(days, clean)
-            return
-        with self._versions.adding() as version:
-            self._write(clean(self.read()), version)
-        self._own_copy.remove()
-        self._own_copy = None
 
     def superseded(self) -> list[str]:
         """The folders that no reader opens any more, and that may still hold erased values."""
         return self._versions.superseded()
 
+    def _is_unfiled(self) -> bool:
+        current = self._versions.current()
+        return len(current) == 1 and _UNFILED in names_in(self._spark, current[0])
+
+    def _file(self, rows: DataFrame) -> None:
+        with self._versions.adding() as version:
+            self._write(rows, version)
+        if self._own_copy is not None:
+            self._own_copy.remove()
+            self._own_copy = None
+
     def _patch(self, days: list[str], clean: Callable[[DataFrame], DataFrame]) -> None:
         current = self._versions.partitions()
         rows = read_folders(self._spark, self._folder, [current[day] for day in days], self._schema)

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from fleetpace.cli import main
 from fleetpace.plans.upkeep.retention import RetainedTables, personal_data_retention
@@ -13,7 +14,7 @@ from fleetpace.sinks import versions
 from fleetpace.sources.schemas import SCHEMAS
 from fleetpace.sources.tables import FleetTables
 from fleetpace.storage import OwnFolder
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, physical_plan, rows_of
 from tests.rows import at, event, files_under, line, payload, session
 
 CUTOFF, JUST_BEFORE = "2023-12-18 00:00:00", "2023-12-17 23:59:59.999999"
@@ -94,6 +95,21 @@ def test_a_first_run_leaves_no_erased_value_in_any_file(spark, tables, output):
     assert not retained.purge_list()
 
 
+def test_a_first_run_shuffles_each_table_once(spark, tables, output, monkeypatch):
+    write, writes = DataFrameWriter.parquet, []
+
+    def record(writer, folder, **options):
+        write(writer, folder, **options)
+        shuffled = "hashpartitioning" in physical_plan(writer._df)
+        writes.append((Path(folder).parent.name, bool(files_with_erased_values(folder)), shuffled))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    assert_same_rows(retain(spark, tables, output), REMAINING)
+    whole_copies = [(name, True, False) for name in STORED]
+    erasures = [(name, False, True) for name in STORED]
+    assert_same_rows(writes, whole_copies + erasures)
+
+
 def test_a_later_cutoff_rewrites_only_its_days(spark, tables, output, caplog, capsys):
     folders = ["--data", tables, "--output", output]
     main(["personal_data_retention", *folders, "--cutoff", "2023-12-17 12:00"], spark)
