@@ -109,6 +109,18 @@ def test_spans_merge_across_midnight(spark, spans):
     assert rows_of(total) == [(len(covered) * STEP.total_seconds(),)]
 
 
+def test_covered_time_takes_one_sort_and_no_table_of_groups(spark):
+    steps = {"a": [(0, 4), (0, 1), (1, 2), (3, 5), (7, 8)], "b": [(2, 3)], None: [(0, 2), (0, 2)]}
+    rows = [(key, moment(start), moment(end)) for key in steps for start, end in steps[key]]
+    covered = covered_seconds(frame(spark, rows, SPANS), ["key"])
+    plan = physical_plan(covered)
+    assert "HashAggregate" not in plan
+    assert plan.count("- Sort (") == 1
+    step_s = STEP.total_seconds()
+    assert dict(rows_of(covered)) == {"a": 6 * step_s, "b": step_s, None: 2 * step_s}
+    assert covered.count() == 3
+
+
 @given(spans=labelled_spans)
 def test_the_latest_span_shows_on_top(spark, configure, spans):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
