ranking_correction_notices: count both rankings in one pass

Symptom: The job shuffled 5.86 times its input: 701 MB written and 701 MB read for 0.12 GB.
Evidence: The rankings before and after the corrections each shuffled all sessions twice, all violations twice and all entries five times, about 315 MB a pass; pairing every entry for the notices took 33 MB more.
Fix: Withdrawn and added violations go through the one session join as signed rows, which gives both counts. Only suspected copies are shuffled to drop repeats, entries are numbered and written straight from their range sort, and only entries in a top list are paired.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 983 -> 757 s, shuffle 8.45 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 2.54 -> 2.44 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 304 -> 294 MB; at 6 GB of input CPU 4322 -> 2941 s, shuffle 50.56 -> 15.29 GB, spill 0.00 -> 0.00 GB, read 15.21 -> 14.37 GB, longest task 14 -> 24 s, peak JVM execution memory of a task 570 -> 571 MB; with hot keys, at 1 GB of input CPU 1100 -> 704 s, shuffle 8.02 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 2.45 -> 2.36 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 304 -> 294 MB.

@@ -48,20 +48,22 @@ def running_max(
     return parts.select(*frame.columns, F.greatest("_local", "_carried").alias(name))
 
 
-def number_all(frame: DataFrame, order: Sequence[Column | str], weight: str) -> DataFrame:
+def number_all(
+    frame: DataFrame, order: Sequence[Column | str], weight: str | None = None
+) -> DataFrame:
     """Number all rows of a frame along an order without ties, and accumulate a whole ``weight``.
 
-    Adds ``position``, from 1, and ``cumulative``, with their last values as ``total_rows`` and
-    ``total_weight``. Only one pair of sums per partition leaves the executors.
+    Adds ``position``, from 1. A ``weight`` takes a second shuffle, and adds ``cumulative`` and the
+    last values of both as ``total_rows`` and ``total_weight``. Only one pair of figures per
+    partition leaves the executors.
     """
     # Range boundaries come from a sample, so they are fixed before anything depends on them.
-    ranged = checkpoint(
-        frame.repartitionByRange(*order).withColumn("_block", F.spark_partition_id())
-    )
-    sums = ranged.groupBy("_block").agg(F.count("*"), F.sum(weight)).collect()
-    by_block = {block: (rows, total) for block, rows, total in sums}
-    blocks = [by_block.get(block, (0, 0)) for block in range(max(by_block, default=0) + 1)]
-    rows_before, weight_before = (list(accumulate(sizes, initial=0)) for sizes in zip(*blocks))
+    ranged = frame.repartitionByRange(*order).withColumn("_block", F.spark_partition_id())
+    if weight is None:
+        return _numbered_in_place(ranged, order).select(*frame.columns, "position")
+    ranged = checkpoint(ranged)
+    sums = _by_block(ranged, F.sum(weight))
+    rows_before, weight_before = (list(accumulate(sizes, initial=0)) for sizes in sums)
 
     so_far = Window.partitionBy("_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     block = F.col("_block")
@@ -74,6 +76,22 @@ def number_all(frame: DataFrame, order: Sequence[Column | str], weight: str) ->
     )
 
 
+def _numbered_in_place(ranged: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Sort each block where it is. Its rows then get consecutive ids, which only need a shift."""
+    in_order = ranged.sortWithinPartitions(*order)
+    stored = checkpoint(in_order.withColumn("_id", F.monotonically_increasing_id()))
+    sizes, first_ids = _by_block(stored, F.min("_id"))
+    shifts = [start - first for start, first in zip(accumulate(sizes, initial=1), first_ids)]
+    return stored.withColumn("position", F.col("_id") + _long_array(shifts)[F.col("_block")])
+
+
+def _by_block(ranged: DataFrame, aggregate: Column) -> list[tuple[int, ...]]:
+    """The sizes of all blocks in their order, and an aggregate of each; 0 for an empty block."""
+    figures = ranged.groupBy("_block").agg(F.count("*"), aggregate).collect()
+    found = {block: (rows, value) for block, rows, value in figures}
+    return list(zip(*(found.get(block, (0, 0)) for block in range(max(found, default=0) + 1))))
+
+
 def _long_array(values: list[int]) -> Column:
     """One literal for the whole list, which has an entry for each of maybe many partitions."""
     return F.split(F.lit(",".join(map(str, values))), ",").cast("array<long>")

@@ -12,6 +12,7 @@ from fleetpace.operators.joins import broadcast_if_small, join_null_safe, stack
 from fleetpace.operators.limits import SpeedLimits
 from fleetpace.operators.ranking import rank_order
 from fleetpace.operators.recipients import report_sites
+from fleetpace.operators.repeats import split_by_keys, without_copies
 from fleetpace.operators.running import number_all
 from fleetpace.plans.upkeep.history import input_stamps, ranking_entries, week_stamps
 from fleetpace.plans.upkeep.loading import feed_changes
@@ -44,37 +45,62 @@ def ranking_correction_notices(
     """
     tables, folder = FleetTables(spark, data_dir, corrected=False), output_folder(spark, output)
     limits, sites = SpeedLimits(tables.register, rules), report_sites(tables.contacts)
-    changes = checkpoint(feed_changes(accepted_lines(parse_feed(tables.feed)), tables.events))
-    changed_ids = broadcast_if_small(changes.select("event_id"))
-    withdrawn = limits.violations(tables.events).join(changed_ids, "event_id").select(*_READ)
-    added = limits.violations(changes).select(*_READ)
-    corrections = week_stamps(withdrawn.union(added), *_READ)
-
-    def ranked(weeks: list[date], corrected: bool = False) -> DataFrame:
-        period = Period.reported_on(weeks)
-        rows = limits.violations(tables.events_in(period)).select(*_READ)
-        if corrected:
-            rows = rows.join(changed_ids, "event_id", "left_anti").unionByName(added)
-        rows = rows.where(run_date_of("event_ts").isin(weeks)).distinct()
-        return _numbered(ranking_entries(attribute(rows, tables.sessions_in(period)), sites, rules))
+    changes = feed_changes(accepted_lines(parse_feed(tables.feed)), tables.events)
+    corrected = _corrected_violations(tables.events, changes, limits)
+    corrections = week_stamps(corrected, *_READ)
+    counted: dict[date, DataFrame] = {}
+
+    def count(weeks: list[date]) -> DataFrame:
+        """The weeks' entries before and after the corrections, from one join with the sessions."""
+        period, in_weeks = Period.reported_on(weeks), run_date_of("event_ts").isin(weeks)
+        violations = limits.violations(tables.events_in(period)).where(in_weeks).select(*_READ)
+        rows = stack(without_copies(violations), corrected.where(in_weeks).distinct())
+        return ranking_entries(
+            attribute(rows, tables.sessions_in(period)),
+            sites,
+            rules,
+            count_before=F.isnull("correction").cast("int"),
+            count_after=F.coalesce("correction", F.lit(1)),
+        )
+
+    def ranked(weeks: list[date], by: str = "count_before") -> DataFrame:
+        if missing := [week for week in weeks if week not in counted]:
+            counted.update(dict.fromkeys(missing, count(missing)))
+        entries = stack(*dict.fromkeys(counted[week] for week in weeks))
+        present = entries.where(F.col("run_date").isin(weeks) & (F.col(by) > 0))
+        return _numbered(present.select(*_ENTRY.names, F.col(by).alias("violation_count")))
 
     def brought_up_to_date(weeks: list[date]) -> DataFrame:
         touched = [week for week in weeks if week in corrections]
         others = before.where(~F.col("run_date").isin(touched))
-        return stack(others, ranked(touched, corrected=True)) if touched else others
+        return stack(others, ranked(touched, "count_after")) if touched else others
+
+    def noticed(weeks: list[date]) -> DataFrame:
+        touched = F.col("run_date").isin([week for week in weeks if week in corrections])
+        return _notices(before.where(touched), after.where(touched), rules.ranking_size)
 
     loaded = input_stamps(tables, rules)
     merged = {week: f"{loaded.get(week)} {corrections.get(week)}" for week in loaded | corrections}
-    before = StoredWeeks(spark, f"{folder}/published_rankings", _RANKINGS).refresh(loaded, ranked)
-    after = StoredWeeks(spark, f"{folder}/rankings", _RANKINGS).refresh(merged, brought_up_to_date)
-    was_touched = F.col("run_date").isin(list(corrections))
-    notices = _notices(before, after, rules.ranking_size).where(was_touched)
-    return StoredWeeks(spark, f"{folder}/notices", _NOTICES).refresh(merged, lambda _weeks: notices)
+    published = StoredWeeks(spark, f"{folder}/published_rankings", _RANKINGS, rebalance=False)
+    current = StoredWeeks(spark, f"{folder}/rankings", _RANKINGS, rebalance=False)
+    before = published.refresh(loaded, ranked)
+    after = current.refresh(merged, brought_up_to_date)
+    return StoredWeeks(spark, f"{folder}/notices", _NOTICES).refresh(merged, noticed)
+
+
+def _corrected_violations(events: DataFrame, changes: DataFrame, limits: SpeedLimits) -> DataFrame:
+    """The violations that the changes withdraw, with a ``correction`` of -1, and add, with 1."""
+    changes = checkpoint(changes.select(*_READ, "speed", "category"))
+    changed_ids = changes.select("event_id")
+    _, doubtful = split_by_keys(limits.violations(events).select(*_READ), changed_ids)
+    withdrawn = doubtful.join(broadcast_if_small(changed_ids), "event_id")
+    added = limits.violations(changes).select(*_READ, F.lit(1).alias("correction"))
+    return checkpoint(withdrawn.withColumn("correction", F.lit(-1)).unionByName(added))
 
 
 def _numbered(entries: DataFrame) -> DataFrame:
     """Number all entries of each ranking, in one range sort that a large ranking can't clog."""
-    numbered = number_all(entries, [*_REPORT, *rank_order()], "violation_count")
+    numbered = number_all(entries, [*_REPORT, *rank_order()])
     firsts = broadcast_if_small(numbered.groupBy(*_REPORT).agg(F.min("position").alias("first")))
     position = F.col("position") - F.col("first") + 1
     return join_null_safe(numbered, firsts, _REPORT).withColumn("position", position)
@@ -86,9 +112,13 @@ def _notices(before: DataFrame, after: DataFrame, ranking_size: int) -> DataFram
         for side, rankings in (("before", before), ("after", after))
     )
     figures = (F.max(name).alias(name) for name in _FIGURES.names)
-    paired = stack(*sides).groupBy(*_ENTRY.names).agg(*figures)
     was_listed = F.col("position_before") <= ranking_size
     is_listed = F.col("position_after") <= ranking_size
+    entries = stack(*sides)
+    # At most two rankings' worth for each report, however many drivers there are.
+    listed = broadcast_if_small(entries.where(was_listed | is_listed).select(*_ENTRY.names))
+    concerned = join_null_safe(entries, listed, _ENTRY.names, "left_semi")
+    paired = concerned.groupBy(*_ENTRY.names).agg(*figures)
     recounted = F.when(F.col("count_before") != F.col("count_after"), "recounted")
     notice = (
         F.when(was_listed & is_listed, recounted)

@@ -1,8 +1,10 @@
 """Violations and rankings over the whole history, stored by the Monday that reports them."""
 
 from datetime import date
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
@@ -64,21 +66,33 @@ def violation_history_build(
     return read_table(spark, folder, VIOLATION_HISTORY)
 
 
-def ranking_entries(counted: DataFrame, sites: DataFrame, rules: Rules) -> DataFrame:
-    """Every driver's count in the fleet's and each site's report, from one count of the rows."""
+def ranking_entries(
+    counted: DataFrame, sites: DataFrame, rules: Rules, **weights: Column
+) -> DataFrame:
+    """Every driver's count in the fleet's and each site's report, from one count of the rows.
+
+    ``weights`` names other counts to take in place of ``violation_count``, each with what a row
+    adds to it. An entry is kept if any of its counts is above zero.
+    """
+    weights = weights or {"violation_count": F.lit(1)}
+    shortest = {"fleet": rules.fleet_min_duration_s, "site": rules.site_min_duration_s}
+    sums = (
+        F.sum(F.when(lasts(seconds), weight).otherwise(0)).alias(f"{report}_{name}")
+        for report, seconds in shortest.items()
+        for name, weight in weights.items()
+    )
     counts = checkpoint(
         named(counted)
         .groupBy(run_date_of("event_ts").alias("run_date"), *normed("driver_name", "site"))
-        .agg(
-            F.count_if(lasts(rules.fleet_min_duration_s)).alias("for_fleet"),
-            F.count_if(lasts(rules.site_min_duration_s)).alias("for_site"),
-        )
+        .agg(*sums)
     )
-    entries = stack(
-        route_to_sites(counts.withColumn("violation_count", F.col("for_site")), sites),
-        counts.withColumn("violation_count", F.col("for_fleet")),
-    )
-    return entries.where(F.col("violation_count") > 0).drop("for_fleet", "for_site")
+
+    def counts_for(report: str) -> DataFrame:
+        own = (F.col(f"{report}_{name}").alias(name) for name in weights)
+        return counts.select("run_date", "driver_name", "site", *own)
+
+    entries = stack(route_to_sites(counts_for("site"), sites), counts_for("fleet"))
+    return entries.where(reduce(or_, (F.col(name) > 0 for name in weights)))
 
 
 def weekly_rankings(counted: DataFrame, sites: DataFrame, rules: Rules) -> DataFrame:

@@ -16,12 +16,18 @@ _NO_INPUTS = "none"
 
 
 class StoredWeeks:
-    """Keeps with each week a stamp: any text that differs whenever the week's inputs do."""
+    """Keeps with each week a stamp: any text that differs whenever the week's inputs do.
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType) -> None:
+    Turn ``rebalance`` off for rows that come sorted by run date, which need no further shuffle.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: StructType, *, rebalance: bool = True
+    ) -> None:
         self._spark = spark
         self._folder = folder
         self._schema = schema
+        self._rebalance = rebalance
         self._versions = Versions(spark, folder)
 
     def refresh(
@@ -44,8 +50,10 @@ class StoredWeeks:
         stale = sorted(week for week, stamp in wanted.items() if stored.get(week) != stamp.encode())
         for weeks in _steps([week for week in stale if week <= until], weeks_per_step):
             rows = compute(weeks).where(F.col("run_date").isin(weeks)).select(*self._schema.names)
+            if self._rebalance:
+                rows = rows.hint("rebalance", "run_date")
             with self._versions.adding(patch=True) as patch:
-                rows.hint("rebalance", "run_date").write.parquet(patch, partitionBy="run_date")
+                rows.write.parquet(patch, partitionBy="run_date")
                 for week in weeks:
                     location = f"{patch}/run_date={week}/{_STAMP}"
                     write_file(self._spark, location, wanted[week].encode())

@@ -254,6 +254,14 @@ def test_numbering_runs_on_across_partitions(spark):
     assert_same_rows(numbered, [(n, 100 - n, sum(range(n, 100)), 100, 4950) for n in range(100)])
 
 
+@pytest.mark.parametrize("size", [0, 3, 100])
+def test_numbering_without_a_weight_needs_no_second_shuffle(spark, as_if_large, size):
+    values = spark.range(size).select(F.nullif("id", F.lit(0)).alias("value"))
+    numbered = number_all(values, [F.desc("value")])
+    assert "Exchange" not in physical_plan(numbered)
+    assert_same_rows(numbered, [(n or None, size - n) for n in range(size)])
+
+
 @pytest.mark.parametrize(
     ("members", "max_inline", "joined"),
     [(["a", "b", "a", None], 2, False), (["a", "b"], 1, True), (["a", "b" * 600], 2, True)],
