edited_fingerprints: look up a text's terms within its row

Symptom: Fingerprinting spilled 1,540 MB to disk for 0.51 GB of documents.
Evidence: All spill was in the signing stage, which made a row for every term of every text to join the lexicon, then sorted all those rows to gather them again.
Fix: Each text's terms stay an array and are looked up in the sorted lexicon, whose size does not follow the number of texts, so a task sorts one row a text. A lexicon of over 524,288 terms is joined as before.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1151 -> 892 s, shuffle 0.80 -> 0.80 GB, spill 2.28 -> 0.00 GB, read 3.02 -> 3.02 GB, longest task 78 -> 52 s, peak JVM execution memory of a task 246 -> 171 MB; at 6 GB of input CPU 7938 -> 7887 s, shuffle 7.72 -> 7.72 GB, spill 18.10 -> 0.00 GB, read 30.23 -> 30.23 GB, longest task 60 -> 62 s, peak JVM execution memory of a task 246 -> 204 MB; with hot keys, at 0.6 GB of input CPU 564 -> 480 s, shuffle 0.26 -> 0.26 GB, spill 0.95 -> 0.00 GB, read 0.91 -> 0.91 GB, longest task 31 -> 25 s, peak JVM execution memory of a task 141 -> 104 MB.

@@ -20,12 +20,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.internal import InternalFunction
 
-from fleetpace.llm.columns import all_but, let, text_or_empty
+from fleetpace.llm.columns import all_but, constant, let, text_or_empty
 from fleetpace.operators.joins import broadcast_if_small
 from fleetpace.storage import checkpoint
 
 LADDERS = 16
+# A lexicon has at most exp(max_idf) times the terms of an average text, for any number of texts.
+MAX_INLINE_TERMS = 1 << 19
 
 _THINNING = 4
 _RUNGS = 10
@@ -66,6 +69,7 @@ def fingerprint(
     *,
     keys: Sequence[str] = ("doc_id",),
     ladders: int = LADDERS,
+    max_inline: int = MAX_INLINE_TERMS,
 ) -> DataFrame:
     """Replace ``text``, and any column called ``fingerprint``, by the text's ``fingerprint``.
 
@@ -81,34 +85,28 @@ def fingerprint(
 
     A null text is the empty one, and a very long one counts whole. Rows that are equal in ``keys``
     and text come back as one, null keys included, and an empty table stays empty.
+
+    A lexicon of at most ``max_inline`` terms is looked up within each text's row. A larger one is
+    joined, with the same result, which takes a row for every term of every text.
     """
     group = [F.col(key).alias(f"key{number}") for number, key in enumerate(keys)]
     names = [f"key{number}" for number in range(len(keys))]
     others = all_but(documents, "text", "fingerprint", *(key.lower() for key in keys))
-    terms = documents.select(
+    texts = documents.select(
         *group,
         F.xxhash64(text_or_empty()).alias("whole"),
         F.struct(*others).alias("others"),
         _terms().alias("terms"),
-    ).select(*names, "whole", "others", F.posexplode_outer("terms").alias("place", "spelling"))
-
-    # The other columns ride along with a document's first term only.
-    is_first = F.coalesce("place", F.lit(0)) == 0
-    known = terms.join(lexicon, F.xxhash64("spelling") == F.col("term"), "left")
-    term = F.when(F.col("spelling").isNotNull(), F.xxhash64("spelling")).alias("term")
-    in_band, riding = F.col("in_band"), F.when(is_first, F.col("others")).alias("others")
-    kinds = {"band": in_band, "rare": in_band.isNull(), "common": ~in_band}
-    gathered = (
-        known.select(*names, "whole", term, in_band, riding)
-        .groupBy(*names, "whole")
-        .agg(
-            *(F.collect_set(F.when(kinds[name], F.col("term"))).alias(name) for name in kinds),
-            F.first("others", True).alias("others"),
-        )
     )
+    row = [*names, "whole"]
     written = _signatures(*map(F.col, ("band", "rare", "common", "whole")), ladders)
+    columns = *row, "others", written.alias("fingerprint")
+    if lexicon.count() <= max_inline:
+        signed = _kinds_in_place(texts, lexicon).select(*columns).dropDuplicates(row)
+    else:
+        signed = _kinds_by_join(texts, lexicon, row).select(*columns)
     restored = (F.col(name).alias(key) for name, key in zip(names, keys))
-    return gathered.withColumn("fingerprint", written).select(*restored, "others.*", "fingerprint")
+    return signed.select(*restored, "others.*", "fingerprint")
 
 
 def likeness(first: Column, second: Column, *, ladders: int = LADDERS) -> Column:
@@ -134,6 +132,45 @@ def _terms() -> Column:
     return F.array_distinct(runs)
 
 
+def _kinds_in_place(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Add the hashes of a row's ``terms`` as the arrays ``band``, ``rare`` and ``common``."""
+
+    def among(kind: Column) -> Column:
+        (listed,) = lexicon.where(kind).agg(F.collect_list("term")).first()
+        in_order = constant(sorted(listed), "array<long>")
+        # array_contains would scan the whole list, and so long an IN list swamps the planner.
+        return F.filter("terms", lambda t: InternalFunction.array_binary_search(in_order, t) >= 0)
+
+    hashed = F.array_distinct(F.transform("terms", lambda spelling: F.xxhash64(spelling)))
+    # Unless one element is exploded, Spark works on local rows before it has parsed the lists, and
+    # parses them again for every term.
+    return (
+        texts.withColumn("terms", F.explode(F.array(hashed)))
+        .withColumns({"band": among(F.col("in_band")), "common": among(~F.col("in_band"))})
+        .withColumn("rare", F.array_except("terms", F.concat("band", "common")))
+    )
+
+
+def _kinds_by_join(texts: DataFrame, lexicon: DataFrame, row: Sequence[str]) -> DataFrame:
+    """As :func:`_kinds_in_place` for a lexicon of any size, with one result for each ``row``."""
+    terms = texts.select(*row, "others", F.posexplode_outer("terms").alias("place", "spelling"))
+
+    # The other columns ride along with a document's first term only.
+    is_first = F.coalesce("place", F.lit(0)) == 0
+    known = terms.join(lexicon, F.xxhash64("spelling") == F.col("term"), "left")
+    term = F.when(F.col("spelling").isNotNull(), F.xxhash64("spelling")).alias("term")
+    in_band, riding = F.col("in_band"), F.when(is_first, F.col("others")).alias("others")
+    kinds = {"band": in_band, "rare": in_band.isNull(), "common": ~in_band}
+    return (
+        known.select(*row, term, in_band, riding)
+        .groupBy(*row)
+        .agg(
+            *(F.collect_set(F.when(kinds[name], F.col("term"))).alias(name) for name in kinds),
+            F.first("others", True).alias("others"),
+        )
+    )
+
+
 def _signatures(band: Column, rare: Column, common: Column, whole: Column, ladders: int) -> Column:
     """The fingerprint of a text with these hashed terms, and this hash of its characters."""
     total = F.size(band) + F.size(rare) + F.size(common)

@@ -147,5 +147,21 @@ def test_odd_rows(spark, lexicon):
     assert by_id[1] == by_id[2] and len({each.split()[0] for each in by_id.values()}) == 6
 
 
+def test_a_text_is_signed_without_a_row_for_each_of_its_terms(spark, lexicon, as_if_large):
+    plan = physical_plan(fingerprint(texts(spark, [(1, " ".join(TERMS))]), lexicon))
+    assert "binarySearch" in plan and not re.search("posexplode|Join|collect_set|from_json", plan)
+
+
+@pytest.mark.parametrize("kept", ["true", "in_band", "not in_band", "false"])
+def test_a_lexicon_too_large_to_inline_gives_the_same_fingerprints(spark, lexicon, kept):
+    mixed = f"filler typo {' '.join(TERMS[::7])} {prose(1, 40)}"
+    rows = [(1, None), (1, ""), (2, "?!"), (3, mixed), (3, mixed), (3, "filler"), (None, mixed)]
+    rows += [(None, mixed), (None, None), (4, " ".join(TERMS)), (5, prose(2, 60, "cc"))]
+    documents, terms = with_extras(texts(spark, rows), "band", "whole"), lexicon.where(kept)
+    joined = rows_of(fingerprint(documents, terms, max_inline=-1))
+    assert len(joined) == 8
+    assert_same_rows(fingerprint(documents, terms), joined)
+
+
 def test_an_empty_table(spark):
     assert rows_of(fingerprint(texts(spark, []), idf_lexicon(texts(spark, [])))) == []
