@@ -1,5 +1,6 @@
 """Streaming jobs batch by batch: late rows, restarts, and batches that are run twice."""
 
+from functools import partial
 from pathlib import Path
 from random import Random
 
@@ -7,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from fleetpace.definitions import sql_definition
+from fleetpace.operators.joins import MAX_BROADCAST_BYTES, broadcast_if_small
 from fleetpace.rules import Rules
 from fleetpace.sinks.revisions import RevisedTable
 from fleetpace.streaming import alerts, attribution, bursts, escalation, ingest, rankings, trailing
@@ -140,6 +142,30 @@ def test_an_episode_stands_alone_until_its_session_arrives(rehearse):
     assert rows_of(matched.select("event_id", "driver_name")) == [(1, "Bia")]
 
 
+@pytest.mark.parametrize(("max_bytes", "scans"), [(MAX_BROADCAST_BYTES, 1), (0, 2)])
+def test_matches_are_scanned_once_unless_that_would_shuffle_them_all(
+    rehearse, as_if_large, monkeypatch, max_bytes, scans
+):
+    limited = partial(broadcast_if_small, max_bytes=max_bytes)
+    monkeypatch.setattr(attribution, "broadcast_if_small", limited)
+    plates = [(1, "P1"), (1, "P1"), (2, "P2"), (3, None), (3, None), (4, ""), (None, "P3")]
+    day = "2024-01-10", "2024-01-11"
+    stream = rehearse(attribution.DriverAttribution)
+    stream.deliver(
+        speed_events=[
+            event(1, driver_name=None) | {"event_id": number, "plate": plate}
+            for number, plate in plates
+        ],
+        driver_sessions=[session("P2", *day, "Bia")],
+    )
+    late = [session(plate, *day, "Caio") for plate in ("P1", "P2", None)]
+    result = stream.deliver(driver_sessions=late)
+    matched = [(1, "Caio"), (1, "Caio"), (2, "Bia"), (2, "Caio")]
+    alone = [(3, None), (3, None), (4, None), (None, None)]
+    assert_same_rows(result.select("event_id", "driver_name"), matched + alone)
+    assert result._jdf.queryExecution().sparkPlan().toString().count("FileScan") == scans
+
+
 def test_a_batch_of_only_undated_episodes_is_kept(rehearse):
     stream = rehearse(attribution.DriverAttribution)
     result = stream.deliver(speed_events=[event(1, None), event(2, None, driver_name="")])
