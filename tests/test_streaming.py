@@ -166,6 +166,22 @@ def test_matches_are_scanned_once_unless_that_would_shuffle_them_all(
     assert result._jdf.queryExecution().sparkPlan().toString().count("FileScan") == scans
 
 
+def test_the_first_batch_gathers_no_days_or_vehicles(rehearse, monkeypatch):
+    def refuse(*_arguments):
+        raise AssertionError("there is nothing to look back on")
+
+    monkeypatch.setattr(attribution.Days, "of", refuse)
+    monkeypatch.setattr(attribution, "of_vehicles_in", refuse)
+    episodes = [event(1), event(1), event(2, plate=None), event(3, None)]
+    sessions = [session(plate, "2024-01-10", "2024-01-11", "Bia") for plate in ("P1", "p1 ", None)]
+    result = rehearse(attribution.DriverAttribution).deliver(
+        speed_events=[episode | {"driver_name": ""} for episode in episodes],
+        driver_sessions=sessions,
+    )
+    expected = [(1, "Bia")] * 4 + [(2, None), (3, None)]
+    assert_same_rows(result.select("event_id", "driver_name"), expected)
+
+
 def test_a_batch_of_only_undated_episodes_is_kept(rehearse):
     stream = rehearse(attribution.DriverAttribution)
     result = stream.deliver(speed_events=[event(1, None), event(2, None, driver_name="")])
